@@ -4,40 +4,56 @@
 two apart and take headers of any width, so they work on an array of fields instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import name_key
 
-FIELD = r'\G,("(?:[^"]++|"")*+"|[^,"]*+)(?=,|\z)'
+QUOTE = '"'
+
+# Everything up to the next line feed outside quotes.
 RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)(?:\n|\z)'
 
+# After the previous field: the end mark, the inside of a quoted field, or a field without quotes.
+FIELD = r'\G,(?:"(?!\z))?+((?<=,)"\z|(?<=")(?:[^"]++|"")*+(?=")|(?<=,)[^,"]*+(?=,))"?+(?=,|\z)'
+
 
 def split_records(text: Column) -> Column:
-    """The records of a whole file. Only a line feed outside quotes ends one."""
+    """The records of a whole file."""
     return F.regexp_extract_all(text, F.lit(RECORD), 1)
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes. Splitting stops at a misplaced quote; see `is_fully_split`."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def split_marked(record: Column) -> Column:
+    """A record's fields followed by a lone quote, which no field can be. A misplaced quote stops the split short of it."""
+    marked = F.concat(record, F.lit("," + QUOTE))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), marked), F.lit(FIELD), 1)
+    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(marked, ","))
+
 
+def is_garbled(marked: Column) -> Column:
+    return ~F.try_element_at(marked, F.lit(-1)).eqNullSafe(QUOTE)
 
-def is_fully_split(record: Column, fields: Column) -> Column:
-    return F.octet_length(F.array_join(fields, ",")) == F.octet_length(record)
+
+def fields_of(marked: Column) -> Column:
+    return F.array_remove(marked, QUOTE)
 
 
 def field_text(field: Column) -> Column:
     """The text that a field stands for; null if it is empty, even when quoted."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field != "", F.replace(field, F.lit(QUOTE * 2), F.lit(QUOTE)))
 
 
 def header_names(record: Column) -> Column:
     """A header's column names in the form in which they are matched: lower case, without outer spaces."""
-    return F.transform(split_fields(record), lambda field: name_key(F.coalesce(field_text(field), F.lit(""))))
+    return F.transform(fields_of(split_marked(record)), lambda field: name_key(F.coalesce(field_text(field), F.lit(""))))
+
+
+def positions_in(header: Column, columns: Sequence[str]) -> Column:
+    """Where each of `columns` stands in a header, from 0; -1 if it is absent."""
+    return F.transform(F.lit(list(columns)), lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
 def quote_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import name_key
-from vacantia.operators.joins import is_small
 
 WORD = r"\p{L}[\p{L}\p{M}]*+"
 
@@ -26,6 +25,11 @@ def word_terms(column: str) -> Column:
     return F.transform(F.array_distinct(words(column)), lambda word: F.concat(F.lit(f"{column}:"), word))
 
 
+def prose_terms(column: str) -> Column:
+    """The words of a long text, with their punctuation. Splitting at spaces is several times faster than a pattern."""
+    return F.split(F.replace(F.coalesce(column, F.lit("")), F.lit("\n"), F.lit(" ")), " ")
+
+
 def value_terms(*columns: str) -> Column:
     """One term for each column's whole value. A missing value is a term too."""
     return F.array(*(F.concat_ws("=", F.lit(column), name_key(column)) for column in columns))
@@ -35,9 +39,3 @@ def with_features(rows: DataFrame, terms: Iterable[Column], dimensions: int) ->
     """Add `features`, the terms hashed into a vector. Its length is fixed, so no vocabulary grows with the data."""
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=dimensions, binary=True)
     return hasher.transform(rows.withColumn("terms", F.concat(*terms))).drop("terms")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table that is stored in few pieces; splitting texts costs more than moving them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores and is_small(rows) else rows

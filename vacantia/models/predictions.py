@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import has_yearly_pay, yearly_pay
-from vacantia.models.features import is_held_out, spread, value_terms, with_features, word_terms
+from vacantia.models.features import is_held_out, prose_terms, value_terms, with_features, word_terms
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import salted_join, splittable_join
 from vacantia.operators.ranking import first_per_group, largest_first, top_k
 from vacantia.plans.links import job_values, with_id
+from vacantia.session import materialize
 from vacantia.sources.database import Database
 from vacantia.sources.tables import Source, read_table
 
@@ -29,12 +30,6 @@ log = logging.getLogger(__name__)
 SALARY, LEVEL, INDUSTRY = "salary", "experience_level", "industry"
 PREDICTED = {SALARY: "predicted_pay", LEVEL: "predicted_level", INDUSTRY: "predicted_industry"}
 
-# Per model: the columns read word by word, and those read as one value.
-INPUTS = {
-    SALARY: (("title",), ("company_name", "location", "formatted_work_type", "formatted_experience_level")),
-    LEVEL: (("title", "description"), ("formatted_work_type",)),
-    INDUSTRY: (("title", "description"), ("company_name",)),
-}
 DIMENSIONS = 2**14
 
 # A classifier holds one weight per class and dimension, so it learns the most frequent classes up to this number.
@@ -81,7 +76,7 @@ def predict_experience_level(spark: SparkSession, source: Source, database: Data
     database = database or Database.scratch(spark)
     postings = with_id(read_table(spark, source, "job_postings"))
     labelled = postings.withColumn("truth", F.col("formatted_experience_level")).dropna(subset=["truth"])
-    model = _train_classifier(database, LEVEL, labelled, spread(labelled), NaiveBayes(smoothing=0.02))
+    model = _train_classifier(database, LEVEL, labelled, NaiveBayes(smoothing=0.02))
 
     predictions = _store_predictions(database, LEVEL, postings, model)
     answers = salted_join(labelled.where(is_held_out()).select("job_id", "truth"), predictions, "job_id")
@@ -91,7 +86,7 @@ def predict_experience_level(spark: SparkSession, source: Source, database: Data
 
 
 def predict_missing_industry(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
-    """Propose an industry for every job, since jobs without one vanish from three of the five KPIs.
+    """Propose an industry for every job from its title and employer, since jobs without one vanish from three of the five KPIs.
 
     Industries differ greatly in size, which the complement form of naive Bayes copes with best. A prediction
     counts as right if it is any of the job's industries.
@@ -99,18 +94,17 @@ def predict_missing_industry(spark: SparkSession, source: Source, database: Data
     database = database or Database.scratch(spark)
     postings = with_id(read_table(spark, source, "job_postings"))
     labels = job_values(read_table(spark, source, "job_industries"), "industry_id", "truth")
-    inputs = [column for columns in INPUTS[INDUSTRY] for column in columns]
-    sightings = first_per_group(postings.select("job_id", "views", *inputs), ["job_id"], largest_first("views", *inputs))
-    examples = salted_join(labels, sightings, "job_id")
-    posted = salted_join(labels, postings.select("job_id").distinct(), "job_id")
-    model = _train_classifier(database, INDUSTRY, posted, examples, NaiveBayes(smoothing=0.2, modelType="complement"))
+    sightings = postings.select("job_id", "title", "company_name")
+    one_per_job = first_per_group(sightings, ["job_id"], [F.asc_nulls_last("title"), F.asc_nulls_last("company_name")])
+    examples = materialize(splittable_join(labels, one_per_job, "job_id"))
+    model = _train_classifier(database, INDUSTRY, examples, NaiveBayes(smoothing=0.2, modelType="complement"))
 
     predictions = _store_predictions(database, INDUSTRY, postings, model)
-    answers = salted_join(labels.where(is_held_out()), predictions, "job_id")
+    answers = splittable_join(examples.where(is_held_out()), predictions, "job_id")
     hits = answers.select("job_id", *_hits(F.col(PREDICTED[INDUSTRY]), model)).groupBy("job_id")
     _publish(database, INDUSTRY, model, _accuracy(hits.agg(*(F.max(name).alias(name) for name in ("hit", "baseline_hit")))))
 
-    known = labels.select("job_id").distinct().withColumn("has_industry", F.lit(True))
+    known = examples.select("job_id").distinct().withColumn("has_industry", F.lit(True))
     return predictions.join(known, "job_id", "left").select(
         "job_id", "held_out", F.col("has_industry").isNotNull().alias("has_industry"), PREDICTED[INDUSTRY]
     )
@@ -125,13 +119,18 @@ def score(database: Database, name: str, postings: DataFrame) -> DataFrame:
 
 
 def _featured(postings: DataFrame, name: str) -> DataFrame:
-    texts, values = INPUTS[name]
-    return with_features(postings, [*map(word_terms, texts), value_terms(*values)], DIMENSIONS)
-
-
-def _train_classifier(database: Database, name: str, labels: DataFrame, examples: DataFrame, learner: NaiveBayes) -> dict[str, Any]:
-    """Learn the `truth` of the `examples` that aren't held out. `labels` gives the classes without the texts."""
-    frequent = top_k(count_by(labels.where(~is_held_out()), "truth"), largest_first("cnt", "truth"), MAX_CLASSES)
+    """What each model reads. Only the level gains from the description, so the others never open that column."""
+    further = {
+        SALARY: [value_terms("company_name", "location", "formatted_work_type", "formatted_experience_level")],
+        LEVEL: [value_terms("formatted_work_type"), prose_terms("description")],
+        INDUSTRY: [value_terms("company_name")],
+    }
+    return with_features(postings, [word_terms("title"), *further[name]], DIMENSIONS)
+
+
+def _train_classifier(database: Database, name: str, examples: DataFrame, learner: NaiveBayes) -> dict[str, Any]:
+    """Learn the `truth` of the `examples` that aren't held out."""
+    frequent = top_k(count_by(examples.where(~is_held_out()), "truth"), largest_first("cnt", "truth"), MAX_CLASSES)
     classes = [row.truth for row in frequent.collect()]
     model: dict[str, Any] = {"constant": classes[0] if classes else None, "classes": classes}
     if len(classes) > 1:
@@ -148,7 +147,7 @@ def _predict(name: str, postings: DataFrame, model: dict[str, Any]) -> DataFrame
         scored, answer = LinearRegressionModel.load(model["path"]).transform(_featured(postings, name)), F.exp("prediction")
     else:
         classifier = NaiveBayesModel.load(model["path"]).setProbabilityCol("").setRawPredictionCol("")
-        scored = classifier.transform(_featured(spread(postings), name))
+        scored = classifier.transform(_featured(postings, name))
         answer = F.get(F.lit(model["classes"]), F.col("prediction").cast("int"))
     latest = F.max(F.struct("views", answer.alias("answer")))["answer"]
     return scored.groupBy("job_id").agg(latest.alias(PREDICTED[name]))

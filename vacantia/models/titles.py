@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.text import blank_to_null
 from vacantia.models.features import words
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import lookup, salted_join, shared
+from vacantia.operators.joins import lookup, shared, splittable_join
 from vacantia.operators.matching import one_edit_apart
 from vacantia.sources.tables import Source, read_table
 
@@ -42,7 +42,7 @@ def title_families(spark: SparkSession, source: Source) -> DataFrame:
     result = assigned
     for level in ("occupation", "family"):
         sizes = assigned.groupBy(level).agg(F.sum("postings").alias(f"{level}_postings"))
-        result = salted_join(result, sizes, level, "left")
+        result = splittable_join(result, sizes, level, "left")
     return result.select(*assigned.columns, "occupation_postings", "family_postings")
 
 

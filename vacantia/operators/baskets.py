@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import count_by, empty, total
-from vacantia.operators.joins import lookup, salted_join, shared
+from vacantia.operators.joins import lookup, shared, splittable_join
 from vacantia.session import materialize
 
 # The vocabulary is cut into shelves of about this many items, which bounds every collected set.
@@ -32,7 +32,7 @@ def pair_counts(rows: DataFrame, basket: str, item: str) -> DataFrame:
     each_item = blocks.select(F.explode("items").alias(item), "weight").groupBy(item).agg(total("weight").alias("own"))
     if shelves > 1:
         others = sets.select(basket, F.col("shelf").alias("other_shelf"), F.col("items").alias("partners"))
-        across = salted_join(sets, others, basket).where(F.col("shelf") != F.col("other_shelf"))
+        across = splittable_join(sets, others, basket).where(F.col("shelf") != F.col("other_shelf"))
         blocks = blocks.unionByName(count_by(across, "items", "partners", name="weight"))
 
     pairs = (

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import splittable_join
 from vacantia.session import materialize
 
 MAX_STEPS = 500
@@ -71,7 +71,7 @@ def _cells(rows: DataFrame, factor: str, control: str, outcome: str, penalty: fl
     controls = sums.groupBy("control").agg((F.sum("n") + penalty).alias("weight"), F.sum(centred).alias("overall"))
     share = F.col("n") / F.col("weight")
     return materialize(
-        salted_join(sums, controls, "control").select(
+        splittable_join(sums, controls, "control").select(
             "factor", "control", "n", share.alias("share"), (centred - share * F.col("overall")).alias("unexplained")
         )
     )
@@ -80,12 +80,12 @@ def _cells(rows: DataFrame, factor: str, control: str, outcome: str, penalty: fl
 def _with_product(state: DataFrame, cells: DataFrame, vector: Column, penalty: float) -> DataFrame:
     """Add `product`: the matrix of the reduced normal equations times `vector`."""
     per_control = (
-        salted_join(cells, state.select("factor", vector.alias("value")), "factor")
+        splittable_join(cells, state.select("factor", vector.alias("value")), "factor")
         .groupBy("control")
         .agg(F.sum(F.col("share") * F.col("value")).alias("absorbed"))
     )
     per_factor = (
-        salted_join(cells, per_control, "control")
+        splittable_join(cells, per_control, "control")
         .groupBy("factor")
         .agg(F.sum(F.col("n") * F.col("absorbed")).alias("absorbed"))
     )

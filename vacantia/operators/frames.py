@@ -19,6 +19,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but computed once. The optimizer would otherwise copy `value` into each later filter on it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 

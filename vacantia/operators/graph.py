@@ -7,7 +7,7 @@ The number of passes grows with the logarithm of a chain's length, and the edges
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import salted_join, splittable_join
 from vacantia.session import materialize
 
 
@@ -37,11 +37,11 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour, if that is smaller than itself."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return salted_join(edges, smallest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return splittable_join(edges, smallest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return salted_join(edges, smallest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return splittable_join(edges, smallest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.operators.joins import salted_join, shared
+from vacantia.operators.joins import salted_join, shared, splittable_join
 
 # Whole-number times per slice of an as-of join, and so the most rows that one window ever sorts.
 SLICE_LENGTH = 2**18
@@ -68,7 +68,7 @@ def runs(events: DataFrame, keys: Sequence[str], time: str, item: str, max_gap:
         .select(*stretch, F.max("_opened").over(in_order).alias("_run"))
     )
     return (
-        salted_join(sightings, run_of_stretch, stretch)
+        splittable_join(sightings, run_of_stretch, stretch)
         .groupBy(*keys, F.col("_run").alias("first"))
         .agg(F.max("last").alias("last"), F.count_distinct(item).alias("items"))
     )

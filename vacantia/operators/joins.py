@@ -1,7 +1,8 @@
 """Equi-joins that keep a hot key from landing on one task.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most joins here have a
-per-key aggregate on one side, which rules that out, so they spread their hot keys themselves.
+- `splittable_join` is for rows that were already reduced to counts or distinct keys. It costs no extra pass.
+- `salted_join` is for raw rows, where one key can have any number of copies. It looks for hot keys first.
+- `lookup` is for raw rows against a table that is usually small. If it is, the rows aren't shuffled at all.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ SMALL_INPUT_BYTES = 32 * 2**20
 SMALL_INPUT_FILES = 64
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
+SAMPLED_ROWS_PER_TASK = 500
 MAX_SALTED_KEYS = 10_000
 LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
@@ -33,29 +35,29 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """`left.join(right, on, how)` in a shape whose skewed partitions adaptive execution can split.
+
+    Spark splits them only if both sides come straight from a shuffle, and it omits the shuffle of a side that was
+    just grouped by the key. Joining on the key's hash as well restores that shuffle. It also makes the sort cheap,
+    because ids that begin alike are told apart by one long instead of byte by byte.
+    """
+    keys = _keys(on, how)
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)`, with each hot key of `left` spread over as many tasks as it needs.
 
     The rows of a hot key are salted by their input partition, which a retried task reproduces and which separates
     even identical rows. Their partners in `right` are copied once per salt; all other rows are joined as they are.
     """
-    if how not in LEFT_PRESERVING:
-        raise ValueError(f"A salted join must be one of {LEFT_PRESERVING}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(left):
+    keys = _keys(on, how)
+    hot = None if is_small(left) else _hot_keys(left, keys)
+    if hot is None or hot.isEmpty():
         return left.join(right, keys, how)
 
-    # Two longs per key and a limit on the keys bound the broadcast. A key beyond the limit is rarer than
-    # one row in MAX_SALTED_KEYS, and is joined without a salt.
-    hot = (
-        left.groupBy(F.xxhash64(*keys).alias("_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_TASK)
-        .orderBy(F.desc("count"), "_hash")
-        .limit(MAX_SALTED_KEYS)
-        .select("_hash", F.ceil(F.col("count") / ROWS_PER_TASK).alias("_salts"))
-    )
-
     def with_salts(side: DataFrame) -> DataFrame:
         return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
 
@@ -68,10 +70,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that is usually small, but not by any promise, to many rows.
 
-    The dimension is computed once and measured. Within the limit it is broadcast and `facts` are not shuffled at
-    all; beyond it the join is salted.
+    The dimension is computed once and measured. Within the limit it is broadcast; beyond it the join is salted.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _keys(on, how)
     if is_small(facts):
         return facts.join(dimension, keys, how)
     dimension = materialize(dimension)
@@ -79,3 +80,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), keys, how)
     return salted_join(facts, dimension, keys, how)
+
+
+def _keys(on: str | Sequence[str], how: str) -> list[str]:
+    if how not in LEFT_PRESERVING:
+        raise ValueError(f"The join must be one of {LEFT_PRESERVING}, not {how!r}")
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The `_hash` of each key with more rows than one task should get, and the `_salts` that it needs.
+
+    A sample decides only how the work is spread, never the result; it is stored so that both sides see the same
+    list. Two longs per key and the limit bound its size. A key beyond the limit is rarer than one row in
+    MAX_SALTED_KEYS, and is joined without a salt.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    needs = sampled.select("_hash", F.ceil(F.col("count") / (fraction * ROWS_PER_TASK)).alias("_salts"))
+    return materialize(needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))

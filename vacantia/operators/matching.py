@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import salted_join, shared
+from vacantia.operators.joins import shared, splittable_join
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -14,7 +14,7 @@ def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text
     every character and every gap, and the join is on them, so that hardly any pair is formed that isn't a match.
     Both sides may have further columns; the texts on each side must be distinct.
     """
-    matched = salted_join(_edit_sites(left, left_text), _edit_sites(right, right_text), "_site")
+    matched = splittable_join(_edit_sites(left, left_text), _edit_sites(right, right_text), "_site")
     return matched.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_site").distinct()
 
 
@@ -37,11 +37,11 @@ def count_reachable(members: DataFrame, holdings: DataFrame, group: str, key: st
     """
     holdings = shared(holdings.select(key, item).dropna().distinct())
     sizes = count_by(holdings, key, name="items")
-    sized = shared(salted_join(members.select(group, key).dropna().distinct(), sizes, key))
+    sized = shared(splittable_join(members.select(group, key).dropna().distinct(), sizes, key))
     largest = sized.groupBy(group).agg(F.max(F.struct("items", key)).alias("_largest"))
 
-    other_keys = salted_join(sized, largest, group).where(F.col(key) != F.col(f"_largest.{key}"))
-    candidates = salted_join(holdings, other_keys.select(key, group, F.col(f"_largest.{key}").alias("_main")), key)
+    other_keys = splittable_join(sized, largest, group).where(F.col(key) != F.col(f"_largest.{key}"))
+    candidates = splittable_join(holdings, other_keys.select(key, group, F.col(f"_largest.{key}").alias("_main")), key)
     unseen = candidates.select(group, F.col("_main").alias(key), item).distinct().join(holdings, [key, item], "left_anti")
     counts = largest.select(group, "_largest.items").unionByName(count_by(unseen, group, name="items"))
     return counts.groupBy(group).agg(F.sum("items").alias("items"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import name_key, total_label
 from vacantia.operators.frames import count_by, histogram, total
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import splittable_join
 from vacantia.operators.ranking import largest_first, top_k, top_k_per_group
 from vacantia.plans.links import industry_pairs, mean_salary, with_id, with_posting_counts
 from vacantia.sources.database import Database
@@ -62,7 +62,7 @@ def kpi_by_employee_count(spark: SparkSession, source: Source) -> DataFrame:
     )
     per_headcount = count_by(snapshots, "company_id", "employee_count", name="snapshots")
     return (
-        salted_join(per_headcount, per_company, "company_id", "left")
+        splittable_join(per_headcount, per_company, "company_id", "left")
         .groupBy("employee_count")
         .agg(total(F.col("snapshots") * F.col("postings")).alias("postings_count"))
         .orderBy(F.asc_nulls_last("employee_count"))

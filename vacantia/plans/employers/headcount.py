@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.numbers import relative_change
 from vacantia.functions.times import epoch_millis, month_before, utc_month
 from vacantia.operators.history import as_of_join
-from vacantia.operators.joins import salted_join, shared
+from vacantia.operators.joins import shared, splittable_join
 from vacantia.plans.links import company_of_name, latest_snapshots, postings_per_name, with_company
 from vacantia.sources.tables import Source, read_table, read_tables
 
@@ -26,7 +26,7 @@ def postings_by_headcount_band(spark: SparkSession, source: Source) -> DataFrame
     headcount = F.col("employee_count")
     band = F.greatest(F.when(headcount.isNotNull(), 0), *(F.when(headcount >= start, start) for start in BAND_STARTS))
     return (
-        salted_join(per_name, latest_snapshots(snapshots), "company_id", "left")
+        splittable_join(per_name, latest_snapshots(snapshots), "company_id", "left")
         .groupBy(band.cast("long").alias("band_from"))
         .agg(F.sum("postings").alias("postings"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.text import blank_to_null, name_key
 from vacantia.operators.frames import count_by
 from vacantia.operators.graph import connected_by_values
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import splittable_join
 from vacantia.operators.matching import one_edit_apart
 from vacantia.plans.links import postings_per_name, with_id
 from vacantia.sources.tables import Source, read_table, read_tables
@@ -51,4 +51,4 @@ def company_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     grouped = members.select("company_id", F.coalesce("root", "company_id").alias("group_id"))
     followers = count_by(roots, F.col("root").alias("group_id"))
     size = F.coalesce("cnt", F.lit(0)) + 1
-    return salted_join(grouped, followers, "group_id", "left").select("company_id", "group_id", size.alias("group_size"))
+    return splittable_join(grouped, followers, "group_id", "left").select("company_id", "group_id", size.alias("group_size"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import blank_to_null, listed, name_key
 from vacantia.operators.frames import count_by, stack
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import salted_join, splittable_join
 from vacantia.operators.matching import count_reachable
 from vacantia.operators.ranking import largest_first, top_k_per_group
 from vacantia.plans.links import label_industries, latest_snapshots, with_company, with_id
@@ -62,7 +62,7 @@ def postings_by_company_industry(spark: SparkSession, source: Source) -> DataFra
     """Per industry that companies give for themselves: those companies, and the distinct jobs that they post."""
     labels, companies, postings = read_tables(spark, source, "company_industries", "companies", "job_postings")
     labels = labels.dropna(subset=["industry"]).distinct()
-    members = salted_join(labels, companies.select("company_id", "name").distinct(), "company_id")
+    members = splittable_join(labels, companies.select("company_id", "name").distinct(), "company_id")
     sizes = members.groupBy("industry").agg(F.count_distinct("company_id").alias("company_count"))
     return (
         labels.select("industry")
@@ -82,7 +82,7 @@ def top_specialities_per_industry(spark: SparkSession, source: Source, k: int =
         .dropna()
         .distinct()
     )
-    counts = count_by(salted_join(specialities, industries, "company_id"), "industry", "speciality", name="company_count")
+    counts = count_by(splittable_join(specialities, industries, "company_id"), "industry", "speciality", name="company_count")
     return top_k_per_group(counts, ["industry"], largest_first("company_count", "speciality"), k)
 
 

@@ -6,13 +6,13 @@ Beside the tables that they fill, the loads keep two kinds of records for whoeve
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import count_by, stack
-from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, TYPED_TABLES
+from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, TYPED_TABLES, columns_of
 from vacantia.session import run_together
 from vacantia.sources import csv_feeds, json_feeds
 from vacantia.sources.database import Database
@@ -133,6 +133,20 @@ def load_table(spark: SparkSession, folder: str, database: Database, table: str)
     raise ValueError(f"{table!r} is none of {TYPED_TABLES}")
 
 
+def archive_delivery(spark: SparkSession, folder: str, database: Database) -> DataFrame:
+    """Store the files in `folder` record by record as `csv_records` and `json_documents`, and count the rows of each.
+
+    Nothing is judged or converted yet. The delivery checks and the dry runs read these two tables.
+    """
+    records = (FeedFiles(spark, folder, feed).csv_records().withColumn("feed", F.lit(feed)) for feed in CSV_FEEDS)
+    archives = {
+        "csv_records": stack(records).select(*columns_of("csv_records")),
+        "json_documents": stack(FeedFiles(spark, folder, feed).json_documents() for feed in JSON_FEEDS),
+    }
+    run_together(spark, lambda table: database.replace(table, archives[table]), archives)
+    return _row_counts(database, archives)
+
+
 def full_refresh(spark: SparkSession, folder: str, database: Database | str) -> DataFrame:
     """Rebuild all thirteen tables from the files in `folder`, and return each one's `row_count` as stored.
 
@@ -141,7 +155,10 @@ def full_refresh(spark: SparkSession, folder: str, database: Database | str) ->
     """
     database = database if isinstance(database, Database) else Database(spark, database)
     run_together(spark, lambda table: load_table(spark, folder, database, table), TYPED_TABLES)
+    return _row_counts(database, (*TYPED_TABLES, *map(landing_table, JSON_FEEDS)))
+
+
+def _row_counts(database: Database, tables: Iterable[str]) -> DataFrame:
     return stack(
-        database.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-        for table in (*TYPED_TABLES, *map(landing_table, JSON_FEEDS))
+        database.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")) for table in tables
     )

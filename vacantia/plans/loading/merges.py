@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.operators.frames import empty
 from vacantia.operators.joins import lookup
 from vacantia.operators.ranking import first_per_group
 from vacantia.plans.links import with_id
 from vacantia.plans.loading.loads import judge_files, new_batch, rejects_table
+from vacantia.schemas import SCHEMAS
 from vacantia.session import materialize
 from vacantia.sources import csv_feeds, json_feeds
 from vacantia.sources.database import Database
-from vacantia.sources.delivery import archived_csv_records, archived_json_documents
+from vacantia.sources.delivery import FeedFiles, archived_csv_records, archived_json_documents
 from vacantia.sources.tables import Source, read_table
 
+MERGEABLE = ("job_postings", "companies")
+
 
 def merge(database: Database, table: str, target: DataFrame, changes: DataFrame, key: str, age: Sequence[str]) -> DataFrame:
     """Store `target` with each key's rows replaced by its newest change, and return it with each row's `action`.
@@ -42,15 +46,25 @@ def merge_postings(database: Database, target: DataFrame, records: DataFrame) ->
 def merge_companies(database: Database, target: DataFrame, documents: DataFrame) -> DataFrame:
     """Merge company JSON documents by company_id. Malformed documents change nothing, and are set aside."""
     parsed = json_feeds.parse_documents(documents)
-    rejects = json_feeds.rejected(parsed)
-    if database.has(rejects_table("companies")):
-        rejects = rejects.join(database.read(rejects_table("companies")), ["file_name", "line_no", "document"], "left_anti")
-    columns = json_feeds.rejected(parsed).columns
-    database.append(rejects_table("companies"), rejects.select(*columns), batch=new_batch())
+    rejects, quarantine = json_feeds.rejected(parsed), rejects_table("companies")
+    if database.has(quarantine):
+        rejects = rejects.subtract(database.read(quarantine))
+    database.append(quarantine, rejects, batch=new_batch())
     changes = json_feeds.extract(json_feeds.flatten(json_feeds.landed(parsed)), "companies")
     return merge(database, "companies", target, changes, "company_id", ["line_no", "element_no"])
 
 
+def merge_files(spark: SparkSession, folder: str, database: Database, table: str) -> DataFrame:
+    """Merge the files in `folder` into the database's `job_postings` or `companies`."""
+    if table not in MERGEABLE:
+        raise ValueError(f"Only {MERGEABLE} have an id to merge by, not {table!r}")
+    target = database.read(table) if database.has(table) else empty(spark, SCHEMAS[table])
+    files = FeedFiles(spark, folder, table)
+    if table == "job_postings":
+        return merge_postings(database, target, files.csv_records())
+    return merge_companies(database, target, files.json_documents())
+
+
 def upsert_job_postings(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
     """Merge the source's delivered postings into the database's table, which starts as a copy of the source's."""
     database = database or Database.scratch(spark)

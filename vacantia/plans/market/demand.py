@@ -9,7 +9,7 @@ from vacantia.functions.numbers import to_number
 from vacantia.functions.text import listed
 from vacantia.operators.baskets import frequent_sets, pair_counts
 from vacantia.operators.frames import count_by, total
-from vacantia.operators.joins import salted_join, shared
+from vacantia.operators.joins import shared, splittable_join
 from vacantia.operators.ranking import largest_first, top_k_per_group
 from vacantia.plans.links import job_values, with_id
 from vacantia.sources.tables import Source, read_table, read_tables
@@ -19,8 +19,8 @@ def top_skills_per_industry(spark: SparkSession, source: Source, k: int = 10) ->
     """The `k` skills that the most jobs ask for within each industry, with their `share` of the industry's jobs."""
     postings, links, skills = read_tables(spark, source, "job_postings", "job_industries", "job_skills")
     posted = postings.select("job_id").distinct()
-    industries = shared(salted_join(job_values(links, "industry_id", "industry"), posted, "job_id"))
-    asked = salted_join(job_values(skills, "skill_abr", "skill"), industries, "job_id")
+    industries = shared(splittable_join(job_values(links, "industry_id", "industry"), posted, "job_id"))
+    asked = splittable_join(job_values(skills, "skill_abr", "skill"), industries, "job_id")
     best = top_k_per_group(count_by(asked, "industry", "skill", name="jobs"), ["industry"], largest_first("jobs", "skill"), k)
     return best.join(count_by(industries, "industry"), "industry").select(
         "industry", "skill", "jobs", (F.col("jobs") / F.col("cnt")).alias("share"), "rank"
@@ -44,11 +44,11 @@ def benefit_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.bool_or(F.col("inferred").eqNullSafe(False)).alias("stated"))
     )
     offered = (
-        salted_join(offers, kinds, "job_id")
+        splittable_join(offers, kinds, "job_id")
         .groupBy("kind", "benefit")
         .agg(F.count("*").alias("jobs"), F.count_if("stated").alias("stated_jobs"))
     )
-    return salted_join(offered, count_by(kinds, "kind"), "kind").select(
+    return splittable_join(offered, count_by(kinds, "kind"), "kind").select(
         F.col("kind.formatted_work_type").alias("work_type"),
         "benefit",
         "jobs",

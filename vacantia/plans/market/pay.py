@@ -8,7 +8,7 @@ from vacantia.functions.pay import has_yearly_pay, yearly_pay
 from vacantia.functions.text import money_label, name_key
 from vacantia.operators.effects import two_way_effects
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import splittable_join
 from vacantia.operators.quantiles import exact_quantiles
 from vacantia.plans.links import job_values
 from vacantia.sources.tables import Source, read_table
@@ -35,7 +35,7 @@ def yearly_pay_by_industry(spark: SparkSession, source: Source) -> DataFrame:
     """The mean and the exact quartiles of yearly pay in each industry."""
     pays = count_by(_paid_postings(spark, source), "job_id", "pay")
     industries = job_values(read_table(spark, source, "job_industries"), "industry_id", "industry")
-    summary = exact_quantiles(salted_join(pays, industries, "job_id"), "industry", "pay", QUARTILES, weight=F.col("cnt"))
+    summary = exact_quantiles(splittable_join(pays, industries, "job_id"), "industry", "pay", QUARTILES, weight=F.col("cnt"))
     return summary.withColumnsRenamed({"n": "postings", "mean": "avg_pay"})
 
 
@@ -45,7 +45,7 @@ def skill_pay(spark: SparkSession, source: Source) -> DataFrame:
     per_job = paid.groupBy("job_id").agg(F.count("*").alias("postings"), F.sum("pay").alias("pay"))
     skills = job_values(read_table(spark, source, "job_skills"), "skill_abr", "skill")
     return (
-        salted_join(skills, per_job, "job_id")
+        splittable_join(skills, per_job, "job_id")
         .groupBy("skill")
         .agg(F.sum("postings").alias("postings"), (F.sum("pay") / F.sum("postings")).alias("avg_pay"))
         .withColumn("pay_ratio", F.col("avg_pay") / paid.agg(F.avg("pay")).scalar())

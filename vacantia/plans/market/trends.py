@@ -8,7 +8,7 @@ from vacantia.functions.text import name_key
 from vacantia.functions.times import MILLIS_PER_DAY, epoch_millis, month_before, utc_day, utc_month
 from vacantia.operators.frames import count_by
 from vacantia.operators.history import runs
-from vacantia.operators.joins import salted_join
+from vacantia.operators.joins import splittable_join
 from vacantia.plans.links import job_values
 from vacantia.sources.tables import Source, read_table, read_tables
 
@@ -22,7 +22,7 @@ def monthly_industry_trend(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("job_id")
         .agg(utc_month(F.min("listed")).alias("month"))
     )
-    listed = salted_join(job_values(links, "industry_id", "industry"), first_listed, "job_id")
+    listed = splittable_join(job_values(links, "industry_id", "industry"), first_listed, "job_id")
     return (
         count_by(listed, "industry", "month", name="jobs")
         .withColumn("previous_jobs", F.coalesce(month_before("jobs", per="industry"), F.lit(0)))

@@ -3,17 +3,16 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vacantia.functions.csv import field_text, is_fully_split, split_fields
+from vacantia.functions.csv import field_text, fields_of, is_garbled, split_marked
 from vacantia.functions.numbers import convert
+from vacantia.operators.frames import with_costly_column
 from vacantia.operators.joins import lookup
 from vacantia.schemas import FEEDS_BOUND_BY_NAME, SCHEMAS, columns_of
 
-ORIGIN = ("file_name", "delivered_at", "record_no")
-
 
 def bind_records(records: DataFrame, feed: str) -> DataFrame:
     """Add the feed's typed columns, the record's `field_count`, and whether the record is `bad`.
@@ -23,29 +22,25 @@ def bind_records(records: DataFrame, feed: str) -> DataFrame:
     fields. In both, a value that can't be converted or a misplaced quote makes a record bad.
     """
     schema, by_name = SCHEMAS[feed], feed in FEEDS_BOUND_BY_NAME
-    fields = F.col("fields")
-
-    def raw_field(name: str, position: int) -> Column:
-        return F.get(fields, (F.array_position("header", name) - 1).cast("int") if by_name else position)
-
+    marked, fields = F.col("marked"), F.col("fields")
     texts = (
-        records.withColumn("fields", split_fields(F.col("record")))
-        .withColumns({name: raw_field(name, position) for position, name in enumerate(schema.names)})
+        with_costly_column(records, "marked", split_marked(F.col("record")))
+        .withColumn("fields", fields_of(marked))
+        .withColumns({name: F.get(fields, F.get("positions", at) if by_name else at) for at, name in enumerate(schema.names)})
         .withColumns({name: field_text(F.col(name)) for name in schema.names})
     )
     typed = {
         field.name: convert(F.col(field.name), field.dataType) for field in schema if field.dataType != StringType()
     }
-    garbled = ~is_fully_split(F.col("record"), fields)
+    garbled = is_garbled(marked)
     faults = [garbled, *(F.col(name).isNotNull() & value.isNull() for name, value in typed.items())]
     if by_name:
-        known = F.filter("header", lambda name: name.isin(schema.names))
-        bad_header = garbled | (F.size(known) > F.size(F.array_distinct(known)))
+        bad_header = garbled | F.col("repeats_column")
     else:
         faults.append(F.size(fields) != len(schema))
         bad_header = F.lit(False)
     bad = F.when(F.col("is_header"), bad_header).otherwise(reduce(or_, faults))
-    return texts.withColumns({**typed, "field_count": F.size(fields), "bad": bad}).drop("fields")
+    return texts.withColumns({**typed, "field_count": F.size(fields), "bad": bad}).drop("marked", "fields")
 
 
 def file_verdicts(bound: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vacantia.functions.csv import header_names, quote_count, split_records
+from vacantia.functions.csv import header_names, positions_in, quote_count, split_records
 from vacantia.operators.frames import empty, stack
 from vacantia.operators.joins import lookup, shared
-from vacantia.schemas import JSON_FEEDS, SCHEMAS
+from vacantia.schemas import JSON_FEEDS, SCHEMAS, columns_of
 from vacantia.session import materialize
 from vacantia.sources import filesystem
 from vacantia.sources.tables import Source, read_table
@@ -26,6 +26,7 @@ MAX_RECORD_BYTES = 128 * 2**20
 WHOLE_DOCUMENT_SUFFIX = ".json"
 COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 BYTE_ORDER_MARK = "\ufeff"
+LAYOUT = ("header", "positions", "repeats_column")
 
 
 class FeedFiles:
@@ -50,7 +51,7 @@ class FeedFiles:
     def csv_records(self, only: Collection[str] | None = None) -> DataFrame:
         """The records of all files, or `only` the named ones, in the form that `with_headers` gives."""
         if not self._patterns:
-            return with_headers(empty(self.spark, SCHEMAS["csv_records"]))
+            return with_headers(empty(self.spark, SCHEMAS["csv_records"]), self.feed)
         chosen = F.lit(True) if only is None else self._file_name().isin(list(only))
         bulky = self._bulky_files()
 
@@ -58,21 +59,23 @@ class FeedFiles:
         split = files.withColumn("records", split_records(_without_mark(F.col("text"))))
         header = header_names(_without_return(F.get("records", 0)))
         records = (
-            split.withColumn("header", header)
-            .select("file_name", "delivered_at", "header", F.posexplode("records"))
+            _with_layout(split.withColumn("header", header), self.feed)
+            # The outer form keeps the optimizer from splitting each file twice more to filter out empty ones.
+            .select("file_name", "delivered_at", *LAYOUT, F.posexplode_outer("records"))
+            .where(F.col("pos").isNotNull())
             .select(
                 "file_name",
                 "delivered_at",
                 (F.col("pos") + 1).cast("long").alias("record_no"),
                 _without_return(F.col("col")).alias("record"),
                 (F.col("pos") == 0).alias("is_header"),
-                "header",
+                *LAYOUT,
             )
         )
         if not bulky:
             return records
         lines = self._read(chosen & self._file_name().isin(bulky), whole=False)
-        return records.unionByName(with_headers(_join_quoted_lines(lines)))
+        return records.unionByName(with_headers(_join_quoted_lines(lines), self.feed))
 
     def json_documents(self) -> DataFrame:
         """A `.json` file is one document, and any other file has one per line. Columns are those of `json_documents`."""
@@ -91,7 +94,7 @@ class FeedFiles:
         )
         if bulky:
             documents = documents.unionByName(_number_lines(self._read(in_blocks, whole=False)))
-        return documents.withColumn("feed", F.lit(self.feed)).select(*SCHEMAS["json_documents"].fieldNames())
+        return documents.withColumn("feed", F.lit(self.feed)).select(*columns_of("json_documents"))
 
     def _bulky_files(self) -> list[str]:
         return [row.file_name for row in self.listing().where("bulky").collect()]
@@ -120,17 +123,18 @@ def file_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def with_headers(records: DataFrame) -> DataFrame:
-    """Mark each file's first record with `is_header`, and give every record its file's `header`."""
+def with_headers(records: DataFrame, feed: str) -> DataFrame:
+    """Mark each file's first record with `is_header`, and tell every record what its file's header says."""
+    headers = _with_layout(file_headers(records), feed)
     is_header = F.col("record_no") == F.col("header_no")
-    return lookup(records, file_headers(records), "file_name").select(
-        "file_name", "delivered_at", "record_no", "record", is_header.alias("is_header"), "header"
+    return lookup(records, headers, "file_name").select(
+        "file_name", "delivered_at", "record_no", "record", is_header.alias("is_header"), *LAYOUT
     )
 
 
 def archived_csv_records(spark: SparkSession, source: Source, feed: str) -> DataFrame:
     """A feed's records from a delivery that is kept as the table `csv_records`."""
-    return with_headers(read_table(spark, source, "csv_records").where(F.col("feed") == feed))
+    return with_headers(read_table(spark, source, "csv_records").where(F.col("feed") == feed), feed)
 
 
 def archived_json_documents(spark: SparkSession, source: Source, *feeds: str) -> DataFrame:
@@ -138,6 +142,15 @@ def archived_json_documents(spark: SparkSession, source: Source, *feeds: str) ->
     return read_table(spark, source, "json_documents").where(F.col("feed").isin(*(feeds or JSON_FEEDS)))
 
 
+def _with_layout(files: DataFrame, feed: str) -> DataFrame:
+    """Work out once per file where its `header` has the table's columns, and whether it names one twice."""
+    columns = columns_of(feed)
+    known = F.filter("header", lambda name: name.isin(columns))
+    return files.withColumns(
+        {"positions": positions_in(F.col("header"), columns), "repeats_column": F.size(known) > F.size(F.array_distinct(known))}
+    )
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 

@@ -13,7 +13,7 @@ from vacantia.functions.json import (
     rejection_reason,
     unfence,
 )
-from vacantia.operators.frames import conform
+from vacantia.operators.frames import conform, with_costly_column
 from vacantia.schemas import SCHEMAS, columns_of
 
 ORIGIN = ("file_name", "delivered_at", "line_no")
@@ -22,8 +22,7 @@ ORIGIN = ("file_name", "delivered_at", "line_no")
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's variant `data` and its `outcome`: 'landed', 'blank' or 'rejected'."""
     document = F.col("document")
-    # Exploding a one-element array keeps the optimizer from copying the parse into every later filter.
-    fenced = documents.withColumn("fenced", F.explode(F.array(parse_fenced(document))))
+    fenced = with_costly_column(documents, "fenced", parse_fenced(document))
     outcome = F.when(F.col("data").isNotNull(), "landed").when(is_blank(document), "blank").otherwise("rejected")
     return fenced.withColumn("data", unfence(F.col("fenced"), document)).withColumn("outcome", outcome).drop("fenced")
 
