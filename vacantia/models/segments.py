@@ -3,21 +3,21 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.functions.text import blank_to_null, name_key
 from vacantia.models.features import words
 from vacantia.operators.frames import count_by, stack
-from vacantia.operators.joins import lookup, shared
-from vacantia.operators.ranking import first_per_group, largest_first
+from vacantia.operators.joins import shared, splittable_join
+from vacantia.operators.ranking import first_per_group, largest_first, top_k
 from vacantia.plans.links import latest_snapshots, with_id
 from vacantia.session import materialize
 from vacantia.sources.tables import Source, read_table, read_tables
 
-# Words are hashed into this many slots, so a company's profile has a fixed length however much it lists.
-ACTIVITY_SLOTS = 256
+# Companies are compared by this many of the most used words, so a profile has a fixed length however much it lists.
+VOCABULARY_SIZE = 1024
 
 # What a company does makes a vector of length 1. On that scale, its size class and its headcount each span this much.
 SIZE_WEIGHT = 0.5
@@ -33,21 +33,20 @@ def company_segments(spark: SparkSession, source: Source, segments: int = 24, se
     companies, snapshots, industries = read_tables(spark, source, "companies", "employee_counts", "company_industries")
     sizes = with_id(companies, "company_id").groupBy("company_id").agg(F.max("company_size").alias("company_size"))
     headcounts = latest_snapshots(snapshots).select("company_id", "employee_count")
-    profiles = materialize(
-        sizes.join(headcounts, "company_id", "left").join(_activities(spark, source), "company_id", "left")
-    )
+    profiles = materialize(_with_features(sizes.join(headcounts, "company_id", "left"), _mentions(spark, source)))
 
-    vectors = _with_vector(profiles)
     if profiles.isEmpty() or segments < 2:
-        assigned = vectors.withColumn("segment", F.lit(0))
+        assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=segments, seed=seed, maxIter=15, predictionCol="segment").fit(vectors).transform(vectors)
+        # The row solver copes with fewer distinct companies than segments, which the block solver does not.
+        learner = KMeans(k=segments, seed=seed, maxIter=12, solver="row", predictionCol="segment")
+        assigned = learner.fit(profiles).transform(profiles)
     members = materialize(assigned.select("company_id", "segment", "company_size", "employee_count"))
 
     summary = members.groupBy("segment").agg(
         F.count("*").alias("segment_companies"), F.percentile_approx("employee_count", 0.5).alias("segment_headcount")
     )
-    labelled = lookup(industries.dropna().distinct(), members.select("company_id", "segment"), "company_id")
+    labelled = splittable_join(industries.dropna().distinct(), members, "company_id")
     leading = first_per_group(count_by(labelled, "segment", "industry"), ["segment"], largest_first("cnt", "industry"))
     described = summary.join(leading.select("segment", F.col("industry").alias("segment_industry")), "segment", "left")
     # One row per segment, so the size is bounded by the parameter.
@@ -56,35 +55,42 @@ def company_segments(spark: SparkSession, source: Source, segments: int = 24, se
     )
 
 
-def _activities(spark: SparkSession, source: Source) -> DataFrame:
-    """Per company, a map from slot to weight for the words of its industries and specialities. Rare words weigh more."""
+def _mentions(spark: SparkSession, source: Source) -> DataFrame:
+    """Each distinct `word` in a company's industries and specialities."""
     texts = stack(
-        read_table(spark, source, table).select("company_id", blank_to_null(name_key(column)).alias("text"))
+        read_table(spark, source, table).select("company_id", F.col(column).alias("text"))
         for table, column in (("company_industries", "industry"), ("company_specialities", "speciality"))
     )
-    mentions = texts.dropna().distinct().select("company_id", F.explode(words("text")).alias("word"))
-    slots = shared(count_by(mentions, "company_id", F.pmod(F.xxhash64("word"), F.lit(ACTIVITY_SLOTS)).cast("int").alias("slot")))
-    described = slots.agg(F.count_distinct("company_id")).scalar()
-    rarity = count_by(slots, "slot").select("slot", F.log1p(described / F.col("cnt")).alias("rarity"))
-    weight = F.log1p("cnt") * F.col("rarity")
-    # One row per slot, so the size is bounded by the constant.
-    return (
-        slots.join(F.broadcast(rarity), "slot")
-        .groupBy("company_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", weight))).alias("activity"),
-            F.sqrt(F.sum(weight * weight)).alias("activity_length"),
-        )
-    )
+    return shared(texts.dropna().select("company_id", F.explode(words("text")).alias("word")).distinct())
+
 
+def _with_features(companies: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Add `features`: the company's words, the rarer the weightier, followed by its size class and headcount.
 
-def _with_vector(profiles: DataFrame) -> DataFrame:
-    """Add `features`. Where the size class or the headcount is missing, the other stands in, or else the middle."""
-    activity = F.transform(
-        F.sequence(F.lit(0), F.lit(ACTIVITY_SLOTS - 1)),
-        lambda slot: F.coalesce(F.try_element_at("activity", slot) / F.col("activity_length"), F.lit(0.0)),
+    Where only one of the last two is known it stands in for the other; where neither is, both take the middle.
+    """
+    users = dict(top_k(count_by(mentions, "word"), largest_first("cnt", "word"), VOCABULARY_SIZE).collect()) or {"": 1}
+    rarity = Vectors.dense([math.log1p(max(users.values()) / count) for count in users.values()])
+    listed = mentions.where(F.col("word").isin(*users)).groupBy("company_id").agg(F.collect_list("word").alias("words"))
+
+    size, headcount = F.col("company_size"), F.col("employee_count")
+    by_class = F.when(size.between(1, LARGEST_SIZE_CLASS), (size - 1) / (LARGEST_SIZE_CLASS - 1))
+    by_headcount = F.when(headcount > 0, F.log1p(headcount) / math.log1p(LARGE_HEADCOUNT))
+    rows = companies.join(listed, "company_id", "left").withColumns(
+        {
+            "words": F.coalesce("words", F.array().cast("array<string>")),
+            "by_class": SIZE_WEIGHT * F.coalesce(by_class, by_headcount, F.lit(0.5)),
+            "by_headcount": SIZE_WEIGHT * F.coalesce(by_headcount, by_class, F.lit(0.5)),
+        }
+    )
+    steps = (
+        CountVectorizerModel.from_vocabulary(list(users), inputCol="words", outputCol="used"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="used", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="activity"),
     )
-    size_class = F.when(F.col("company_size").between(1, LARGEST_SIZE_CLASS), (F.col("company_size") - 1) / (LARGEST_SIZE_CLASS - 1))
-    headcount = F.when(F.col("employee_count") > 0, F.log1p("employee_count") / math.log1p(LARGE_HEADCOUNT))
-    size = (SIZE_WEIGHT * F.coalesce(own, other, F.lit(0.5)) for own, other in ((size_class, headcount), (headcount, size_class)))
-    return profiles.withColumn("features", array_to_vector(F.concat(activity, F.array(*size))))
+    for step in steps:
+        rows = step.transform(rows)
+    # Without the vector's length on record, the assembler would compute a row just to look at it.
+    rows = rows.withMetadata("activity", {"ml_attr": {"num_attrs": len(users)}})
+    assembler = VectorAssembler(inputCols=["activity", "by_class", "by_headcount"], outputCol="features")
+    return assembler.transform(rows).select(*companies.columns, "features")
