@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vacantia.operators import baskets, history, joins, ranking
+from vacantia.plans.loading import loads
 from vacantia.schemas import SCHEMAS
 from vacantia.sources import delivery
 
@@ -85,7 +86,9 @@ def lower_size_limits(monkeypatch) -> None:
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SAMPLED", 1)
     monkeypatch.setattr(delivery, "WHOLE_READ_BYTES", 0)
+    monkeypatch.setattr(loads, "FILES_PER_APPEND", 2)
     monkeypatch.setattr(ranking, "SHALLOW_PAGE_ROWS", 0)
     monkeypatch.setattr(baskets, "SHELF_ITEMS", 2)
     monkeypatch.setattr(history, "SLICE_LENGTH", 1000)

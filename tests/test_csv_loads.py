@@ -12,6 +12,7 @@ from tests.messy import csv_line
 from tests.support import assert_same_rows, fail_once, rows_of, write_files
 from vacantia import Database
 from vacantia.functions.csv import field_text, fields_of, is_garbled, split_marked
+from vacantia.plans.loading import loads
 from vacantia.plans.loading.loads import append_new_files, history_table, load_csv_feed
 from vacantia.sources import delivery
 from vacantia.sources.delivery import FeedFiles
@@ -134,6 +135,21 @@ def test_each_file_is_appended_once(spark, database, tmp_path):
     assert skills_after({}) == ["A", "B", "B", "C"]
 
 
+def test_a_backlog_is_appended_in_steps(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "FILES_PER_APPEND", 2)
+    files = {"a": "h\n1,A\n", "b": "h\n1,B\n", "c broken": "h\n1\n", "d broken": "h\n1\n", "e": "h\n1,E\n"}
+    folder = write_files(tmp_path, {f"job_skills/{name}": text for name, text in files.items()})
+    assert_same_rows(append_new_files(spark, folder, database, "job_skills"), [("1", "A"), ("1", "B"), ("1", "E")])
+    assert len(database.batches(history_table("job_skills"))) == 3
+
+
+def test_files_on_both_sides_of_the_size_limit_load_together(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivery, "WHOLE_READ_BYTES", 20)
+    files = {"small": 'h\n1,"A\nB"\n', "large": "h\n" + '2,"C\nD"\n' * 9}
+    folder = write_files(tmp_path, {f"job_skills/{name}": text for name, text in files.items()})
+    assert_same_rows(load_csv_feed(spark, folder, database, "job_skills"), [("1", "A\nB"), *[("2", "C\nD")] * 9])
+
+
 @pytest.mark.parametrize("stopped_at", ["job_skills_load_history", "job_skills"])
 def test_a_stopped_append_is_finished_by_the_next(spark, database, tmp_path, monkeypatch, stopped_at):
     folder = write_files(tmp_path, {"job_skills/a": "h\n1,A\n"})

@@ -69,6 +69,18 @@ def test_copies_of_a_hot_key_are_joined_by_several_tasks(spark, frame, as_if_lar
     assert sum(per_task) == 1200 and max(per_task) <= 600
 
 
+def test_a_key_with_many_items_on_both_sides_is_multiplied_by_several_tasks(frame, conf, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ordinary = [(key, item) for key in (None, *range(1, 9)) for item in (None, 1)]
+    left = frame("key a", [*((0, item) for item in (None, *range(99))), *ordinary, (9, 1)])
+    right = frame("key b", [*((0, item) for item in range(200)), *ordinary, (10, 1)])
+
+    found = rows_of(joins.multiplying_join(left, right, "key", "a", "b").withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in found) == Counter(rows_of(left.join(right, "key")))
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 2
+
+
 def test_adaptive_execution_splits_a_join_with_an_aggregate(spark, conf):
     conf(
         {

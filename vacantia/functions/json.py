@@ -69,7 +69,9 @@ def member_text(record: Column, key: str) -> Column:
     path = f"$['{key}']"
     text = F.variant_get(record, path, "string")
     is_float = text.contains(".") & (F.schema_of_variant(F.variant_get(record, path, "variant")) == "DOUBLE")
-    return F.when(is_float & text.rlike(EXPONENT_FORM), _without_exponent(text)).otherwise(text)
+    # As a lambda, the rare rewriting stays out of the generated code, which would grow too long to be compiled.
+    in_full = F.transform(F.array(text), _without_exponent)[0]
+    return F.when(is_float & text.rlike(EXPONENT_FORM), in_full).otherwise(text)
 
 
 def _without_exponent(number: Column) -> Column:

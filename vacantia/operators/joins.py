@@ -1,13 +1,14 @@
 """Equi-joins that keep a hot key from landing on one task.
 
 - `splittable_join` is for rows that were already reduced to counts or distinct keys. It costs no extra pass.
+- `multiplying_join` is for such rows too, where a key can have many different ones on both sides.
 - `salted_join` is for raw rows, where one key can have any number of copies. It looks for hot keys first.
 - `lookup` is for raw rows against a table that is usually small. If it is, the rows aren't shuffled at all.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.session import materialize
@@ -18,6 +19,7 @@ SMALL_INPUT_FILES = 64
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 SAMPLED_ROWS_PER_TASK = 500
+PARTNERS_PER_SAMPLED = 16
 MAX_SALTED_KEYS = 10_000
 LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
@@ -47,6 +49,29 @@ def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def multiplying_join(left: DataFrame, right: DataFrame, key: str, left_item: str, right_item: str) -> DataFrame:
+    """The inner join of rows that are distinct per key and item, such as a job's titles with its industries.
+
+    A key with many items on both sides yields far more rows than it brings, so its partition doesn't look skewed.
+    Each key is therefore salted by `left_item` about as many times as it has items in `right`, as long as copying
+    these stays within one task's rows. A key with even more items is large enough for adaptive execution to split.
+    """
+    if is_small(left):
+        return splittable_join(left, right, key)
+    # Hashing picks the same items every time, and only decides how the work is spread. The limit bounds the list.
+    sampled = right.where(F.pmod(F.xxhash64(key, right_item), F.lit(PARTNERS_PER_SAMPLED)) == 0)
+    partners = F.col("count") * PARTNERS_PER_SAMPLED
+    wide = (
+        sampled.groupBy(F.xxhash64(key).alias("_hash"))
+        .count()
+        .where(F.col("count") > 2)
+        .orderBy(F.desc("count"), "_hash")
+        .limit(MAX_SALTED_KEYS)
+        .select("_hash", F.least(partners, F.ceil(ROWS_PER_TASK / partners)).alias("_salts"))
+    )
+    return _join_with_salts(left, right, [key], "inner", wide, F.xxhash64(left_item))
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)`, with each hot key of `left` spread over as many tasks as it needs.
 
@@ -57,14 +82,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     hot = None if is_small(left) else _hot_keys(left, keys)
     if hot is None or hot.isEmpty():
         return left.join(right, keys, how)
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salts(left).select(*left.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt"))
-    copied = with_salts(right).select(*right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _join_with_salts(left, right, keys, how, hot, F.spark_partition_id())
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,6 +106,20 @@ def _keys(on: str | Sequence[str], how: str) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _join_with_salts(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, listed: DataFrame, draw: Column
+) -> DataFrame:
+    """Deal the left rows of each `listed` key out over its `_salts` by `draw`, and copy its right rows to them all."""
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(listed), "_hash", "left")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = with_salts(left).withColumn("_salt", F.pmod(draw, salts)).drop("_salts")
+    copied = with_salts(right).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return spread.join(copied, ["_hash", *keys, "_salt"], how).drop("_hash", "_salt")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The `_hash` of each key with more rows than one task should get, and the `_salts` that it needs.
 

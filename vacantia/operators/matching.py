@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.frames import count_by
-from vacantia.operators.joins import shared, splittable_join
+from vacantia.operators.frames import count_by, stack
+from vacantia.operators.joins import lookup, shared, splittable_join
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -32,16 +32,34 @@ def count_reachable(members: DataFrame, holdings: DataFrame, group: str, key: st
     """Per `group`, the number of distinct `items` held by any of its keys. Groups that reach none are absent.
 
     `members` has (group, key) rows and `holdings` (key, item) rows. Joining them outright multiplies a popular
-    key's groups by its items. Instead each group takes the count of its largest key as it is, and lists only the
-    items of its other keys, to add those that the largest one lacks.
+    key's groups by its items. But an item with a single key can't be reached twice, so such items, which are
+    nearly all, are counted per key and the counts added up.
     """
+    members = shared(members.select(group, key).dropna().distinct())
     holdings = shared(holdings.select(key, item).dropna().distinct())
-    sizes = count_by(holdings, key, name="items")
-    sized = shared(splittable_join(members.select(group, key).dropna().distinct(), sizes, key))
-    largest = sized.groupBy(group).agg(F.max(F.struct("items", key)).alias("_largest"))
+    several_keys = count_by(holdings, item).where(F.col("cnt") > 1).select(item)
+    contested = shared(lookup(holdings, several_keys, item, "left_semi"))
+
+    signed = stack([holdings.withColumn("items", F.lit(1)), contested.withColumn("items", F.lit(-1))])
+    exclusive = signed.groupBy(key).agg(F.sum("items").alias("items")).where(F.col("items") > 0)
+    counts = [
+        splittable_join(members, exclusive, key).select(group, "items"),
+        _count_overlapping(members, contested, group, key, item),
+    ]
+    return stack(counts).groupBy(group).agg(F.sum("items").alias("items"))
+
 
-    other_keys = splittable_join(sized, largest, group).where(F.col(key) != F.col(f"_largest.{key}"))
-    candidates = splittable_join(holdings, other_keys.select(key, group, F.col(f"_largest.{key}").alias("_main")), key)
-    unseen = candidates.select(group, F.col("_main").alias(key), item).distinct().join(holdings, [key, item], "left_anti")
-    counts = largest.select(group, "_largest.items").unionByName(count_by(unseen, group, name="items"))
-    return counts.groupBy(group).agg(F.sum("items").alias("items"))
+def _count_overlapping(members: DataFrame, holdings: DataFrame, group: str, key: str, item: str) -> DataFrame:
+    """Rows whose `items` add up to each group's distinct items, where its keys may hold the same ones.
+
+    Each group takes the count of its largest key as it is, and lists only the items of its other keys, to add those
+    that the largest one lacks.
+    """
+    sized = shared(splittable_join(members, count_by(holdings, key, name="items"), key))
+    largest = sized.groupBy(group).agg(F.max(F.struct("items", key)).alias("_largest"))
+    main_key = F.col(f"_largest.{key}")
+    other_keys = splittable_join(sized, largest, group).where(F.col(key) != main_key)
+    candidates = splittable_join(holdings, other_keys.select(key, group, main_key.alias("_main")), key)
+    listed = candidates.select(group, F.col("_main").alias(key), item).distinct()
+    unseen = listed.join(holdings, [key, item], "left_anti")
+    return largest.select(group, "_largest.items").unionByName(count_by(unseen, group, name="items"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import blank_to_null, listed, name_key
 from vacantia.operators.frames import count_by, stack
-from vacantia.operators.joins import salted_join, splittable_join
+from vacantia.operators.joins import multiplying_join, salted_join, splittable_join
 from vacantia.operators.matching import count_reachable
 from vacantia.operators.ranking import largest_first, top_k_per_group
 from vacantia.plans.links import label_industries, latest_snapshots, with_company, with_id
@@ -62,12 +62,13 @@ def postings_by_company_industry(spark: SparkSession, source: Source) -> DataFra
     """Per industry that companies give for themselves: those companies, and the distinct jobs that they post."""
     labels, companies, postings = read_tables(spark, source, "company_industries", "companies", "job_postings")
     labels = labels.dropna(subset=["industry"]).distinct()
-    members = splittable_join(labels, companies.select("company_id", "name").distinct(), "company_id")
-    sizes = members.groupBy("industry").agg(F.count_distinct("company_id").alias("company_count"))
+    known = splittable_join(labels, companies.select("company_id").distinct(), "company_id")
+    names = companies.select("company_id", "name").distinct()
+    members = multiplying_join(names, labels, "company_id", "name", "industry")
     return (
         labels.select("industry")
         .distinct()
-        .join(sizes, "industry", "left")
+        .join(count_by(known, "industry", name="company_count"), "industry", "left")
         .join(_jobs_under_names(members, postings, "industry"), "industry", "left")
         .fillna(0, ["company_count", "postings"])
     )
@@ -82,7 +83,8 @@ def top_specialities_per_industry(spark: SparkSession, source: Source, k: int =
         .dropna()
         .distinct()
     )
-    counts = count_by(splittable_join(specialities, industries, "company_id"), "industry", "speciality", name="company_count")
+    paired = multiplying_join(specialities, industries, "company_id", "speciality", "industry")
+    counts = count_by(paired, "industry", "speciality", name="company_count")
     return top_k_per_group(counts, ["industry"], largest_first("company_count", "speciality"), k)
 
 

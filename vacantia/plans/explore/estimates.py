@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.numbers import is_finite
 from vacantia.functions.text import name_key
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import splittable_join
+from vacantia.operators.joins import multiplying_join
 from vacantia.plans.links import industry_links, with_id
 from vacantia.sources.tables import Source, read_table, read_tables
 
@@ -48,8 +48,9 @@ def approx_distinct_per_industry(spark: SparkSession, source: Source) -> DataFra
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS)).alias(f"{column}_count")
 
     company, title = hashed(name_key("company_name")).alias("company"), hashed(F.col("title")).alias("title")
+    variants = count_by(with_id(postings), "job_id", company, title)
     return (
-        splittable_join(count_by(with_id(postings), "job_id", company, title), industry_links(links), "job_id")
+        multiplying_join(variants, industry_links(links), "job_id", "title", "industry")
         .groupBy("industry")
         .agg(F.sum(F.col("cnt") * F.col("links")).alias("cnt"), distinct("company"), distinct("title"))
     )

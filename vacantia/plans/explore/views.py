@@ -8,7 +8,7 @@ from vacantia.functions.numbers import is_finite, to_number
 from vacantia.functions.text import money_label, name_key, total_label
 from vacantia.functions.times import EPOCH_MILLIS
 from vacantia.operators.frames import conform, count_by, histogram, total
-from vacantia.operators.joins import salted_join, splittable_join
+from vacantia.operators.joins import multiplying_join, salted_join
 from vacantia.operators.ranking import largest_first, top_k, top_k_per_group
 from vacantia.plans.dashboard.kpis import work_type_counts
 from vacantia.plans.links import industry_links, label_industries, with_id, with_posting_counts
@@ -44,7 +44,8 @@ def postings_in_salary_range(spark: SparkSession, source: Source, low: float = 4
 def postings_with_industries(spark: SparkSession, source: Source) -> DataFrame:
     """Each job's titles with each of its industries. `pairs` is how often the KPIs count that combination."""
     postings, links = read_tables(spark, source, "job_postings", "job_industries")
-    paired = splittable_join(count_by(with_id(postings), "job_id", "title"), industry_links(links), "job_id")
+    titles = count_by(with_id(postings), "job_id", "title")
+    paired = multiplying_join(titles, industry_links(links), "job_id", "title", "industry")
     return paired.select("job_id", "title", "industry", (F.col("cnt") * F.col("links")).alias("pairs"))
 
 

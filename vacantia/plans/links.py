@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import name_key
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import lookup, salted_join, splittable_join
+from vacantia.operators.joins import lookup, multiplying_join, salted_join, splittable_join
 
 
 def with_id(rows: DataFrame, key: str = "job_id") -> DataFrame:
@@ -31,8 +31,12 @@ def posting_sums(postings: DataFrame, *by: Column | str) -> DataFrame:
 
 def paired_sums(sums: DataFrame, links: DataFrame, *by: str) -> DataFrame:
     """Add up `posting_sums` per `by` and industry, once for each of the job's `industry_links`."""
+    if by:
+        paired = multiplying_join(sums, links, "job_id", by[0], "industry")
+    else:
+        paired = splittable_join(sums, links, "job_id")
     weighted = (F.sum(F.col(name) * F.col("links")).alias(name) for name in ("cnt", "salaries", "salary_sum"))
-    return splittable_join(sums, links, "job_id").groupBy(*by, "industry").agg(*weighted)
+    return paired.groupBy(*by, "industry").agg(*weighted)
 
 
 def industry_pairs(postings: DataFrame, job_industries: DataFrame, *by: str) -> DataFrame:

@@ -6,13 +6,13 @@ Beside the tables that they fill, the loads keep two kinds of records for whoeve
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.operators.frames import count_by, stack
-from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, TYPED_TABLES, columns_of
+from vacantia.operators.frames import count_by, empty, stack
+from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, SCHEMAS, TYPED_TABLES, columns_of
 from vacantia.session import run_together
 from vacantia.sources import csv_feeds, json_feeds
 from vacantia.sources.database import Database
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 REFUSALS_NAMED_IN_LOG = 20
 
+# A backlog is appended in steps of this many files, each committed on its own.
+FILES_PER_APPEND = 10_000
+
 
 def landing_table(feed: str) -> str:
     return f"{feed}_json"
@@ -77,17 +80,28 @@ def append_new_files(spark: SparkSession, folder: str, database: Database, feed:
     if database.has(history_table(feed)):
         committed = F.col("batch").isin(database.batches(feed)) & (F.col("status") == "loaded")
         offered = offered.join(database.read(history_table(feed)).where(committed), "file_name", "left_anti")
-    new_files = [row.file_name for row in offered.collect()]
+    if not database.has(feed):
+        database.replace(feed, empty(spark, SCHEMAS[feed]))
 
-    if new_files or not database.has(feed):
+    for new_files in _in_steps(offered):
         bound = csv_feeds.bind_records(files.csv_records(only=new_files), feed)
         batch = new_batch()
         verdicts = judge_files(database, bound, feed, batch)
-        if not database.has(feed) or not verdicts.where(F.col("status") == "loaded").isEmpty():
+        if not verdicts.where(F.col("status") == "loaded").isEmpty():
             database.append(feed, csv_feeds.accepted_rows(bound, verdicts, feed), batch=batch)
     return database.read(feed)
 
 
+def _in_steps(files: DataFrame) -> Iterator[list[str]]:
+    """All file names in order, never more than FILES_PER_APPEND at a time."""
+    remaining = files
+    while names := [row.file_name for row in remaining.orderBy("file_name").take(FILES_PER_APPEND)]:
+        yield names
+        if len(names) < FILES_PER_APPEND:
+            return
+        remaining = files.where(F.col("file_name") > names[-1])
+
+
 def land_json_feed(spark: SparkSession, folder: str, database: Database, feed: str) -> DataFrame:
     """Replace a feed's landing table by its well-formed documents, set the malformed aside, and return the former."""
     parsed = json_feeds.parse_documents(FeedFiles(spark, folder, feed).json_documents())

@@ -8,7 +8,7 @@ from vacantia.functions.pay import has_yearly_pay, yearly_pay
 from vacantia.functions.text import money_label, name_key
 from vacantia.operators.effects import two_way_effects
 from vacantia.operators.frames import count_by
-from vacantia.operators.joins import splittable_join
+from vacantia.operators.joins import multiplying_join, splittable_join
 from vacantia.operators.quantiles import exact_quantiles
 from vacantia.plans.links import job_values
 from vacantia.sources.tables import Source, read_table
@@ -35,7 +35,8 @@ def yearly_pay_by_industry(spark: SparkSession, source: Source) -> DataFrame:
     """The mean and the exact quartiles of yearly pay in each industry."""
     pays = count_by(_paid_postings(spark, source), "job_id", "pay")
     industries = job_values(read_table(spark, source, "job_industries"), "industry_id", "industry")
-    summary = exact_quantiles(splittable_join(pays, industries, "job_id"), "industry", "pay", QUARTILES, weight=F.col("cnt"))
+    paired = multiplying_join(pays, industries, "job_id", "pay", "industry")
+    summary = exact_quantiles(paired, "industry", "pay", QUARTILES, weight=F.col("cnt"))
     return summary.withColumnsRenamed({"n": "postings", "mean": "avg_pay"})
 
 

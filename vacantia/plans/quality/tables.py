@@ -80,42 +80,42 @@ def _duplicates(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _comparable(field: StructField) -> Column:
-    """A value that is equal exactly when the column's is. Long texts become their SHA-256, to keep shuffles narrow."""
+    """A value that is equal exactly when the column's is."""
     value = F.col(field.name)
     if isinstance(field.dataType, StringType):
-        return F.when(F.octet_length(value) >= DIGEST_BYTES, F.sha2(value, 256)).otherwise(value)
+        return _shortened(value)
     return value + 0.0 if isinstance(field.dataType, DoubleType) else value
 
 
+def _shortened(text: Column) -> Column:
+    """Long texts become their SHA-256, to keep shuffles narrow."""
+    return F.when(F.octet_length(text) >= DIGEST_BYTES, F.sha2(text, 256)).otherwise(text)
+
+
 def posting_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per posting column: its null and blank rows, distinct values and longest text.
 
     A column that a changed header left empty stands out here. All columns are profiled in one scan.
     """
-    schema = SCHEMAS["job_postings"]
-
-    def cell(position: int, field: StructField) -> Column:
-        is_text = isinstance(field.dataType, StringType)
-        return F.struct(
-            F.lit(position).alias("position"),
-            _comparable(field).cast("string").alias("value"),
-            (F.trim(field.name) == "" if is_text else F.lit(False)).alias("blank"),
-            (F.length(field.name) if is_text else F.lit(None)).cast("long").alias("length"),
-        )
-
-    cells = read_table(spark, source, "job_postings").select(F.inline(F.array(*(cell(*entry) for entry in enumerate(schema)))))
-    values = cells.groupBy("position", "value").agg(
-        F.count("*").alias("rows"), F.count_if("blank").alias("blank_rows"), F.max("length").alias("length")
+    schema, text = SCHEMAS["job_postings"], F.col("text")
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    row = F.array(*(field.name if field.name in texts else _comparable(field).cast("string") for field in schema))
+    cells = read_table(spark, source, "job_postings").select(F.posexplode(row).alias("position", "text"))
+    values = cells.groupBy("position", _shortened(text).alias("value")).agg(
+        F.count("*").alias("rows"),
+        F.first(F.trim(text) == "").alias("blank"),
+        F.first(F.length(text)).cast("long").alias("length"),
     )
     every_column = spark.range(0, len(schema), 1, 1).select(F.col("id").cast("int").alias("position"))
     return (
         stack([values, every_column])
-        .groupBy(F.get(F.lit(schema.names), "position").alias("column_name"))
+        .withColumn("column_name", F.get(F.lit(schema.names), "position"))
+        .groupBy("column_name")
         .agg(
             total(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_rows"),
-            total("blank_rows").alias("blank_rows"),
+            total(F.when(F.col("blank"), F.col("rows"))).alias("blank_rows"),
             F.count("value").alias("distinct_values"),
-            F.max("length").alias("max_length"),
+            F.max(F.when(F.col("column_name").isin(texts), F.col("length"))).alias("max_length"),
         )
     )
 

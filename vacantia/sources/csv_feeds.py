@@ -23,12 +23,13 @@ def bind_records(records: DataFrame, feed: str) -> DataFrame:
     """
     schema, by_name = SCHEMAS[feed], feed in FEEDS_BOUND_BY_NAME
     marked, fields = F.col("marked"), F.col("fields")
-    texts = (
-        with_costly_column(records, "marked", split_marked(F.col("record")))
-        .withColumn("fields", fields_of(marked))
-        .withColumns({name: F.get(fields, F.get("positions", at) if by_name else at) for at, name in enumerate(schema.names)})
-        .withColumns({name: field_text(F.col(name)) for name in schema.names})
-    )
+    split = with_costly_column(records, "marked", split_marked(F.col("record"))).withColumn("fields", fields_of(marked))
+    if by_name:
+        # One loop for all columns: a copy of its body for each would be too long a method for the JVM to compile.
+        split = split.withColumn("texts", F.transform("positions", lambda at: field_text(F.get(fields, at))))
+        texts = split.withColumns({name: F.get("texts", at) for at, name in enumerate(schema.names)}).drop("texts")
+    else:
+        texts = split.withColumns({name: field_text(F.get(fields, at)) for at, name in enumerate(schema.names)})
     typed = {
         field.name: convert(F.col(field.name), field.dataType) for field in schema if field.dataType != StringType()
     }

@@ -41,63 +41,47 @@ class FeedFiles:
         self._depth = len([segment for segment in folder.split(":", 1)[1].split("/") if segment])
 
     def listing(self) -> DataFrame:
-        """`file_name` and whether the file is `bulky`, without reading any content."""
+        """Each `file_name` with its number of `parts` and whether one is `oversized`, without reading any content."""
         if not self._patterns:
-            return self.spark.range(0).select(F.lit("").alias("file_name"), F.lit(False).alias("bulky"))
+            return self.spark.createDataFrame([], "file_name string, parts bigint, oversized boolean")
         parts = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._patterns)
-        bulky = (F.count("*") > 1) | (F.sum("length") > WHOLE_READ_BYTES) | F.bool_or(F.col("path").rlike(COMPRESSED))
-        return parts.groupBy(self._file_name().alias("file_name")).agg(bulky.alias("bulky"))
+        return parts.groupBy(self._file_name().alias("file_name")).agg(
+            F.count("*").alias("parts"), F.bool_or(_is_oversized()).alias("oversized")
+        )
 
     def csv_records(self, only: Collection[str] | None = None) -> DataFrame:
         """The records of all files, or `only` the named ones, in the form that `with_headers` gives."""
         if not self._patterns:
             return with_headers(empty(self.spark, SCHEMAS["csv_records"]), self.feed)
         chosen = F.lit(True) if only is None else self._file_name().isin(list(only))
-        bulky = self._bulky_files()
-
-        files = self._read(chosen & ~self._file_name().isin(bulky), whole=True)
-        split = files.withColumn("records", split_records(_without_mark(F.col("text"))))
-        header = header_names(_without_return(F.get("records", 0)))
-        records = (
-            _with_layout(split.withColumn("header", header), self.feed)
-            # The outer form keeps the optimizer from splitting each file twice more to filter out empty ones.
-            .select("file_name", "delivered_at", *LAYOUT, F.posexplode_outer("records"))
-            .where(F.col("pos").isNotNull())
-            .select(
-                "file_name",
-                "delivered_at",
-                (F.col("pos") + 1).cast("long").alias("record_no"),
-                _without_return(F.col("col")).alias("record"),
-                (F.col("pos") == 0).alias("is_header"),
-                *LAYOUT,
-            )
-        )
-        if not bulky:
-            return records
-        lines = self._read(chosen & self._file_name().isin(bulky), whole=False)
-        return records.unionByName(with_headers(_join_quoted_lines(lines), self.feed))
+        bulky = self._bulky()
+        if bulky is None:
+            return _split_whole_files(self._read(chosen, whole=True), self.feed)
+        ordinary = _split_whole_files(self._read(chosen & ~bulky, whole=True), self.feed)
+        stitched = _join_quoted_lines(self._read(chosen & bulky, whole=False))
+        return ordinary.unionByName(with_headers(stitched, self.feed))
 
     def json_documents(self) -> DataFrame:
-        """A `.json` file is one document, and any other file has one per line. Columns are those of `json_documents`."""
+        """The rows of `json_documents`. A `.json` file is one document, and any other file has one per line."""
         if not self._patterns:
             return empty(self.spark, SCHEMAS["json_documents"])
-        single = F.regexp_replace(F.lower(self._file_name()), COMPRESSED, "").endswith(WHOLE_DOCUMENT_SUFFIX)
-        bulky = self._bulky_files()
-        in_blocks = self._file_name().isin(bulky) & ~single
-
-        text = F.regexp_replace(_without_mark(F.col("text")), r"\n\z", "")
-        is_single = F.regexp_replace(F.lower("file_name"), COMPRESSED, "").endswith(WHOLE_DOCUMENT_SUFFIX)
-        documents = (
-            self._read(~in_blocks, whole=True)
-            .select("file_name", "delivered_at", F.posexplode(F.when(is_single, F.array(text)).otherwise(F.split(text, "\n"))))
-            .select("file_name", "delivered_at", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("document"))
-        )
-        if bulky:
-            documents = documents.unionByName(_number_lines(self._read(in_blocks, whole=False)))
+        bulky = self._bulky()
+        if bulky is None:
+            documents = _whole_file_documents(self._read(F.lit(True), whole=True))
+        else:
+            in_blocks = bulky & ~_is_one_document(self._file_name())
+            ordinary = _whole_file_documents(self._read(~in_blocks, whole=True))
+            documents = ordinary.unionByName(_number_lines(self._read(in_blocks, whole=False)))
         return documents.withColumn("feed", F.lit(self.feed)).select(*columns_of("json_documents"))
 
-    def _bulky_files(self) -> list[str]:
-        return [row.file_name for row in self.listing().where("bulky").collect()]
+    def _bulky(self) -> Column | None:
+        """A filter for the files that are read in blocks, or None if the feed has none.
+
+        Size and compression show in a file's own metadata, so only the folders of several parts have to be named.
+        """
+        folders = F.collect_list(F.when(F.col("parts") > 1, F.col("file_name")))
+        in_parts, any_oversized = self.listing().agg(folders, F.bool_or("oversized")).first()
+        return _is_oversized() | self._file_name().isin(in_parts) if in_parts or any_oversized else None
 
     def _file_name(self) -> Column:
         """The first name below the source folder or the feed's folder. Filters on it skip files without opening them."""
@@ -142,6 +126,43 @@ def archived_json_documents(spark: SparkSession, source: Source, *feeds: str) ->
     return read_table(spark, source, "json_documents").where(F.col("feed").isin(*(feeds or JSON_FEEDS)))
 
 
+def _is_oversized() -> Column:
+    """Whether the file being scanned may be too large to be held whole. A compressed one doesn't tell."""
+    return (F.col("_metadata.file_size") > WHOLE_READ_BYTES) | F.col("_metadata.file_name").rlike(COMPRESSED)
+
+
+def _is_one_document(file_name: Column) -> Column:
+    return F.regexp_replace(F.lower(file_name), COMPRESSED, "").endswith(WHOLE_DOCUMENT_SUFFIX)
+
+
+def _split_whole_files(files: DataFrame, feed: str) -> DataFrame:
+    """Cut each file's text into records. Its header lies in the same row, so nothing is shuffled."""
+    split = files.withColumn("records", split_records(_without_mark(F.col("text"))))
+    header = header_names(_without_return(F.get("records", 0)))
+    return (
+        _with_layout(split.withColumn("header", header), feed)
+        # The outer form keeps the optimizer from splitting each file twice more to filter out empty ones.
+        .select("file_name", "delivered_at", *LAYOUT, F.posexplode_outer("records"))
+        .where(F.col("pos").isNotNull())
+        .select(
+            "file_name",
+            "delivered_at",
+            (F.col("pos") + 1).cast("long").alias("record_no"),
+            _without_return(F.col("col")).alias("record"),
+            (F.col("pos") == 0).alias("is_header"),
+            *LAYOUT,
+        )
+    )
+
+
+def _whole_file_documents(files: DataFrame) -> DataFrame:
+    text = F.regexp_replace(_without_mark(F.col("text")), r"\n\z", "")
+    documents = F.when(_is_one_document(F.col("file_name")), F.array(text)).otherwise(F.split(text, "\n"))
+    return files.select("file_name", "delivered_at", F.posexplode(documents)).select(
+        "file_name", "delivered_at", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("document")
+    )
+
+
 def _with_layout(files: DataFrame, feed: str) -> DataFrame:
     """Work out once per file where its `header` has the table's columns, and whether it names one twice."""
     columns = columns_of(feed)
