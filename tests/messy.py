@@ -14,7 +14,9 @@ from vacantia.schemas import columns_of
 DAY = 86_400
 START = 1_704_067_200
 
-NAMES = ["Acme", " ACME ", "acme", "Acme\t", "Acne", "Acmé", "Bolt", "Bolts", "olt", "ÉOLE", "éole ", "éol🙂", "", "  ", None]
+NAMES = [
+    "Acme", " ACME ", "acme", "Acme\t", "Acne", "Acmé", "Bolt", "Bolts", "olt", "ÉOLE", "éole ", "éol🙂", "", "  ", None
+]
 TITLES = ["Nurse", "nurse ", "Cook", "Engineer", "Zoo keeper", "Éditeur", "～", "🙂", "", None]
 SALARIES = [None, None, 0.0, -0.25, -50.0, 22.5, 23.5, 4000.0, 20_000.0, 40_000.0, 89_999.5, 150_000.0, 300_000.0, 9e6]
 INDUSTRIES = ["IND001", "IND001", "IND002", "IND003", "ind001", "IND999", "", None]
@@ -34,7 +36,10 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         return rng.choice([*[str(millis)] * 6, f"{millis}.0", f"{millis}\n", f"{millis}0", "1.71E+12", "unknown", None])
 
     def table(size: int, **columns) -> list[dict]:
-        rows = [{name: make() if callable(make) else rng.choice(make) for name, make in columns.items()} for _ in range(size)]
+        rows = [
+            {name: make() if callable(make) else rng.choice(make) for name, make in columns.items()}
+            for _ in range(size)
+        ]
         return rows + rng.choices(rows, k=size // 10)
 
     postings = table(
@@ -50,7 +55,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         work_type=["FULL_TIME", None],
         formatted_experience_level=["Entry", "Senior", None],
         location=["Elm, XA", "elm, xa", None],
-        applies=["7", "7.0", " 3 ", "1e2", ".5", "-2.", "NaN", "Infinity", "1e999", "200+", "1,204", "1d", "\t4", "", None],
+        applies=[
+            "7", "7.0", " 3 ", "1e2", ".5", "-2.", "NaN", "Infinity", "1e999", "200+", "1,204", "1d", "\t4", "", None
+        ],
         views=[None, 0, 1, 20, 20, 499, 500, 501],
         remote_allowed=[None, 0.0, -0.0, 1.0, float("nan")],
         sponsored=[None, True, False],
@@ -68,7 +75,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         "job_industries": table(200, job_id=job, industry_id=INDUSTRIES)
         + [{"job_id": "1", "industry_id": "IND001"}, {"job_id": "2", "industry_id": "IND002"}],
         "job_skills": table(250, job_id=job, skill_abr=[None, "", "ab", "AB", *"cdefghijklmnop"]),
-        "benefits": table(250, job_id=job, inferred=[None, True, False], type=[None, "Gym", "gym", "Dental", "Congé", "Eye"]),
+        "benefits": table(
+            250, job_id=job, inferred=[None, True, False], type=[None, "Gym", "gym", "Dental", "Congé", "Eye"]
+        ),
         "companies": table(
             25,
             company_id=company,
@@ -78,7 +87,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             url=[None, None, None, "", "acme", "a.example", " A.example", "b.example"],
         ),
         "company_industries": table(50, company_id=company, industry=[None, "", "Care", "care", "Shop"]),
-        "company_specialities": table(90, company_id=company, speciality=[None, " ", "Tax", " TAX", "a, b", *"klmnopqrstuv"]),
+        "company_specialities": table(
+            90, company_id=company, speciality=[None, " ", "Tax", " TAX", "a, b", *"klmnopqrstuv"]
+        ),
         "employee_counts": table(
             150,
             company_id=company,
@@ -88,7 +99,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "industries": [
             {"industry_id": key, "industry_name": label}
-            for key, label in {"IND001": "Santé", "IND002": "Santé", "IND003": "Art, Design", "IND004": "Unused"}.items()
+            for key, label in {
+                "IND001": "Santé", "IND002": "Santé", "IND003": "Art, Design", "IND004": "Unused"
+            }.items()
         ],
         "csv_records": _csv_records(rng, postings),
         "json_documents": _json_documents(rng),
@@ -127,7 +140,9 @@ def _csv_records(rng: random.Random, postings: list[dict]) -> list[dict]:
     everything = columns_of("job_postings")
     files = {
         ("p1.csv", "job_postings", 3): posting_file(everything),
-        ("p2.csv", "job_postings", 3): posting_file([f" {name.upper()} " for name in reversed(everything)], quote_all=True),
+        ("p2.csv", "job_postings", 3): posting_file(
+            [f" {name.upper()} " for name in reversed(everything)], quote_all=True
+        ),
         ("p 3+é.csv", "job_postings", 2): posting_file(["x", "Title", "", "x", "Pay Period", "job_id", "description"]),
         ("p4.csv", "job_postings", 9): ["job_id,title,Title ,views", "7,a,b,n/a", "8,a,b,1"],
         ("p5.csv", "job_postings", 9): ["job_id,max_salary,sponsored", "7,1,y", '8,"85,000",y', "9,NaN,y", "9,1,maybe"],
@@ -142,11 +157,15 @@ def _csv_records(rng: random.Random, postings: list[dict]) -> list[dict]:
         ("s3.csv", "job_skills", 1): ["a,b", "1,IT,"],
         ("other.csv", "something_else", 1): ["a,b", "1,2"],
     }
-    return [row for key, lines in files.items() for row in _file(*key, "record_no", "record", rng.choice([1, 5]), lines)]
+    return [
+        row for key, lines in files.items() for row in _file(*key, "record_no", "record", rng.choice([1, 5]), lines)
+    ]
 
 
 def _json_documents(rng: random.Random) -> list[dict]:
-    odd = ["", " \t", "[]", "null", '"text"', "7", "[1, null, [2]]", "{}", '[{"a": 1}', "[{'a': 1}]", "<html>", "[1] [2]"]
+    odd = [
+        "", " \t", "[]", "null", '"text"', "7", "[1, null, [2]]", "{}", '[{"a": 1}', "[{'a': 1}]", "<html>", "[1] [2]"
+    ]
     odd += ["1,2", "1]", '{"a": 1, "a": 2}', '[{"a": {"b": 1, "b": 1}}]', "[NaN]", "[1,]", '{"a" 1}']
 
     def company() -> dict:
@@ -170,7 +189,9 @@ def _json_documents(rng: random.Random) -> list[dict]:
         ("c2.jsonl", "companies", 5): documents(company),
         ("c3.json", "companies", 4): [json.dumps([company() for _ in range(5)], indent=2)],
         ("ci.jsonl", "company_industries", 1): documents(link("company_id", "industry")),
-        ("cs.jsonl", "company_specialities", 1): [*documents(link("company_id", "speciality")), '[\n{"speciality": "x"}\n]'],
+        ("cs.jsonl", "company_specialities", 1): [
+            *documents(link("company_id", "speciality")), '[\n{"speciality": "x"}\n]'
+        ],
         ("ji.jsonl", "job_industries", 1): documents(link("job_id", "industry_id")),
         ("other.jsonl", "something_else", 1): ["[{}]", "oops"],
     }

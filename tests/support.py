@@ -76,7 +76,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         return repr((exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]))
 
     def loosely(value):
-        return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) and not math.isinf(value) else value
+        inexact = isinstance(value, float) and not math.isinf(value)
+        return pytest.approx(value, rel=1e-9, nan_ok=True) if inexact else value
 
     actual = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
     assert sorted(actual, key=order) == [tuple(map(loosely, row)) for row in sorted(expected, key=order)]

@@ -17,7 +17,9 @@ from vacantia.plans.loading.loads import append_new_files, history_table, load_c
 from vacantia.sources import delivery
 from vacantia.sources.delivery import FeedFiles
 
-UNTIDY_POSTINGS = 'TITLE, Job_Id ,extra,views,sponsored\n"Dev, ""senior""\nremote",1,x,4.0,1\nNurse,2\nClerk,3,x,7,false,surplus\n'
+UNTIDY_POSTINGS = (
+    'TITLE, Job_Id ,extra,views,sponsored\n"Dev, ""senior""\nremote",1,x,4.0,1\nNurse,2\nClerk,3,x,7,false,surplus\n'
+)
 
 
 @pytest.fixture(params=["whole", "in blocks"])
@@ -74,7 +76,9 @@ def test_damaged_files_are_refused_whole_and_reported(spark, database, tmp_path,
     folder = write_files(tmp_path, {f"benefits/{name}": text for name, text in files.items()})
     assert rows_of(load_csv_feed(spark, folder, database, "benefits")) == [("1", True, "Gym")] * 2
     first_bad = {"short": 3, "long": 2, "blank_line": 3, "bad_flag": 4, "stray_quote": 2, "open_quote": 3}
-    assert verdicts(database, "benefits") == {("good", "loaded", None), *((name, "refused", at) for name, at in first_bad.items())}
+    assert verdicts(database, "benefits") == {
+        ("good", "loaded", None), *((name, "refused", at) for name, at in first_bad.items())
+    }
     assert all(f"Refused {name}:" in caplog.text for name in first_bad)
 
 
@@ -89,7 +93,11 @@ def test_any_text_survives_a_round_trip(spark, database, tmp_path, reading):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.lists(st.text('a,"\n\r\\ é', max_size=5), min_size=1, max_size=5), st.booleans()), min_size=40))
+@given(
+    st.lists(
+        st.tuples(st.lists(st.text('a,"\n\r\\ é', max_size=5), min_size=1, max_size=5), st.booleans()), min_size=40
+    )
+)
 def test_fields_are_what_was_written(spark, written):
     lines = spark.createDataFrame([(csv_line(*entry),) for entry in written], "record string")
     marked = split_marked(F.col("record"))
@@ -98,7 +106,9 @@ def test_fields_are_what_was_written(spark, written):
 
 
 def test_misplaced_quotes_are_noticed(spark):
-    lines = spark.createDataFrame([(text,) for text in ['"', 'a,"', 'a"b,c', '"a"b,c', 'a,"b', ' "a"', '"a",b"', '"""']], "record string")
+    lines = spark.createDataFrame(
+        [(text,) for text in ['"', 'a,"', 'a"b,c', '"a"b,c', 'a,"b', ' "a"', '"a",b"', '"""']], "record string"
+    )
     assert lines.where(~is_garbled(split_marked(F.col("record")))).collect() == []
 
 

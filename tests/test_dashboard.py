@@ -32,11 +32,15 @@ TABLES = {
         *[("c1", 100, 1), ("c1", 100, 2), ("c1", 120, 3), ("c2", 10, 1)],
         *[("c4", 10, 1), ("c3", 5, 1), ("c3", None, 2), ("c9", 7, 1)],
     ),
-    "industries": records("industry_id industry_name", ("IND001", "Software"), ("IND002", "Care"), ("IND003", "Banking")),
+    "industries": records(
+        "industry_id industry_name", ("IND001", "Software"), ("IND002", "Care"), ("IND003", "Banking")
+    ),
 }
 
 ORDERED_RESULTS = {
-    kpis.kpi_top_titles: [("Engineer", "IND001", 3), ("Nurse", "IND002", 2), ("Engineer", "IND003", 1), (None, "99", 1)],
+    kpis.kpi_top_titles: [
+        ("Engineer", "IND001", 3), ("Nurse", "IND002", 2), ("Engineer", "IND003", 1), (None, "99", 1)
+    ],
     kpis.kpi_top_salaries: [
         ("Engineer", "IND003", 100_000.0),
         (None, "99", 90_000.0),
@@ -91,7 +95,9 @@ def test_stored_kpis_are_reused_for_ten_minutes(spark, folder, tmp_path, databas
 def test_empty_kpis_are_warned_about_and_leave_the_others(spark, tmp_path, caplog):
     stacked = dashboard_refresh(spark, write_tables(tmp_path, job_postings=TABLES["job_postings"]))
     assert {row.kpi for row in stacked.collect()} == {5}
-    assert sorted(caplog.messages) == sorted(f"{name} has no rows" for name in KPI_MEASURES if name != "kpi_by_work_type")
+    assert sorted(caplog.messages) == sorted(
+        f"{name} has no rows" for name in KPI_MEASURES if name != "kpi_by_work_type"
+    )
 
 
 def test_a_fresh_result_is_served_without_its_source(spark, database):
@@ -109,6 +115,8 @@ def test_different_queries_never_share_a_result(spark, database):
     results = ResultStore(database)
     statements = ["SELECT 1 AS n", "SELECT 2 AS n"]
     served = [results.serve_query(text, lambda text=text: spark.sql(text)) for text in statements * 2]
-    assert [(entry.from_store, rows_of(entry.rows)[0][0]) for entry in served] == [(False, 1), (False, 2), (True, 1), (True, 2)]
+    assert [(entry.from_store, rows_of(entry.rows)[0][0]) for entry in served] == [
+        (False, 1), (False, 2), (True, 1), (True, 2)
+    ]
     assert not results.serve("named", lambda: spark.range(1), definition="one").from_store
     assert not results.serve("named", lambda: spark.range(2), definition="two").from_store

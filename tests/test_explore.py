@@ -19,9 +19,13 @@ def postings() -> list[dict]:
     rows = [
         {
             "job_id": str(number),
-            "title": rng.choice([None, "", f"common {int(rng.paretovariate(0.6))}", f"rare {number}", f"rare {number}"]),
+            "title": rng.choice(
+                [None, "", f"common {int(rng.paretovariate(0.6))}", f"rare {number}", f"rare {number}"]
+            ),
             "company_name": rng.choice([None, " ", f"Firm {number % 9000}", f" FIRM {number % 9000}"]),
-            "max_salary": rng.choice([None, math.nan, math.inf, -1.0, rng.lognormvariate(10, 1), rng.lognormvariate(10, 1)]),
+            "max_salary": rng.choice(
+                [None, math.nan, math.inf, -1.0, rng.lognormvariate(10, 1), rng.lognormvariate(10, 1)]
+            ),
             "pay_period": rng.choice(["YEARLY", None]),
         }
         for number in range(60_000)
@@ -31,7 +35,10 @@ def postings() -> list[dict]:
 
 @pytest.fixture(scope="module")
 def links() -> list[dict]:
-    return [{"job_id": str(number), "industry_id": [None, "big", "big", "big", f"small {number % 7}"][number % 5]} for number in range(50_000)]
+    return [
+        {"job_id": str(number), "industry_id": [None, "big", "big", "big", f"small {number % 7}"][number % 5]}
+        for number in range(50_000)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +89,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
            FROM job_postings JOIN job_industries USING (job_id) GROUP BY ALL""",
     )
     found = {industry: rest for industry, *rest in rows_of(estimates.approx_distinct_per_industry(spark, folder))}
-    assert found == {industry: [count, *(pytest.approx(n, rel=0.05) for n in distinct)] for industry, count, *distinct in exact}
+    assert found == {
+        industry: [count, *(pytest.approx(n, rel=0.05) for n in distinct)] for industry, count, *distinct in exact
+    }
 
 
 def test_frequent_titles_are_all_found_and_no_rare_one(spark, folder, postings):
@@ -108,14 +117,17 @@ def test_empty_tables_give_no_estimates(spark, tmp_path, job):
 
 
 def test_sql_keeps_values_and_order_and_leaves_no_views(spark, messy):
-    statement = "WITH Names AS (SELECT * FROM Industries) SELECT concat('{A}', industry_id) AS ID FROM Names ORDER BY 1 DESC -- end"
+    statement = """WITH Names AS (SELECT * FROM Industries)
+        SELECT concat('{A}', industry_id) AS ID FROM Names ORDER BY 1 DESC -- end"""
     result = run_sql(spark, messy, statement)
     assert (result.columns, [row.id for row in result.collect()]) == (["id"], [f"{{A}}IND00{n}" for n in (4, 3, 2, 1)])
     assert_same_rows(run_sql(spark, messy, "SELECT '{}' AS X;"), [("{}",)])
     assert not spark.catalog.tableExists("industries")
 
 
-@pytest.mark.parametrize("statement", ["DROP TABLE {}.industries", "INSERT INTO {}.industries SELECT 1", "SET a = '{}'"])
+@pytest.mark.parametrize(
+    "statement", ["DROP TABLE {}.industries", "INSERT INTO {}.industries SELECT 1", "SET a = '{}'"]
+)
 def test_sql_cannot_write(spark, database, statement):
     database.replace("industries", spark.range(1))
     with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR|TABLE_OR_VIEW_NOT_FOUND"):

@@ -42,7 +42,9 @@ def test_malformed_documents_are_set_aside_and_the_rest_loads(spark, database, t
 
     companies = load_json_feed(spark, folder, database, "companies").select("company_id", "name", "company_size")
     assert_same_rows(companies, [("1009", "Acme", 7), ("c2", None, None), ("c3", "Éole", 3), ("c4", None, 7)])
-    assert rows_of(database.read("companies_rejects")) == [("companies_1.jsonl", 2, "companies", '[{"company_id":', "cut off")]
+    assert rows_of(database.read("companies_rejects")) == [
+        ("companies_1.jsonl", 2, "companies", '[{"company_id":', "cut off")
+    ]
     landing = spark.sql(f"SELECT line_no, data:[0].unknown::boolean FROM {database.name}.companies_json")
     assert_same_rows(landing, [(1, None), (1, None), (4, None), (5, True)])
 
@@ -62,9 +64,13 @@ def test_each_feed_gets_its_own_landing_table(spark, database, tmp_path):
 
 
 def test_numbers_become_plain_decimal_text(spark, database, tmp_path):
-    numbers = ["1013", "1013.0", "1.013e3", "1E22", "-1.5e-7", "10.50", "100.00", "0e0", "-12e1", "1e300", "0.000000010"]
+    numbers = [
+        "1013", "1013.0", "1.013e3", "1E22", "-1.5e-7", "10.50", "100.00", "0e0", "-12e1", "1e300", "0.000000010"
+    ]
     lines = [f'{{"job_id": {number}, "industry_id": "{number}"}}' for number in numbers]
-    loaded = load_json_feed(spark, write_files(tmp_path, {"job_industries.jsonl": "\n".join(lines)}), database, "job_industries")
+    loaded = load_json_feed(
+        spark, write_files(tmp_path, {"job_industries.jsonl": "\n".join(lines)}), database, "job_industries"
+    )
     expected = {number: format(Decimal(number).normalize(), "f") for number in numbers}
     assert {written: text for text, written in rows_of(loaded)} == expected
 
@@ -91,5 +97,12 @@ def test_every_document_is_landed_rejected_or_blank(spark, messy, database):
     rejects = json_rejects(spark, messy, database).collect()
     assert {(row.file_name, row.line_no): row.document for row in rejects} == broken
     reasons = {row.document: row.reason.split()[0] for row in rejects}
-    hints = {"<html>": "markup", "[1] [2]": "more", "[{'a': 1}]": "single", '[{"a": 1}': "cut", '{"a": 1, "a": 2}': "a", '{"a" 1}': "syntax"}
+    hints = {
+        "<html>": "markup",
+        "[1] [2]": "more",
+        "[{'a': 1}]": "single",
+        '[{"a": 1}': "cut",
+        '{"a": 1, "a": 2}': "a",
+        '{"a" 1}': "syntax",
+    }
     assert hints.items() <= reasons.items()

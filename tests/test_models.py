@@ -23,12 +23,16 @@ def held_out(row: dict) -> bool:
 
 @pytest.fixture(scope="module")
 def sample(data_dir) -> dict[str, list[dict]]:
-    tables = {table: pq.read_table(data_dir / "sf0.01" / f"{table}.parquet") for table in ("job_postings", "job_industries")}
+    tables = {
+        table: pq.read_table(data_dir / "sf0.01" / f"{table}.parquet") for table in ("job_postings", "job_industries")
+    }
     return {table: [row for row in rows.to_pylist() if row["job_id"] is not None] for table, rows in tables.items()}
 
 
 def test_salaries_beat_the_median_and_the_saved_model_scores_alike(spark, data_dir, sample, database):
-    predicted = {job: pay for job, _, pay in rows_of(predictions.predict_salary(spark, str(data_dir / "sf0.01"), database))}
+    predicted = {
+        job: pay for job, _, pay in rows_of(predictions.predict_salary(spark, str(data_dir / "sf0.01"), database))
+    }
     assert predicted.keys() == {row["job_id"] for row in sample["job_postings"]}
     paid = [
         (row, math.log(row["max_salary"] * PERIODS_PER_YEAR[row["pay_period"]]))
@@ -47,7 +51,9 @@ def test_salaries_beat_the_median_and_the_saved_model_scores_alike(spark, data_d
 def test_levels_beat_the_commonest(spark, data_dir, sample, database):
     found = predictions.predict_experience_level(spark, str(data_dir / "sf0.01"), database)
     predicted = {job: level for job, _, level in rows_of(found)}
-    known = [(row, row["formatted_experience_level"]) for row in sample["job_postings"] if row["formatted_experience_level"]]
+    known = [
+        (row, row["formatted_experience_level"]) for row in sample["job_postings"] if row["formatted_experience_level"]
+    ]
     commonest = statistics.mode(level for row, level in known if not held_out(row))
     accuracy = statistics.mean(predicted[row["job_id"]] == level for row, level in known if held_out(row))
     assert accuracy >= 0.25 + statistics.mean(level == commonest for row, level in known if held_out(row))
@@ -74,7 +80,10 @@ def test_held_out_answers_influence_no_prediction(spark, sample, tmp_path, job):
         wrong["formatted_experience_level"] = "wrong"
     tables = {table: rows[:800] for table, rows in sample.items()}
     changed = {table: [row | wrong if held_out(row) else row for row in rows] for table, rows in tables.items()}
-    first, second = (job(spark, write_tables(tmp_path / name, **given)).drop("has_industry") for name, given in (("a", tables), ("b", changed)))
+    first, second = (
+        job(spark, write_tables(tmp_path / name, **given)).drop("has_industry")
+        for name, given in (("a", tables), ("b", changed))
+    )
     assert {row[0]: row[-1] for row in first.collect()} == pytest.approx({row[0]: row[-1] for row in second.collect()})
 
 
@@ -87,15 +96,28 @@ def test_every_job_gets_a_prediction_from_messy_rows(spark, messy, job):
 
 
 def test_without_training_rows_only_pay_is_guessed(spark, tmp_path):
-    folder = write_tables(tmp_path, job_postings=[{"job_id": "10", "formatted_experience_level": "Entry"}, {"job_id": "12"}])
-    assert [{row[-1] for row in job(spark, folder).collect()} for job in JOBS] == [{predictions.FALLBACK_PAY}, {None}, {None}]
+    folder = write_tables(
+        tmp_path, job_postings=[{"job_id": "10", "formatted_experience_level": "Entry"}, {"job_id": "12"}]
+    )
+    assert [{row[-1] for row in job(spark, folder).collect()} for job in JOBS] == [
+        {predictions.FALLBACK_PAY}, {None}, {None}
+    ]
 
 
 def test_a_premium_reflects_the_employer_and_not_its_titles(spark, tmp_path):
     def premiums(scale: float) -> dict[str, float]:
-        offers = [("Fair", "Surgeon", 200.0), ("Fair", "Porter", 20.0), (" RICH", "porter ", 30.0), ("Elite", "Surgeon", 200.0)]
-        rows = [(name, title, scale * pay, "HOURLY", "USD") for name, title, pay in offers * 200 + [(None, "Porter", 1.0)]]
-        folder = write_tables(tmp_path / str(scale), job_postings=records("company_name title max_salary pay_period currency", *rows))
+        offers = [
+            ("Fair", "Surgeon", 200.0),
+            ("Fair", "Porter", 20.0),
+            (" RICH", "porter ", 30.0),
+            ("Elite", "Surgeon", 200.0),
+        ]
+        rows = [
+            (name, title, scale * pay, "HOURLY", "USD") for name, title, pay in offers * 200 + [(None, "Porter", 1.0)]
+        ]
+        folder = write_tables(
+            tmp_path / str(scale), job_postings=records("company_name title max_salary pay_period currency", *rows)
+        )
         return {row.company: row.premium for row in company_pay_premium(spark, folder).collect()}
 
     found = premiums(1)
@@ -118,7 +140,10 @@ def test_titles_lose_rank_place_and_typos(spark, tmp_path):
         "1234": None,
     }
     titles = [*occupations, *["Ward Nurse"] * 30, None]
-    found = {row.title: row for row in title_families(spark, write_tables(tmp_path, job_postings=[{"title": t} for t in titles])).collect()}
+    found = {
+        row.title: row
+        for row in title_families(spark, write_tables(tmp_path, job_postings=[{"title": t} for t in titles])).collect()
+    }
     assert {title: row.occupation for title, row in found.items()} == occupations
     assert tuple(found["Ward Nurse"])[2:] == ("nurse", 31, 35, 36)
 
@@ -128,10 +153,17 @@ def test_segments_separate_trades_and_sizes(spark, tmp_path):
     firms = [(f"{kind}-{n}", *kinds[kind]) for kind in range(3) for n in range(12)]
     rows = records("company_id industry speciality company_size employee_count", *firms)
     dated = [row | {"time_recorded": 1} for row in rows]
-    folder = write_tables(tmp_path, companies=rows, company_industries=rows, company_specialities=rows, employee_counts=dated)
+    folder = write_tables(
+        tmp_path, companies=rows, company_industries=rows, company_specialities=rows, employee_counts=dated
+    )
     found = company_segments(spark, folder, segments=3).collect()
-    described = Counter((row.company_id[0], row.segment, row.segment_companies, row.segment_industry, row.segment_headcount) for row in found)
-    assert sorted(key[:1] + key[2:] for key in described) == [("0", 12, "Care", 90_000), ("1", 12, "Care", 2), ("2", 12, "Software", 2)]
+    described = Counter(
+        (row.company_id[0], row.segment, row.segment_companies, row.segment_industry, row.segment_headcount)
+        for row in found
+    )
+    assert sorted(key[:1] + key[2:] for key in described) == [
+        ("0", 12, "Care", 90_000), ("1", 12, "Care", 2), ("2", 12, "Software", 2)
+    ]
 
 
 def test_every_company_gets_one_segment(spark, messy):
@@ -139,6 +171,8 @@ def test_every_company_gets_one_segment(spark, messy):
     assert sorted(row.company_id for row in company_segments(spark, messy).collect()) == sorted(ids)
 
 
-@pytest.mark.parametrize("job", [*JOBS, title_families, company_segments, company_pay_premium], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [*JOBS, title_families, company_segments, company_pay_premium], ids=lambda job: job.__name__
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []

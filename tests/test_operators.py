@@ -55,10 +55,15 @@ def conf(spark):
 @pytest.mark.parametrize("how", joins.LEFT_PRESERVING)
 @pytest.mark.parametrize("join", [joins.salted_join, joins.splittable_join, joins.lookup])
 def test_skew_safe_joins_equal_the_plain_join(frame, rng, as_if_large, join, how):
-    left = frame("key a", [(rng.choice([1, 1, 1, 2, 2, None, rng.randrange(30)]), rng.randrange(3)) for _ in range(200)])
+    left = frame(
+        "key a", [(rng.choice([1, 1, 1, 2, 2, None, rng.randrange(30)]), rng.randrange(3)) for _ in range(200)]
+    )
     right = frame("key b", [(1, "x"), (1, "y"), (None, "z"), *((key, "w") for key in range(3, 20))])
     left = left.repartition(6)
-    assert_same_rows(join(left, right, "key", how).select(left.join(right, "key", how).columns), rows_of(left.join(right, "key", how)))
+    assert_same_rows(
+        join(left, right, "key", how).select(left.join(right, "key", how).columns),
+        rows_of(left.join(right, "key", how)),
+    )
 
 
 def test_copies_of_a_hot_key_are_joined_by_several_tasks(spark, frame, as_if_large, conf):
@@ -104,7 +109,8 @@ def test_a_lookup_broadcasts_only_what_it_has_measured(frame, as_if_large, conf)
     conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts = frame("key", [(key,) for key in range(20)])
     for text, expected in (("x", "BroadcastHashJoin"), ("x" * 500, "SortMergeJoin")):
-        assert expected in joins.lookup(facts, frame("key text", [(1, text)]), "key")._jdf.queryExecution().executedPlan().toString()
+        joined = joins.lookup(facts, frame("key text", [(1, text)]), "key")
+        assert expected in joined._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("deep", [False, True])
@@ -121,7 +127,9 @@ def test_pages_neither_overlap_nor_skip(frame, rng, request, conf, deep):
 def test_values_on_an_edge_open_their_bin(frame):
     edges = [0.1 + index * ((0.8 - 0.1) / 7) for index in range(7)]
     values = [*edges, *(np.nextafter(edge, 0).item() for edge in edges), 0.8, float("nan"), None]
-    assert rows_of(histogram(frame("x", [(x,) for x in values]), "x", 0.1, 0.8, 7)) == [(n + 1, edges[n], 2) for n in range(7)]
+    assert rows_of(histogram(frame("x", [(x,) for x in values]), "x", 0.1, 0.8, 7)) == [
+        (n + 1, edges[n], 2) for n in range(7)
+    ]
 
 
 def test_money_labels(frame):
@@ -135,20 +143,27 @@ def test_quantiles_are_exact(frame, rng):
         "one bucket": lambda: 5 + rng.random() * 1e-9,
         "ties": lambda: rng.choice([-1.0, -0.0, 0.0, 5e-324, 2.0]),
     }
-    rows = [(group, draw(), rng.randrange(1, 4)) for group, draw in draws.items() for _ in range(101)] + [("alone", 3.0, 1)]
+    rows = [
+        (group, draw(), rng.randrange(1, 4)) for group, draw in draws.items() for _ in range(101)
+    ] + [("alone", 3.0, 1)]
     fractions = {"least": 0.0, "q1": 0.25, "half": 0.5, "odd": 0.937, "most": 1.0}
     found = exact_quantiles(frame("group x copies", rows), "group", "x", fractions, F.col("copies")).collect()
     assert len(found) == 4
     for row in found:
         values = [x for group, x, copies in rows if group == row.group for _ in range(copies)]
         assert (row.n, row.mean) == (len(values), pytest.approx(np.mean(values)))
-        assert [row[name] for name in fractions] == pytest.approx(np.quantile(values, list(fractions.values())), rel=1e-14)
+        assert [row[name] for name in fractions] == pytest.approx(
+            np.quantile(values, list(fractions.values())), rel=1e-14
+        )
 
 
 def test_as_of_join_looks_back_across_slices(frame, rng, as_if_large):
     def draw(size: int) -> list[tuple]:
         times = [None, *range(-3000, 20_000, 500)]
-        return [(rng.choice(["a", "a", "b", "c", None]), rng.choice(times), rng.choice([None, 1, 2, 3])) for _ in range(size)]
+        return [
+            (rng.choice(["a", "a", "b", "c", None]), rng.choice(times), rng.choice([None, 1, 2, 3]))
+            for _ in range(size)
+        ]
 
     history, facts = draw(30), draw(150)
 
@@ -161,7 +176,9 @@ def test_as_of_join_looks_back_across_slices(frame, rng, as_if_large):
 
 
 def test_runs_break_only_at_gaps_above_the_limit(frame, rng):
-    events = [(rng.choice("ab"), rng.randrange(-200, 400), rng.randrange(6)) for _ in range(90)] + [("c", 0, 1), ("c", 10, 2), ("c", 21, 3)]
+    events = [(rng.choice("ab"), rng.randrange(-200, 400), rng.randrange(6)) for _ in range(90)] + [
+        ("c", 0, 1), ("c", 10, 2), ("c", 21, 3)
+    ]
     expected = []
     for key in "abc":
         chains = []
@@ -239,7 +256,10 @@ def test_frequent_sets_include_those_exactly_at_the_threshold(frame, rng):
     rows = [(basket, item) for basket in range(700) for item in rng.sample("abcdef", rng.randrange(1, 4))]
     rows += [(basket, "just enough") for basket in range(7)] + [(basket, "too few") for basket in range(6)]
     counts = Counter(
-        subset for basket in baskets_of(rows) for size in range(1, 6) for subset in itertools.combinations(sorted(basket), size)
+        subset
+        for basket in baskets_of(rows)
+        for size in range(1, 6)
+        for subset in itertools.combinations(sorted(basket), size)
     )
     found = frequent_sets(frame("basket item", rows * 2), "basket", "item", Fraction(1, 100))
     assert {tuple(sorted(items)): (count, share) for items, count, share in rows_of(found)} == {

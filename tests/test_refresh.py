@@ -11,7 +11,9 @@ from vacantia.plans.loading.loads import full_refresh
 from vacantia.plans.loading.merges import merge_files, upsert_companies, upsert_job_postings
 
 DELIVERY = {
-    "job_postings.csv": "Title,job_id,company_name,max_salary,formatted_work_type\nNurse,1,acme,10,Full-time\nNurse,2,,30,\n",
+    "job_postings.csv": (
+        "Title,job_id,company_name,max_salary,formatted_work_type\nNurse,1,acme,10,Full-time\nNurse,2,,30,\n"
+    ),
     "job_postings_refused.csv": "job_id,max_salary\n1,n/a\n",
     "benefits.csv": "a,b,c\n1,1,Gym\n",
     "employee_counts.csv": "a,b,c,d\n1013,40.0,,\n9,5,,\n",
@@ -87,7 +89,9 @@ def test_a_merge_can_be_stopped_and_repeated(spark, messy, database, monkeypatch
 
 
 def test_the_file_delivered_last_wins_a_merge(spark, database, tmp_path):
-    folder = write_files(tmp_path, {"job_postings/a.csv": "job_id,title\n1,late\n", "job_postings/b.csv": "job_id,title\n1,early\n"})
+    folder = write_files(
+        tmp_path, {"job_postings/a.csv": "job_id,title\n1,late\n", "job_postings/b.csv": "job_id,title\n1,early\n"}
+    )
     os.utime(tmp_path / "job_postings/b.csv", (0, 1_000))
     merged = merge_files(spark, folder, database, "job_postings")
     assert rows_of(merged.select("job_id", "title", "action")) == [("1", "late", "inserted")]

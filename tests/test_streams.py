@@ -44,7 +44,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, datab
     deliver(1)
     if stop == "before a write":
         last_write = ("append", "companies") if stream is ingest.stream_json_ingest else ("replace", "live_")
-        fail_once(monkeypatch, Database, last_write[0], lambda _, table, *args, **kwargs: table.startswith(last_write[1]))
+        fail_once(
+            monkeypatch, Database, last_write[0], lambda _, table, *args, **kwargs: table.startswith(last_write[1])
+        )
         with pytest.raises(Exception, match="stopped by the test"):
             run()
     else:

@@ -57,7 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, such as 'local[*]'")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, *, choices: Sequence[str] = (), folder: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, purpose: str, *, choices: Sequence[str] = (), folder: bool = False
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         if choices:
             added.add_argument("name", choices=choices, metavar="NAME", help=", ".join(choices))
@@ -82,7 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     for reusable in (report, sql):
         reusable.add_argument("--reuse", action="store_true", help="store the result and serve it for ten minutes")
     stream = command("stream", "keep a table current from a growing table folder", choices=sorted(STREAMS), folder=True)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, such as '1 minute'")
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help="keep running and look for files this often, such as '1 minute'"
+    )
     return parser
 
 
@@ -117,12 +121,16 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
         case "stream":
             return STREAMS[arguments.name](spark, arguments.folder, database, Pace(every=arguments.every))
         case "sql":
-            return _report(spark, source, database, adhoc.sql_query, {"statement": arguments.statement}, arguments.reuse)
+            return _report(
+                spark, source, database, adhoc.sql_query, {"statement": arguments.statement}, arguments.reuse
+            )
         case _:
             return _report(spark, source, database, REPORTS[arguments.name], dict(arguments.settings), arguments.reuse)
 
 
-def _report(spark: SparkSession, source: Source, database: Database, job: Job, settings: dict, reuse: bool) -> DataFrame:
+def _report(
+    spark: SparkSession, source: Source, database: Database, job: Job, settings: dict, reuse: bool
+) -> DataFrame:
     stores = {"database": database, "results": ResultStore(database)}
     wanted = {name: store for name, store in stores.items() if name in inspect.signature(job).parameters}
 

@@ -26,7 +26,7 @@ def split_records(text: Column) -> Column:
 
 
 def split_marked(record: Column) -> Column:
-    """A record's fields followed by a lone quote, which no field can be. A misplaced quote stops the split short of it."""
+    """A record's fields, then a lone quote, which no field can be. A misplaced quote stops the split short of it."""
     marked = F.concat(record, F.lit("," + QUOTE))
     quoted = F.regexp_extract_all(F.concat(F.lit(","), marked), F.lit(FIELD), 1)
     return F.when(record.contains(QUOTE), quoted).otherwise(F.split(marked, ","))
@@ -47,7 +47,8 @@ def field_text(field: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """A header's column names in the form in which they are matched: lower case, without outer spaces."""
-    return F.transform(fields_of(split_marked(record)), lambda field: name_key(F.coalesce(field_text(field), F.lit(""))))
+    fields = fields_of(split_marked(record))
+    return F.transform(fields, lambda field: name_key(F.coalesce(field_text(field), F.lit(""))))
 
 
 def positions_in(header: Column, columns: Sequence[str]) -> Column:

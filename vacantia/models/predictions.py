@@ -86,7 +86,7 @@ def predict_experience_level(spark: SparkSession, source: Source, database: Data
 
 
 def predict_missing_industry(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
-    """Propose an industry for every job from its title and employer, since jobs without one vanish from three of the five KPIs.
+    """Propose an industry for every job from its title and employer. Jobs without one vanish from three KPIs.
 
     Industries differ greatly in size, which the complement form of naive Bayes copes with best. A prediction
     counts as right if it is any of the job's industries.
@@ -101,8 +101,9 @@ def predict_missing_industry(spark: SparkSession, source: Source, database: Data
 
     predictions = _store_predictions(database, INDUSTRY, postings, model)
     answers = splittable_join(examples.where(is_held_out()), predictions, "job_id")
-    hits = answers.select("job_id", *_hits(F.col(PREDICTED[INDUSTRY]), model)).groupBy("job_id")
-    _publish(database, INDUSTRY, model, _accuracy(hits.agg(*(F.max(name).alias(name) for name in ("hit", "baseline_hit")))))
+    hits = answers.select("job_id", *_hits(F.col(PREDICTED[INDUSTRY]), model))
+    per_job = hits.groupBy("job_id").agg(*(F.max(name).alias(name) for name in ("hit", "baseline_hit")))
+    _publish(database, INDUSTRY, model, _accuracy(per_job))
 
     known = examples.select("job_id").distinct().withColumn("has_industry", F.lit(True))
     return predictions.join(known, "job_id", "left").select(
@@ -134,7 +135,8 @@ def _train_classifier(database: Database, name: str, examples: DataFrame, learne
     classes = [row.truth for row in frequent.collect()]
     model: dict[str, Any] = {"constant": classes[0] if classes else None, "classes": classes}
     if len(classes) > 1:
-        numbered = examples.where(~is_held_out()).withColumn("label", F.array_position(F.lit(classes), F.col("truth")) - 1)
+        label = F.array_position(F.lit(classes), F.col("truth")) - 1
+        numbered = examples.where(~is_held_out()).withColumn("label", label)
         model["path"] = _save(database, name, learner.fit(_featured(numbered.where(F.col("label") >= 0), name)))
     return model
 
@@ -144,7 +146,8 @@ def _predict(name: str, postings: DataFrame, model: dict[str, Any]) -> DataFrame
     if "path" not in model:
         scored, answer = postings, F.lit(model["constant"]).cast("double" if name == SALARY else "string")
     elif name == SALARY:
-        scored, answer = LinearRegressionModel.load(model["path"]).transform(_featured(postings, name)), F.exp("prediction")
+        scored = LinearRegressionModel.load(model["path"]).transform(_featured(postings, name))
+        answer = F.exp("prediction")
     else:
         classifier = NaiveBayesModel.load(model["path"]).setProbabilityCol("").setRawPredictionCol("")
         scored = classifier.transform(_featured(postings, name))

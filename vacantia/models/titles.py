@@ -37,7 +37,9 @@ def title_families(spark: SparkSession, source: Source) -> DataFrame:
     corrected = lookup(titles, _corrections(titles), "written", "left")
     occupation = F.coalesce("correct", "written")
     assigned = shared(
-        corrected.select("title", occupation.alias("occupation"), F.substring_index(occupation, " ", -1).alias("family"), "postings")
+        corrected.select(
+            "title", occupation.alias("occupation"), F.substring_index(occupation, " ", -1).alias("family"), "postings"
+        )
     )
     result = assigned
     for level in ("occupation", "family"):

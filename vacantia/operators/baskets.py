@@ -59,13 +59,19 @@ def frequent_sets(rows: DataFrame, basket: str, item: str, min_share: Fraction)
     all_baskets = holdings.select(basket).distinct().count()
     needed = max(1, math.ceil(all_baskets * min_share))
     common = count_by(holdings, item).where(F.col("cnt") >= needed).select(item)
-    baskets = materialize(lookup(holdings, common, item).groupBy(basket).agg(F.collect_list(item).alias("items")).drop(basket))
+    baskets = materialize(
+        lookup(holdings, common, item).groupBy(basket).agg(F.collect_list(item).alias("items")).drop(basket)
+    )
 
     kept = baskets.count()
     if kept == 0:
         found = empty(rows.sparkSession, baskets.withColumn("freq", F.lit(0).cast("long")).schema)
     else:
         # Half a basket below the threshold, so that floating-point error can't raise it by one.
-        miner = FPGrowth(minSupport=(needed - 0.5) / kept, numPartitions=rows.sparkSession.sparkContext.defaultParallelism)
+        miner = FPGrowth(
+            minSupport=(needed - 0.5) / kept, numPartitions=rows.sparkSession.sparkContext.defaultParallelism
+        )
         found = miner.fit(baskets).freqItemsets
-    return found.select("items", F.col("freq").alias("baskets"), F.try_divide("freq", F.lit(all_baskets)).alias("support"))
+    return found.select(
+        "items", F.col("freq").alias("baskets"), F.try_divide("freq", F.lit(all_baskets)).alias("support")
+    )

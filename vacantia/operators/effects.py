@@ -60,7 +60,7 @@ def two_way_effects(
 
 
 def _cells(rows: DataFrame, factor: str, control: str, outcome: str, penalty: float) -> DataFrame:
-    """One row per pair of values: its size `n`, its `share` of the control value, and what that leaves `unexplained`."""
+    """Per pair of values: its size `n`, its `share` of the control value, and what that leaves `unexplained`."""
     sums = materialize(
         rows.groupBy(F.col(factor).alias("factor"), F.col(control).alias("control")).agg(
             F.count("*").alias("n"), F.sum(outcome).alias("outcome")

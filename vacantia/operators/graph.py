@@ -30,7 +30,9 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(
         F.inline(F.array(*(F.struct(F.col(end).alias("node"), F.lit(end).alias("end")) for end in ("high", "low"))))
     )
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.count_if(F.col("end") == "high").alias("downward"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.count_if(F.col("end") == "high").alias("downward")
+    )
     return degrees.where((F.col("downward") > 0) & (F.col("edges") > 1)).isEmpty()
 
 

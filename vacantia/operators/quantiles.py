@@ -14,7 +14,9 @@ BUCKETS_PER_DOUBLING = 4096
 SMALLEST_EXPONENT = -1075
 
 
-def exact_quantiles(rows: DataFrame, group: str, value: str, fractions: Mapping[str, float], weight: Column) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: str, value: str, fractions: Mapping[str, float], weight: Column
+) -> DataFrame:
     """Per non-null `group`: `n`, `mean` and one linearly interpolated quantile of the finite `value` per fraction.
 
     Each row stands for `weight` equal values. Spark's own `percentile` holds a whole group in one task's memory.

@@ -41,7 +41,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     A range sort numbers the rows within each partition; only the partitions' sizes meet in one place.
     """
     ordered = materialize(
-        rows.orderBy(*order).select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id"))
+        rows.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")
+        )
     )
     sizes = ordered.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
     before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")

@@ -21,7 +21,9 @@ TOP = 10
 def title_pairs(spark: SparkSession, source: Source, salaried_only: bool = False) -> DataFrame:
     """Posting and salary totals per title and industry, from which most KPIs follow."""
     postings, links = read_tables(spark, source, "job_postings", "job_industries")
-    return industry_pairs(postings.where(F.col("max_salary").isNotNull()) if salaried_only else postings, links, "title")
+    if salaried_only:
+        postings = postings.where(F.col("max_salary").isNotNull())
+    return industry_pairs(postings, links, "title")
 
 
 def most_posted(pairs: DataFrame, k: int = TOP) -> DataFrame:

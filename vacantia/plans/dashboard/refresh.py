@@ -91,7 +91,9 @@ def empty_result_check(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def verdicts(is_empty: dict[int, Column]) -> Column:
-        return F.inline(F.array(*(F.struct(F.lit(kpi).alias("kpi"), flag.alias("is_empty")) for kpi, flag in is_empty.items())))
+        return F.inline(
+            F.array(*(F.struct(F.lit(kpi).alias("kpi"), flag.alias("is_empty")) for kpi, flag in is_empty.items()))
+        )
 
     no_jobs, no_rows = F.col("jobs") == 0, F.count("*") == 0
     return stack(

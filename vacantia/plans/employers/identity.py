@@ -20,7 +20,9 @@ def company_name_match_audit(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(name_key("company_name").alias("name_key"))
         .agg(F.sum("cnt").alias("postings"), F.count("*").alias("spellings"))
     )
-    known = companies.groupBy(name_key("name").alias("name_key")).agg(F.count_distinct("company_id").alias("company_ids"))
+    known = companies.groupBy(name_key("name").alias("name_key")).agg(
+        F.count_distinct("company_id").alias("company_ids")
+    )
     ids = F.col("company_ids")
     status = F.when(ids == 0, "unmatched").when(ids == 1, "unique").otherwise("ambiguous")
     return used.join(known, "name_key", "left").fillna(0, ["company_ids"]).withColumn("status", status)
@@ -32,7 +34,10 @@ def company_name_near_matches(spark: SparkSession, source: Source) -> DataFrame:
     known = companies.select(name_key("name").alias("name_key")).where(F.col("name_key") != "").distinct()
     unmatched = postings_per_name(postings).where(F.col("name_key") != "").join(known, "name_key", "left_anti")
     return one_edit_apart(
-        unmatched.withColumnRenamed("name_key", "posting_name"), known.toDF("company_name"), "posting_name", "company_name"
+        unmatched.withColumnRenamed("name_key", "posting_name"),
+        known.toDF("company_name"),
+        "posting_name",
+        "company_name",
     ).select("posting_name", "company_name", "postings")
 
 
@@ -51,4 +56,6 @@ def company_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     grouped = members.select("company_id", F.coalesce("root", "company_id").alias("group_id"))
     followers = count_by(roots, F.col("root").alias("group_id"))
     size = F.coalesce("cnt", F.lit(0)) + 1
-    return splittable_join(grouped, followers, "group_id", "left").select("company_id", "group_id", size.alias("group_size"))
+    return splittable_join(grouped, followers, "group_id", "left").select(
+        "company_id", "group_id", size.alias("group_size")
+    )

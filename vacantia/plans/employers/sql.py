@@ -60,7 +60,8 @@ SELECT company_id, min(reached) AS group_id, count(*) AS group_size FROM reach G
 
 POSTINGS_BY_HEADCOUNT_BAND = f"""
 SELECT CAST(CASE WHEN employee_count < 10 THEN 0 WHEN employee_count < 100 THEN 10 WHEN employee_count < 1000 THEN 100
-                 WHEN employee_count < 10000 THEN 1000 WHEN employee_count >= 10000 THEN 10000 END AS BIGINT) AS band_from,
+                 WHEN employee_count < 10000 THEN 1000 WHEN employee_count >= 10000 THEN 10000
+            END AS BIGINT) AS band_from,
        count(*) AS postings
 FROM ({_POSTINGS_WITH_COMPANY}) LEFT JOIN ({LATEST_SNAPSHOTS}) USING (company_id)
 GROUP BY ALL
@@ -95,9 +96,12 @@ LEFT JOIN month_ends before ON before.company_id = now.company_id AND before.mon
 COMPANY_PROFILES = f"""
 SELECT profile.*,
        (SELECT employee_count FROM ({LATEST_SNAPSHOTS}) WHERE company_id = profile.company_id) AS employee_count,
-       (SELECT count(DISTINCT industry) FROM company_industries WHERE company_id = profile.company_id) AS industry_count,
-       (SELECT count(DISTINCT speciality) FROM company_specialities WHERE company_id = profile.company_id) AS speciality_count,
-       (SELECT count(DISTINCT job_id) FROM companies JOIN job_postings ON {name_key("companies.name")} = {name_key("company_name")}
+       (SELECT count(DISTINCT industry) FROM company_industries
+        WHERE company_id = profile.company_id) AS industry_count,
+       (SELECT count(DISTINCT speciality) FROM company_specialities
+        WHERE company_id = profile.company_id) AS speciality_count,
+       (SELECT count(DISTINCT job_id)
+        FROM companies JOIN job_postings ON {name_key("companies.name")} = {name_key("company_name")}
         WHERE company_id = profile.company_id) AS postings
 FROM (SELECT company_id, min(name) AS name FROM companies WHERE company_id IS NOT NULL GROUP BY ALL) profile
 """
@@ -110,7 +114,8 @@ def _listed(value: str, children: str) -> str:
 
 POSTING_PROFILES = f"""
 SELECT job_id, title, company_id,
-       {_listed("coalesce(industry_name, industry_id)", "job_industries LEFT JOIN industries USING (industry_id)")} AS industry_names,
+       {_listed("coalesce(industry_name, industry_id)", "job_industries LEFT JOIN industries USING (industry_id)")}
+           AS industry_names,
        {_listed("skill_abr", "job_skills")} AS skills,
        {_listed("type", "benefits")} AS benefit_types
 FROM ({_POSTINGS_WITH_COMPANY}) posting

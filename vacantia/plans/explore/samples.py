@@ -44,21 +44,30 @@ def sample_linked_tables(
     database = database or Database.scratch(spark)
 
     def store(table: str) -> DataFrame:
-        sample = database.replace(f"{table}_sample", sample_by_key(read_table(spark, source, table), "job_id", fraction))
+        sample = database.replace(
+            f"{table}_sample", sample_by_key(read_table(spark, source, table), "job_id", fraction)
+        )
         return sample.select("job_id", F.lit(table).alias("origin"))
 
     counts = (F.count_if(F.col("origin") == table).alias(name) for table, name in LINKED_TABLES.items())
     return stack(run_together(spark, store, LINKED_TABLES)).groupBy("job_id").agg(*counts)
 
 
-def sampled_industry_estimate(spark: SparkSession, source: Source, fraction: float = SAMPLE_FRACTION, seed: int = 0) -> DataFrame:
+def sampled_industry_estimate(
+    spark: SparkSession, source: Source, fraction: float = SAMPLE_FRACTION, seed: int = 0
+) -> DataFrame:
     """Postings per industry, estimated from a random share of the postings."""
     pairs = industry_pairs(sample_postings(spark, source, fraction, seed), read_table(spark, source, "job_industries"))
     return pairs.select("industry", (F.col("cnt") / fraction).alias("est_cnt"))
 
 
 def postings_page(
-    spark: SparkSession, source: Source, number: int = 1, size: int = PAGE_SIZE, low: float = 40_000, high: float = 150_000
+    spark: SparkSession,
+    source: Source,
+    number: int = 1,
+    size: int = PAGE_SIZE,
+    low: float = 40_000,
+    high: float = 150_000,
 ) -> DataFrame:
     """Page `number`, from 0, of the postings with a salary from `low` to `high`, best paid first."""
     rows = (
@@ -71,4 +80,5 @@ def postings_page(
 
 def companies_page(spark: SparkSession, source: Source, number: int = 1, size: int = PAGE_SIZE) -> DataFrame:
     """Page `number`, from 0, of all employers, those with the most postings first."""
-    return page(company_counts(read_table(spark, source, "job_postings")), largest_first("cnt", "company"), number, size)
+    employers = company_counts(read_table(spark, source, "job_postings"))
+    return page(employers, largest_first("cnt", "company"), number, size)

@@ -54,7 +54,9 @@ ALL_POSTINGS = "SELECT * FROM job_postings"
 
 POSTING_HEADLINES = "SELECT job_id, title, company_name AS company, formatted_work_type AS work_type FROM job_postings"
 
-SALARIED_POSTINGS = "SELECT job_id, title, max_salary, pay_period, currency FROM job_postings WHERE max_salary IS NOT NULL"
+SALARIED_POSTINGS = """
+SELECT job_id, title, max_salary, pay_period, currency FROM job_postings WHERE max_salary IS NOT NULL
+"""
 
 POSTINGS_IN_SALARY_RANGE = f"{SALARIED_POSTINGS} AND max_salary BETWEEN 40000 AND 150000"
 
@@ -63,7 +65,8 @@ POSTINGS_WITH_INDUSTRIES = f"SELECT job_id, title, industry_id AS industry, coun
 SNAPSHOTS_WITH_COMPANY = """
 SELECT *
 FROM employee_counts
-LEFT JOIN (SELECT company_id, min(name) AS name, count(*) AS company_rows FROM companies GROUP BY ALL) USING (company_id)
+LEFT JOIN (SELECT company_id, min(name) AS name, count(*) AS company_rows FROM companies GROUP BY ALL)
+    USING (company_id)
 """
 
 COMPANIES_WITH_POSTINGS = f"""
@@ -72,7 +75,9 @@ SELECT company_id, name,
 FROM companies
 """
 
-LABELLED_INDUSTRY_LINKS = "SELECT job_id, industry_id, industry_name FROM job_industries JOIN industries USING (industry_id)"
+LABELLED_INDUSTRY_LINKS = """
+SELECT job_id, industry_id, industry_name FROM job_industries JOIN industries USING (industry_id)
+"""
 
 POSTINGS_BY_TYPE_AND_LEVEL = """
 SELECT formatted_work_type AS work_type, formatted_experience_level AS experience_level, count(*) AS cnt
@@ -87,7 +92,8 @@ SELECT pay_period, currency, avg(max_salary) AS avg_salary FROM job_postings WHE
 """
 
 LABELLED_PERIOD_MEANS = f"""
-SELECT pay_period, currency, {money_label("avg(max_salary)")} AS salary_label, 'Total' || chr(10) || count(*) AS total_label
+SELECT pay_period, currency, {money_label("avg(max_salary)")} AS salary_label,
+       'Total' || chr(10) || count(*) AS total_label
 FROM job_postings
 WHERE isfinite(max_salary)
 GROUP BY ALL
@@ -112,7 +118,9 @@ FROM job_postings
 QUALIFY rank <= 10
 """
 
-POSTINGS_BY_LOCATION = "SELECT location, count(*) AS cnt FROM job_postings GROUP BY ALL ORDER BY cnt DESC, location NULLS LAST"
+POSTINGS_BY_LOCATION = """
+SELECT location, count(*) AS cnt FROM job_postings GROUP BY ALL ORDER BY cnt DESC, location NULLS LAST
+"""
 
 COMPANIES_BY_SIZE = "SELECT company_size, count(*) AS cnt FROM companies GROUP BY ALL ORDER BY company_size NULLS LAST"
 

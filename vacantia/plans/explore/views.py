@@ -36,7 +36,9 @@ def salaried_postings(spark: SparkSession, source: Source) -> DataFrame:
     return all_postings(spark, source).where(F.col("max_salary").isNotNull()).select(*SALARY_COLUMNS)
 
 
-def postings_in_salary_range(spark: SparkSession, source: Source, low: float = 40_000, high: float = 150_000) -> DataFrame:
+def postings_in_salary_range(
+    spark: SparkSession, source: Source, low: float = 40_000, high: float = 150_000
+) -> DataFrame:
     """The postings with a salary from `low` to `high`, both included."""
     return all_postings(spark, source).where(F.col("max_salary").between(low, high)).select(*SALARY_COLUMNS)
 
@@ -50,7 +52,7 @@ def postings_with_industries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def snapshots_with_company(spark: SparkSession, source: Source) -> DataFrame:
-    """Every headcount snapshot with its company's (smallest) name and number of rows; both null for unknown companies."""
+    """Every headcount snapshot with its company's smallest name and number of rows, both null if it is unknown."""
     snapshots, companies = read_tables(spark, source, "employee_counts", "companies")
     known = companies.groupBy("company_id").agg(F.min("name").alias("name"), F.count("*").alias("company_rows"))
     return salted_join(snapshots, known, "company_id", "left")
@@ -98,19 +100,24 @@ def posting_total(spark: SparkSession, source: Source) -> DataFrame:
     return work_type_counts(all_postings(spark, source)).agg(total("cnt").alias("total"))
 
 
-def views_distribution(spark: SparkSession, source: Source, low: float = 0, high: float = 500, bins: int = 25) -> DataFrame:
+def views_distribution(
+    spark: SparkSession, source: Source, low: float = 0, high: float = 500, bins: int = 25
+) -> DataFrame:
     """A histogram of page views from `low` to `high`."""
     return histogram(all_postings(spark, source), "views", float(low), float(high), bins)
 
 
 def most_viewed_postings(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The `k` posting rows with the most views."""
-    return top_k(all_postings(spark, source).select("job_id", "title", "views"), largest_first("views", "job_id", "title"), k)
+    rows = all_postings(spark, source).select("job_id", "title", "views")
+    return top_k(rows, largest_first("views", "job_id", "title"), k)
 
 
 def most_viewed_per_work_type(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The `k` posting rows with the most views within each type of employment."""
-    rows = all_postings(spark, source).select(F.col("formatted_work_type").alias("work_type"), "job_id", "title", "views")
+    rows = all_postings(spark, source).select(
+        F.col("formatted_work_type").alias("work_type"), "job_id", "title", "views"
+    )
     return top_k_per_group(rows, ["work_type"], largest_first("views", "job_id", "title"), k)
 
 

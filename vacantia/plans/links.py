@@ -1,4 +1,4 @@
-"""How the tables relate. Nothing in them is unique, so each link is reduced to counts or distinct keys before a join."""
+"""How the tables relate. Nothing in them is unique, so links are reduced to counts or distinct keys before a join."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -125,7 +125,10 @@ def load_json_feed(spark: SparkSession, folder: str, database: Database, feed: s
 
 def write_industries(spark: SparkSession, database: Database) -> DataFrame:
     """Replace the industry dimension by its ten hand-kept rows."""
-    rows = (F.struct(F.lit(key).alias("industry_id"), F.lit(label).alias("industry_name")) for key, label in INDUSTRY_LABELS.items())
+    rows = (
+        F.struct(F.lit(key).alias("industry_id"), F.lit(label).alias("industry_name"))
+        for key, label in INDUSTRY_LABELS.items()
+    )
     return database.replace("industries", spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))))
 
 

@@ -20,7 +20,9 @@ from vacantia.sources.tables import Source, read_table
 MERGEABLE = ("job_postings", "companies")
 
 
-def merge(database: Database, table: str, target: DataFrame, changes: DataFrame, key: str, age: Sequence[str]) -> DataFrame:
+def merge(
+    database: Database, table: str, target: DataFrame, changes: DataFrame, key: str, age: Sequence[str]
+) -> DataFrame:
     """Store `target` with each key's rows replaced by its newest change, and return it with each row's `action`.
 
     The change with the greatest `age` columns wins, and changes without a key are ignored. The action is 'kept',
@@ -33,7 +35,9 @@ def merge(database: Database, table: str, target: DataFrame, changes: DataFrame,
 
     known = target.select(key).distinct().withColumn("action", F.lit("replaced"))
     actions = winners.select(key).join(known, key, "left").fillna("inserted", ["action"])
-    return lookup(stored, actions, key, "left").select(*target.columns, F.coalesce("action", F.lit("kept")).alias("action"))
+    return lookup(stored, actions, key, "left").select(
+        *target.columns, F.coalesce("action", F.lit("kept")).alias("action")
+    )
 
 
 def merge_postings(database: Database, target: DataFrame, records: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def ragged_postings(spark: SparkSession, source: Source) -> DataFrame:
 def quoted_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered descriptions that hold commas, quotes or line breaks, as they read once their quoting is removed."""
     postings = _bound(spark, source, "job_postings").where(~F.col("is_header"))
-    return postings.where(F.col("description").rlike('[,"\n]')).select("file_name", "record_no", "job_id", "description")
+    return postings.where(F.col("description").rlike('[,"\n]')).select(
+        "file_name", "record_no", "job_id", "description"
+    )
 
 
 def with_delivered_skills(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:

@@ -67,7 +67,8 @@ def accepted_rows(feed: str, *origin: str) -> str:
 # first two, and its object members outnumber the distinct paths if a key is repeated.
 PARSED_DOCUMENTS = rf"""
 SELECT *, CASE WHEN landed THEN json_type(document) END AS kind,
-       CASE kind WHEN 'ARRAY' THEN json_extract(document, '$[*]') WHEN 'OBJECT' THEN [CAST(document AS JSON)] END AS items
+       CASE kind WHEN 'ARRAY' THEN json_extract(document, '$[*]')
+                 WHEN 'OBJECT' THEN [CAST(document AS JSON)] END AS items
 FROM (
     SELECT *, trim(document, ' ' || chr(9) || chr(10) || chr(13)) = '' AS blank,
            json_valid(document)
@@ -86,8 +87,8 @@ FROM ({PARSED_DOCUMENTS})
 
 
 def json_type(value: str) -> str:
-    return f"""CASE json_type({value}) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
-               WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+    return f"""CASE json_type({value}) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+               WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
 
 
 def shredded(feed: str, *origin: str) -> str:

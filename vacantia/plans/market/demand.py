@@ -21,7 +21,8 @@ def top_skills_per_industry(spark: SparkSession, source: Source, k: int = 10) ->
     posted = postings.select("job_id").distinct()
     industries = shared(splittable_join(job_values(links, "industry_id", "industry"), posted, "job_id"))
     asked = splittable_join(job_values(skills, "skill_abr", "skill"), industries, "job_id")
-    best = top_k_per_group(count_by(asked, "industry", "skill", name="jobs"), ["industry"], largest_first("jobs", "skill"), k)
+    counts = count_by(asked, "industry", "skill", name="jobs")
+    best = top_k_per_group(counts, ["industry"], largest_first("jobs", "skill"), k)
     return best.join(count_by(industries, "industry"), "industry").select(
         "industry", "skill", "jobs", (F.col("jobs") / F.col("cnt")).alias("share"), "rank"
     )

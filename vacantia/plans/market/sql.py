@@ -5,16 +5,20 @@ from vacantia.plans.sql import epoch_millis, money_label, name_key, number, utc_
 _PAID = """
 SELECT job_id, max_salary * periods AS pay
 FROM job_postings
-JOIN (VALUES ('YEARLY', 1), ('MONTHLY', 12), ('BIWEEKLY', 26), ('WEEKLY', 52), ('HOURLY', 2080)) year(pay_period, periods)
+JOIN (VALUES ('YEARLY', 1), ('MONTHLY', 12), ('BIWEEKLY', 26), ('WEEKLY', 52), ('HOURLY', 2080))
+    year(pay_period, periods)
 USING (pay_period)
 WHERE currency = 'USD' AND max_salary > 0 AND isfinite(max_salary)
 """
 
 _INDUSTRIES = "SELECT DISTINCT job_id, industry_id AS industry FROM job_industries WHERE industry_id IS NOT NULL"
-_SKILLS = "SELECT DISTINCT job_id, skill_abr AS skill FROM job_skills WHERE job_id IS NOT NULL AND skill_abr IS NOT NULL"
+_SKILLS = """
+SELECT DISTINCT job_id, skill_abr AS skill FROM job_skills WHERE job_id IS NOT NULL AND skill_abr IS NOT NULL
+"""
 
 SALARY_LABELS = f"""
-SELECT title, pay_period, currency, count(*) AS postings, avg(max_salary) AS avg_salary, {money_label("avg_salary")} AS label
+SELECT title, pay_period, currency, count(*) AS postings, avg(max_salary) AS avg_salary,
+       {money_label("avg_salary")} AS label
 FROM job_postings
 WHERE isfinite(max_salary)
 GROUP BY title, pay_period, currency
@@ -35,7 +39,8 @@ GROUP BY skill
 
 TOP_SKILLS = f"""
 WITH posted AS (
-    SELECT *, count(*) OVER (PARTITION BY industry) AS industry_jobs FROM ({_INDUSTRIES}) SEMI JOIN job_postings USING (job_id)
+    SELECT *, count(*) OVER (PARTITION BY industry) AS industry_jobs
+    FROM ({_INDUSTRIES}) SEMI JOIN job_postings USING (job_id)
 )
 SELECT industry, skill, count(*) AS jobs, count(*) / industry_jobs AS share,
        row_number() OVER (PARTITION BY industry ORDER BY count(*) DESC, skill) AS rank
@@ -98,7 +103,8 @@ months AS (
     GROUP BY ALL
 )
 SELECT now.*, coalesce(before.jobs, 0) AS previous_jobs, (now.jobs - before.jobs) / before.jobs AS growth
-FROM months now LEFT JOIN months before ON before.industry = now.industry AND before.month + INTERVAL 1 MONTH = now.month
+FROM months now
+LEFT JOIN months before ON before.industry = now.industry AND before.month + INTERVAL 1 MONTH = now.month
 """
 
 OPEN_POSTINGS = f"""
@@ -128,7 +134,8 @@ gaps AS (
     WHERE COLUMNS(*) IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 30 * 86400000::BIGINT) OVER (PARTITION BY company, title, location ORDER BY listed) AS run
+    SELECT *, count(*) FILTER (gap > 30 * 86400000::BIGINT)
+              OVER (PARTITION BY company, title, location ORDER BY listed) AS run
     FROM gaps
 )
 SELECT company, title, location, epoch_ms(min(listed)) AS first_listed, epoch_ms(max(listed)) AS last_listed,

@@ -57,7 +57,9 @@ def open_postings_per_day(spark: SparkSession, source: Source) -> DataFrame:
         F.datediff(F.lead("day").over(by_day), "day").alias("days"),
         F.sum("change").over(by_day).alias("open_postings"),
     )
-    daily = levels.where(F.col("open_postings") > 0).withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    daily = levels.where(F.col("open_postings") > 0).withColumn(
+        "later", F.explode(F.sequence(F.lit(0), F.col("days") - 1))
+    )
     return daily.select(
         F.date_add("since", F.col("later")).alias("day"),
         "work_type",

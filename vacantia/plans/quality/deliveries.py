@@ -30,13 +30,16 @@ def csv_header_audit(spark: SparkSession, source: Source, feed: str = "job_posti
     declared = columns_of(feed)
     headers = file_headers(read_table(spark, source, "csv_records").where(F.col("feed") == feed))
     names = headers.withColumn("column_name", F.explode(F.array_union("header", F.lit(declared))))
-    counted = names.withColumn("occurrences", F.size(F.filter("header", lambda name: name == F.col("column_name"))).cast("long"))
+    counted = names.withColumn(
+        "occurrences", F.size(F.filter("header", lambda name: name == F.col("column_name"))).cast("long")
+    )
     problem = (
         F.when(~F.col("column_name").isin(declared), "unknown")
         .when(F.col("occurrences") == 0, "missing")
         .when(F.col("occurrences") > 1, "repeated")
     )
-    return counted.select("file_name", "column_name", problem.alias("problem"), "occurrences").dropna(subset=["problem"])
+    findings = counted.select("file_name", "column_name", problem.alias("problem"), "occurrences")
+    return findings.dropna(subset=["problem"])
 
 
 def json_rejects(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
@@ -46,9 +49,11 @@ def json_rejects(spark: SparkSession, source: Source, database: Database | None
 
 
 def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How many records of each feed carry each key with each JSON type. Flattening drops keys that aren't `declared`."""
+    """The records per feed, key and JSON type. Flattening silently drops the keys that aren't `declared`."""
     landing = json_feeds.landed(json_feeds.parse_documents(archived_json_documents(spark, source)), "feed")
-    members = json_feeds.flatten(landing).select("feed", F.explode(as_object(F.col("element"))).alias("json_key", "value"))
+    members = json_feeds.flatten(landing).select(
+        "feed", F.explode(as_object(F.col("element"))).alias("json_key", "value")
+    )
     profile = count_by(members, "feed", "json_key", json_type(F.col("value")).alias("json_type"), name="records")
     columns = F.create_map(*(F.lit(part) for feed in JSON_FEEDS for part in (feed, columns_of(feed))))
     return profile.withColumn("declared", F.array_contains(columns[F.col("feed")], F.col("json_key")))

@@ -64,14 +64,16 @@ POSTING_COLUMN_PROFILE = " UNION ALL ".join(
     SELECT '{field.name}' AS column_name, count(*) - count(value) AS null_rows,
            count(*) FILTER (trim(text, ' ') = '') AS blank_rows, count(DISTINCT value) AS distinct_values,
            max(length(text)) AS max_length
-    FROM (SELECT {field.name} AS value, {field.name if field.dataType == TEXT else "NULL::VARCHAR"} AS text FROM job_postings)
+    FROM (SELECT {field.name} AS value, {field.name if field.dataType == TEXT else "NULL::VARCHAR"} AS text
+          FROM job_postings)
     """
     for field in SCHEMAS["job_postings"]
 )
 
 INDUSTRY_LABEL_GAPS = """
 SELECT industry_id, industry_name, count(linked) AS links, count(DISTINCT job_id) AS jobs,
-       CASE WHEN industry_name IS NULL THEN 'unlabelled' WHEN count(linked) = 0 THEN 'unused' ELSE 'labelled' END AS status
+       CASE WHEN industry_name IS NULL THEN 'unlabelled'
+            WHEN count(linked) = 0 THEN 'unused' ELSE 'labelled' END AS status
 FROM industries FULL JOIN (SELECT *, true AS linked FROM job_industries) USING (industry_id)
 GROUP BY industry_id, industry_name
 """

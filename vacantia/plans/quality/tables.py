@@ -69,7 +69,9 @@ def duplicate_report(spark: SparkSession, source: Source) -> DataFrame:
 def _duplicates(rows: DataFrame, table: str) -> DataFrame:
     key = APPARENT_KEYS[table]
     others = [_comparable(field).alias(field.name) for field in SCHEMAS[table] if field.name not in key]
-    per_key = count_by(rows, *key, *others).groupBy(*key).agg(F.sum("cnt").alias("copies"), F.count("*").alias("versions"))
+    per_key = (
+        count_by(rows, *key, *others).groupBy(*key).agg(F.sum("cnt").alias("copies"), F.count("*").alias("versions"))
+    )
     return per_key.agg(
         F.lit(table).alias("table_name"),
         total("copies").alias("row_count"),
@@ -121,10 +123,12 @@ def posting_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def industry_label_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Every industry id with its label and use: 'labelled', 'unlabelled' (it drops out of labelled charts) or 'unused'."""
+    """Every industry id with its label and use: 'labelled', 'unused' or 'unlabelled', and so lost to some charts."""
     links, industries = read_tables(spark, source, "job_industries", "industries")
     usage = links.groupBy("industry_id").agg(F.count("*").alias("links"), F.count_distinct("job_id").alias("jobs"))
-    status = F.when(F.col("industry_name").isNull(), "unlabelled").when(F.col("links") == 0, "unused").otherwise("labelled")
+    status = (
+        F.when(F.col("industry_name").isNull(), "unlabelled").when(F.col("links") == 0, "unused").otherwise("labelled")
+    )
     return industries.join(usage, "industry_id", "full").fillna(0, ["links", "jobs"]).withColumn("status", status)
 
 
@@ -140,7 +144,8 @@ def dedupe_job_postings(spark: SparkSession, source: Source, database: Database
         # Settles the remaining ties by content, so that the stored row doesn't depend on the input's order.
         F.xxhash64(*postings.columns),
     ]
-    kept = first_per_group(postings, ["job_id"], preference).join(count_by(postings, "job_id", name="sightings"), "job_id")
+    sightings = count_by(postings, "job_id", name="sightings")
+    kept = first_per_group(postings, ["job_id"], preference).join(sightings, "job_id")
     stored = (database or Database.scratch(spark)).replace("unique_job_postings", kept)
     return stored.select("job_id", "company_name", "title", "max_salary", "views", "closed_time", "sightings")
 

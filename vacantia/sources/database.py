@@ -32,7 +32,10 @@ class Database:
         self._written: dict[str, list[str]] = defaultdict(list)
         place = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
-        self.location = filesystem.qualified(spark, location) if location else spark.catalog.getDatabase(name).locationUri
+        if location:
+            self.location = filesystem.qualified(spark, location)
+        else:
+            self.location = spark.catalog.getDatabase(name).locationUri
         for table in self.tables():
             self._register(table)
 
@@ -49,7 +52,8 @@ class Database:
         return f"{self.location}/_{purpose}/{name}"
 
     def tables(self) -> list[str]:
-        return [name for name in filesystem.children(self.spark, self.location) if name.isidentifier() and self.has(name)]
+        names = filesystem.children(self.spark, self.location)
+        return [name for name in names if name.isidentifier() and self.has(name)]
 
     def has(self, table: str) -> bool:
         return bool(self._versions(table))
@@ -141,7 +145,8 @@ class Database:
             self.spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_literal(version)}"
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(version)}"
         )
 
 

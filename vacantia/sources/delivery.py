@@ -84,7 +84,7 @@ class FeedFiles:
         return _is_oversized() | self._file_name().isin(in_parts) if in_parts or any_oversized else None
 
     def _file_name(self) -> Column:
-        """The first name below the source folder or the feed's folder. Filters on it skip files without opening them."""
+        """The first name below the source folder or the feed's folder. Filters on it skip files unopened."""
         pattern = rf"\A[^:]*:(?:/+[^/]+){{{self._depth}}}/(?:{self.feed}/)?([^/]+)"
         encoded = F.regexp_extract("_metadata.file_path", pattern, 1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -168,7 +168,10 @@ def _with_layout(files: DataFrame, feed: str) -> DataFrame:
     columns = columns_of(feed)
     known = F.filter("header", lambda name: name.isin(columns))
     return files.withColumns(
-        {"positions": positions_in(F.col("header"), columns), "repeats_column": F.size(known) > F.size(F.array_distinct(known))}
+        {
+            "positions": positions_in(F.col("header"), columns),
+            "repeats_column": F.size(known) > F.size(F.array_distinct(known)),
+        }
     )
 
 
@@ -196,9 +199,14 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.min("id").alias("first_id"), F.max("delivered_at").alias("delivered_at")
     )
-    shifts = blocks.select("block", _file_delivered_at(), (_in_earlier_blocks(F.col("lines")) - F.col("first_id")).alias("shift"))
+    shifts = blocks.select(
+        "block", _file_delivered_at(), (_in_earlier_blocks(F.col("lines")) - F.col("first_id")).alias("shift")
+    )
     return lookup(lines.drop("delivered_at"), shifts, "block").select(
-        "file_name", "delivered_at", (F.col("id") + F.col("shift") + 1).alias("line_no"), F.col("text").alias("document")
+        "file_name",
+        "delivered_at",
+        (F.col("id") + F.col("shift") + 1).alias("line_no"),
+        F.col("text").alias("document"),
     )
 
 
@@ -212,28 +220,41 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     lines = materialize(
         lines.withColumns({"id": F.monotonically_increasing_id(), "quotes": quote_count(F.col("text"))})
         .withColumn("odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
-        .withColumns({"odd_lines": F.count_if("odd").over(so_far), "even_lines": F.count_if(~F.col("odd")).over(so_far)})
+        .withColumns(
+            {"odd_lines": F.count_if("odd").over(so_far), "even_lines": F.count_if(~F.col("odd")).over(so_far)}
+        )
     )
     starts = F.when(F.col("inside"), F.col("odd_lines")).otherwise(F.col("even_lines"))
     blocks = (
         lines.groupBy("file_name", "block")
-        .agg(F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in ("odd_lines", "even_lines", "delivered_at")))
+        .agg(
+            F.sum("quotes").alias("quotes"),
+            *(F.max(name).alias(name) for name in ("odd_lines", "even_lines", "delivered_at")),
+        )
         .withColumn("inside", _in_earlier_blocks(F.col("quotes")) % 2 == 1)
         .select("block", "inside", _file_delivered_at(), _in_earlier_blocks(starts).alias("records_before"))
     )
-    placed = lookup(lines.drop("delivered_at"), blocks, "block").withColumn("record_no", F.col("records_before") + starts)
+    placed = lookup(lines.drop("delivered_at"), blocks, "block").withColumn(
+        "record_no", F.col("records_before") + starts
+    )
 
     record = ["file_name", "delivered_at", "record_no"]
     complete = (F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)
     pieces = placed.where(~complete)
     # A quote that never closes would swallow the rest of the file. A lone quote stands in for such a record, and
     # gets the file refused like any other misplaced quote.
-    runaway = shared(pieces.groupBy(*record).agg(F.sum(F.octet_length("text")).alias("bytes")).where(F.col("bytes") > MAX_RECORD_BYTES))
+    runaway = shared(
+        pieces.groupBy(*record)
+        .agg(F.sum(F.octet_length("text")).alias("bytes"))
+        .where(F.col("bytes") > MAX_RECORD_BYTES)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("block", "id", "text")))["text"]
     records = stack(
         [
             placed.where(complete).select(*record, "text"),
-            lookup(pieces, runaway.select(*record), record, "left_anti").groupBy(*record).agg(F.array_join(in_order, "\n").alias("text")),
+            lookup(pieces, runaway.select(*record), record, "left_anti")
+            .groupBy(*record)
+            .agg(F.array_join(in_order, "\n").alias("text")),
             runaway.select(*record, F.lit('"').alias("text")),
         ]
     )

@@ -42,7 +42,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def outline(landing: DataFrame) -> DataFrame:
     """Per landed document: its `kind`, 'array', 'object' or 'scalar', and an array's number of `elements`."""
     data = F.col("data")
-    kind = F.when(F.col("elements").isNotNull(), "array").when(as_object(data).isNotNull(), "object").otherwise("scalar")
+    kind = (
+        F.when(F.col("elements").isNotNull(), "array").when(as_object(data).isNotNull(), "object").otherwise("scalar")
+    )
     sized = landing.withColumn("elements", F.array_size(as_array(data)).cast("long"))
     return sized.select("file_name", "line_no", "feed", kind.alias("kind"), "elements")
 
@@ -72,4 +74,6 @@ def outcomes_per_file(parsed: DataFrame) -> DataFrame:
     """Per feed and file: its `documents`, how many are blank, landed and rejected, and the rows `flattened`."""
     counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("blank", "landed", "rejected"))
     rows = F.coalesce(F.array_size(elements(F.col("data"))), F.lit(0))
-    return parsed.groupBy("feed", "file_name").agg(F.count("*").alias("documents"), *counts, F.sum(rows).alias("flattened"))
+    return parsed.groupBy("feed", "file_name").agg(
+        F.count("*").alias("documents"), *counts, F.sum(rows).alias("flattened")
+    )

@@ -42,7 +42,8 @@ class ResultStore:
         if self.is_fresh(name, definition):
             return Served(self.database.read(name), from_store=True)
         properties = {"definition": definition, "refreshed_at": self.clock()}
-        return Served(self.database.replace(name, lowercase_columns(compute()), properties=properties), from_store=False)
+        stored = self.database.replace(name, lowercase_columns(compute()), properties=properties)
+        return Served(stored, from_store=False)
 
     def serve_query(self, definition: str, compute: Callable[[], DataFrame]) -> Served:
         """Like `serve`, for a query that has no name: each definition, such as an SQL text, gets its own table."""

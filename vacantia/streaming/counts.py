@@ -15,7 +15,9 @@ from vacantia.streaming.runner import Pace, fold_into, read_result, read_stream,
 SUMS = ("cnt", "salaries", "salary_sum")
 
 
-def stream_work_type_counts(spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_work_type_counts(
+    spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the table `live_work_type_counts` equal to the postings per type of employment."""
     database, table = database or Database.scratch(spark), "live_work_type_counts"
 
@@ -30,7 +32,9 @@ def stream_work_type_counts(spark: SparkSession, folder: str, database: Database
     return read_result(database, table, "work_type string, cnt bigint")
 
 
-def stream_latest_headcount(spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_headcount(
+    spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each company's newest snapshot in the table `live_headcount`. A late snapshot never replaces a newer one."""
     database, table = database or Database.scratch(spark), "live_headcount"
 
@@ -38,10 +42,14 @@ def stream_latest_headcount(spark: SparkSession, folder: str, database: Database
         fold_into(database, table, snapshots, batch, latest_snapshots)
 
     run_stream(read_stream(spark, folder, "employee_counts", pace), database, table, "append", pace, write)
-    return read_result(database, table, "company_id string, employee_count bigint, follower_count bigint, time_recorded bigint")
+    return read_result(
+        database, table, "company_id string, employee_count bigint, follower_count bigint, time_recorded bigint"
+    )
 
 
-def stream_daily_postings(spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_daily_postings(
+    spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the distinct jobs per UTC listing day and type of employment in the table `live_daily_postings`.
 
     Spark's state store remembers each job with the first and last batch that saw it, and only those that are new
@@ -72,7 +80,9 @@ def stream_daily_postings(spark: SparkSession, folder: str, database: Database |
     return read_result(database, table, "day date, work_type string, jobs bigint")
 
 
-def stream_industry_counts(spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_industry_counts(
+    spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep postings and mean salary per industry in the table `live_industry_counts`, from two separate streams.
 
     Either side may come first, by any delay. A stream-stream join would keep every row in state and emit every
@@ -81,20 +91,31 @@ def stream_industry_counts(spark: SparkSession, folder: str, database: Database
     """
     database, table = database or Database.scratch(spark), "live_industry_counts"
     job_table, link_table = f"{table}_jobs", f"{table}_links"
-    postings = read_stream(spark, folder, "job_postings", pace).select("job_id", "max_salary", F.lit(False).alias("is_link"))
+    postings = read_stream(spark, folder, "job_postings", pace).select(
+        "job_id", "max_salary", F.lit(False).alias("is_link")
+    )
     links = read_stream(spark, folder, "job_industries", pace).withColumn("is_link", F.lit(True))
 
     def add_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("industry").agg(*(F.sum(name).alias(name) for name in SUMS)).withColumn("avg_salary", mean_salary())
+        return (
+            sums.groupBy("industry")
+            .agg(*(F.sum(name).alias(name) for name in SUMS))
+            .withColumn("avg_salary", mean_salary())
+        )
 
     def of_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
         return lookup(stored, new.select("job_id").distinct(), "job_id", "left_semi")
 
     def write(rows: DataFrame, batch: str) -> None:
-        arrived = {job_table: posting_sums(rows.where(~F.col("is_link"))), link_table: industry_links(rows.where("is_link"))}
-        new_jobs, new_links = run_together(
-            spark, lambda name: database.append(name, arrived[name].withColumn("batch", F.lit(batch)), batch=batch), arrived
-        )
+        arrived = {
+            job_table: posting_sums(rows.where(~F.col("is_link"))),
+            link_table: industry_links(rows.where("is_link")),
+        }
+
+        def store(name: str) -> DataFrame:
+            return database.append(name, arrived[name].withColumn("batch", F.lit(batch)), batch=batch)
+
+        new_jobs, new_links = run_together(spark, store, arrived)
         earlier_jobs = database.read(job_table).where(F.col("batch") != batch)
         pairs = [
             paired_sums(new_jobs, of_jobs(database.read(link_table), new_jobs)),

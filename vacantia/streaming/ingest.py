@@ -15,7 +15,9 @@ PROGRESS_TABLE = "json_ingest_progress"
 OUTCOMES = ("documents", "blank", "landed", "rejected", "flattened")
 
 
-def stream_json_ingest(spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_json_ingest(
+    spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append arriving `json_documents` to each feed's landing and typed table, and malformed ones to `json_rejects`.
 
     Returns per feed and file how many documents have come so far, what became of them and how many rows they gave.
@@ -32,7 +34,8 @@ def stream_json_ingest(spark: SparkSession, folder: str, database: Database | No
             elif part == PROGRESS_TABLE:
                 database.append(part, json_feeds.outcomes_per_file(parsed), batch=batch)
             else:
-                landing = database.append(landing_table(part), json_feeds.landed(parsed.where(F.col("feed") == part)), batch=batch)
+                arrived = json_feeds.landed(parsed.where(F.col("feed") == part))
+                landing = database.append(landing_table(part), arrived, batch=batch)
                 database.append(part, json_feeds.shred(landing, part), batch=batch)
 
         try:
@@ -42,5 +45,6 @@ def stream_json_ingest(spark: SparkSession, folder: str, database: Database | No
 
     documents = read_stream(spark, folder, "json_documents", pace).where(F.col("feed").isin(*JSON_FEEDS))
     run_stream(documents, database, "json_ingest", "append", pace, write)
-    progress = read_result(database, PROGRESS_TABLE, "feed string, file_name string, " + ", ".join(f"{name} bigint" for name in OUTCOMES))
+    counters = ", ".join(f"{name} bigint" for name in OUTCOMES)
+    progress = read_result(database, PROGRESS_TABLE, f"feed string, file_name string, {counters}")
     return progress.groupBy("feed", "file_name").agg(*(F.sum(name).alias(name) for name in OUTCOMES))

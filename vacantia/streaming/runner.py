@@ -45,13 +45,16 @@ def run_stream(
         query.stop()
 
 
-def fold_into(database: Database, table: str, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+def fold_into(
+    database: Database, table: str, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]
+) -> None:
     """Replace a result table by `combine` of its rows and the new `rows`, once per batch."""
     if batch in database.batches(table):
         # Spark commits a batch's state only if all of its rows are read, even when they are not needed again.
         rows.write.format("noop").mode("append").save()
         return
-    database.replace(table, combine(database.read(table).unionByName(rows) if database.has(table) else rows), batch=batch)
+    everything = database.read(table).unionByName(rows) if database.has(table) else rows
+    database.replace(table, combine(everything), batch=batch)
     database.drop_own_old_versions(table)
 
 

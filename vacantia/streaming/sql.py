@@ -2,7 +2,9 @@
 
 from vacantia.plans.sql import LATEST_SNAPSHOTS, PAIRS, epoch_millis, utc_day
 
-INDUSTRY_COUNTS = f"SELECT industry_id AS industry, count(*) AS cnt, avg(max_salary) AS avg_salary FROM {PAIRS} GROUP BY ALL"
+INDUSTRY_COUNTS = f"""
+SELECT industry_id AS industry, count(*) AS cnt, avg(max_salary) AS avg_salary FROM {PAIRS} GROUP BY ALL
+"""
 
 DAILY_POSTINGS = f"""
 SELECT {utc_day(epoch_millis("listed_time"))} AS day, formatted_work_type AS work_type, count(DISTINCT job_id) AS jobs
