@@ -105,6 +105,13 @@ def test_adaptive_execution_splits_a_join_with_an_aggregate(spark, conf):
     assert "skew=true" in final_plan(joins.splittable_join(skewed, totals, "key"))
 
 
+def test_all_inputs_of_a_plan_count_towards_its_size(frame, tmp_path, monkeypatch):
+    left, right = frame("key", [(1,)]), frame("key text", [(1, "x")])
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", max(file.stat().st_size for file in tmp_path.glob("*/*.parquet")))
+    assert joins.is_small(left) and joins.is_small(right.groupBy("key").count())
+    assert not joins.is_small(left.join(right, "key"))
+
+
 def test_a_lookup_broadcasts_only_what_it_has_measured(frame, as_if_large, conf):
     conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     facts = frame("key", [(key,) for key in range(20)])

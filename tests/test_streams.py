@@ -27,6 +27,7 @@ PARTS = 4
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 @pytest.mark.parametrize("stop", ["before a write", "after the writes"])
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, database, monkeypatch, stream, stop):
+    monkeypatch.setattr(counts, "COMPACT_AT_BATCHES", 2)
     tables, statement = STREAMS[stream]
     rows = {table: random.Random(2).sample(given, len(given)) for table, given in messy_tables().items()}
 
@@ -63,7 +64,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, datab
         assert database.read("json_rejects").count() == sum(row.rejected for row in run().collect())
 
 
-def test_links_may_arrive_long_before_their_postings(spark, tmp_path, database):
+def test_links_may_arrive_long_before_their_postings(spark, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(counts, "COMPACT_AT_BATCHES", 3)
+
     def after(table: str, part: str, *rows: dict) -> list[tuple]:
         write_part(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows)
         return rows_of(counts.stream_industry_counts(spark, str(tmp_path), database))
@@ -74,3 +77,4 @@ def test_links_may_arrive_long_before_their_postings(spark, tmp_path, database):
     assert after("job_postings", "a", {"job_id": "1"}) == [("IND001", 1, None)]
     assert after("job_postings", "b", {"job_id": "1", "max_salary": 10.0}) == [("IND001", 2, 10.0)]
     assert after("job_industries", "b", link) == [("IND001", 4, 10.0)]
+    assert database.batches("live_industry_counts_jobs") == ["earlier", "live_industry_counts_3"]

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.session import materialize
-from vacantia.sources import filesystem
 
 SMALL_INPUT_BYTES = 32 * 2**20
-SMALL_INPUT_FILES = 64
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 SAMPLED_ROWS_PER_TASK = 500
@@ -25,11 +23,12 @@ LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` together are a light load even for a single task."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= SMALL_INPUT_FILES:
-        return False
-    return sum(filesystem.file_size(rows.sparkSession, file) for file in files) <= SMALL_INPUT_BYTES
+    """Whether all inputs behind `rows` together are a light load even for a single task.
+
+    The sizes come from the file listings that Spark holds already, so asking costs the same for a million files.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size())) <= SMALL_INPUT_BYTES
 
 
 def shared(rows: DataFrame) -> DataFrame:

@@ -25,12 +25,6 @@ def matches(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(resolved))
 
 
-def file_size(spark: SparkSession, url: str) -> int:
-    """The length of a file named the way `DataFrame.inputFiles` names it."""
-    filesystem, resolved = _resolve(spark, spark.sparkContext._jvm.java.net.URI(url))
-    return filesystem.getFileStatus(resolved).getLen()
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if the folder is absent."""
     filesystem, resolved = _resolve(spark, folder)

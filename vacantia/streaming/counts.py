@@ -14,6 +14,9 @@ from vacantia.streaming.runner import Pace, fold_into, read_result, read_stream,
 
 SUMS = ("cnt", "salaries", "salary_sum")
 
+# A table of running sums is merged into one batch when it has this many.
+COMPACT_AT_BATCHES = 100
+
 
 def stream_work_type_counts(
     spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
@@ -113,6 +116,7 @@ def stream_industry_counts(
         }
 
         def store(name: str) -> DataFrame:
+            _compact(database, name, batch)
             return database.append(name, arrived[name].withColumn("batch", F.lit(batch)), batch=batch)
 
         new_jobs, new_links = run_together(spark, store, arrived)
@@ -126,3 +130,15 @@ def stream_industry_counts(
     run_stream(stack([postings, links]), database, table, "append", pace, write)
     columns = "industry string, cnt bigint, avg_salary double"
     return read_result(database, table, columns).select("industry", "cnt", "avg_salary")
+
+
+def _compact(database: Database, table: str, batch: str) -> None:
+    """Add up a table's sums from before `batch` if they lie in many folders. Spark never repeats those batches."""
+    batches = database.batches(table)
+    if len(batches) < COMPACT_AT_BATCHES or batch in batches:
+        return
+    stored = database.read(table).drop("batch")
+    keys = [name for name in stored.columns if name in ("job_id", "industry")]
+    merged = stored.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stored.columns if name not in keys))
+    database.replace(table, merged.withColumn("batch", F.lit("earlier")), batch="earlier")
+    database.drop_own_old_versions(table)
