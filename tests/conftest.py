@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a job that leans on the session's time zone gives wrong days.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can lose the first.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
