@@ -1,5 +1,6 @@
 """The whole way from delivered files to the dashboard, merges, and the command line."""
 
+import logging
 import os
 
 import pytest
@@ -97,7 +98,10 @@ def test_the_file_delivered_last_wins_a_merge(spark, database, tmp_path):
     assert rows_of(merged.select("job_id", "title", "action")) == [("1", "late", "inserted")]
 
 
-def test_the_command_line_loads_checks_and_queries(spark, folder, tmp_path, capsys):
+def test_the_command_line_loads_checks_and_queries(spark, folder, tmp_path, capsys, caplog):
+    # The command line sets this level for the whole process; caplog puts the old one back afterwards.
+    caplog.set_level(logging.INFO, logger="vacantia")
+
     def run(*arguments: str) -> str:
         cli.main(["--database", "from_cli", "--location", str(tmp_path / "database"), *arguments])
         return capsys.readouterr().out
