@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.joins import salted_join, splittable_join
-from vacantia.session import materialize
+from vacantia.session import discard, materialize
 
 
 def connected_by_values(holdings: DataFrame, node: str, value: str) -> DataFrame:
@@ -18,10 +18,16 @@ def connected_by_values(holdings: DataFrame, node: str, value: str) -> DataFrame
     holder is tied to its value's smallest holder only, so a value shared by millions yields no pairs.
     """
     smallest = holdings.groupBy(value).agg(F.min(node).alias("low"))
-    tied = salted_join(holdings, smallest, value).select(F.col(node).alias("high"), "low")
-    edges = materialize(tied.where(F.col("high") != F.col("low")).distinct())
+    return connected_by_edges(salted_join(holdings, smallest, value), node, "low")
+
+
+def connected_by_edges(links: DataFrame, node: str, partner: str) -> DataFrame:
+    """Like `connected_by_values`, for rows that each link `node` to `partner`."""
+    ordered = links.select(F.greatest(node, partner).alias("high"), F.least(node, partner).alias("low"))
+    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(previous)
     return edges.select(F.col("high").alias(node), F.col("low").alias("root"))
 
 

@@ -80,7 +80,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     keys = _keys(on, how)
     hot = None if is_small(left) else _hot_keys(left, keys)
     if hot is None or hot.isEmpty():
-        return left.join(right, keys, how)
+        return splittable_join(left, right, keys, how)
     return _join_with_salts(left, right, keys, how, hot, F.spark_partition_id())
 
 

@@ -6,10 +6,13 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vacantia.sources import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Without `master`, the one given to spark-submit applies."""
@@ -52,7 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _materialized_folders[stored] = folder
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files behind results of `materialize` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _materialized_folders.pop(frame, None):
+            filesystem.remove(frame.sparkSession, folder)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

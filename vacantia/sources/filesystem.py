@@ -46,19 +46,32 @@ def remove(spark: SparkSession, folder: str) -> None:
     filesystem.delete(resolved, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, resolved = _resolve(spark, folder)
+    filesystem.mkdirs(resolved)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     filesystem, resolved = _resolve(spark, path)
     stream = filesystem.create(resolved, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, resolved = _resolve(spark, path)
     stream = filesystem.open(resolved)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
