@@ -12,13 +12,15 @@ from vacantia.operators.joins import splittable_join
 
 
 def train_quality_rules(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000, penalty: float = 1e-3
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 30_000, sparsity: float = 0.1
 ) -> RuleEnsemble:
     """Learn `labels.quality`, 0 or 1, from the texts of at most `max_training_rows` labelled documents.
 
     The sample is chosen by a hash of the id. It bounds what is broadcast (ids and labels) and collected (statistics).
     Labels that are null, neither 0 nor 1, or of no document are ignored. A repeated label counts once, and
     contradicting ones both count. Without any label nothing speaks against a text, and all score 1.
+
+    The lasso's penalty is `sparsity` over the root of the sample's size, so that no rule is spent on a stray label.
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs)
@@ -33,7 +35,7 @@ def train_quality_rules(
     sample = measured.distinct().orderBy(*order, "key").limit(max_training_rows).select("quality", "statistics.*")
     table = sample.toArrow()
     features = {name: table[name].to_numpy() for name in STATISTICS}
-    return fit_rules(features, table["quality"].to_numpy().astype(np.float64), penalty)
+    return fit_rules(features, table["quality"].to_numpy().astype(np.float64), sparsity / np.sqrt(max(len(table), 1)))
 
 
 def score_quality(docs: DataFrame, rules: RuleEnsemble) -> DataFrame:
