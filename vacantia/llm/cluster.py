@@ -35,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in `folder`, by default the driver's local folder that TOKENIZER_DIR names."""
+    """The path of a vocabulary file in `folder`, by default the local folder that TOKENIZER_DIR names."""
     return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 

@@ -53,7 +53,8 @@ def classify(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     """`rows` with `n_links`, `component_id` and `kept`. A row without a `digest` is linked with nothing."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_by_edges(found, "node", "root")
-    linked = splittable_join(nodes.select("digest", "node", "copies"), links.join(roots, "node", "left"), "node", "left")
+    rooted = links.join(roots, "node", "left")
+    linked = splittable_join(nodes.select("digest", "node", "copies"), rooted, "node", "left")
     classes = linked.select(
         "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),

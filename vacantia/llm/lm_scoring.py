@@ -134,8 +134,9 @@ def _in_order(shard: pa.Table) -> tuple[pa.ChunkedArray, Words]:
 
 def _ask(buckets: int, shard: pa.Table) -> pa.Table:
     words = _in_order(shard)[1].encoded.dictionary
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word, SPARK_HASH_SEED) for word in arrays.as_objects(words)), np.uint64)
-    parcels = arrays.to_parcels(hashes.view(np.int64) % buckets, word=words, slot=np.arange(len(words), dtype=np.int32))
+    hashes = (xxhash.xxh64_intdigest(word, SPARK_HASH_SEED) for word in arrays.as_objects(words))
+    homes = np.fromiter(hashes, np.uint64).view(np.int64) % buckets
+    parcels = arrays.to_parcels(homes, word=words, slot=np.arange(len(words), dtype=np.int32))
     return pa.table(parcels).append_column("shard", pa.repeat(shard["shard"][0], len(parcels)))
 
 

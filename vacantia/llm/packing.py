@@ -58,7 +58,8 @@ def pack_documents(
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("key", "ascending"), ("doc_id", "ascending")])
-        ids = [np.append(tokens, end_id).astype("<u4") for tokens in encoder.value.encode(shard["text"].combine_chunks())]
+        encoded = encoder.value.encode(shard["text"].combine_chunks())
+        ids = [np.append(tokens, end_id).astype("<u4") for tokens in encoded]
         steps = balance_steps(fill_tiers([len(tokens) for tokens in ids], tiers), step_tokens)
         return _lay_out(steps, ids, shard["doc_id"], first_id=key[0].as_py() << 32)
 

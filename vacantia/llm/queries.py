@@ -95,7 +95,7 @@ def archived_pages(spark: SparkSession, folder: str, archives: str | None = None
     """Write all pages as WARC files, by default in the shared scratch space, and describe the records read back."""
     archives = archives or scratch_folder(spark, "archives")
     warc.write_archives(read(spark, folder, "pages"), archives)
-    return warc.describe_records(warc.read_chunks(spark, archives))
+    return warc.describe_records(warc.read_chunks(spark, archives)).drop("url")
 
 
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,5 +106,6 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's log10 probability under a model that was fitted outside the holdout."""
     docs, held_out = read(spark, folder), in_fold(*LANGUAGE_MODEL_HOLDOUT)
-    scores = score_documents(docs, train_language_model(docs.where(~held_out), vocabulary_path(PIECE_MODEL, vocabularies)))
+    model = train_language_model(docs.where(~held_out), vocabulary_path(PIECE_MODEL, vocabularies))
+    scores = score_documents(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -107,7 +107,7 @@ def _tree_paths(features: dict[str, np.ndarray], labels: np.ndarray) -> Sequence
 
 
 def _cuts(values: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Thresholds midway between neighbouring values: at quantiles, and in the widest gaps, where classes tend to part."""
+    """Thresholds midway between neighbouring values: at quantiles, and in the widest gaps, where classes part."""
     distinct = np.unique(values)
     at_quantiles = np.searchsorted(distinct, np.quantile(values, levels, method="lower"))
     inner = np.flatnonzero((distinct[:-1] >= np.quantile(values, 0.005)) & (distinct[1:] <= np.quantile(values, 0.995)))

@@ -51,7 +51,9 @@ class DifferenceCover:
         return np.isin(np.arange(self.period), np.mod(self.residues, self.period))[places % self.period]
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, cover: DifferenceCover = DifferenceCover()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, cover: DifferenceCover = DifferenceCover()
+) -> DataFrame:
     """Cut out each word within `window` consecutive words that also start earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further left in the same one. Windows are judged on the input,

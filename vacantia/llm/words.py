@@ -21,9 +21,9 @@ def text_spans(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return spans_by_load(pc.binary_length(texts).to_numpy(), limit)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[span] for span in text_spans(batch[column], limit))
+        yield from (batch[span] for span in text_spans(batch["text"], limit))
 
 
 class Words:
