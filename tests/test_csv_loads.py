@@ -14,6 +14,7 @@ from vacantia import Database
 from vacantia.functions.csv import field_text, fields_of, is_garbled, split_marked
 from vacantia.plans.loading import loads
 from vacantia.plans.loading.loads import append_new_files, history_table, load_csv_feed
+from vacantia.plans.loading.merges import merge_files
 from vacantia.sources import delivery
 from vacantia.sources.delivery import FeedFiles
 
@@ -120,11 +121,31 @@ def test_parts_and_compressed_files_are_read_as_one_file(spark, database, tmp_pa
     assert_same_rows(loaded.select("job_id", "title"), [("1", "cut\nin\nthree"), ("2", "whole"), ("3", "zipped")])
 
 
-def test_a_quote_that_never_closes_is_not_gathered(spark, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(delivery, "MAX_RECORD_BYTES", 20)
-    folder = write_files(tmp_path, {"job_skills.csv": 'a,b\n1,"open\n' + "2,IT\n" * 50})
+def test_a_quote_that_never_closes_is_not_gathered(spark, database, tmp_path, as_if_large):
+    folder = write_files(tmp_path, {"job_skills.csv": 'a,b\n0,"x\ny"\n1,"open\n' + "2,IT\n" * 50})
     found = FeedFiles(spark, folder, "job_skills").csv_records()
-    assert_same_rows(found.select("record_no", "record"), [(1, "a,b"), (2, '"')])
+    assert_same_rows(found.select("record_no", "record"), [(1, "a,b"), (2, '0,"x\ny"'), (3, '1,"open')])
+    assert load_csv_feed(spark, folder, database, "job_skills").isEmpty()
+
+
+def test_files_in_dated_folders_load_each_as_itself(spark, database, tmp_path):
+    def postings_after(files: dict[str, str]):
+        folder = write_files(tmp_path, {f"job_postings/{name}": text for name, text in files.items()})
+        return append_new_files(spark, folder, database, "job_postings").select("job_id", "title")
+
+    first = {"2025-01-01/x.csv": "job_id,title\n1,Nurse\n", "2025-01-01/y.csv": "title,job_id\nCook,2\n"}
+    assert_same_rows(postings_after(first), [("1", "Nurse"), ("2", "Cook")])
+    late = {"2025-01-01/z.csv": "job_id\n3\n", "2025-01-02/x.csv": "job_id\n4\n"}
+    assert_same_rows(postings_after(late), [("1", "Nurse"), ("2", "Cook"), ("3", None), ("4", None)])
+
+
+def test_a_merge_keeps_the_record_of_appended_files(spark, database, tmp_path):
+    folder = write_files(tmp_path / "daily", {"job_postings/a.csv": "job_id\n1\n2\n"})
+    append_new_files(spark, folder, database, "job_postings")
+    merge_files(spark, write_files(tmp_path / "fix", {"job_postings/b.csv": "job_id\n3\n"}), database, "job_postings")
+    write_files(tmp_path / "daily", {"job_postings/b.csv": "job_id\n3\n"})
+    appended = append_new_files(spark, folder, database, "job_postings")
+    assert sorted(row.job_id for row in appended.collect()) == ["1", "2", "3"]
 
 
 def test_a_feed_without_files_gives_an_empty_table(spark, database, tmp_path):

@@ -7,10 +7,13 @@ import pytest
 
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, rows_of, write_files
+from vacantia import Delivery
 from vacantia.plans.loading.loads import land_json_documents, load_json_feed
 from vacantia.plans.loading.previews import landed_documents
 from vacantia.plans.quality.deliveries import json_rejects
 from vacantia.schemas import JSON_FEEDS
+from vacantia.sources import json_feeds
+from vacantia.sources.delivery import archived_json_documents
 
 COMPANY_LINES = """[{"company_id": 1009, "name": "Acme", "company_size": "7"}, {"company_id": "c2", "Name": "Bolt"}]
 [{"company_id":
@@ -106,3 +109,37 @@ def test_every_document_is_landed_rejected_or_blank(spark, messy, database):
         '{"a" 1}': "syntax",
     }
     assert hints.items() <= reasons.items()
+
+
+def test_a_json_file_may_hold_one_document_per_line(spark, database, tmp_path, caplog):
+    folder = write_files(tmp_path, {"companies.json": '{"company_id": 1}\n{"company_id"\n{"company_id": 2}\n'})
+    companies = load_json_feed(spark, Delivery(folder, line_delimited=["companies"]), database, "companies")
+    assert_same_rows(companies.select("company_id"), [("1",), ("2",)])
+    assert rows_of(database.read("companies_rejects").select("line_no")) == [(2,)] and "Set 1 malformed" in caplog.text
+
+
+def test_chunks_change_neither_outcomes_nor_elements(spark, messy, monkeypatch):
+    def parse() -> tuple:
+        parsed = json_feeds.parse_documents(archived_json_documents(spark, messy))
+        landing = json_feeds.landed(parsed, "feed")
+        elements = json_feeds.flatten(landing).selectExpr("file_name", "line_no", "element_no", "to_json(element)")
+        views = json_feeds.outcomes_per_file(parsed), json_feeds.outline(landing), json_feeds.rejected(parsed), elements
+        return landing.count(), [rows_of(view) for view in views]
+
+    documents, whole = parse()
+    monkeypatch.setattr(json_feeds, "CHUNK_BYTES", 5)
+    chunks, chunked = parse()
+    assert chunks > documents
+    for found, expected in zip(chunked, whole, strict=True):
+        assert_same_rows(found, expected)
+
+
+def test_an_array_too_large_for_a_variant_loads_and_a_lone_object_fails_by_name(spark, database, tmp_path):
+    elements = ",".join(f'{{"company_id": {at}, "description": "{"x" * 10_000}"}}' for at in range(14_000))
+    folder = write_files(tmp_path, {"companies.json": f"[{elements}]"})
+    assert load_json_feed(spark, folder, database, "companies").select("company_id").distinct().count() == 14_000
+
+    write_files(tmp_path, {"companies.json": f'{{"all": [{elements}]}}'})
+    with pytest.raises(Exception, match="companies.json, line 1: the document is too large"):
+        load_json_feed(spark, folder, database, "companies")
+    assert database.read("companies").count() == database.read("companies").distinct().count() == 14_000

@@ -2,5 +2,6 @@
 
 from vacantia.session import build_session
 from vacantia.sources.database import Database
+from vacantia.sources.delivery import Delivery
 
-__all__ = ["Database", "build_session"]
+__all__ = ["Database", "Delivery", "build_session"]

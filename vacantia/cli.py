@@ -16,9 +16,10 @@ from vacantia.plans.explore import adhoc, estimates, samples, views
 from vacantia.plans.loading import loads, merges, previews
 from vacantia.plans.market import demand, pay, trends
 from vacantia.plans.quality import deliveries, tables
-from vacantia.schemas import CSV_FEEDS, TYPED_TABLES
+from vacantia.schemas import CSV_FEEDS, JSON_FEEDS, TYPED_TABLES
 from vacantia.session import build_session
 from vacantia.sources.database import Database
+from vacantia.sources.delivery import Delivery
 from vacantia.sources.results import ResultStore
 from vacantia.sources.tables import Source, read_table
 from vacantia.streaming import counts, ingest
@@ -41,7 +42,7 @@ def _jobs(second_parameter: str, *modules: ModuleType) -> dict[str, Job]:
 
 REPORTS = _jobs(
     "source",
-    *(kpis, refresh, deliveries, tables, loads, previews, identity, headcount, profiles, pay, demand, trends),
+    *(kpis, refresh, deliveries, tables, previews, identity, headcount, profiles, pay, demand, trends),
     *(adhoc, samples, estimates, views, predictions, titles, segments),
 )
 STREAMS = _jobs("folder", counts, ingest)
@@ -52,6 +53,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", default="vacantia", help="the database to read and write (default: %(default)s)")
     parser.add_argument("--location", help="the database's folder (default: below Spark's warehouse folder)")
     parser.add_argument("--tables", metavar="FOLDER", help="read input tables from FOLDER/<table>.parquet instead")
+    parser.add_argument(
+        "--line-delimited",
+        action="append",
+        default=[],
+        choices=JSON_FEEDS,
+        metavar="FEED",
+        help="read this feed's .json files as one document per line; may be repeated",
+    )
     parser.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--master", help="the Spark master, such as 'local[*]'")
@@ -101,19 +110,20 @@ def _setting(text: str) -> tuple[str, object]:
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     database = Database(spark, arguments.database, arguments.location)
     source = arguments.tables or database
+    delivery = Delivery(arguments.folder, arguments.line_delimited) if "folder" in arguments else None
     match arguments.command:
         case "run":
-            return refresh.files_to_dashboard(spark, arguments.folder, database)
+            return refresh.files_to_dashboard(spark, delivery, database)
         case "refresh":
-            return loads.full_refresh(spark, arguments.folder, database)
+            return loads.full_refresh(spark, delivery, database)
         case "load":
-            return loads.load_table(spark, arguments.folder, database, arguments.name)
+            return loads.load_table(spark, delivery, database, arguments.name)
         case "append":
-            return loads.append_new_files(spark, arguments.folder, database, arguments.name)
+            return loads.append_new_files(spark, delivery, database, arguments.name)
         case "merge":
-            return merges.merge_files(spark, arguments.folder, database, arguments.name)
+            return merges.merge_files(spark, delivery, database, arguments.name)
         case "archive":
-            return loads.archive_delivery(spark, arguments.folder, database)
+            return loads.archive_delivery(spark, delivery, database)
         case "dashboard":
             return refresh.dashboard_refresh(spark, source, ResultStore(database)).orderBy("kpi", "position")
         case "score":

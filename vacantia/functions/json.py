@@ -26,6 +26,24 @@ def unfence(fenced: Column, document: Column) -> Column:
     return F.when(intact, F.variant_get(fenced, "$[0]", "variant"))
 
 
+def parse_elements(document: Column) -> Column:
+    """The elements of an array, each a variant of its own, as strictly as `unfence`; null for any other document."""
+    checksum = F.xxhash64(document).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = F.concat(F.lit("["), document, F.lit(",["), checksum, F.lit("]]"))
+
+    def unfenced(lists: Column) -> Column:
+        closing = F.try_variant_get(F.get(F.get(lists, 1), 0), "$", "string")
+        return F.when((F.array_size(lists) == 2) & (closing == checksum), F.get(lists, 0))
+
+    return F.transform(F.array(F.from_json(text, "array<array<variant>>", strict)), unfenced)[0]
+
+
+def is_container(document: Column) -> Column:
+    """Whether a lenient parser that builds no value takes the document for an array or an object."""
+    return F.json_array_length(document).isNotNull() | F.json_object_keys(document).isNotNull()
+
+
 def rejection_reason(document: Column) -> Column:
     """A hint for whoever repairs a malformed document."""
     return (

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import stack, total
-from vacantia.operators.joins import shared
 from vacantia.operators.ranking import largest_first, number_rows, page
 from vacantia.plans.dashboard import kpis
 from vacantia.plans.links import with_id
 from vacantia.plans.loading.loads import full_refresh
-from vacantia.session import run_together
+from vacantia.session import discard, materialize, run_together
 from vacantia.sources.database import Database
+from vacantia.sources.delivery import SourceFolder
 from vacantia.sources.results import ResultStore
 from vacantia.sources.tables import Source, read_tables
 
@@ -39,7 +39,7 @@ def dashboard_refresh(spark: SparkSession, source: Source, results: ResultStore
     definition = str(source)
     pairs = None
     if not all(results.is_fresh(name, definition) for name in KPIS_FROM_TITLE_PAIRS):
-        pairs = shared(kpis.title_pairs(spark, source))
+        pairs = materialize(kpis.title_pairs(spark, source))
 
     def serve(name: str) -> DataFrame:
         rows = results.serve(name, lambda: _numbered_kpi(spark, source, name, pairs), definition).rows
@@ -48,6 +48,8 @@ def dashboard_refresh(spark: SparkSession, source: Source, results: ResultStore
         return rows
 
     stored = dict(zip(KPI_MEASURES, run_together(spark, serve, KPI_MEASURES)))
+    if pairs is not None:
+        discard(pairs)
     log.info("The dashboard covers %d postings", stored["kpi_by_work_type"].agg(total("cnt")).first()[0])
     stacked = stack(
         stored[name].withColumns({"kpi": F.lit(number), "value": F.col(measure).cast("double")})
@@ -74,7 +76,7 @@ def _numbered_kpi(spark: SparkSession, source: Source, name: str, pairs: DataFra
     return number_rows(kpis.kpi_by_work_type(spark, source), largest_first("cnt", "work_type"))
 
 
-def files_to_dashboard(spark: SparkSession, folder: str, database: Database | str) -> DataFrame:
+def files_to_dashboard(spark: SparkSession, folder: SourceFolder, database: Database | str) -> DataFrame:
     """The whole run: rebuild the database from the delivered files in `folder`, then store and return its KPIs."""
     database = database if isinstance(database, Database) else Database(spark, database)
     full_refresh(spark, folder, database)

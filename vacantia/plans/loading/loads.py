@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from vacantia.operators.frames import count_by, empty, stack
 from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, SCHEMAS, TYPED_TABLES, columns_of
-from vacantia.session import run_together
+from vacantia.session import discard, materialize, run_together
 from vacantia.sources import csv_feeds, json_feeds
 from vacantia.sources.database import Database
-from vacantia.sources.delivery import FeedFiles
+from vacantia.sources.delivery import FeedFiles, SourceFolder
 from vacantia.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -60,35 +60,45 @@ def judge_files(database: Database, bound: DataFrame, feed: str, batch: str) ->
     return stored
 
 
-def load_csv_feed(spark: SparkSession, folder: str, database: Database, feed: str) -> DataFrame:
+def parse_once(records: DataFrame, feed: str) -> DataFrame:
+    """Bind CSV records and stage them, so that the verdicts and the rows come from the same single parse."""
+    origin = ("file_name", "delivered_at", "record_no", "is_header", "bad")
+    return materialize(csv_feeds.bind_records(records, feed).select(*origin, *columns_of(feed)))
+
+
+def load_csv_feed(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
     """Replace a table by the rows of its feed's undamaged CSV files, and return it as stored."""
-    bound = csv_feeds.bind_records(FeedFiles(spark, folder, feed).csv_records(), feed)
+    bound = parse_once(FeedFiles(spark, folder, feed).csv_records(), feed)
     batch = new_batch()
     verdicts = judge_files(database, bound, feed, batch)
-    return database.replace(feed, csv_feeds.accepted_rows(bound, verdicts, feed), batch=batch)
+    stored = database.replace(feed, csv_feeds.accepted_rows(bound, verdicts, feed), batch=batch)
+    discard(bound)
+    return stored
 
 
-def append_new_files(spark: SparkSession, folder: str, database: Database, feed: str) -> DataFrame:
+def append_new_files(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
     """Append the feed's CSV files that the table doesn't hold yet, and return the whole table.
 
     Files already loaded aren't opened, and a refused file gets a new chance in case it was repaired. A verdict is
     written before its rows, and counts only once the table has the batch that it names. So one rename commits both,
-    and no stop can lose or double a file.
+    and no stop can lose or double a file. Merges keep that record, and the files that they took count as loaded.
     """
     files = FeedFiles(spark, folder, feed)
     offered = files.listing().select("file_name")
     if database.has(history_table(feed)):
-        committed = F.col("batch").isin(database.batches(feed)) & (F.col("status") == "loaded")
-        offered = offered.join(database.read(history_table(feed)).where(committed), "file_name", "left_anti")
+        committed = spark.createDataFrame([(batch,) for batch in database.absorbed_batches(feed)], "batch string")
+        loaded = database.read(history_table(feed)).where(F.col("status") == "loaded").join(committed, "batch")
+        offered = offered.join(loaded, "file_name", "left_anti")
     if not database.has(feed):
         database.replace(feed, empty(spark, SCHEMAS[feed]))
 
     for new_files in _in_steps(offered):
-        bound = csv_feeds.bind_records(files.csv_records(only=new_files), feed)
+        bound = parse_once(files.csv_records(only=new_files), feed)
         batch = new_batch()
         verdicts = judge_files(database, bound, feed, batch)
         if not verdicts.where(F.col("status") == "loaded").isEmpty():
             database.append(feed, csv_feeds.accepted_rows(bound, verdicts, feed), batch=batch)
+        discard(bound)
     return database.read(feed)
 
 
@@ -102,23 +112,26 @@ def _in_steps(files: DataFrame) -> Iterator[list[str]]:
         remaining = files.where(F.col("file_name") > names[-1])
 
 
-def land_json_feed(spark: SparkSession, folder: str, database: Database, feed: str) -> DataFrame:
+def land_json_feed(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
     """Replace a feed's landing table by its well-formed documents, set the malformed aside, and return the former."""
-    parsed = json_feeds.parse_documents(FeedFiles(spark, folder, feed).json_documents())
+    parsed = materialize(json_feeds.parse_documents(FeedFiles(spark, folder, feed).json_documents()))
     writes = {landing_table(feed): json_feeds.landed(parsed), rejects_table(feed): json_feeds.rejected(parsed)}
-    landing, _ = run_together(spark, lambda table: database.replace(table, writes[table]), writes)
+    landing, rejects = run_together(spark, lambda table: database.replace(table, writes[table]), writes)
+    discard(parsed)
+    if count := rejects.count():
+        log.warning("Set %d malformed document(s) aside in %s.%s", count, database.name, rejects_table(feed))
     return landing
 
 
 def land_json_documents(
-    spark: SparkSession, folder: str, database: Database, feeds: Sequence[str] = JSON_FEEDS
+    spark: SparkSession, folder: SourceFolder, database: Database, feeds: Sequence[str] = JSON_FEEDS
 ) -> DataFrame:
     """Land the JSON feeds and list each kept document: its `kind`, and for an array its number of `elements`."""
     landings = run_together(spark, lambda feed: land_json_feed(spark, folder, database, feed), feeds)
     return stack(json_feeds.outline(landing.withColumn("feed", F.lit(feed))) for feed, landing in zip(feeds, landings))
 
 
-def load_json_feed(spark: SparkSession, folder: str, database: Database, feed: str) -> DataFrame:
+def load_json_feed(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
     """Land a JSON feed, replace its typed table from the stored landing table, and return it as stored."""
     return database.replace(feed, json_feeds.shred(land_json_feed(spark, folder, database, feed), feed))
 
@@ -139,7 +152,7 @@ def load_industries(spark: SparkSession, source: Source, database: Database | No
     return industries.join(count_by(listed, "industry_id", name="links"), "industry_id", "left").fillna(0, ["links"])
 
 
-def load_table(spark: SparkSession, folder: str, database: Database, table: str) -> DataFrame:
+def load_table(spark: SparkSession, folder: SourceFolder, database: Database, table: str) -> DataFrame:
     """Replace any of the typed tables in the way that suits it."""
     if table in CSV_FEEDS:
         return load_csv_feed(spark, folder, database, table)
@@ -150,7 +163,7 @@ def load_table(spark: SparkSession, folder: str, database: Database, table: str)
     raise ValueError(f"{table!r} is none of {TYPED_TABLES}")
 
 
-def archive_delivery(spark: SparkSession, folder: str, database: Database) -> DataFrame:
+def archive_delivery(spark: SparkSession, folder: SourceFolder, database: Database) -> DataFrame:
     """Store the files in `folder` record by record as `csv_records` and `json_documents`, and count the rows of each.
 
     Nothing is judged or converted yet. The delivery checks and the dry runs read these two tables.
@@ -164,7 +177,7 @@ def archive_delivery(spark: SparkSession, folder: str, database: Database) -> Da
     return _row_counts(database, archives)
 
 
-def full_refresh(spark: SparkSession, folder: str, database: Database | str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: SourceFolder, database: Database | str) -> DataFrame:
     """Rebuild all thirteen tables from the files in `folder`, and return each one's `row_count` as stored.
 
     The database, given by name or opened already, is created if it is absent. The feeds load side by side, and

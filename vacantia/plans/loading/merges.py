@@ -9,19 +9,19 @@ from vacantia.operators.frames import empty
 from vacantia.operators.joins import lookup
 from vacantia.operators.ranking import first_per_group
 from vacantia.plans.links import with_id
-from vacantia.plans.loading.loads import judge_files, new_batch, rejects_table
+from vacantia.plans.loading.loads import judge_files, new_batch, parse_once, rejects_table
 from vacantia.schemas import SCHEMAS
-from vacantia.session import materialize
+from vacantia.session import discard, materialize
 from vacantia.sources import csv_feeds, json_feeds
 from vacantia.sources.database import Database
-from vacantia.sources.delivery import FeedFiles, archived_csv_records, archived_json_documents
+from vacantia.sources.delivery import FeedFiles, SourceFolder, archived_csv_records, archived_json_documents
 from vacantia.sources.tables import Source, read_table
 
 MERGEABLE = ("job_postings", "companies")
 
 
 def merge(
-    database: Database, table: str, target: DataFrame, changes: DataFrame, key: str, age: Sequence[str]
+    database: Database, table: str, target: DataFrame, changes: DataFrame, key: str, age: Sequence[str], batch: str
 ) -> DataFrame:
     """Store `target` with each key's rows replaced by its newest change, and return it with each row's `action`.
 
@@ -31,7 +31,8 @@ def merge(
     """
     newest_first = [F.desc(column) for column in ("delivered_at", "file_name", *age)]
     winners = materialize(first_per_group(with_id(changes, key), [key], newest_first).select(*target.columns))
-    stored = database.replace(table, lookup(target, winners.select(key), key, "left_anti").unionByName(winners))
+    merged = lookup(target, winners.select(key), key, "left_anti").unionByName(winners)
+    stored = database.replace(table, merged, batch=batch, derived=True)
 
     known = target.select(key).distinct().withColumn("action", F.lit("replaced"))
     actions = winners.select(key).join(known, key, "left").fillna("inserted", ["action"])
@@ -42,23 +43,27 @@ def merge(
 
 def merge_postings(database: Database, target: DataFrame, records: DataFrame) -> DataFrame:
     """Merge posting CSV records by job_id. Refused files change nothing, and go into the load history."""
-    bound = csv_feeds.bind_records(records, "job_postings")
-    changes = csv_feeds.accepted_records(bound, judge_files(database, bound, "job_postings", new_batch()))
-    return merge(database, "job_postings", target, changes, "job_id", ["record_no"])
+    bound, batch = parse_once(records, "job_postings"), new_batch()
+    changes = csv_feeds.accepted_records(bound, judge_files(database, bound, "job_postings", batch))
+    merged = merge(database, "job_postings", target, changes, "job_id", ["record_no"], batch)
+    discard(bound)
+    return merged
 
 
 def merge_companies(database: Database, target: DataFrame, documents: DataFrame) -> DataFrame:
     """Merge company JSON documents by company_id. Malformed documents change nothing, and are set aside."""
-    parsed = json_feeds.parse_documents(documents)
+    parsed, batch = materialize(json_feeds.parse_documents(documents)), new_batch()
     rejects, quarantine = json_feeds.rejected(parsed), rejects_table("companies")
     if database.has(quarantine):
         rejects = rejects.subtract(database.read(quarantine))
-    database.append(quarantine, rejects, batch=new_batch())
+    database.append(quarantine, rejects, batch=batch)
     changes = json_feeds.extract(json_feeds.flatten(json_feeds.landed(parsed)), "companies")
-    return merge(database, "companies", target, changes, "company_id", ["line_no", "element_no"])
+    merged = merge(database, "companies", target, changes, "company_id", ["line_no", "element_no"], batch)
+    discard(parsed)
+    return merged
 
 
-def merge_files(spark: SparkSession, folder: str, database: Database, table: str) -> DataFrame:
+def merge_files(spark: SparkSession, folder: SourceFolder, database: Database, table: str) -> DataFrame:
     """Merge the files in `folder` into the database's `job_postings` or `companies`."""
     if table not in MERGEABLE:
         raise ValueError(f"Only {MERGEABLE} have an id to merge by, not {table!r}")

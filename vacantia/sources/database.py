@@ -71,13 +71,31 @@ class Database:
         """The names of the writes that make up the table: its last `replace` and every `append` since."""
         return filesystem.children(self.spark, self._current(table)) if self.has(table) else []
 
+    def absorbed_batches(self, table: str) -> list[str]:
+        """The `batches`, and those of the earlier versions that the table was derived from."""
+        inherited = self._description(self._current(table)).get("inherited", []) if self.has(table) else []
+        return [*inherited, *self.batches(table)]
+
     def replace(
-        self, table: str, rows: DataFrame, *, batch: str = "all", properties: Mapping[str, Any] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        batch: str = "all",
+        properties: Mapping[str, Any] | None = None,
+        derived: bool = False,
     ) -> DataFrame:
-        """Create or replace a table, which `rows` may read themselves, and return it as stored."""
+        """Create or replace a table, which `rows` may read themselves, and return it as stored.
+
+        `derived` says that the rows continue the old ones, so that the table goes on knowing what it has absorbed.
+        """
         pending = self._pending(table)
         rows.write.parquet(f"{pending}/{_checked(batch)}")
-        description = {"schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
+        description = {
+            "schema": rows.schema.jsonValue(),
+            "properties": dict(properties or {}),
+            "inherited": self.absorbed_batches(table) if derived else [],
+        }
         filesystem.write_text(self.spark, f"{pending}/{DESCRIPTION_FILE}", json.dumps(description))
 
         version = f"{self.location}/{table}/v{max(self._versions(table), default=0) + 1}"

@@ -1,40 +1,54 @@
 """Delivered files as rows: one per CSV record or JSON document, with the file and place that it came from.
 
-A feed's files lie in `<folder>/<feed>/`, or directly in the folder under names that start with the feed's, such as
-`benefits.csv` or `benefits_20250101.csv`. A CSV or line-delimited file may also be a folder of parts, which follow
-each other in name order and are cut at line ends.
+A feed's files lie in `<folder>/<feed>/` at any depth, or directly in the folder under names that start with the
+feed's, such as `benefits.csv` or `benefits_20250101.csv`. A file is known by its path from there. A folder that is
+named like a file, such as `big.csv`, is one file whose parts follow each other in name order and are cut at line ends.
 
 Spark's multi-line CSV reader gives a whole file to one task, whatever its size, and its readers number no records.
 Here a file of ordinary size is split inside one task, without any shuffle, and a bulky one is read in blocks by many.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.csv import header_names, positions_in, quote_count, split_records
 from vacantia.operators.frames import empty, stack
-from vacantia.operators.joins import lookup, shared
+from vacantia.operators.joins import lookup
 from vacantia.schemas import JSON_FEEDS, SCHEMAS, columns_of
-from vacantia.session import materialize
+from vacantia.session import discard, materialize
 from vacantia.sources import filesystem
 from vacantia.sources.tables import Source, read_table
 
 WHOLE_READ_BYTES = 32 * 2**20
-MAX_RECORD_BYTES = 128 * 2**20
 WHOLE_DOCUMENT_SUFFIX = ".json"
+FOLDER_OF_PARTS = r"(?i:\.(?:csv|json|jsonl|ndjson))(?=/)"
 COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 BYTE_ORDER_MARK = "\ufeff"
 LAYOUT = ("header", "positions", "repeats_column")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A source folder, with the feeds whose `.json` files hold one document per line rather than one in all."""
+
+    folder: str
+    line_delimited: Collection[str] = ()
+
+
+# A plain path stands for a delivery without line-delimited `.json` files.
+SourceFolder = Delivery | str
+
+
 class FeedFiles:
     """The files of one feed in a source folder. A file's modification time counts as its time of delivery."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str):
-        self.spark, self.feed = spark, feed
-        folder = filesystem.qualified(spark, folder).rstrip("/")
+    def __init__(self, spark: SparkSession, source: SourceFolder, feed: str):
+        delivery = source if isinstance(source, Delivery) else Delivery(source)
+        self.spark, self.feed, self._line_delimited = spark, feed, feed in delivery.line_delimited
+        folder = filesystem.qualified(spark, delivery.folder).rstrip("/")
         if not filesystem.exists(spark, folder):
             raise FileNotFoundError(f"There is no source folder {folder}")
         self._patterns = [p for p in (f"{folder}/{feed}", f"{folder}/{feed}[._-]*") if filesystem.matches(spark, p)]
@@ -62,18 +76,22 @@ class FeedFiles:
         return ordinary.unionByName(with_headers(stitched, self.feed))
 
     def json_documents(self) -> DataFrame:
-        """The rows of `json_documents`. A `.json` file is one document, and any other file has one per line."""
+        """The rows of `json_documents`. A file has one per line, unless it is a `.json` file of an ordinary feed."""
         if not self._patterns:
             return empty(self.spark, SCHEMAS["json_documents"])
         bulky = self._bulky()
         if bulky is None:
-            documents = _whole_file_documents(self._read(F.lit(True), whole=True))
+            documents = _whole_file_documents(self._read(F.lit(True), whole=True), self._is_one_document)
         else:
-            in_blocks = bulky & ~_is_one_document(self._file_name())
-            ordinary = _whole_file_documents(self._read(~in_blocks, whole=True))
+            in_blocks = bulky & ~self._is_one_document(self._file_name())
+            ordinary = _whole_file_documents(self._read(~in_blocks, whole=True), self._is_one_document)
             documents = ordinary.unionByName(_number_lines(self._read(in_blocks, whole=False)))
         return documents.withColumn("feed", F.lit(self.feed)).select(*columns_of("json_documents"))
 
+    def _is_one_document(self, file_name: Column) -> Column:
+        named_so = F.regexp_replace(F.lower(file_name), COMPRESSED, "").endswith(WHOLE_DOCUMENT_SUFFIX)
+        return F.lit(False) if self._line_delimited else named_so
+
     def _bulky(self) -> Column | None:
         """A filter for the files that are read in blocks, or None if the feed has none.
 
@@ -84,8 +102,8 @@ class FeedFiles:
         return _is_oversized() | self._file_name().isin(in_parts) if in_parts or any_oversized else None
 
     def _file_name(self) -> Column:
-        """The first name below the source folder or the feed's folder. Filters on it skip files unopened."""
-        pattern = rf"\A[^:]*:(?:/+[^/]+){{{self._depth}}}/(?:{self.feed}/)?([^/]+)"
+        """The path below the source folder or the feed's folder. Filters on it skip files unopened."""
+        pattern = rf"\A[^:]*:(?:/+[^/]+){{{self._depth}}}/(?:{self.feed}/)?(.*?{FOLDER_OF_PARTS}|.*)"
         encoded = F.regexp_extract("_metadata.file_path", pattern, 1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
@@ -131,10 +149,6 @@ def _is_oversized() -> Column:
     return (F.col("_metadata.file_size") > WHOLE_READ_BYTES) | F.col("_metadata.file_name").rlike(COMPRESSED)
 
 
-def _is_one_document(file_name: Column) -> Column:
-    return F.regexp_replace(F.lower(file_name), COMPRESSED, "").endswith(WHOLE_DOCUMENT_SUFFIX)
-
-
 def _split_whole_files(files: DataFrame, feed: str) -> DataFrame:
     """Cut each file's text into records. Its header lies in the same row, so nothing is shuffled."""
     split = files.withColumn("records", split_records(_without_mark(F.col("text"))))
@@ -155,9 +169,9 @@ def _split_whole_files(files: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _whole_file_documents(files: DataFrame) -> DataFrame:
+def _whole_file_documents(files: DataFrame, is_one_document: Callable[[Column], Column]) -> DataFrame:
     text = F.regexp_replace(_without_mark(F.col("text")), r"\n\z", "")
-    documents = F.when(_is_one_document(F.col("file_name")), F.array(text)).otherwise(F.split(text, "\n"))
+    documents = F.when(is_one_document(F.col("file_name")), F.array(text)).otherwise(F.split(text, "\n"))
     return files.select("file_name", "delivered_at", F.posexplode(documents)).select(
         "file_name", "delivered_at", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("document")
     )
@@ -215,6 +229,9 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     A line starts a record if an even number of quotes comes before it in the file. Each block counts its lines for
     both cases, starting inside and outside quotes; the blocks' totals then tell which case holds for each.
+
+    If the file's quotes are odd in number, its last record never closes and would swallow all that follows. Only its
+    first line is kept, which gets the file refused like any other misplaced quote.
     """
     so_far = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     lines = materialize(
@@ -225,6 +242,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         )
     )
     starts = F.when(F.col("inside"), F.col("odd_lines")).otherwise(F.col("even_lines"))
+    whole_file = Window.partitionBy("file_name")
+    unclosed = F.when(F.sum("quotes").over(whole_file) % 2 == 1, F.sum(starts).over(whole_file))
     blocks = (
         lines.groupBy("file_name", "block")
         .agg(
@@ -232,30 +251,20 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
             *(F.max(name).alias(name) for name in ("odd_lines", "even_lines", "delivered_at")),
         )
         .withColumn("inside", _in_earlier_blocks(F.col("quotes")) % 2 == 1)
-        .select("block", "inside", _file_delivered_at(), _in_earlier_blocks(starts).alias("records_before"))
+        .withColumns({"records_before": _in_earlier_blocks(starts), "unclosed_record": unclosed})
+        .select("block", "inside", _file_delivered_at(), "records_before", "unclosed_record")
     )
     placed = lookup(lines.drop("delivered_at"), blocks, "block").withColumn(
         "record_no", F.col("records_before") + starts
     )
 
     record = ["file_name", "delivered_at", "record_no"]
-    complete = (F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)
-    pieces = placed.where(~complete)
-    # A quote that never closes would swallow the rest of the file. A lone quote stands in for such a record, and
-    # gets the file refused like any other misplaced quote.
-    runaway = shared(
-        pieces.groupBy(*record)
-        .agg(F.sum(F.octet_length("text")).alias("bytes"))
-        .where(F.col("bytes") > MAX_RECORD_BYTES)
-    )
+    opens = F.col("odd") == F.col("inside")
+    complete = opens & (F.col("quotes") % 2 == 0)
+    pieces = placed.where(~complete & (opens | ~F.col("record_no").eqNullSafe(F.col("unclosed_record"))))
     in_order = F.sort_array(F.collect_list(F.struct("block", "id", "text")))["text"]
-    records = stack(
-        [
-            placed.where(complete).select(*record, "text"),
-            lookup(pieces, runaway.select(*record), record, "left_anti")
-            .groupBy(*record)
-            .agg(F.array_join(in_order, "\n").alias("text")),
-            runaway.select(*record, F.lit('"').alias("text")),
-        ]
-    )
-    return materialize(records.select(*record, _without_return(F.col("text")).alias("record")))
+    joined = pieces.groupBy(*record).agg(F.array_join(in_order, "\n").alias("text"))
+    records = stack([placed.where(complete).select(*record, "text"), joined])
+    stored = materialize(records.select(*record, _without_return(F.col("text")).alias("record")))
+    discard(lines)
+    return stored

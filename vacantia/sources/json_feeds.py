@@ -1,6 +1,6 @@
 """From JSON documents to typed rows. A malformed document is set aside, and the rest of its file still loads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.json import (
@@ -8,7 +8,9 @@ from vacantia.functions.json import (
     as_object,
     elements,
     is_blank,
+    is_container,
     member_text,
+    parse_elements,
     parse_fenced,
     rejection_reason,
     unfence,
@@ -16,19 +18,53 @@ from vacantia.functions.json import (
 from vacantia.operators.frames import conform, with_costly_column
 from vacantia.schemas import SCHEMAS, columns_of
 
-ORIGIN = ("file_name", "delivered_at", "line_no")
+ORIGIN = ("file_name", "delivered_at", "line_no", "first_element")
+
+# A variant holds 128 MB at most, and may be larger than its text. A longer array is landed in chunks of this much text.
+CHUNK_BYTES = 16 * 2**20
+# From this length on, a document that looks well-formed and still gives no variant is taken to be too large for one.
+TOO_LARGE_BYTES = 64 * 2**20
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add each document's variant `data` and its `outcome`: 'landed', 'blank' or 'rejected'."""
-    document = F.col("document")
-    fenced = with_costly_column(documents, "fenced", parse_fenced(document))
-    outcome = F.when(F.col("data").isNotNull(), "landed").when(is_blank(document), "blank").otherwise("rejected")
-    return fenced.withColumn("data", unfence(F.col("fenced"), document)).withColumn("outcome", outcome).drop("fenced")
+    """Add each document's variant `data` and its `outcome`: 'landed', 'blank' or 'rejected'.
+
+    A long array becomes several rows under the same file and line, each an array of whole elements that starts at
+    `first_element`. Any other document is one row with 0 there; if it is too large for a variant, the job fails by
+    its name. Only documents that aren't landed keep their text.
+    """
+    document, data, listed = F.col("document"), F.col("data"), F.col("listed")
+    size = F.octet_length(document)
+    in_chunks = (size > CHUNK_BYTES) & document.rlike(r"\A\s*+\[\s*+[^\]]")
+    parsed = with_costly_column(documents, "fenced", F.when(~in_chunks, parse_fenced(document)))
+    parsed = with_costly_column(parsed, "listed", F.when(in_chunks, parse_elements(document)))
+    parsed = parsed.withColumn("data", unfence(F.col("fenced"), document))
+
+    too_large = F.format_string("%s, line %d: the document is too large to be held", "file_name", "line_no")
+    outcome = (
+        F.when(data.isNotNull(), "landed")
+        .when(is_blank(document), "blank")
+        .when(~in_chunks & (size > TOO_LARGE_BYTES) & is_container(document), F.raise_error(too_large))
+        .otherwise("rejected")
+    )
+    step = F.ceil(F.array_size(listed) / F.ceil(size / CHUNK_BYTES)).cast("int")
+
+    def chunk(first: Column) -> Column:
+        return _part(first, F.to_variant_object(F.slice(listed, first + 1, step)), F.lit("landed"), F.lit(None))
+
+    chunks = F.transform(F.sequence(F.lit(0), F.array_size(listed) - 1, step), chunk)
+    whole = F.array(_part(F.lit(0), data, outcome, F.when(data.isNull(), document)))
+    others = [name for name in documents.columns if name != "document"]
+    return parsed.select(*others, F.inline(F.when(listed.isNotNull(), chunks).otherwise(whole)))
+
+
+def _part(first_element: Column, data: Column, outcome: Column, document: Column) -> Column:
+    columns = {"first_element": first_element, "data": data, "outcome": outcome, "document": document.cast("string")}
+    return F.struct(*(column.alias(name) for name, column in columns.items()))
 
 
 def landed(parsed: DataFrame, *carried: str) -> DataFrame:
-    """The rows of a landing table: each well-formed document whole as `data`, with its origin."""
+    """The rows of a landing table: each well-formed document or chunk as `data`, with its origin."""
     return parsed.where(F.col("outcome") == "landed").select(*carried, *ORIGIN, "data")
 
 
@@ -46,13 +82,14 @@ def outline(landing: DataFrame) -> DataFrame:
         F.when(F.col("elements").isNotNull(), "array").when(as_object(data).isNotNull(), "object").otherwise("scalar")
     )
     sized = landing.withColumn("elements", F.array_size(as_array(data)).cast("long"))
-    return sized.select("file_name", "line_no", "feed", kind.alias("kind"), "elements")
+    return sized.groupBy("file_name", "line_no", "feed", kind.alias("kind")).agg(F.sum("elements").alias("elements"))
 
 
 def flatten(landing: DataFrame) -> DataFrame:
     """One row per `element` of each document, with its `element_no` from 0. A lone object is one element."""
     others = [name for name in landing.columns if name != "data"]
-    return landing.select(*others, F.posexplode(elements(F.col("data"))).alias("element_no", "element"))
+    exploded = landing.select(*others, F.posexplode(elements(F.col("data"))).alias("element_no", "element"))
+    return exploded.withColumn("element_no", F.col("first_element") + F.col("element_no")).drop("first_element")
 
 
 def extract(flattened: DataFrame, feed: str) -> DataFrame:
@@ -72,8 +109,9 @@ def shred(landing: DataFrame, feed: str) -> DataFrame:
 
 def outcomes_per_file(parsed: DataFrame) -> DataFrame:
     """Per feed and file: its `documents`, how many are blank, landed and rejected, and the rows `flattened`."""
-    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("blank", "landed", "rejected"))
+    first = F.col("first_element") == 0
+    counts = (F.count_if(first & (F.col("outcome") == name)).alias(name) for name in ("blank", "landed", "rejected"))
     rows = F.coalesce(F.array_size(elements(F.col("data"))), F.lit(0))
     return parsed.groupBy("feed", "file_name").agg(
-        F.count("*").alias("documents"), *counts, F.sum(rows).alias("flattened")
+        F.count_if(first).alias("documents"), *counts, F.sum(rows).alias("flattened")
     )
