@@ -176,3 +176,31 @@ def test_every_company_gets_one_segment(spark, messy):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_the_rarest_of_many_classes_is_predicted(spark, tmp_path):
+    def word(number: int) -> str:
+        return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    postings = [
+        {
+            "job_id": f"{level}-{copy}",
+            "title": f"{word(level)} {word(level + 1000)}",
+            "formatted_experience_level": str(level),
+        }
+        for level in range(600)
+        for copy in ((0, 2) if level == 599 else (0, 2, 3))
+    ]
+    found = predictions.predict_experience_level(spark, write_tables(tmp_path, job_postings=postings))
+    assert rows_of(found.where("job_id = '599-0'").select("held_out", "predicted_level")) == [(True, "599")]
+
+
+def test_pay_far_from_the_usual_is_learnt_where_it_is_the_rule(spark, tmp_path):
+    pays = [("Cook", 30_000.0)] * 200 + [("Cook", 3_000_000.0)] * 4 + [("Star", 2_000_000.0)] * 40
+    postings = [
+        {"job_id": f"{at}-5", "title": title, "max_salary": pay, "pay_period": "YEARLY", "currency": "USD"}
+        for at, (title, pay) in enumerate(pays)
+    ]
+    found = predictions.predict_salary(spark, write_tables(tmp_path, job_postings=postings))
+    predicted = dict(rows_of(found.select("job_id", "predicted_pay")))
+    assert (predicted["0-5"], predicted["243-5"]) == (pytest.approx(30_000, rel=0.05), pytest.approx(2e6, rel=0.15))

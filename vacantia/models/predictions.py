@@ -19,9 +19,9 @@ from vacantia.functions.pay import has_yearly_pay, yearly_pay
 from vacantia.models.features import is_held_out, prose_terms, value_terms, with_features, word_terms
 from vacantia.operators.frames import count_by
 from vacantia.operators.joins import salted_join, splittable_join
-from vacantia.operators.ranking import first_per_group, largest_first, top_k
+from vacantia.operators.ranking import first_per_group, largest_first
 from vacantia.plans.links import job_values, with_id
-from vacantia.session import materialize
+from vacantia.session import discard, materialize
 from vacantia.sources.database import Database
 from vacantia.sources.tables import Source, read_table
 
@@ -32,11 +32,13 @@ PREDICTED = {SALARY: "predicted_pay", LEVEL: "predicted_level", INDUSTRY: "predi
 
 DIMENSIONS = 2**14
 
-# A classifier holds one weight per class and dimension, so it learns the most frequent classes up to this number.
-MAX_CLASSES = 500
+# A classifier holds one weight per class and dimension. It learns every class, and hashes the terms into fewer
+# dimensions where that is needed to keep the model, which goes to all executors, within this many weights.
+CLASSIFIER_WEIGHTS = 2**23
 
-# Pay this many times above or below the typical one is a typing error or has the wrong period, and isn't learnt from.
-IMPLAUSIBLE_FACTOR = 10
+# Errors in the logarithm of pay count squared up to these sizes and linearly beyond: first against the median, then
+# against the first fit. Pay with a typing error or the wrong period thus pulls no harder than a merely unusual one.
+HUBER_THRESHOLDS = (1.0, 0.3)
 
 # What the salary model answers when no posting states a pay.
 FALLBACK_PAY = 50_000.0
@@ -45,8 +47,8 @@ FALLBACK_PAY = 50_000.0
 def predict_salary(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
     """Estimate every job's yearly pay from its title, employer, place, level and type of employment.
 
-    Most postings state none. The model is a ridge regression on the logarithm of pay, and its quality the mean
-    absolute error of that logarithm.
+    Most postings state none. The model is a ridge regression on the logarithm of pay with Huber's loss, fitted to all
+    training rows by reweighting. Its quality is the mean absolute error of that logarithm.
     """
     database = database or Database.scratch(spark)
     postings = with_id(read_table(spark, source, "job_postings"))
@@ -55,11 +57,8 @@ def predict_salary(spark: SparkSession, source: Source, database: Database | Non
     rows, mean, median = training.agg(F.count("*"), F.avg("label"), F.percentile_approx("label", 0.5)).first()
 
     model: dict[str, Any] = {"constant": math.exp(mean) if rows else FALLBACK_PAY}
-    plausible = training.where(F.abs(F.col("label") - (mean or 0.0)) < math.log(IMPLAUSIBLE_FACTOR))
-    if not plausible.isEmpty():
-        # Spark penalises per row; dividing by the rows makes the penalty count like one more posting per term.
-        learner = LinearRegression(regParam=1 / rows, standardization=False, solver="l-bfgs", maxIter=20)
-        model["path"] = _save(database, SALARY, learner.fit(_featured(plausible, SALARY).select("features", "label")))
+    if rows:
+        model["path"] = _save(database, SALARY, _fit_robustly(training, rows, median))
 
     predictions = _store_predictions(database, SALARY, postings, model)
     quality = salted_join(paid.where(is_held_out()).select("job_id", "label"), predictions, "job_id").agg(
@@ -119,25 +118,40 @@ def score(database: Database, name: str, postings: DataFrame) -> DataFrame:
     return _predict(name, with_id(postings), model)
 
 
-def _featured(postings: DataFrame, name: str) -> DataFrame:
+def _featured(postings: DataFrame, name: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """What each model reads. Only the level gains from the description, so the others never open that column."""
     further = {
         SALARY: [value_terms("company_name", "location", "formatted_work_type", "formatted_experience_level")],
         LEVEL: [value_terms("formatted_work_type"), prose_terms("description")],
         INDUSTRY: [value_terms("company_name")],
     }
-    return with_features(postings, [word_terms("title"), *further[name]], DIMENSIONS)
+    return with_features(postings, [word_terms("title"), *further[name]], dimensions)
+
+
+def _fit_robustly(training: DataFrame, rows: int, median: float) -> LinearRegressionModel:
+    examples = materialize(_featured(training, SALARY).select("features", "label"))
+    # Spark penalises per row; dividing by the rows makes the penalty count like one more posting per term.
+    learner = LinearRegression(
+        regParam=1 / rows, standardization=False, solver="l-bfgs", maxIter=20, weightCol="weight"
+    )
+    judged = examples.withColumn("prediction", F.lit(median))
+    for threshold in HUBER_THRESHOLDS:
+        weight = threshold / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(threshold))
+        fitted = learner.fit(judged.select("features", "label", weight.alias("weight")))
+        judged = fitted.transform(examples)
+    discard(examples)
+    return fitted
 
 
 def _train_classifier(database: Database, name: str, examples: DataFrame, learner: NaiveBayes) -> dict[str, Any]:
-    """Learn the `truth` of the `examples` that aren't held out."""
-    frequent = top_k(count_by(examples.where(~is_held_out()), "truth"), largest_first("cnt", "truth"), MAX_CLASSES)
-    classes = [row.truth for row in frequent.collect()]
+    """Learn every `truth` of the `examples` that aren't held out."""
+    training = examples.where(~is_held_out())
+    classes = [row.truth for row in count_by(training, "truth").orderBy(*largest_first("cnt", "truth")).collect()]
     model: dict[str, Any] = {"constant": classes[0] if classes else None, "classes": classes}
     if len(classes) > 1:
-        label = F.array_position(F.lit(classes), F.col("truth")) - 1
-        numbered = examples.where(~is_held_out()).withColumn("label", label)
-        model["path"] = _save(database, name, learner.fit(_featured(numbered.where(F.col("label") >= 0), name)))
+        numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("truth")) - 1)
+        dimensions = min(DIMENSIONS, math.ceil(CLASSIFIER_WEIGHTS / len(classes)))
+        model["path"] = _save(database, name, learner.fit(_featured(numbered, name, dimensions)))
     return model
 
 
@@ -150,7 +164,7 @@ def _predict(name: str, postings: DataFrame, model: dict[str, Any]) -> DataFrame
         answer = F.exp("prediction")
     else:
         classifier = NaiveBayesModel.load(model["path"]).setProbabilityCol("").setRawPredictionCol("")
-        scored = classifier.transform(_featured(postings, name))
+        scored = classifier.transform(_featured(postings, name, classifier.numFeatures))
         answer = F.get(F.lit(model["classes"]), F.col("prediction").cast("int"))
     latest = F.max(F.struct("views", answer.alias("answer")))["answer"]
     return scored.groupBy("job_id").agg(latest.alias(PREDICTED[name]))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from vacantia.models.features import words
 from vacantia.operators.frames import count_by, stack
 from vacantia.operators.joins import shared, splittable_join
-from vacantia.operators.ranking import first_per_group, largest_first, top_k
+from vacantia.operators.ranking import first_per_group, largest_first
 from vacantia.plans.links import latest_snapshots, with_id
 from vacantia.session import materialize
 from vacantia.sources.tables import Source, read_table, read_tables
 
-# Companies are compared by this many of the most used words, so a profile has a fixed length however much it lists.
-VOCABULARY_SIZE = 1024
+# Every word is hashed into one of this many slots, so a profile has a bounded length however much it lists.
+WORD_SLOTS = 2**15
 
 # What a company does makes a vector of length 1. On that scale, its size class and its headcount each span this much.
 SIZE_WEIGHT = 0.5
@@ -56,12 +56,14 @@ def company_segments(spark: SparkSession, source: Source, segments: int = 24, se
 
 
 def _mentions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each distinct `word` in a company's industries and specialities."""
+    """The distinct `slot` of each word in a company's industries and specialities."""
     texts = stack(
         read_table(spark, source, table).select("company_id", F.col(column).alias("text"))
         for table, column in (("company_industries", "industry"), ("company_specialities", "speciality"))
     )
-    return shared(texts.dropna().select("company_id", F.explode(words("text")).alias("word")).distinct())
+    used = texts.dropna().select("company_id", F.explode(words("text")).alias("word"))
+    slot = F.pmod(F.xxhash64("word"), F.lit(WORD_SLOTS)).cast("string")
+    return shared(used.select("company_id", slot.alias("slot")).distinct())
 
 
 def _with_features(companies: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -69,9 +71,9 @@ def _with_features(companies: DataFrame, mentions: DataFrame) -> DataFrame:
 
     Where only one of the last two is known it stands in for the other; where neither is, both take the middle.
     """
-    users = dict(top_k(count_by(mentions, "word"), largest_first("cnt", "word"), VOCABULARY_SIZE).collect()) or {"": 1}
+    users = dict(sorted(count_by(mentions, "slot").collect())) or {"": 1}
     rarity = Vectors.dense([math.log1p(max(users.values()) / count) for count in users.values()])
-    listed = mentions.where(F.col("word").isin(*users)).groupBy("company_id").agg(F.collect_list("word").alias("words"))
+    listed = mentions.groupBy("company_id").agg(F.collect_list("slot").alias("words"))
 
     size, headcount = F.col("company_size"), F.col("employee_count")
     by_class = F.when(size.between(1, LARGEST_SIZE_CLASS), (size - 1) / (LARGEST_SIZE_CLASS - 1))
