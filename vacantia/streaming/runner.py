@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.schemas import SCHEMAS
 from vacantia.sources.database import Database
 
+# State lies on the executors' disks instead of their heaps, and a batch uploads only what it changed.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,13 +40,17 @@ def run_stream(
 ) -> None:
     """Call `write` with each micro-batch and a name for it that stays the same when the batch is repeated."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", database.folder("streams", name))
         .foreachBatch(lambda batch, number: write(batch, f"{name}_{number}"))
         .trigger(**trigger)
-        .start()
     )
+    # Spark copies the session's settings when a stream starts. Those that the caller made stay as they are.
+    settings = rows.sparkSession.conf
+    for setting in OFF_HEAP_STATE.keys() - settings.getAll.keys():
+        settings.set(setting, OFF_HEAP_STATE[setting])
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
