@@ -107,6 +107,7 @@ STATEMENTS = {
     views.postings_by_location: explore_sql.POSTINGS_BY_LOCATION,
     views.companies_by_size: explore_sql.COMPANIES_BY_SIZE,
     views.company_name_spellings: explore_sql.COMPANY_NAME_SPELLINGS,
+    views.strict_numbers: explore_sql.VIEWS_AS_DOUBLES,
     views.listing_times: explore_sql.LISTING_TIMES,
     views.applies_as_numbers: explore_sql.APPLIES_AS_NUMBERS,
     views.posting_engagement: explore_sql.POSTING_ENGAGEMENT,

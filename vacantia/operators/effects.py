@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.joins import splittable_join
-from vacantia.session import materialize
+from vacantia.session import discard, materialize
 
 MAX_STEPS = 500
 
@@ -24,7 +24,7 @@ def two_way_effects(
     pass per step. All vectors are tables; only three sums per step leave the cluster.
     """
     cells = _cells(rows, factor, control, outcome, penalty)
-    state = materialize(
+    state = stored = materialize(
         cells.groupBy("factor").agg(
             F.sum("n").alias("rows"),
             (penalty + F.sum(F.col("n") * (1 - F.col("share")))).alias("diagonal"),
@@ -36,11 +36,14 @@ def two_way_effects(
     step_size = previous_fit = None
     for _ in range(MAX_STEPS):
         state = materialize(_with_product(state, cells, guess, penalty))
+        discard(stored)
+        stored = state
         error, fit, curvature = state.agg(
             F.sum(residual * residual), F.sum(residual * guess), F.sum(F.col("product") * guess)
         ).first()
         # No eigenvalue is below the penalty, so this bounds the distance from the exact solution.
         if math.sqrt(error or 0.0) <= tolerance * penalty:
+            discard(cells)
             return state.select(F.col("factor").alias(factor), "rows", "effect")
 
         momentum = fit / previous_fit if previous_fit else 0.0
@@ -70,11 +73,13 @@ def _cells(rows: DataFrame, factor: str, control: str, outcome: str, penalty: fl
     centred = F.col("outcome") - mean * F.col("n")
     controls = sums.groupBy("control").agg((F.sum("n") + penalty).alias("weight"), F.sum(centred).alias("overall"))
     share = F.col("n") / F.col("weight")
-    return materialize(
+    cells = materialize(
         splittable_join(sums, controls, "control").select(
             "factor", "control", "n", share.alias("share"), (centred - share * F.col("overall")).alias("unexplained")
         )
     )
+    discard(sums)
+    return cells
 
 
 def _with_product(state: DataFrame, cells: DataFrame, vector: Column, penalty: float) -> DataFrame:

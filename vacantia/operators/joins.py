@@ -19,6 +19,7 @@ ROWS_PER_TASK = 500_000
 SAMPLED_ROWS_PER_TASK = 500
 PARTNERS_PER_SAMPLED = 16
 MAX_SALTED_KEYS = 10_000
+TASKS_PER_CORE = 2
 LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -54,9 +55,8 @@ def multiplying_join(left: DataFrame, right: DataFrame, key: str, left_item: str
     A key with many items on both sides yields far more rows than it brings, so its partition doesn't look skewed.
     Each key is therefore salted by `left_item` about as many times as it has items in `right`, as long as copying
     these stays within one task's rows. A key with even more items is large enough for adaptive execution to split.
+    The cost lies in the output, so this holds however small the inputs are.
     """
-    if is_small(left):
-        return splittable_join(left, right, key)
     # Hashing picks the same items every time, and only decides how the work is spread. The limit bounds the list.
     sampled = right.where(F.pmod(F.xxhash64(key, right_item), F.lit(PARTNERS_PER_SAMPLED)) == 0)
     partners = F.col("count") * PARTNERS_PER_SAMPLED
@@ -68,7 +68,13 @@ def multiplying_join(left: DataFrame, right: DataFrame, key: str, left_item: str
         .limit(MAX_SALTED_KEYS)
         .select("_hash", F.least(partners, F.ceil(ROWS_PER_TASK / partners)).alias("_salts"))
     )
-    return _join_with_salts(left, right, [key], "inner", wide, F.xxhash64(left_item))
+    salts = wide.collect()
+    if not salts:
+        return splittable_join(left, right, key)
+    listed = left.sparkSession.createDataFrame(salts, wide.schema)
+    # Adaptive execution would put the salts of a small input together again, since it goes by bytes.
+    tasks = left.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE if is_small(left) else None
+    return _join_with_salts(left, right, [key], "inner", listed, F.xxhash64(left_item), tasks)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -106,7 +112,13 @@ def _keys(on: str | Sequence[str], how: str) -> list[str]:
 
 
 def _join_with_salts(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, listed: DataFrame, draw: Column
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    listed: DataFrame,
+    draw: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Deal the left rows of each `listed` key out over its `_salts` by `draw`, and copy its right rows to them all."""
 
@@ -116,6 +128,8 @@ def _join_with_salts(
     salts = F.coalesce("_salts", F.lit(1))
     spread = with_salts(left).withColumn("_salt", F.pmod(draw, salts)).drop("_salts")
     copied = with_salts(right).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    if tasks:
+        spread = spread.repartition(tasks, "_hash", *keys, "_salt")
     return spread.join(copied, ["_hash", *keys, "_salt"], how).drop("_hash", "_salt")
 
 

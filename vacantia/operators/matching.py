@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import count_by, stack
-from vacantia.operators.joins import lookup, shared, splittable_join
+from vacantia.operators.joins import lookup, multiplying_join, shared, splittable_join
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -12,10 +12,18 @@ def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text
 
     Two such texts agree on everything before and after the edit. Each text is filed under these surroundings for
     every character and every gap, and the join is on them, so that hardly any pair is formed that isn't a match.
+    Only hashes travel with the sites, and the texts are joined back to the candidates.
+
     Both sides may have further columns; the texts on each side must be distinct.
     """
-    matched = splittable_join(_edit_sites(left, left_text), _edit_sites(right, right_text), "_site")
-    return matched.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_site").distinct()
+    left = shared(left.withColumn("_left", F.xxhash64(left_text)))
+    right = shared(right.withColumn("_right", F.xxhash64(right_text)))
+    left_sites = _edit_sites(left, left_text).select("_site", "_left")
+    right_sites = _edit_sites(right, right_text).select("_site", "_right")
+    candidates = splittable_join(left_sites, right_sites, "_site").select("_left", "_right").distinct()
+    matched = splittable_join(splittable_join(candidates, left, "_left"), right, "_right")
+    columns = [name for name in (*left.columns, *right.columns) if name not in ("_left", "_right")]
+    return matched.where(F.levenshtein(left_text, right_text, 1) == 1).select(columns)
 
 
 def _edit_sites(rows: DataFrame, column: str) -> DataFrame:
@@ -59,7 +67,7 @@ def _count_overlapping(members: DataFrame, holdings: DataFrame, group: str, key:
     largest = sized.groupBy(group).agg(F.max(F.struct("items", key)).alias("_largest"))
     main_key = F.col(f"_largest.{key}")
     other_keys = splittable_join(sized, largest, group).where(F.col(key) != main_key)
-    candidates = splittable_join(holdings, other_keys.select(key, group, main_key.alias("_main")), key)
+    candidates = multiplying_join(holdings, other_keys.select(key, group, main_key.alias("_main")), key, item, group)
     listed = candidates.select(group, F.col("_main").alias(key), item).distinct()
     unseen = listed.join(holdings, [key, item], "left_anti")
     return largest.select(group, "_largest.items").unionByName(count_by(unseen, group, name="items"))

@@ -12,9 +12,13 @@ def _threshold(fraction: float) -> int:
     return int(fraction * HASH_RANGE)
 
 
-def sample_rows(table: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row of a stored Parquet table independently, by hashing the seed with its place in its file."""
-    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+def sample_rows(table: DataFrame, name: str, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of the stored Parquet table `name` independently, by hashing the seed with its file and place.
+
+    A file is known by its path below the table's folder, since bare names repeat across the folders of partitions.
+    """
+    path = F.regexp_replace("_metadata.file_path", rf"\A.*/{name}(?:\.parquet)?(?=/|\z)", "")
+    draw = F.xxhash64(F.lit(seed), path, "_metadata.row_index")
     return table.where(F.pmod(draw, F.lit(HASH_RANGE)) < _threshold(fraction)).select(*table.columns)
 
 

@@ -1,15 +1,16 @@
 """The dashboard's KPIs and their variants.
 
 They count rows as loaded: a repeated posting counts twice, and a posting with two industries counts in both.
+With `labelled`, a ranking also shows each `industry_name`, which is null for an id without a label.
 `max_salary` is averaged whatever its pay period and currency; `plans.market.pay` has comparable amounts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import name_key, total_label
 from vacantia.operators.frames import count_by, histogram, total
-from vacantia.operators.joins import splittable_join
+from vacantia.operators.joins import lookup, splittable_join
 from vacantia.operators.ranking import largest_first, top_k, top_k_per_group
 from vacantia.plans.links import industry_pairs, mean_salary, with_id, with_posting_counts
 from vacantia.sources.database import Database
@@ -40,14 +41,23 @@ def work_type_counts(postings: DataFrame) -> DataFrame:
     return count_by(postings, F.col("formatted_work_type").alias("work_type"))
 
 
-def kpi_top_titles(spark: SparkSession, source: Source, k: int = TOP) -> DataFrame:
+def _ranking(rows: DataFrame, source: Source, labelled: bool, *order: Column) -> DataFrame:
+    if not labelled:
+        return rows
+    labels = read_table(rows.sparkSession, source, "industries").withColumnRenamed("industry_id", "industry")
+    return lookup(rows, labels, "industry", "left").select(*rows.columns, "industry_name").orderBy(*order)
+
+
+def kpi_top_titles(spark: SparkSession, source: Source, k: int = TOP, labelled: bool = False) -> DataFrame:
     """The `k` most posted pairs of job title and industry id."""
-    return most_posted(title_pairs(spark, source), k)
+    best = most_posted(title_pairs(spark, source), k)
+    return _ranking(best, source, labelled, *largest_first("cnt", "title", "industry"))
 
 
-def kpi_top_salaries(spark: SparkSession, source: Source, k: int = TOP) -> DataFrame:
+def kpi_top_salaries(spark: SparkSession, source: Source, k: int = TOP, labelled: bool = False) -> DataFrame:
     """The `k` pairs of job title and industry id with the highest mean maximum salary."""
-    return best_paid(title_pairs(spark, source, salaried_only=True), k)
+    best = best_paid(title_pairs(spark, source, salaried_only=True), k)
+    return _ranking(best, source, labelled, *largest_first("avg_salary", "title", "industry"))
 
 
 def kpi_by_employee_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +68,7 @@ def kpi_by_employee_count(spark: SparkSession, source: Source) -> DataFrame:
     """
     snapshots, companies, postings = read_tables(spark, source, "employee_counts", "companies", "job_postings")
     per_company = (
-        with_posting_counts(with_id(companies, "company_id").select("company_id", "name"), postings)
+        with_posting_counts(with_id(companies, "company_id").select("company_id", "name"), with_id(postings))
         .groupBy("company_id")
         .agg(F.sum("postings").alias("postings"))
     )
@@ -82,16 +92,20 @@ def kpi_by_work_type(spark: SparkSession, source: Source) -> DataFrame:
     return work_type_counts(read_table(spark, source, "job_postings")).orderBy(*largest_first("cnt", "work_type"))
 
 
-def kpi_top_titles_per_industry(spark: SparkSession, source: Source, k: int = TOP) -> DataFrame:
+def kpi_top_titles_per_industry(spark: SparkSession, source: Source, k: int = TOP, labelled: bool = False) -> DataFrame:
     """The `k` most posted titles within each industry."""
     counts = title_pairs(spark, source).select("industry", "title", "cnt")
-    return top_k_per_group(counts, ["industry"], largest_first("cnt", "title"), k)
+    best = top_k_per_group(counts, ["industry"], largest_first("cnt", "title"), k)
+    return _ranking(best, source, labelled, F.asc("industry"), F.asc("rank"))
 
 
-def kpi_top_salaries_per_industry(spark: SparkSession, source: Source, k: int = TOP) -> DataFrame:
+def kpi_top_salaries_per_industry(
+    spark: SparkSession, source: Source, k: int = TOP, labelled: bool = False
+) -> DataFrame:
     """The `k` best-paid titles within each industry."""
     means = title_pairs(spark, source, salaried_only=True).select("industry", "title", mean_salary())
-    return top_k_per_group(means, ["industry"], largest_first("avg_salary", "title"), k)
+    best = top_k_per_group(means, ["industry"], largest_first("avg_salary", "title"), k)
+    return _ranking(best, source, labelled, F.asc("industry"), F.asc("rank"))
 
 
 def kpi_by_industry_name(spark: SparkSession, source: Source) -> DataFrame:
@@ -123,7 +137,7 @@ def kpi_by_company_size(spark: SparkSession, source: Source) -> DataFrame:
     """Postings per company size class, smallest class first. Companies that share a name each get its postings."""
     companies, postings = read_tables(spark, source, "companies", "job_postings")
     return (
-        with_posting_counts(companies.select("name", "company_size"), postings)
+        with_posting_counts(companies.select("name", "company_size"), with_id(postings))
         .groupBy("company_size")
         .agg(F.sum("postings").alias("postings_count"))
         .orderBy(F.asc_nulls_last("company_size"))

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vacantia.operators.frames import lowercase_columns
 from vacantia.sources.tables import Source, read_table, table_names
 
+# Strings, quoted names and hints, which are passed on as they are; comments; and the openings that ask about a query.
+QUOTED = r"""\br'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|/\*\+.*?\*/"""
+COMMENT = r"--[^\n]*|/\*.*?\*/"
+INSPECTION = r"EXPLAIN(?:\s+(?:EXTENDED|FORMATTED|COST|CODEGEN))?\b|DESC(?:RIBE)?(?:\s+(?:TABLE|QUERY))?\b"
+
 SKILLS_BY_LOCATION = """
 WITH places AS (
     SELECT job_id, location, count(*) AS sightings, sum(views) AS views
@@ -29,20 +34,27 @@ GROUP BY country
 """
 
 
-def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
-    """Run a query that names the source's tables, and lower-case the result's column names.
+def run_sql(spark: SparkSession, source: Source, statement: str, schema: str = "raw") -> DataFrame:
+    """Run a query, EXPLAIN, DESCRIBE or SHOW TABLES on the source's tables, and lower-case the column names.
 
-    The tables are bound for this statement only, so nothing is left in the session. The statement becomes a
-    subquery, where Spark accepts nothing that writes.
+    A table may be named plainly or within `schema`. The tables are bound for this statement only, so nothing is left
+    in the session. The query becomes a subquery, where Spark accepts nothing that writes.
     """
-    mentioned = [table for table in table_names(spark, source) if re.search(rf"\b{table}\b", statement, re.IGNORECASE)]
-    tables = {table: read_table(spark, source, table) for table in mentioned}
-    bindings = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in tables)
-    body = statement.strip().rstrip(";")
+    names = table_names(spark, source)
+    qualifier = rf"(?<![\w.])(?:\w+\.)?{re.escape(schema)}\.(?=(?:{'|'.join(names)})\b)"
+    plain = re.sub(f"({QUOTED})|{COMMENT}|{qualifier}", lambda found: found[1] or " ", statement, flags=re.I | re.S)
+    inspection, body = re.fullmatch(rf"\s*({INSPECTION})?(.*?)[\s;]*", plain, re.I | re.S).groups("")
+    if re.fullmatch(r"SHOW\s+TABLES", body, re.I):
+        return spark.createDataFrame([(name,) for name in names], "table_name string")
+    if inspection.upper().startswith("DESC"):
+        inspection, body = "DESCRIBE QUERY", f"TABLE {body}" if re.fullmatch(r"\s*[\w.`]+", body) else body
+
+    tables = {name: read_table(spark, source, name) for name in names if re.search(rf"\b{name}\b", body, re.I)}
     if not tables:
-        return lowercase_columns(spark.sql(f"SELECT * FROM (\n{body}\n)"))
+        return lowercase_columns(spark.sql(f"{inspection} SELECT * FROM (\n{body}\n)"))
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = body.replace("{", "{{").replace("}", "}}")
-    return lowercase_columns(spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **tables))
+    return lowercase_columns(spark.sql(f"{inspection} WITH {bindings} SELECT * FROM (\n{body}\n)", **tables))
 
 
 def sql_query(spark: SparkSession, source: Source, statement: str = SKILLS_BY_LOCATION) -> DataFrame:

@@ -1,5 +1,7 @@
 """Samples and pages, for charts and tables that would be too slow with all rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ LINKED_TABLES = {
 
 def sample_postings(spark: SparkSession, source: Source, fraction: float = SAMPLE_FRACTION, seed: int = 0) -> DataFrame:
     """A random share of the posting rows. The same seed on the same stored table gives the same rows."""
-    return sample_rows(read_table(spark, source, "job_postings"), fraction, seed)
+    return sample_rows(read_table(spark, source, "job_postings"), "job_postings", fraction, seed)
 
 
 def sample_jobs(spark: SparkSession, source: Source, fraction: float = SAMPLE_FRACTION) -> DataFrame:
@@ -78,7 +80,20 @@ def postings_page(
     return page(rows, largest_first("max_salary", "job_id", "title", "company", "location"), number, size)
 
 
-def companies_page(spark: SparkSession, source: Source, number: int = 1, size: int = PAGE_SIZE) -> DataFrame:
-    """Page `number`, from 0, of all employers, those with the most postings first."""
+def companies_page(
+    spark: SparkSession,
+    source: Source,
+    number: int = 1,
+    size: int = PAGE_SIZE,
+    order: Sequence[str] | str = "-cnt",
+    where: str | None = None,
+) -> DataFrame:
+    """Page `number`, from 0, of the employers with their postings; by default those with the most come first.
+
+    `order` names the columns `company` and `cnt`, with a minus for descending, and ties go by name. `where` is an SQL
+    condition on the same columns.
+    """
     employers = company_counts(read_table(spark, source, "job_postings"))
-    return page(employers, largest_first("cnt", "company"), number, size)
+    names = [order] if isinstance(order, str) else order
+    keys = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in (*names, "company")]
+    return page(employers.where(where) if where else employers, keys, number, size)

@@ -71,7 +71,7 @@ LEFT JOIN (SELECT company_id, min(name) AS name, count(*) AS company_rows FROM c
 
 COMPANIES_WITH_POSTINGS = f"""
 SELECT company_id, name,
-       (SELECT count(job_id) FROM job_postings WHERE {name_key("company_name")} = {name_key("name")}) AS postings
+       (SELECT count(*) FROM job_postings WHERE {name_key("company_name")} = {name_key("name")}) AS postings
 FROM companies
 """
 
@@ -135,6 +135,8 @@ SELECT * FROM (
 WHERE listed_time IS NOT NULL AND expiry IS NOT NULL
 """
 
+VIEWS_AS_DOUBLES = "SELECT job_id, CAST(views AS DOUBLE) AS views FROM job_postings"
+
 APPLIES_AS_NUMBERS = f"SELECT applies, count(*) AS cnt, {_APPLIES} AS number FROM job_postings GROUP BY applies"
 
 POSTING_ENGAGEMENT = f"SELECT job_id, coalesce(views, 0) AS views, coalesce({_APPLIES}, 0) AS applies FROM job_postings"

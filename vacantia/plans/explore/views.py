@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vacantia.functions.numbers import is_finite, to_number
 from vacantia.functions.text import money_label, name_key, total_label
@@ -82,13 +82,13 @@ def salaries_by_location(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mean_salary_by_period(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean salary per pay period and currency."""
+    """The mean salary per pay period and currency, without the NaN and infinite ones that would spoil it."""
     salaried = all_postings(spark, source).where(is_finite(F.col("max_salary")))
     return salaried.groupBy("pay_period", "currency").agg(F.avg("max_salary").alias("avg_salary"))
 
 
 def labelled_period_means(spark: SparkSession, source: Source) -> DataFrame:
-    """Chart captions per pay period and currency: the mean salary and the number of postings behind it."""
+    """Chart captions per pay period and currency: the mean finite salary and the number of postings behind it."""
     salaried = all_postings(spark, source).where(is_finite(F.col("max_salary")))
     return salaried.groupBy("pay_period", "currency").agg(
         money_label(F.avg("max_salary")).alias("salary_label"), total_label(F.count("*")).alias("total_label")
@@ -143,6 +143,12 @@ def listing_times(spark: SparkSession, source: Source) -> DataFrame:
     return conform(all_postings(spark, source).where(readable).select("job_id", *times.names), times)
 
 
+def strict_numbers(spark: SparkSession, source: Source, column: str = "views", whole: bool = False) -> DataFrame:
+    """A whole column of the postings as doubles, or as `whole` numbers. A value that is none fails the job by name."""
+    texts = all_postings(spark, source).select("job_id", F.col(column).cast("string"))
+    return conform(texts, StructType([StructField(column, LONG if whole else DoubleType())]))
+
+
 def applies_as_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Each text in the column `applies`, how often it occurs, and the `number` that it is read as, if any."""
     return count_by(all_postings(spark, source), "applies").withColumn("number", to_number("applies"))

@@ -63,9 +63,9 @@ def postings_per_name(postings: DataFrame) -> DataFrame:
 
 
 def with_posting_counts(companies: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add to each company row the `postings` with a job_id that match its name; 0 if there are none."""
+    """Add to each company row the `postings` rows that match its name; 0 if there are none."""
     keyed = companies.withColumn("name_key", name_key("name"))
-    matched = salted_join(keyed, postings_per_name(with_id(postings)), "name_key", "left")
+    matched = salted_join(keyed, postings_per_name(postings), "name_key", "left")
     return matched.select(*companies.columns, F.coalesce("postings", F.lit(0)).alias("postings"))
 
 

@@ -35,8 +35,9 @@ def preview_job_postings(spark: SparkSession, source: Source) -> DataFrame:
 
 def ragged_postings(spark: SparkSession, source: Source) -> DataFrame:
     """Posting records with more or fewer fields than their header. They load, but deserve a look."""
-    ragged = _bound(spark, source, "job_postings").where(F.col("field_count") != F.size("header"))
-    return ragged.select(
+    bound = _bound(spark, source, "job_postings")
+    ragged = bound.where(F.col("field_count") != F.size("header"))
+    return csv_feeds.accepted_records(ragged, csv_feeds.file_verdicts(bound)).select(
         "file_name",
         "record_no",
         F.size("header").cast("long").alias("header_fields"),
@@ -55,12 +56,12 @@ def quoted_descriptions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_delivered_skills(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
-    """Try a delivery out on a copy: store the source's job_skills, append the delivered ones and return the table."""
-    database = database or Database.scratch(spark)
-    database.replace("job_skills", read_table(spark, source, "job_skills"))
+    """Try a delivery out on a copy: store job_skills as `job_skills_trial`, append the delivered ones and return it."""
+    database, trial = database or Database.scratch(spark), "job_skills_trial"
+    database.replace(trial, read_table(spark, source, "job_skills"))
     delivered = preview_csv_feed(spark, source, "job_skills").select(*columns_of("job_skills"))
-    database.append("job_skills", delivered, batch="delivered")
-    return database.read("job_skills")
+    database.append(trial, delivered, batch="delivered")
+    return database.read(trial)
 
 
 def landed_documents(spark: SparkSession, source: Source) -> DataFrame:

@@ -120,7 +120,7 @@ SKILLS_WITH_DELIVERY = f"SELECT * FROM job_skills UNION ALL {accepted_rows('job_
 
 RAGGED_POSTINGS = f"""
 SELECT file_name, record_no, len(header) AS header_fields, len(fields) AS record_fields, job_id, title
-FROM ({bound_records("job_postings")})
+FROM ({accepted_records("job_postings")})
 WHERE len(header) <> len(fields)
 """
 

@@ -9,7 +9,7 @@ from vacantia.functions.numbers import to_number
 from vacantia.functions.text import listed
 from vacantia.operators.baskets import frequent_sets, pair_counts
 from vacantia.operators.frames import count_by, total
-from vacantia.operators.joins import shared, splittable_join
+from vacantia.operators.joins import multiplying_join, shared, splittable_join
 from vacantia.operators.ranking import largest_first, top_k_per_group
 from vacantia.plans.links import job_values, with_id
 from vacantia.sources.tables import Source, read_table, read_tables
@@ -20,7 +20,7 @@ def top_skills_per_industry(spark: SparkSession, source: Source, k: int = 10) ->
     postings, links, skills = read_tables(spark, source, "job_postings", "job_industries", "job_skills")
     posted = postings.select("job_id").distinct()
     industries = shared(splittable_join(job_values(links, "industry_id", "industry"), posted, "job_id"))
-    asked = splittable_join(job_values(skills, "skill_abr", "skill"), industries, "job_id")
+    asked = multiplying_join(job_values(skills, "skill_abr", "skill"), industries, "job_id", "skill", "industry")
     counts = count_by(asked, "industry", "skill", name="jobs")
     best = top_k_per_group(counts, ["industry"], largest_first("jobs", "skill"), k)
     return best.join(count_by(industries, "industry"), "industry").select(
@@ -45,7 +45,7 @@ def benefit_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.bool_or(F.col("inferred").eqNullSafe(False)).alias("stated"))
     )
     offered = (
-        splittable_join(offers, kinds, "job_id")
+        multiplying_join(offers, kinds, "job_id", "benefit", "kind")
         .groupBy("kind", "benefit")
         .agg(F.count("*").alias("jobs"), F.count_if("stated").alias("stated_jobs"))
     )

@@ -43,9 +43,9 @@ def csv_header_audit(spark: SparkSession, source: Source, feed: str = "job_posti
 
 
 def json_rejects(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
-    """Store every malformed JSON document with its file, line and a reason, so that someone can repair it."""
+    """Store every malformed JSON document in `archived_json_rejects` with its file, line and a reason, for repair."""
     rejects = json_feeds.rejected(json_feeds.parse_documents(archived_json_documents(spark, source)))
-    return (database or Database.scratch(spark)).replace("json_rejects", rejects)
+    return (database or Database.scratch(spark)).replace("archived_json_rejects", rejects)
 
 
 def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
