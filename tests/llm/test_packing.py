@@ -2,16 +2,17 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from vacantia.llm import packing
 from vacantia.llm.cluster import vocabulary_path
-from vacantia.llm.packing import Piece, balance_steps, fill_tiers, pack_documents
+from vacantia.llm.packing import Piece, TextEncoder, balance_steps, fill_tiers, pack_documents
 from vacantia.llm.queries import PACKING_TOKENIZER
 
 
@@ -49,6 +50,21 @@ def test_every_token_lies_in_exactly_one_piece(spark, data_dir, monkeypatch, nam
         assert len({piece.tier for piece in step}) == 1 and sum(piece.length for piece in step) <= 32_768
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
+    return TextEncoder(library.to_str()), library
+
+
+# Among them are characters that normalisation joins, splits, reorders or turns into spaces.
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aeA's \n1.\u0301\u0323\u0344\u0958\u1100\u1161\u11a8\u212b\u0130\xa0\u2000<\u0338\U0001d160")))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
+    encoder, library = encoders
+    found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
     assert fill_tiers([6, 2, 3, 3, 10], [4, 8]) == {
         8: [[Piece(8, 4, 0)], [Piece(6, 0, 0), Piece(2, 4, 8)]],

@@ -100,8 +100,8 @@ def test_stored_ids_are_decoded_even_within_a_character(spark, codecs):
 
 
 def test_the_memo_forgets_without_changing_results(monkeypatch):
-    monkeypatch.setattr(TokenMemo, "GENERATION_WORDS", 1)
-    memo = TokenMemo(lambda words: [len(word).to_bytes(4, "little") for word in words])
+    monkeypatch.setattr(TokenMemo, "REMEMBERED_BYTES", 50)
+    memo = TokenMemo(lambda words: pa.array([len(word).to_bytes(4, "little") for word in words]))
     for words in (["a", "bb", "a"], ["ccc", "dddd"], ["e" * 99, "bb"], ["a", "ccc"]):
         ids, _ = memo.token_ids(pa.array(words).dictionary_encode(), [0, len(words)])
         assert ids.tolist() == list(map(len, words))

@@ -6,7 +6,6 @@ two agree. No model is trained, and nothing is shuffled.
 """
 
 import base64
-from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -32,8 +31,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes become the letters from U+0100 on, none of which means anything to SentencePiece.
 TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 TO_BYTES = {letter: byte for byte, letter in TO_LETTERS.items()}
-# Pre-tokens are Python strings, which take ten times the memory of their text.
-SLICE_BYTES = 2**20
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
@@ -44,7 +41,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     codec = _broadcast_codec(docs.sparkSession, ranks_path, pattern)
 
     def encode(batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             ids = codec.value.encode(batch["text"])
             decoded = {"decoded": codec.value.decode(ids)} if decode else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
@@ -116,12 +113,13 @@ class ByteCodec:
     def _memo(self) -> TokenMemo:
         return TokenMemo(self._encode_pre_tokens)
 
-    def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
+    def _encode_pre_tokens(self, pre_tokens: list[str]) -> pa.Array:
         """A pre-token that is a piece itself is that piece, even if no sequence of merges leads to it."""
         mapped = [_letters(pre_token.encode()) for pre_token in pre_tokens]
-        merged = self._processor.encode(mapped, num_threads=1) if mapped else []
-        whole = map(self._piece_ids.get, mapped)
-        return [array("i", ids if one is None else [one]).tobytes() for ids, one in zip(merged, whole, strict=True)]
+        merged = self._processor.encode(mapped, num_threads=1)
+        chosen = [ids if one is None else [one] for ids, one in zip(merged, map(self._piece_ids.get, mapped))]
+        ids = np.fromiter(chain.from_iterable(chosen), np.int32)
+        return arrays.as_binary(ids.view(np.uint8), 4 * arrays.offsets_of(list(map(len, chosen))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         found = [self._pattern.findall(text) for text in arrays.as_objects(texts)]

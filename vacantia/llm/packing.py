@@ -5,11 +5,10 @@ is laid out. Each shard is tokenized and packed on its own, so the corpus is shu
 """
 
 import os
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vacantia.llm import arrays
 from vacantia.llm.cluster import shard_count, ship_package
 from vacantia.llm.documents import corpus_bytes, texts_of
 from vacantia.llm.words import TokenMemo, Words, text_spans
 from vacantia.sources import filesystem
 
 SHARD_TEXT_BYTES = 8 * 2**20
+WORDS_PER_LINE = 100
 PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id")
 
 
@@ -145,20 +146,29 @@ class TextEncoder:
     @cached_property
     def _memo(self) -> TokenMemo | None:
         """A tokenizer with word ends that drops white space encodes a text as it encodes its words one by one."""
-        spaced, *words = self._pack([b" a\tb\n\x0b\x0c\rc  d ", b"a", b"b", b"c", b"d"])
-        by_word = getattr(self._tokenizer.model, "end_of_word_suffix", None) and spaced == b"".join(words)
-        return TokenMemo(self._pack) if by_word else None
-
-    def _pack(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        spaced, *words = self._encode_texts([" a\tb\n\x0b\x0c\rc  d ", "a", "b", "c", "d"])
+        by_word = getattr(self._tokenizer.model, "end_of_word_suffix", None) and spaced == sum(words, [])
+        return TokenMemo(self._encode_words) if by_word else None
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """A call costs more than a word does, so words are encoded in lines and told apart by the tokens' offsets."""
+        lines = [" ".join(line) for line in batched(words, WORDS_PER_LINE)]
+        encodings = self._tokenizer.encode_batch(lines, add_special_tokens=False)
+        word_starts = arrays.offsets_of([len(word) + 1 for word in words])
+        line_starts = word_starts[::WORDS_PER_LINE].tolist()
+        starts = [at + start for encoding, at in zip(encodings, line_starts) for start, _ in encoding.offsets]
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return arrays.as_binary(ids.view(np.uint8), 4 * np.searchsorted(starts, word_starts))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for span in text_spans(texts):
-            if self._memo:
+        if self._memo:
+            for span in text_spans(texts, 2 * SHARD_TEXT_BYTES):
                 words = Words(texts[span])
                 ids, offsets = self._memo.token_ids(words.encoded, words.offsets)
                 yield from np.split(ids, offsets[1:-1])
-            else:
-                packed = self._pack(texts[span].cast(pa.large_binary()).to_pylist())
-                yield from (np.frombuffer(ids, np.int32) for ids in packed)
+        else:
+            for span in text_spans(texts):
+                yield from (np.array(ids, np.int32) for ids in self._encode_texts(texts[span].to_pylist()))

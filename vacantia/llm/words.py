@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -86,25 +87,33 @@ def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class TokenMemo:
-    """Encodes each distinct word once, and remembers the token ids of recent ones within a fixed memory."""
+    """Encodes each distinct word once, and remembers the token ids of the latest ones within a fixed memory."""
 
-    GENERATION_WORDS = 250_000
-    LONGEST_REMEMBERED = 64
+    REMEMBERED_BYTES = 48 * 2**20
+    ENCODED_AT_ONCE = 20_000
 
-    def __init__(self, encode: Callable[[list], list[bytes]]):
-        self._encode, self._recent, self._older = encode, {}, {}
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
+        """`encode` gives each word's ids as a binary value of 32-bit integers."""
+        self._encode = encode
+        self._words = self._ids = pa.array([], pa.binary())
 
     def token_ids(self, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a ragged array of words, and each sequence's offset among them.
-
-        `encode` gives a word's ids as packed 32-bit integers.
-        """
-        if len(self._recent) > self.GENERATION_WORDS:
-            self._recent, self._older = {}, self._recent
-        distinct = as_objects(words.dictionary).tolist()
-        found = {word: self._recent.get(word) or self._older.get(word) for word in distinct}
-        new = [word for word, ids in found.items() if ids is None]
-        found.update(zip(new, self._encode(new), strict=True))
-        self._recent.update(item for item in found.items() if len(item[0]) <= self.LONGEST_REMEMBERED)
-        data, byte_offsets = ragged_bytes(pa.array(found.values(), pa.binary()).take(words.indices))
+        """The ids of a ragged array of words, and each sequence's offset among them."""
+        data, byte_offsets = ragged_bytes(self._look_up(words.dictionary.view(pa.binary())).take(words.indices))
         return data.view(np.int32), byte_offsets[offsets] // 4
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of the words, which move to the front of the memo."""
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(distinct)), known, assume_unique=True)
+        texts = as_objects(distinct.take(new).view(pa.string())).tolist()
+        encoded = (self._encode(list(part)) for part in batched(texts, self.ENCODED_AT_ONCE))
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *encoded]).take(np.argsort(np.append(known, new)))
+
+        words = pa.concat_arrays([distinct, self._words.filter(places.is_null())])
+        all_ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
+        sizes = ragged_bytes(words)[1] + ragged_bytes(all_ids)[1] + 8 * np.arange(len(words) + 1)
+        kept = np.searchsorted(sizes, self.REMEMBERED_BYTES, "right") - 1
+        self._words, self._ids = words[:kept], all_ids[:kept]
+        return ids
