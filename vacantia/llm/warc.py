@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vacantia.llm import arrays, warc_format
-from vacantia.llm.cluster import checkpoint, shard_count, ship_package
+from vacantia.llm.cluster import bucket_count, checkpoint, ship_package
 from vacantia.llm.documents import whole_text
 from vacantia.operators.joins import salted_join
 from vacantia.session import discard
@@ -80,7 +80,8 @@ def write_archives(
     responses = shared.select("name", F.col("owner.name").alias("response")).distinct()
 
     load = listing.agg(F.sum(F.col("size") + HEADER_BYTES)).first()[0]
-    files = max(shard_count(load, archive_bytes), spark.sparkContext.defaultParallelism)
+    # With fewer files than shuffle partitions, the join would shuffle the pages a second time.
+    files = bucket_count(spark, load, archive_bytes)
     records = named.repartition(files, "name").join(responses, "name", "left").sortWithinPartitions("name")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = checkpoint(records.mapInArrow(partial(_write_archive, folder, date), "archive string, records long"))
