@@ -37,6 +37,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     """`doc_id` and the token `ids` of each input row, as tiktoken's `encode_ordinary` gives them.
 
     With `decode`, the ids are turned back into bytes in the same pass, as `decoded`. A null or empty text has no ids.
+    Letters and digits are those that the installed `regex` knows; a tiktoken built on an older Unicode splits
+    otherwise around characters that were assigned since.
     """
     codec = _broadcast_codec(docs.sparkSession, ranks_path, pattern)
 
