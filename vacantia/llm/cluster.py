@@ -14,7 +14,13 @@ from vacantia.session import materialize, scratch_folder
 from vacantia.sources import filesystem
 
 PACKAGE = Path(__file__).resolve().parents[1]
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# When a join's side turns out empty, adaptive execution would finish early and leave the other side's stages running.
+# These would then miss their dropped shuffle files, which Spark takes for a lost executor.
+WHILE_CHECKPOINTING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
 
 _supplied_applications: set[str] = set()
 
@@ -42,12 +48,17 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """`materialize`, and drop the shuffle files behind the rows at once, so that phases don't add up on disk."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name, None) for name in WHILE_CHECKPOINTING}
     try:
+        for name, value in WHILE_CHECKPOINTING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Table], pa.Table]:
