@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, fail_once, rows_of, run_duckdb, writ
 from vacantia import Database
 from vacantia.plans.dashboard.sql import POSTINGS_BY_WORK_TYPE
 from vacantia.plans.loading.sql import DOCUMENT_OUTCOMES, SHREDDED_COMPANIES
-from vacantia.streaming import counts, ingest, sql
+from vacantia.streaming import counts, ingest, runner, sql
 from vacantia.streaming.runner import Pace
 
 # Each stream with its tables and its final result.
@@ -21,13 +21,17 @@ STREAMS = {
     counts.stream_industry_counts: (["job_postings", "job_industries"], sql.INDUSTRY_COUNTS),
     ingest.stream_json_ingest: (["json_documents"], DOCUMENT_OUTCOMES),
 }
+LAST_WRITES = {
+    ingest.stream_json_ingest: ("append", "companies"),
+    counts.stream_latest_headcount: ("append", "live_headcount"),
+}
 PARTS = 4
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 @pytest.mark.parametrize("stop", ["before a write", "after the writes"])
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, database, monkeypatch, stream, stop):
-    monkeypatch.setattr(counts, "COMPACT_AT_BATCHES", 2)
+    monkeypatch.setattr(runner, "COMPACT_AT_BATCHES", 2)
     tables, statement = STREAMS[stream]
     rows = {table: random.Random(2).sample(given, len(given)) for table, given in messy_tables().items()}
 
@@ -44,7 +48,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, datab
 
     deliver(1)
     if stop == "before a write":
-        last_write = ("append", "companies") if stream is ingest.stream_json_ingest else ("replace", "live_")
+        last_write = LAST_WRITES.get(stream, ("replace", "live_"))
         fail_once(
             monkeypatch, Database, last_write[0], lambda _, table, *args, **kwargs: table.startswith(last_write[1])
         )
@@ -62,10 +66,11 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, datab
     if stream is ingest.stream_json_ingest:
         assert_same_rows(database.read("companies"), run_duckdb(str(tmp_path), SHREDDED_COMPANIES)[1])
         assert database.read("json_rejects").count() == sum(row.rejected for row in run().collect())
+        assert all(runner.COMPACTED in database.batches(table) for table in database.tables())
 
 
 def test_links_may_arrive_long_before_their_postings(spark, tmp_path, database, monkeypatch):
-    monkeypatch.setattr(counts, "COMPACT_AT_BATCHES", 3)
+    monkeypatch.setattr(runner, "COMPACT_AT_BATCHES", 3)
 
     def after(table: str, part: str, *rows: dict) -> list[tuple]:
         write_part(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows)
@@ -78,3 +83,41 @@ def test_links_may_arrive_long_before_their_postings(spark, tmp_path, database,
     assert after("job_postings", "b", {"job_id": "1", "max_salary": 10.0}) == [("IND001", 2, 10.0)]
     assert after("job_industries", "b", link) == [("IND001", 4, 10.0)]
     assert database.batches("live_industry_counts_jobs") == ["earlier", "live_industry_counts_3"]
+
+
+def test_a_snapshot_is_upserted_without_touching_stored_files(spark, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AT_BATCHES", 3)
+
+    def after(part: str, *snapshots: tuple) -> list[tuple]:
+        rows = [dict(zip(("company_id", "employee_count", "time_recorded"), row, strict=True)) for row in snapshots]
+        write_part(tmp_path / "employee_counts.parquet" / f"{part}.parquet", "employee_counts", rows)
+        return sorted(rows_of(counts.stream_latest_headcount(spark, str(tmp_path), database)))
+
+    after("first", ("a", 1, 10), ("b", 2, 10))
+    stored = set(database.read("live_headcount").inputFiles())
+    assert after("newer", ("a", 5, 20)) == after("late", ("a", 9, 15)) == [("a", 5, None, 20), ("b", 2, None, 10)]
+    assert stored < set(database.read("live_headcount").inputFiles())
+
+    assert after("other", ("c", 3, 10)) == sorted(rows_of(database.read("live_headcount")))
+    assert database.batches("live_headcount") == ["earlier", "live_headcount_3"]
+
+
+def test_a_larger_table_is_compacted_less_often(spark, database, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AT_BATCHES", 2)
+    database.replace("numbers", spark.range(0, 4, numPartitions=4), batch=runner.COMPACTED)
+    batches = []
+    for number in range(4, 8):
+        runner.append_to(database, "numbers", spark.range(number, number + 1), f"batch_{number}")
+        batches.append(len(database.batches("numbers")))
+    assert batches == [2, 3, 4, 2]
+    assert_same_rows(database.read("numbers"), [(number,) for number in range(8)])
+
+
+@pytest.mark.parametrize("named, pushed", [(2, "In(job_id, [2,4])"), (1, "LessThanOrEqual(job_id,4)")])
+def test_a_batch_asks_the_parquet_reader_for_its_own_jobs(spark, database, monkeypatch, capsys, named, pushed):
+    monkeypatch.setattr(counts, "NAMED_JOBS", named)
+    stored = database.replace("sums", spark.range(9).selectExpr("string(id) AS job_id"))
+    found = counts.of_jobs(stored, spark.createDataFrame([("2",), ("4",), ("4",)], "job_id string"))
+    found.explain("formatted")
+    assert pushed in capsys.readouterr().out
+    assert_same_rows(found, [("2",), ("4",)])

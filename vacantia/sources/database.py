@@ -71,6 +71,12 @@ class Database:
         """The names of the writes that make up the table: its last `replace` and every `append` since."""
         return filesystem.children(self.spark, self._current(table)) if self.has(table) else []
 
+    def file_count(self, table: str, batch: str) -> int:
+        """How many files one of the `batches` has; none if it or the table is absent."""
+        if not self.has(table):
+            return 0
+        return len(filesystem.children(self.spark, f"{self._current(table)}/{_checked(batch)}"))
+
     def absorbed_batches(self, table: str) -> list[str]:
         """The `batches`, and those of the earlier versions that the table was derived from."""
         inherited = self._description(self._current(table)).get("inherited", []) if self.has(table) else []

@@ -10,12 +10,13 @@ from vacantia.plans.dashboard.kpis import work_type_counts
 from vacantia.plans.links import industry_links, latest_snapshots, mean_salary, paired_sums, posting_sums
 from vacantia.session import run_together
 from vacantia.sources.database import Database
-from vacantia.streaming.runner import Pace, fold_into, read_result, read_stream, run_stream
+from vacantia.streaming.runner import COMPACTED, Pace, append_to, fold_into, read_result, read_stream, run_stream
 
 SUMS = ("cnt", "salaries", "salary_sum")
+HEADCOUNT_TABLE = "live_headcount"
 
-# A table of running sums is merged into one batch when it has this many.
-COMPACT_AT_BATCHES = 100
+# Up to this many jobs of a batch are named to the Parquet reader one by one; more are given as a range.
+NAMED_JOBS = 1_000
 
 
 def stream_work_type_counts(
@@ -38,16 +39,24 @@ def stream_work_type_counts(
 def stream_latest_headcount(
     spark: SparkSession, folder: str, database: Database | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each company's newest snapshot in the table `live_headcount`. A late snapshot never replaces a newer one."""
-    database, table = database or Database.scratch(spark), "live_headcount"
+    """Upsert snapshots into the table `live_headcount`, and return its `current_headcount`.
+
+    A batch appends the newest snapshot of each company in it, and reads nothing that is stored. Compaction drops
+    the superseded rows later. The newest row wins wherever it lies, so a late snapshot never replaces a newer one.
+    """
+    database = database or Database.scratch(spark)
 
     def write(snapshots: DataFrame, batch: str) -> None:
-        fold_into(database, table, snapshots, batch, latest_snapshots)
+        append_to(database, HEADCOUNT_TABLE, latest_snapshots(snapshots), batch, latest_snapshots)
+
+    run_stream(read_stream(spark, folder, "employee_counts", pace), database, HEADCOUNT_TABLE, "append", pace, write)
+    return current_headcount(database)
 
-    run_stream(read_stream(spark, folder, "employee_counts", pace), database, table, "append", pace, write)
-    return read_result(
-        database, table, "company_id string, employee_count bigint, follower_count bigint, time_recorded bigint"
-    )
+
+def current_headcount(database: Database) -> DataFrame:
+    """Each company's newest snapshot among those that `stream_latest_headcount` has stored so far."""
+    columns = "company_id string, employee_count bigint, follower_count bigint, time_recorded bigint"
+    return latest_snapshots(read_result(database, HEADCOUNT_TABLE, columns))
 
 
 def stream_daily_postings(
@@ -90,7 +99,8 @@ def stream_industry_counts(
 
     Either side may come first, by any delay. A stream-stream join would keep every row in state and emit every
     pair. Here each side is kept as sums per job, and a batch adds the pairs that involve at least one new row:
-    new postings with all links, and earlier postings with new links.
+    new postings with all links, and earlier postings with new links. The sums are stored in order of job, so that
+    a batch skips the files and pages in which none of its jobs can lie.
     """
     database, table = database or Database.scratch(spark), "live_industry_counts"
     job_table, link_table = f"{table}_jobs", f"{table}_links"
@@ -106,9 +116,6 @@ def stream_industry_counts(
             .withColumn("avg_salary", mean_salary())
         )
 
-    def of_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return lookup(stored, new.select("job_id").distinct(), "job_id", "left_semi")
-
     def write(rows: DataFrame, batch: str) -> None:
         arrived = {
             job_table: posting_sums(rows.where(~F.col("is_link"))),
@@ -116,8 +123,8 @@ def stream_industry_counts(
         }
 
         def store(name: str) -> DataFrame:
-            _compact(database, name, batch)
-            return database.append(name, arrived[name].withColumn("batch", F.lit(batch)), batch=batch)
+            sums = arrived[name].withColumn("batch", F.lit(batch)).sortWithinPartitions("job_id")
+            return append_to(database, name, sums, batch, _sums_by_job)
 
         new_jobs, new_links = run_together(spark, store, arrived)
         earlier_jobs = database.read(job_table).where(F.col("batch") != batch)
@@ -132,13 +139,18 @@ def stream_industry_counts(
     return read_result(database, table, columns).select("industry", "cnt", "avg_salary")
 
 
-def _compact(database: Database, table: str, batch: str) -> None:
-    """Add up a table's sums from before `batch` if they lie in many folders. Spark never repeats those batches."""
-    batches = database.batches(table)
-    if len(batches) < COMPACT_AT_BATCHES or batch in batches:
-        return
-    stored = database.read(table).drop("batch")
+def of_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The `stored` rows of the jobs in `new`. A filter on their ids reaches the Parquet reader."""
+    jobs = new.select("job_id").distinct()
+    named = [row.job_id for row in jobs.take(NAMED_JOBS + 1)]
+    if len(named) <= NAMED_JOBS:
+        return stored.where(F.col("job_id").isin(named))
+    lowest, highest = new.agg(F.min("job_id"), F.max("job_id")).first()
+    return lookup(stored.where(F.col("job_id").between(lowest, highest)), jobs, "job_id", "left_semi")
+
+
+def _sums_by_job(stored: DataFrame) -> DataFrame:
+    """The sums of many batches added up, with a range of jobs in each file."""
     keys = [name for name in stored.columns if name in ("job_id", "industry")]
-    merged = stored.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stored.columns if name not in keys))
-    database.replace(table, merged.withColumn("batch", F.lit("earlier")), batch="earlier")
-    database.drop_own_old_versions(table)
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in (*keys, "batch")]
+    return stored.groupBy(*keys).agg(*sums).withColumn("batch", F.lit(COMPACTED)).orderBy(*keys)

@@ -8,7 +8,7 @@ from vacantia.schemas import JSON_FEEDS
 from vacantia.session import run_together
 from vacantia.sources import json_feeds
 from vacantia.sources.database import Database
-from vacantia.streaming.runner import Pace, read_result, read_stream, run_stream
+from vacantia.streaming.runner import Pace, append_to, read_result, read_stream, run_stream
 
 QUARANTINE_TABLE = "json_rejects"
 PROGRESS_TABLE = "json_ingest_progress"
@@ -21,6 +21,7 @@ def stream_json_ingest(
     """Append arriving `json_documents` to each feed's landing and typed table, and malformed ones to `json_rejects`.
 
     Returns per feed and file how many documents have come so far, what became of them and how many rows they gave.
+    Each table's small batches are compacted now and then.
     """
     database = database or Database.scratch(spark)
 
@@ -30,13 +31,13 @@ def stream_json_ingest(
 
         def store(part: str) -> None:
             if part == QUARANTINE_TABLE:
-                database.append(part, json_feeds.rejected(parsed), batch=batch)
+                append_to(database, part, json_feeds.rejected(parsed), batch)
             elif part == PROGRESS_TABLE:
-                database.append(part, json_feeds.outcomes_per_file(parsed), batch=batch)
+                append_to(database, part, json_feeds.outcomes_per_file(parsed), batch, _per_file)
             else:
                 arrived = json_feeds.landed(parsed.where(F.col("feed") == part))
-                landing = database.append(landing_table(part), arrived, batch=batch)
-                database.append(part, json_feeds.shred(landing, part), batch=batch)
+                landing = append_to(database, landing_table(part), arrived, batch)
+                append_to(database, part, json_feeds.shred(landing, part), batch)
 
         try:
             run_together(spark, store, (*JSON_FEEDS, QUARANTINE_TABLE, PROGRESS_TABLE))
@@ -46,5 +47,8 @@ def stream_json_ingest(
     documents = read_stream(spark, folder, "json_documents", pace).where(F.col("feed").isin(*JSON_FEEDS))
     run_stream(documents, database, "json_ingest", "append", pace, write)
     counters = ", ".join(f"{name} bigint" for name in OUTCOMES)
-    progress = read_result(database, PROGRESS_TABLE, f"feed string, file_name string, {counters}")
+    return _per_file(read_result(database, PROGRESS_TABLE, f"feed string, file_name string, {counters}"))
+
+
+def _per_file(progress: DataFrame) -> DataFrame:
     return progress.groupBy("feed", "file_name").agg(*(F.sum(name).alias(name) for name in OUTCOMES))

@@ -16,6 +16,10 @@ OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A table that a stream appends to is left alone while it has fewer batches than this.
+COMPACT_AT_BATCHES = 100
+COMPACTED = "earlier"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -70,6 +74,25 @@ def fold_into(
     database.drop_own_old_versions(table)
 
 
+def append_to(
+    database: Database,
+    table: str,
+    rows: DataFrame,
+    batch: str,
+    condense: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> DataFrame:
+    """Append `rows` once per batch and return them as stored. Now and then, `condense` the earlier batches into one.
+
+    That waits until the table has as many batches as its compacted part has files. So it happens less often as the
+    table grows, and a batch pays for about one old file on average. Spark never repeats the batches before `batch`.
+    """
+    batches = database.batches(table)
+    if batch not in batches and len(batches) >= max(COMPACT_AT_BATCHES, database.file_count(table, COMPACTED)):
+        database.replace(table, condense(database.read(table)), batch=COMPACTED)
+        database.drop_own_old_versions(table)
+    return database.append(table, rows, batch=batch)
+
+
 def read_result(database: Database, table: str, columns: str) -> DataFrame:
     """A stream's result table, which has no rows yet if nothing has arrived."""
     return database.read(table) if database.has(table) else database.spark.createDataFrame([], columns)
