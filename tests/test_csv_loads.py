@@ -139,11 +139,25 @@ def test_files_in_dated_folders_load_each_as_itself(spark, database, tmp_path):
     assert_same_rows(postings_after(late), [("1", "Nurse"), ("2", "Cook"), ("3", None), ("4", None)])
 
 
-def test_a_merge_keeps_the_record_of_appended_files(spark, database, tmp_path):
+def test_a_merge_of_new_ids_leaves_the_stored_files_untouched(spark, database, tmp_path):
+    def merged(name: str, content: str) -> list[tuple]:
+        folder = write_files(tmp_path / name, {f"job_postings/{name}.csv": f"job_id,title\n{content}\n"})
+        result = merge_files(spark, folder, database, "job_postings")
+        return sorted(rows_of(result.select("job_id", "title", "action")))
+
+    merged("first", "1,Cook")
+    stored = set(database.read("job_postings").inputFiles())
+    assert merged("new", "2,Nurse") == [("1", "Cook", "kept"), ("2", "Nurse", "inserted")]
+    assert stored < set(database.read("job_postings").inputFiles())
+    assert merged("changed", "1,Chef") == [("1", "Chef", "replaced"), ("2", "Nurse", "kept")]
+
+
+@pytest.mark.parametrize("changes", ["job_id\n3\n", "job_id\n2\n3\n"], ids=["new ids", "a known id"])
+def test_a_merge_keeps_the_record_of_appended_files(spark, database, tmp_path, changes):
     folder = write_files(tmp_path / "daily", {"job_postings/a.csv": "job_id\n1\n2\n"})
     append_new_files(spark, folder, database, "job_postings")
-    merge_files(spark, write_files(tmp_path / "fix", {"job_postings/b.csv": "job_id\n3\n"}), database, "job_postings")
-    write_files(tmp_path / "daily", {"job_postings/b.csv": "job_id\n3\n"})
+    merge_files(spark, write_files(tmp_path / "fix", {"job_postings/b.csv": changes}), database, "job_postings")
+    write_files(tmp_path / "daily", {"job_postings/b.csv": changes})
     appended = append_new_files(spark, folder, database, "job_postings")
     assert sorted(row.job_id for row in appended.collect()) == ["1", "2", "3"]
 

@@ -28,13 +28,20 @@ def merge(
     The change with the greatest `age` columns wins, and changes without a key are ignored. The action is 'kept',
     'replaced' or 'inserted'. The old table stays in place until the new one is complete, and merging the same
     changes again changes nothing.
+
+    If the database has the table, `target` must be its rows. Only their keys are read to find what is replaced, and
+    changes that are all new are appended without touching a stored file.
     """
     newest_first = [F.desc(column) for column in ("delivered_at", "file_name", *age)]
     winners = materialize(first_per_group(with_id(changes, key), [key], newest_first).select(*target.columns))
-    merged = lookup(target, winners.select(key), key, "left_anti").unionByName(winners)
-    stored = database.replace(table, merged, batch=batch, derived=True)
-
-    known = target.select(key).distinct().withColumn("action", F.lit("replaced"))
+    replaced = materialize(lookup(target.select(key), winners.select(key), key, "left_semi").distinct())
+    if database.has(table) and replaced.isEmpty():
+        database.append(table, winners, batch=batch)
+    else:
+        merged = lookup(target, replaced, key, "left_anti").unionByName(winners)
+        database.replace(table, merged, batch=batch, derived=True)
+
+    stored, known = database.read(table), replaced.withColumn("action", F.lit("replaced"))
     actions = winners.select(key).join(known, key, "left").fillna("inserted", ["action"])
     return lookup(stored, actions, key, "left").select(
         *target.columns, F.coalesce("action", F.lit("kept")).alias("action")
