@@ -17,7 +17,7 @@ from vacantia.llm.cluster import vocabulary_path
 from vacantia.llm.queries import BYTE_RANKS, PIECE_MODEL
 from vacantia.llm.words import TokenMemo
 
-CHARACTERS = st.sampled_from("ath e\n'sé▁語1.") | st.characters(codec="utf-8", max_codepoint=0x7FF)
+CHARACTERS = st.sampled_from("ath e\n'sé▁語1.") | st.characters(codec="utf-8")
 TEXTS = st.lists(st.text(CHARACTERS), max_size=8)
 
 
@@ -92,6 +92,14 @@ def test_any_text_is_encoded_like_the_library(codecs, batch):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in batch]
 
 
+def test_every_code_point_is_split_like_the_library(codecs):
+    """A contraction is a pre-token of its own after a letter or a digit, but loses its apostrophe to any other sign."""
+    codec, library = codecs
+    planes = (range(0xD800), range(0xE000, 0x40000))
+    batch = ["".join(f"{chr(point)}'s" for point in plane) for plane in planes]
+    assert codec.encode(pa.array(batch)).to_pylist() == [library.encode_ordinary(text) for text in batch]
+
+
 def test_stored_ids_are_decoded_even_within_a_character(spark, codecs):
     ids = codecs[1].encode_ordinary("🧪")
     stored = spark.createDataFrame([(1, ids), (2, ids[:1]), (3, None), (4, [])], "doc_id long, ids array<int>")

@@ -7,12 +7,13 @@ two agree. No model is trained, and nothing is shuffled.
 
 import base64
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 TO_BYTES = {letter: byte for byte, letter in TO_LETTERS.items()}
 
+# No version of Unicode gives this code point a character.
+UNASSIGNED = "\U0010ffff"
+
 
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
     """`doc_id` and the token `ids` of each input row, as tiktoken's `encode_ordinary` gives them.
 
     With `decode`, the ids are turned back into bytes in the same pass, as `decoded`. A null or empty text has no ids.
-    Letters and digits are those that the installed `regex` knows; a tiktoken built on an older Unicode splits
-    otherwise around characters that were assigned since.
+    Letters and digits that are newer than tiktoken's version of Unicode are split as it does: like other signs.
     """
     codec = _broadcast_codec(docs.sparkSession, ranks_path, pattern)
 
@@ -88,6 +91,17 @@ def _letters(data: bytes) -> str:
     return data.decode("latin-1").translate(TO_LETTERS)
 
 
+@cache
+def newer_characters() -> frozenset[str]:
+    """The letters and digits that `regex` knows and tiktoken doesn't yet, found by letting both match all there are."""
+    letter_or_digit = r"[\p{L}\p{N}]"
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    plain_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("classes", pat_str=letter_or_digit, mergeable_ranks=plain_bytes, special_tokens={})
+    known = bytes(matcher.encode_ordinary(everything)).decode()
+    return frozenset(regex.findall(letter_or_digit, everything)).difference(known)
+
+
 def _broadcast_codec(spark: SparkSession, ranks_path: str, pattern: str) -> Broadcast:
     ship_package(spark)
     return spark.sparkContext.broadcast(ByteCodec(serialize_model(filesystem.read_bytes(spark, ranks_path)), pattern))
@@ -97,7 +111,7 @@ class ByteCodec:
     """Encodes and decodes batches. The model is loaded on first use, once per worker."""
 
     def __init__(self, model: bytes, pattern: str):
-        self._model, self._pattern = model, regex.compile(pattern)
+        self._model, self._pattern, self._newer = model, regex.compile(pattern), newer_characters()
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -123,8 +137,14 @@ class ByteCodec:
         ids = np.fromiter(chain.from_iterable(chosen), np.int32)
         return arrays.as_binary(ids.view(np.uint8), 4 * arrays.offsets_of(list(map(len, chosen))))
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._newer.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join(UNASSIGNED if character in self._newer else character for character in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        found = [self._pattern.findall(text) for text in arrays.as_objects(texts)]
+        found = [self._split(text) for text in arrays.as_objects(texts)]
         pre_tokens = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
         return arrays.as_lists(*self._memo.token_ids(pre_tokens, arrays.offsets_of(list(map(len, found)))))
 
