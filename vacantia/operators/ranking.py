@@ -1,4 +1,4 @@
-"""Top-k lists, pages and row numbers."""
+"""Top-k lists, pages, row numbers and running totals."""
 
 from collections.abc import Sequence
 
@@ -51,6 +51,42 @@ def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return lookup(ordered, shifts, "_range").select((F.col("_id") + F.col("_shift")).alias("position"), *rows.columns)
 
 
+def in_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `_range`, which cuts the rows into stretches of a task's size along `groups` and then `order`.
+
+    A window over `_range` and `groups` is thus bounded however large a group is, and at most one group continues
+    from each range into the next. Ties may be cut too. The ranges are drawn from a sample, so they are stored.
+    """
+    dealt = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*groups, *order, "_range")
+    return materialize(dealt.withColumn("_range", F.spark_partition_id()))
+
+
+def running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add each amount's sum over the group's rows up to this one, without gathering a large group in one task.
+
+    Amounts must not be null. Null is a group of its own, and rows that tie in `order` follow each other in any order.
+    """
+    ranged = in_ranges(rows, groups, order).withColumn("_stretch", F.struct("_range", *groups))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy("_range", *groups)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            F.struct("_range", *groups).alias("_stretch"),
+            *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts),
+        )
+        .dropna()
+    )
+    so_far = Window.partitionBy("_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = (
+        (F.sum(amount).over(so_far) + F.coalesce(f"_{name}_before", F.lit(0))).alias(name)
+        for name, amount in amounts.items()
+    )
+    return lookup(ranged, carried, "_stretch", "left").select(*rows.columns, *totals)
+
+
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int) -> DataFrame:
     """Page `number`, counted from 0, of `rows` in `order`, with each row's overall `position` in front."""
     if number < 0 or size < 1:
