@@ -1,9 +1,16 @@
 """Each operator with its production settings on a folder of Parquet tables, reduced to columns that can be compared."""
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.llm import warc
+from vacantia.llm.alignment import align_documents, rate_alignments
 from vacantia.llm.byte_bpe import encode_documents
 from vacantia.llm.cluster import vocabulary_path
 from vacantia.llm.documents import in_fold
@@ -12,20 +19,26 @@ from vacantia.llm.exact_dedup import find_exact_copies
 from vacantia.llm.jaccard_join import join_similar_documents
 from vacantia.llm.lm_scoring import score_documents, train_language_model
 from vacantia.llm.packing import pack_documents
+from vacantia.llm.prefix_trie import build_prefix_trie
 from vacantia.llm.quality import score_quality, train_quality_rules
 from vacantia.llm.substring_dedup import remove_repeated_passages
 from vacantia.llm.token_counts import count_tokens
+from vacantia.llm.toxicity import score_toxicity, train_toxicity_model
 from vacantia.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.5
+IDS_PER_PIECE = 200
 # The documents that each model doesn't learn from, as a remainder and its divisor.
 QUALITY_HOLDOUT = (2, 4)
 LANGUAGE_MODEL_HOLDOUT = (2, 7)
+TOXICITY_HOLDOUT = (0, 5)
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -109,3 +122,50 @@ def language_model_scores(spark: SparkSession, folder: str, vocabularies: str |
     model = train_language_model(docs.where(~held_out), vocabulary_path(PIECE_MODEL, vocabularies))
     scores = score_documents(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual these links are in the corpus."""
+    paths = (vocabulary_path(name, vocabularies) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(read(spark, folder), *paths).withColumn("groups_sha256", digest).drop("groups")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return rate_alignments(aligned).select("doc_id", *counts, "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs, held_out = read(spark, folder).select("doc_id", "text"), in_fold(*TOXICITY_HOLDOUT)
+    model = train_toxicity_model(docs, read(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(docs, model).select("document.doc_id", "score")
+    predicted = (F.col("score") >= MIN_TOXICITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with a digest of the ascending ids of the conversations that end there."""
+    trie, node = build_prefix_trie(turns, conversations), ["conv_id", "depth"]
+    first = F.explode(F.sequence(F.lit(1), F.size("ending"), F.lit(IDS_PER_PIECE)))
+    pieces = trie.endings.withColumn("first", first).select(
+        *node,
+        F.element_at("ending", F.col("first")).alias("smallest"),
+        F.array_join(F.slice("ending", "first", IDS_PER_PIECE).cast("array<string>"), ",").alias("ids"),
+    )
+    in_order = pieces.repartition(*node).sortWithinPartitions(*node, "smallest")
+    digests = in_order.mapInArrow(_digest_pieces, "conv_id long, depth long, ends_sha256 string")
+    return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
+
+
+def _digest_pieces(batches) -> Iterator[pa.RecordBatch]:
+    """SHA-256 can't be split up, so a node's pieces stream through one hasher without being held together."""
+
+    def digests() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (conv_id, depth), pieces in groupby(rows, itemgetter("conv_id", "depth")):
+            hasher = hashlib.sha256(next(pieces)["ids"].encode())
+            for piece in pieces:
+                hasher.update(f",{piece['ids']}".encode())
+            yield {"conv_id": conv_id, "depth": depth, "ends_sha256": hasher.hexdigest()}
+
+    for nodes in batched(digests(), 10_000):
+        yield pa.RecordBatch.from_pylist(list(nodes))
