@@ -5,12 +5,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.operators.frames import lowercase_columns
+from vacantia.sources.namespace import sql_in_namespace
 from vacantia.sources.tables import Source, read_table, table_names
 
-# Strings, quoted names and hints, which are passed on as they are; comments; and the openings that ask about a query.
-QUOTED = r"""\br'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|/\*\+.*?\*/"""
-COMMENT = r"--[^\n]*|/\*.*?\*/"
-INSPECTION = r"EXPLAIN(?:\s+(?:EXTENDED|FORMATTED|COST|CODEGEN))?\b|DESC(?:RIBE)?(?:\s+(?:TABLE|QUERY))?\b"
+# The statements besides queries that only read, as Spark's parser names them.
+INSPECTIONS = ("DescribeColumn", "DescribeQueryCommand", "DescribeRelation", "ShowColumns", "ShowTables")
+EXPLAIN = r"(?i)\bEXPLAIN(\s+(EXTENDED|FORMATTED|COST|CODEGEN))?\b"
 
 SKILLS_BY_LOCATION = """
 WITH places AS (
@@ -27,6 +27,23 @@ FROM places JOIN skills USING (job_id)
 GROUP BY location, skill_abr
 """
 
+# The subquery called benefits hides only the bare name.
+STATED_BENEFITS = """
+WITH benefits AS (
+    SELECT DISTINCT job_id, type FROM raw.benefits WHERE inferred = false
+), jobs AS (
+    SELECT job_id, count(*) AS sightings FROM RAW.JOB_POSTINGS GROUP BY job_id
+), offers AS (
+    SELECT job_id, type, count(*) AS mentions FROM raw.benefits GROUP BY job_id, type
+)
+SELECT offers.type AS BENEFIT, sum(sightings * mentions) AS PAIRS,
+       sum(if(benefits.job_id IS NULL, 0, sightings * mentions)) AS STATED_PAIRS, 'raw.benefits' AS SOURCE
+FROM offers
+JOIN jobs ON jobs.job_id = offers.job_id
+LEFT JOIN benefits ON benefits.job_id = offers.job_id AND benefits.type = offers.type
+GROUP BY offers.type; -- one row per kind of benefit
+"""
+
 COMPANIES_BY_COUNTRY = """
 SELECT country AS Country, count(*) AS COMPANY_ROWS, count(DISTINCT company_id) AS Company_Ids
 FROM companies
@@ -37,24 +54,22 @@ GROUP BY country
 def run_sql(spark: SparkSession, source: Source, statement: str, schema: str = "raw") -> DataFrame:
     """Run a query, EXPLAIN, DESCRIBE or SHOW TABLES on the source's tables, and lower-case the column names.
 
-    A table may be named plainly or within `schema`. The tables are bound for this statement only, so nothing is left
-    in the session. The query becomes a subquery, where Spark accepts nothing that writes.
+    A table may be named plainly or within `schema`, wherever it is stored. The text reaches Spark unchanged. It sees no
+    other table and leaves nothing in the session, and a statement that could write is refused as a syntax error.
     """
-    names = table_names(spark, source)
-    qualifier = rf"(?<![\w.])(?:\w+\.)?{re.escape(schema)}\.(?=(?:{'|'.join(names)})\b)"
-    plain = re.sub(f"({QUOTED})|{COMMENT}|{qualifier}", lambda found: found[1] or " ", statement, flags=re.I | re.S)
-    inspection, body = re.fullmatch(rf"\s*({INSPECTION})?(.*?)[\s;]*", plain, re.I | re.S).groups("")
-    if re.fullmatch(r"SHOW\s+TABLES", body, re.I):
-        return spark.createDataFrame([(name,) for name in names], "table_name string")
-    if inspection.upper().startswith("DESC"):
-        inspection, body = "DESCRIBE QUERY", f"TABLE {body}" if re.fullmatch(r"\s*[\w.`]+", body) else body
-
-    tables = {name: read_table(spark, source, name) for name in names if re.search(rf"\b{name}\b", body, re.I)}
-    if not tables:
-        return lowercase_columns(spark.sql(f"{inspection} SELECT * FROM (\n{body}\n)"))
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = body.replace("{", "{{").replace("}", "}}")
-    return lowercase_columns(spark.sql(f"{inspection} WITH {bindings} SELECT * FROM (\n{body}\n)", **tables))
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    kind = parser.parsePlan(statement).nodeName()
+    if kind not in INSPECTIONS:
+        # Spark's grammar of queries has no semicolon and nothing that writes. This copy is only parsed, never run.
+        query = re.sub(EXPLAIN, " ", statement) if kind == "ExplainCommand" else statement
+        parser.parseQuery(query.replace(";", " "))
+
+    # Opening a table lists its files, so those that the text doesn't mention are left out.
+    names = [name for name in table_names(spark, source) if kind == "ShowTables" or name.lower() in statement.lower()]
+    result = sql_in_namespace(spark, statement, schema, {name: read_table(spark, source, name) for name in names})
+    if kind == "ShowTables":
+        return result.select("tableName").distinct().toDF("table_name").orderBy("table_name")
+    return lowercase_columns(result)
 
 
 def sql_query(spark: SparkSession, source: Source, statement: str = SKILLS_BY_LOCATION) -> DataFrame:
@@ -62,6 +77,11 @@ def sql_query(spark: SparkSession, source: Source, statement: str = SKILLS_BY_LO
     return run_sql(spark, source, statement)
 
 
+def stated_benefits(spark: SparkSession, source: Source) -> DataFrame:
+    """Per kind of benefit: its pairs with posting rows, and those in which the employer states it."""
+    return run_sql(spark, source, STATED_BENEFITS)
+
+
 def companies_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Company rows and ids per country."""
     return run_sql(spark, source, COMPANIES_BY_COUNTRY)

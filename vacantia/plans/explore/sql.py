@@ -140,3 +140,11 @@ VIEWS_AS_DOUBLES = "SELECT job_id, CAST(views AS DOUBLE) AS views FROM job_posti
 APPLIES_AS_NUMBERS = f"SELECT applies, count(*) AS cnt, {_APPLIES} AS number FROM job_postings GROUP BY applies"
 
 POSTING_ENGAGEMENT = f"SELECT job_id, coalesce(views, 0) AS views, coalesce({_APPLIES}, 0) AS applies FROM job_postings"
+
+STATED_BENEFITS = """
+SELECT type AS benefit, count(*) AS pairs, count(*) FILTER (stated AND type IS NOT NULL) AS stated_pairs,
+       'raw.benefits' AS source
+FROM job_postings
+JOIN (SELECT *, bool_or(NOT inferred) OVER (PARTITION BY job_id, type) AS stated FROM benefits) USING (job_id)
+GROUP BY ALL
+"""
