@@ -27,3 +27,14 @@ def money_label(amount: Column | str) -> Column:
 def total_label(total: Column) -> Column:
     """The two-line caption shown in the middle of a share chart."""
     return F.concat(F.lit("Total\n"), total.cast("string"))
+
+
+def url_host(url: Column | str) -> Column:
+    """An address's host in lower case: what follows the first '://', if any, up to the next '/', without one 'www.'."""
+    return F.regexp_extract(name_key(url), r"(?s)\A(?:.*?://)?(?:www\.)?([^/]*)", 1)
+
+
+def dotted_suffixes(domain: Column) -> Column:
+    """The domain and all that it lies below: 'jobs.acme.example' also gives 'acme.example' and 'example'."""
+    labels = F.sequence(F.lit(1), F.regexp_count(domain, F.lit(r"\.")) + 1)
+    return F.transform(labels, lambda count: F.call_function("substring_index", domain, F.lit("."), -count))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vacantia.operators.frames import count_by, stack
 from vacantia.operators.joins import lookup, multiplying_join, shared, splittable_join
+from vacantia.session import materialize
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -36,6 +37,22 @@ def _edit_sites(rows: DataFrame, column: str) -> DataFrame:
     return cuts.withColumn("_site", F.explode(F.array(surroundings(0), surroundings(1)))).drop("_cut")
 
 
+def match_by_rules(claims: DataFrame, holdings: DataFrame, group: str, rule: str, key: str, item: str) -> DataFrame:
+    """A cascade of ranked rules: per `group`, the lowest `rule` under which it claims a key that some item holds.
+
+    `claims` has (group, rule, key) rows and `holdings` (key, item) rows; null keys match nothing. Returns the group,
+    that rule, the smallest item that meets it and the number of these `candidates`. Groups without a match are absent.
+    Claims only meet one summary row per key, so a key that many groups claim and many items hold forms no pairs.
+    """
+    holdings = materialize(holdings.select(key, item).dropna().distinct())
+    smallest = holdings.groupBy(key).agg(F.min(item).alias(item))
+    met = materialize(splittable_join(claims.select(group, rule, key).dropna(), smallest, key))
+    best = materialize(met.groupBy(group).agg(F.min(F.struct(rule, item)).alias("_best")).select(group, "_best.*"))
+    deciding = materialize(splittable_join(met, best.drop(item), [group, rule], "left_semi"))
+    counts = count_reachable(deciding, holdings, group, key, item)
+    return best.join(counts.withColumnRenamed("items", "candidates"), group)
+
+
 def count_reachable(members: DataFrame, holdings: DataFrame, group: str, key: str, item: str) -> DataFrame:
     """Per `group`, the number of distinct `items` held by any of its keys. Groups that reach none are absent.
 

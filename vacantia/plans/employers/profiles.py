@@ -18,8 +18,13 @@ def company_profiles(spark: SparkSession, source: Source, database: Database | N
 
     `postings` counts the distinct job_ids under any of the company's names.
     """
+    return (database or Database.scratch(spark)).replace("company_profiles", profile_companies(spark, source))
+
+
+def profile_companies(spark: SparkSession, tables: Source) -> DataFrame:
+    """The rows of `company_profiles`, without storing them."""
     companies, snapshots, industries, specialities, postings = read_tables(
-        spark, source, "companies", "employee_counts", "company_industries", "company_specialities", "job_postings"
+        spark, tables, "companies", "employee_counts", "company_industries", "company_specialities", "job_postings"
     )
     companies = with_id(companies, "company_id")
     details = [
@@ -31,8 +36,7 @@ def company_profiles(spark: SparkSession, source: Source, database: Database | N
     profiles = companies.groupBy("company_id").agg(F.min("name").alias("name"))
     for detail in details:
         profiles = profiles.join(detail, "company_id", "left")
-    complete = profiles.fillna(0, ["industry_count", "speciality_count", "postings"])
-    return (database or Database.scratch(spark)).replace("company_profiles", complete)
+    return profiles.fillna(0, ["industry_count", "speciality_count", "postings"])
 
 
 def posting_profiles(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:

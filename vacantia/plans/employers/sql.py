@@ -140,3 +140,54 @@ FROM (
 WHERE industry IS NOT NULL AND speciality <> ''
 QUALIFY rank <= 10
 """
+
+RESOLVED_EMPLOYERS = f"""
+WITH candidates AS (
+    SELECT company_id, nullif({name_key("name")}, '') AS name, {name_key("url")} AS place,
+           split_part(if(contains(place, '://'), place[strpos(place, '://') + 3:], place), '/', 1) AS site,
+           nullif(if(starts_with(site, 'www.'), site[5:], site), '') AS host
+    FROM companies
+    WHERE company_id IS NOT NULL
+),
+postings AS MATERIALIZED (
+    SELECT job_id, company_name, row_number() OVER () AS number, {name_key("company_name")} AS written,
+           {name_key("posting_domain")} AS domain
+    FROM job_postings
+),
+judged AS (
+    SELECT number, company_id, domain = host OR ends_with(domain, '.' || host) AS fits,
+           CASE WHEN written = name AND fits THEN 1 WHEN written = name THEN 2 WHEN fits THEN 3
+                WHEN posting_name IS NOT NULL THEN 4 END AS rule
+    FROM postings CROSS JOIN candidates
+    LEFT JOIN ({NEAR_MATCHES}) near ON posting_name = written AND near.company_name = name
+),
+best AS (
+    SELECT number, rule, min(company_id) AS company_id, count(DISTINCT company_id) AS candidates
+    FROM judged
+    WHERE rule IS NOT NULL
+    GROUP BY number, rule
+    QUALIFY rule = min(rule) OVER (PARTITION BY number)
+)
+SELECT job_id, company_name, company_id,
+       coalesce(['name_and_host', 'name', 'host', 'typo'][rule], 'none') AS matched_by,
+       coalesce(candidates, 0) AS candidates
+FROM postings LEFT JOIN best USING (number)
+"""
+
+# Each standard request's filter, order and page.
+_REQUESTS = (
+    ("true", "postings DESC", 0),
+    ("contains(lower(name), 'société')", "employee_count", 0),
+    ("postings BETWEEN 2 AND 50 AND employee_count >= 100", "name DESC", 1),
+)
+
+COMPANY_PAGES = f"WITH profiles AS MATERIALIZED ({COMPANY_PROFILES}) " + " UNION ALL ".join(
+    f"""
+    SELECT {number} AS request, row_number() OVER (ORDER BY {order} NULLS LAST, company_id) AS position, *,
+           count(*) OVER () AS matching
+    FROM profiles
+    WHERE {condition}
+    QUALIFY (position - 1) // 10 = {page}
+    """
+    for number, (condition, order, page) in enumerate(_REQUESTS, start=1)
+)
