@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.pay import has_yearly_pay, yearly_pay
+from vacantia.models import tabular_bayes
 from vacantia.models.features import is_held_out, prose_terms, value_terms, with_features, word_terms
 from vacantia.operators.frames import count_by
 from vacantia.operators.joins import salted_join, splittable_join
@@ -32,9 +33,9 @@ PREDICTED = {SALARY: "predicted_pay", LEVEL: "predicted_level", INDUSTRY: "predi
 
 DIMENSIONS = 2**14
 
-# A classifier holds one weight per class and dimension. It learns every class, and hashes the terms into fewer
-# dimensions where that is needed to keep the model, which goes to all executors, within this many weights.
-CLASSIFIER_WEIGHTS = 2**23
+# A classifier holds one weight per class and dimension. Up to this many classes it is an object that goes to all
+# executors. Beyond, the same model is kept as tables and applied by a join.
+CLASSES_IN_MEMORY = 512
 
 # Errors in the logarithm of pay count squared up to these sizes and linearly beyond: first against the median, then
 # against the first fit. Pay with a typing error or the wrong period thus pulls no harder than a merely unusual one.
@@ -56,7 +57,7 @@ def predict_salary(spark: SparkSession, source: Source, database: Database | Non
     training = paid.where(~is_held_out())
     rows, mean, median = training.agg(F.count("*"), F.avg("label"), F.percentile_approx("label", 0.5)).first()
 
-    model: dict[str, Any] = {"constant": math.exp(mean) if rows else FALLBACK_PAY}
+    model: dict[str, Any] = {"constant": math.exp(mean) if rows else FALLBACK_PAY, "log_median": median}
     if rows:
         model["path"] = _save(database, SALARY, _fit_robustly(training, rows, median))
 
@@ -112,20 +113,25 @@ def predict_missing_industry(spark: SparkSession, source: Source, database: Data
 
 def score(database: Database, name: str, postings: DataFrame) -> DataFrame:
     """Apply the saved model `name` ('salary', 'experience_level' or 'industry') to other postings."""
+    return _predict(name, with_id(postings), saved_model(database, name))
+
+
+def saved_model(database: Database, name: str) -> dict[str, Any]:
+    """Where the model's files lie, and the `constant` answer that it is measured against."""
     model = database.properties(f"{name}_quality")
     if not model:
         raise LookupError(f"Database {database.name} has no trained {name} model")
-    return _predict(name, with_id(postings), model)
+    return model
 
 
-def _featured(postings: DataFrame, name: str, dimensions: int = DIMENSIONS) -> DataFrame:
+def _featured(postings: DataFrame, name: str) -> DataFrame:
     """What each model reads. Only the level gains from the description, so the others never open that column."""
     further = {
         SALARY: [value_terms("company_name", "location", "formatted_work_type", "formatted_experience_level")],
         LEVEL: [value_terms("formatted_work_type"), prose_terms("description")],
         INDUSTRY: [value_terms("company_name")],
     }
-    return with_features(postings, [word_terms("title"), *further[name]], dimensions)
+    return with_features(postings, [word_terms("title"), *further[name]], DIMENSIONS)
 
 
 def _fit_robustly(training: DataFrame, rows: int, median: float) -> LinearRegressionModel:
@@ -146,25 +152,31 @@ def _fit_robustly(training: DataFrame, rows: int, median: float) -> LinearRegres
 def _train_classifier(database: Database, name: str, examples: DataFrame, learner: NaiveBayes) -> dict[str, Any]:
     """Learn every `truth` of the `examples` that aren't held out."""
     training = examples.where(~is_held_out())
-    classes = [row.truth for row in count_by(training, "truth").orderBy(*largest_first("cnt", "truth")).collect()]
-    model: dict[str, Any] = {"constant": classes[0] if classes else None, "classes": classes}
-    if len(classes) > 1:
+    by_frequency = count_by(training, "truth").orderBy(*largest_first("cnt", "truth"))
+    classes = [row.truth for row in by_frequency.take(CLASSES_IN_MEMORY + 1)]
+    model: dict[str, Any] = {"constant": classes[0] if classes else None}
+    if len(classes) > CLASSES_IN_MEMORY:
+        model["tables"] = _new_folder(database, name)
+        tabular_bayes.fit(_featured(training, name), learner, DIMENSIONS, model["tables"])
+    elif len(classes) > 1:
         numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("truth")) - 1)
-        dimensions = min(DIMENSIONS, math.ceil(CLASSIFIER_WEIGHTS / len(classes)))
-        model["path"] = _save(database, name, learner.fit(_featured(numbered, name, dimensions)))
+        model |= {"classes": classes, "path": _save(database, name, learner.fit(_featured(numbered, name)))}
     return model
 
 
 def _predict(name: str, postings: DataFrame, model: dict[str, Any]) -> DataFrame:
     """One prediction per job, that of its most viewed sighting. Texts are scored where they lie, and never shuffled."""
-    if "path" not in model:
+    if "tables" in model:
+        scored = tabular_bayes.predict(_featured(postings, name), model["tables"], "job_id", "views")
+        answer = F.col("prediction")
+    elif "path" not in model:
         scored, answer = postings, F.lit(model["constant"]).cast("double" if name == SALARY else "string")
     elif name == SALARY:
         scored = LinearRegressionModel.load(model["path"]).transform(_featured(postings, name))
         answer = F.exp("prediction")
     else:
         classifier = NaiveBayesModel.load(model["path"]).setProbabilityCol("").setRawPredictionCol("")
-        scored = classifier.transform(_featured(postings, name, classifier.numFeatures))
+        scored = classifier.transform(_featured(postings, name))
         answer = F.get(F.lit(model["classes"]), F.col("prediction").cast("int"))
     latest = F.max(F.struct("views", answer.alias("answer")))["answer"]
     return scored.groupBy("job_id").agg(latest.alias(PREDICTED[name]))
@@ -175,8 +187,12 @@ def _store_predictions(database: Database, name: str, postings: DataFrame, model
     return database.replace(f"{name}_predictions", predictions)
 
 
+def _new_folder(database: Database, name: str) -> str:
+    return database.folder("models", f"{name}-{uuid.uuid4().hex}")
+
+
 def _save(database: Database, name: str, fitted: NaiveBayesModel | LinearRegressionModel) -> str:
-    path = database.folder("models", f"{name}-{uuid.uuid4().hex}")
+    path = _new_folder(database, name)
     fitted.save(path)
     return path
 

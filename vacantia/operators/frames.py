@@ -1,5 +1,6 @@
 """Small reshaping steps that several jobs share."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -19,6 +20,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def literal(value: object, kind: str) -> Column:
+    """A constant list of any length. It crosses to the JVM as one text, and needs no Python worker to be read."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but computed once. The optimizer would otherwise copy `value` into each later filter on it."""
     return rows.withColumn(name, F.explode(F.array(value)))
