@@ -1,6 +1,7 @@
 """Building small tables and files, and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vacantia.operators import baskets, history, joins, ranking
-from vacantia.plans.loading import loads
+from vacantia.plans.loading import ledger
 from vacantia.schemas import SCHEMAS
-from vacantia.sources import delivery
+from vacantia.sources import delivery, segments
 
 
 def write_part(path: Path, table: str, rows: Iterable[Mapping]) -> None:
@@ -38,6 +39,14 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, files: Mapping[str, tuple[int, str]]) -> str:
+    """Write files that came on the given days of January 2025."""
+    write_files(folder, {name: text for name, (_, text) in files.items()})
+    for name, (day, _) in files.items():
+        os.utime(folder / name, (0, datetime(2025, 1, day, tzinfo=UTC).timestamp()))
+    return str(folder)
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
@@ -89,7 +98,8 @@ def lower_size_limits(monkeypatch) -> None:
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
     monkeypatch.setattr(joins, "PARTNERS_PER_SAMPLED", 1)
     monkeypatch.setattr(delivery, "WHOLE_READ_BYTES", 0)
-    monkeypatch.setattr(loads, "FILES_PER_APPEND", 2)
+    monkeypatch.setattr(segments, "SEGMENT_BYTES", 30)
+    monkeypatch.setattr(ledger, "FILES_PER_STEP", 2)
     monkeypatch.setattr(ranking, "SHALLOW_PAGE_ROWS", 0)
     monkeypatch.setattr(baskets, "SHELF_ITEMS", 2)
     monkeypatch.setattr(history, "SLICE_LENGTH", 1000)

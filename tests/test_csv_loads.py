@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.messy import csv_line
 from tests.support import assert_same_rows, fail_once, rows_of, write_files
-from vacantia import Database
+from vacantia import Database, Delivery
 from vacantia.functions.csv import field_text, fields_of, is_garbled, split_marked
-from vacantia.plans.loading import loads
-from vacantia.plans.loading.loads import append_new_files, history_table, load_csv_feed
+from vacantia.plans.loading import ledger
+from vacantia.plans.loading.ledger import history_table
+from vacantia.plans.loading.loads import load_csv_feed
 from vacantia.plans.loading.merges import merge_files
+from vacantia.plans.loading.updates import append_new_files
 from vacantia.sources import delivery
 from vacantia.sources.delivery import FeedFiles
 
@@ -117,10 +119,16 @@ def test_parts_and_compressed_files_are_read_as_one_file(spark, database, tmp_pa
     parts = {"part-0": 'job_id,title\n1,"cut\n', "part-1": "in\n", "part-2": 'three"\n2,whole\n'}
     folder = write_files(tmp_path, {f"job_postings/big.csv/{name}": text for name, text in parts.items()})
     (tmp_path / "job_postings_packed.csv.gz").write_bytes(gzip.compress(b"title,job_id\nzipped,3\n"))
-    loaded = load_csv_feed(spark, folder, database, "job_postings")
+    loaded = load_csv_feed(spark, Delivery(folder, split_files=True), database, "job_postings")
     assert_same_rows(loaded.select("job_id", "title"), [("1", "cut\nin\nthree"), ("2", "whole"), ("3", "zipped")])
 
 
+def test_a_folder_that_spark_wrote_has_a_header_in_every_part(spark, database, tmp_path):
+    skills = spark.range(0, 4, 1, 2).selectExpr("string(id) AS job_id", "'IT' AS skill_abr")
+    skills.write.csv(str(tmp_path / "job_skills.csv"), header=True)
+    assert_same_rows(load_csv_feed(spark, str(tmp_path), database, "job_skills"), rows_of(skills))
+
+
 def test_a_quote_that_never_closes_is_not_gathered(spark, database, tmp_path, as_if_large):
     folder = write_files(tmp_path, {"job_skills.csv": 'a,b\n0,"x\ny"\n1,"open\n' + "2,IT\n" * 50})
     found = FeedFiles(spark, folder, "job_skills").csv_records()
@@ -181,7 +189,7 @@ def test_each_file_is_appended_once(spark, database, tmp_path):
 
 
 def test_a_backlog_is_appended_in_steps(spark, database, tmp_path, monkeypatch):
-    monkeypatch.setattr(loads, "FILES_PER_APPEND", 2)
+    monkeypatch.setattr(ledger, "FILES_PER_STEP", 2)
     files = {"a": "h\n1,A\n", "b": "h\n1,B\n", "c broken": "h\n1\n", "d broken": "h\n1\n", "e": "h\n1,E\n"}
     folder = write_files(tmp_path, {f"job_skills/{name}": text for name, text in files.items()})
     assert_same_rows(append_new_files(spark, folder, database, "job_skills"), [("1", "A"), ("1", "B"), ("1", "E")])

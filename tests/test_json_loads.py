@@ -124,10 +124,12 @@ def test_chunks_change_neither_outcomes_nor_elements(spark, messy, monkeypatch):
         landing = json_feeds.landed(parsed, "feed")
         elements = json_feeds.flatten(landing).selectExpr("file_name", "line_no", "element_no", "to_json(element)")
         views = json_feeds.outcomes_per_file(parsed), json_feeds.outline(landing), json_feeds.rejected(parsed), elements
-        return landing.count(), [rows_of(view) for view in views]
+        per_document = json_feeds.landing_rows(parsed).drop("data"), landed_documents(spark, messy)
+        return landing.count(), [rows_of(view) for view in (*views, *per_document)]
 
     documents, whole = parse()
     monkeypatch.setattr(json_feeds, "CHUNK_BYTES", 5)
+    monkeypatch.setattr(json_feeds, "DOCUMENT_BYTES", 5)
     chunks, chunked = parse()
     assert chunks > documents
     for found, expected in zip(chunked, whole, strict=True):
@@ -138,6 +140,7 @@ def test_an_array_too_large_for_a_variant_loads_and_a_lone_object_fails_by_name(
     elements = ",".join(f'{{"company_id": {at}, "description": "{"x" * 10_000}"}}' for at in range(14_000))
     folder = write_files(tmp_path, {"companies.json": f"[{elements}]"})
     assert load_json_feed(spark, folder, database, "companies").select("company_id").distinct().count() == 14_000
+    assert database.read("companies_json").count() == 1
 
     write_files(tmp_path, {"companies.json": f'{{"all": [{elements}]}}'})
     with pytest.raises(Exception, match="companies.json, line 1: the document is too large"):

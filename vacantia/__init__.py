@@ -3,5 +3,6 @@
 from vacantia.session import build_session
 from vacantia.sources.database import Database
 from vacantia.sources.delivery import Delivery
+from vacantia.sources.feeds import Archive
 
-__all__ = ["Database", "Delivery", "build_session"]
+__all__ = ["Archive", "Database", "Delivery", "build_session"]

@@ -54,7 +54,3 @@ def header_names(record: Column) -> Column:
 def positions_in(header: Column, columns: Sequence[str]) -> Column:
     """Where each of `columns` stands in a header, from 0; -1 if it is absent."""
     return F.transform(F.lit(list(columns)), lambda name: (F.array_position(header, name) - 1).cast("int"))
-
-
-def quote_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))

@@ -20,10 +20,13 @@ def parse_fenced(document: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), document, F.lit(","), F.xxhash64(document).cast("string"), F.lit("]")))
 
 
+def is_intact(fenced: Column, document: Column) -> Column:
+    return F.try_variant_get(fenced, "$[1]", "string").eqNullSafe(F.xxhash64(document).cast("string"))
+
+
 def unfence(fenced: Column, document: Column) -> Column:
     """The document as a variant; null unless it is one standard JSON value without a key repeated in an object."""
-    intact = F.try_variant_get(fenced, "$[1]", "string") == F.xxhash64(document).cast("string")
-    return F.when(intact, F.variant_get(fenced, "$[0]", "variant"))
+    return F.when(is_intact(fenced, document), F.variant_get(fenced, "$[0]", "variant"))
 
 
 def parse_elements(document: Column) -> Column:

@@ -1,11 +1,13 @@
-"""Looking back in time per key: as-of joins and runs of close events."""
+"""Looking back in time per key: as-of joins, runs of close events and validity intervals."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.operators.joins import salted_join, shared, splittable_join
+from vacantia.operators.joins import lookup, salted_join, shared, splittable_join
+from vacantia.operators.ranking import in_ranges
+from vacantia.session import discard, materialize
 
 # Whole-number times per slice of an as-of join, and so the most rows that one window ever sorts.
 SLICE_LENGTH = 2**18
@@ -72,3 +74,58 @@ def runs(events: DataFrame, keys: Sequence[str], time: str, item: str, max_gap:
         .groupBy(*keys, F.col("_run").alias("first"))
         .agg(F.max("last").alias("last"), F.count_distinct(item).alias("items"))
     )
+
+
+def validity_intervals(sightings: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Fold each key's sightings, ascending in `order`, into versions in which the `tracked` columns stay the same.
+
+    Returns the key, `version` from 1, the tracked columns, `valid_from` (the first `order` column of the version's
+    first sighting), `valid_to` (that of the next version, else null) and the number of `sightings`. Null equals null,
+    and NaN equals NaN.
+
+    A busy key is cut into ranges that are folded apart. Only one row per key and range is then put in order, to tell
+    where a version runs on across a cut and how the numbers continue.
+    """
+    values, place = F.col("_values"), F.col("_place")
+    ranged = in_ranges(sightings.select(key, *order, F.struct(*tracked).alias("_values")), [key], order)
+    stretch = Window.partitionBy(key, "_range")
+    in_order, by_place = stretch.orderBy(*order), stretch.orderBy("_place")
+    numbered = ranged.withColumns(
+        {
+            "_place": F.row_number().over(in_order),
+            "_rows": F.count("*").over(stretch),
+            "_same": values.eqNullSafe(F.lag(values).over(in_order)),
+        }
+    )
+    pieces = materialize(
+        numbered.where(~F.col("_same")).select(
+            key,
+            "_range",
+            F.struct(values, F.col(order[0]).alias("valid_from")).alias("_start"),
+            F.row_number().over(by_place).alias("_piece"),
+            (F.coalesce(F.lead(place).over(by_place), F.col("_rows") + 1) - place).alias("sightings"),
+        )
+    )
+    discard(ranged)
+
+    ends = pieces.groupBy(key, "_range").agg(
+        F.min_by("_start._values", "_piece").alias("_first"),
+        F.max_by("_start._values", "_piece").alias("_last"),
+        F.count("*").alias("_pieces"),
+    )
+    by_range = Window.partitionBy(key).orderBy("_range")
+    runs_on = F.col("_first").eqNullSafe(F.lag("_last").over(by_range)).cast("long")
+    shifts = (
+        ends.withColumn("_new", F.col("_pieces") - runs_on)
+        .select(key, "_range", (F.sum("_new").over(by_range) - F.col("_pieces")).alias("_shift"))
+        .where(F.col("_shift") != 0)
+    )
+    versions = (
+        lookup(pieces, shifts, [key, "_range"], "left")
+        .groupBy(key, (F.col("_piece") + F.coalesce("_shift", F.lit(0))).alias("version"))
+        .agg(F.min_by("_start", "_range").alias("_start"), F.sum("sightings").alias("sightings"))
+    )
+    successors = versions.select(key, F.col("version") - 1, "_start.valid_from").toDF(key, "version", "valid_to")
+    return versions.join(successors, [key, "version"], "left").select(
+        key, "version", "_start._values.*", "_start.valid_from", "valid_to", "sightings"
+    )

@@ -1,5 +1,6 @@
 """Equi-joins that keep a hot key from landing on one task.
 
+- `joins_evenly` tells whether two tables need any of this.
 - `splittable_join` is for rows that were already reduced to counts or distinct keys. It costs no extra pass.
 - `multiplying_join` is for such rows too, where a key can have many different ones on both sides.
 - `salted_join` is for raw rows, where one key can have any number of copies. It looks for hot keys first.
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.operators.frames import literal, stack, total
 from vacantia.session import materialize
 
 SMALL_INPUT_BYTES = 32 * 2**20
@@ -18,18 +20,22 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 SAMPLED_ROWS_PER_TASK = 500
 PARTNERS_PER_SAMPLED = 16
+ROWS_PER_SAMPLED = 64
+PAIRS_PER_ROW = 8
 MAX_SALTED_KEYS = 10_000
 TASKS_PER_CORE = 2
 LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs behind `rows` together are a light load even for a single task.
-
-    The sizes come from the file listings that Spark holds already, so asking costs the same for a million files.
-    """
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all inputs behind `rows`, from the file listings that Spark holds already."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size())) <= SMALL_INPUT_BYTES
+    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs behind `rows` together are a light load even for a single task."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def shared(rows: DataFrame) -> DataFrame:
@@ -37,6 +43,24 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def joins_evenly(left: DataFrame, right: DataFrame, key: str) -> bool:
+    """Whether a plain inner join is safe: no key forms more pairs than a task should get, and repeats hardly multiply.
+
+    That is estimated from a sample of each side's keys, so it may only decide on a plan, never on a result.
+    """
+    sampled = stack(
+        side.select(key)
+        .dropna()
+        .sample(1 / ROWS_PER_SAMPLED, seed << 32)
+        .select(F.xxhash64(key).alias("_hash"), F.lit(seed).alias("_side"))
+        for seed, side in enumerate((left, right))
+    )
+    here, there = (F.count_if(F.col("_side") == side) * float(ROWS_PER_SAMPLED) for side in range(2))
+    keys = sampled.groupBy("_hash").agg((here * there).alias("pairs"), (here + there).alias("rows"))
+    heaviest, pairs, rows = keys.agg(F.max(F.col("pairs") + F.col("rows")), total("pairs"), total("rows")).collect()[0]
+    return (heaviest or 0) <= ROWS_PER_TASK and pairs <= ROWS_PER_TASK + PAIRS_PER_ROW * rows
+
+
 def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)` in a shape whose skewed partitions adaptive execution can split.
 
@@ -68,10 +92,11 @@ def multiplying_join(left: DataFrame, right: DataFrame, key: str, left_item: str
         .limit(MAX_SALTED_KEYS)
         .select("_hash", F.least(partners, F.ceil(ROWS_PER_TASK / partners)).alias("_salts"))
     )
-    salts = wide.collect()
+    salts = [row.asDict() for row in wide.collect()]
     if not salts:
         return splittable_join(left, right, key)
-    listed = left.sparkSession.createDataFrame(salts, wide.schema)
+    entries = literal(salts, f"array<{wide.schema.simpleString()}>")
+    listed = left.sparkSession.range(0, 1, 1, 1).select(F.inline(entries))
     # Adaptive execution would put the salts of a small input together again, since it goes by bytes.
     tasks = left.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE if is_small(left) else None
     return _join_with_salts(left, right, [key], "inner", listed, F.xxhash64(left_item), tasks)

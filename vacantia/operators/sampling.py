@@ -1,8 +1,11 @@
 """Repeatable samples. Which rows are kept depends on neither the cluster's size nor how files are split."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.operators.ranking import running_totals
+
 HASH_RANGE = 2**32
 
 
@@ -16,10 +19,17 @@ def sample_rows(table: DataFrame, name: str, fraction: float, seed: int) -> Data
     """Keep each row of the stored Parquet table `name` independently, by hashing the seed with its file and place.
 
     A file is known by its path below the table's folder, since bare names repeat across the folders of partitions.
+    The rows of a table with uncompacted changes have no place; they are known by their content and number among copies.
     """
-    path = F.regexp_replace("_metadata.file_path", rf"\A.*/{name}(?:\.parquet)?(?=/|\z)", "")
-    draw = F.xxhash64(F.lit(seed), path, "_metadata.row_index")
-    return table.where(F.pmod(draw, F.lit(HASH_RANGE)) < _threshold(fraction)).select(*table.columns)
+    try:
+        origin, rows = table.metadataColumn("_metadata"), table
+        path = F.regexp_replace(origin["file_path"], rf"\A.*/{name}(?:\.parquet)?(?=/|\z)", "")
+        identity = [path, origin["row_index"]]
+    except AnalysisException:
+        hashed, identity = table.withColumn("_content", F.xxhash64(*table.columns)), ["_content", "_copy"]
+        rows = running_totals(hashed, ["_content"], ["_content"], _copy=F.lit(1))
+    draw = F.xxhash64(F.lit(seed), *identity)
+    return rows.where(F.pmod(draw, F.lit(HASH_RANGE)) < _threshold(fraction)).select(*table.columns)
 
 
 def sample_by_key(rows: DataFrame, key: str, fraction: float) -> DataFrame:

@@ -12,7 +12,8 @@ from vacantia.functions.text import name_key, total_label
 from vacantia.operators.frames import count_by, histogram, total
 from vacantia.operators.joins import lookup, splittable_join
 from vacantia.operators.ranking import largest_first, top_k, top_k_per_group
-from vacantia.plans.links import industry_pairs, mean_salary, with_id, with_posting_counts
+from vacantia.plans.links import SUMS, mean_salary, stored_industry_pairs, with_id, with_posting_counts
+from vacantia.session import materialize
 from vacantia.sources.database import Database
 from vacantia.sources.tables import Source, read_table, read_tables
 
@@ -21,10 +22,7 @@ TOP = 10
 
 def title_pairs(spark: SparkSession, source: Source, salaried_only: bool = False) -> DataFrame:
     """Posting and salary totals per title and industry, from which most KPIs follow."""
-    postings, links = read_tables(spark, source, "job_postings", "job_industries")
-    if salaried_only:
-        postings = postings.where(F.col("max_salary").isNotNull())
-    return industry_pairs(postings, links, "title")
+    return stored_industry_pairs(spark, source, "title", salaried_only=salaried_only)
 
 
 def most_posted(pairs: DataFrame, k: int = TOP) -> DataFrame:
@@ -83,8 +81,7 @@ def kpi_by_employee_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def kpi_by_industry(spark: SparkSession, source: Source) -> DataFrame:
     """Postings per industry id, largest first."""
-    pairs = industry_pairs(*read_tables(spark, source, "job_postings", "job_industries"))
-    return pairs.select("industry", "cnt").orderBy(*largest_first("cnt", "industry"))
+    return stored_industry_pairs(spark, source).select("industry", "cnt").orderBy(*largest_first("cnt", "industry"))
 
 
 def kpi_by_work_type(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,10 +105,30 @@ def kpi_top_salaries_per_industry(
     return _ranking(best, source, labelled, F.asc("industry"), F.asc("rank"))
 
 
+def labelled_title_rankings(spark: SparkSession, source: Source, k: int = TOP) -> DataFrame:
+    """The `k` most posted and the `k` best-paid titles under each industry label, and which of them lead overall.
+
+    Ids without a label drop out and ids that share one merge before anything is ranked. `value` is the number of
+    postings in the ranking 'titles', and their mean salary in 'salaries'. `overall_rank` is null beyond `k`.
+    """
+    labels = read_table(spark, source, "industries").withColumnRenamed("industry_id", "industry")
+    labelled = splittable_join(title_pairs(spark, source), labels, "industry")
+    groups = labelled.groupBy("industry_name", "title").agg(*(F.sum(name).alias(name) for name in SUMS))
+    measures = [F.col("cnt").cast("double").alias("titles"), mean_salary().alias("salaries")]
+    values = groups.unpivot(["industry_name", "title"], measures, "ranking", "value").where(F.col("value").isNotNull())
+
+    order, place = largest_first("value", "title", "industry_name"), ["ranking", "industry_name", "rank"]
+    best = materialize(top_k_per_group(values, place[:2], order, k))
+    # Whatever leads overall also leads within its label.
+    leaders = top_k_per_group(best.withColumnRenamed("rank", "own_rank"), ["ranking"], order, k)
+    overall = leaders.select(*place[:2], "own_rank", "rank").toDF(*place, "overall_rank")
+    return best.join(overall, place, "left")
+
+
 def kpi_by_industry_name(spark: SparkSession, source: Source) -> DataFrame:
     """Postings per industry label, largest first. Ids without a label drop out, and ids that share one add up."""
-    postings, links, industries = read_tables(spark, source, "job_postings", "job_industries", "industries")
-    per_id = industry_pairs(postings, links).select(F.col("industry").alias("industry_id"), "cnt")
+    industries = read_table(spark, source, "industries")
+    per_id = stored_industry_pairs(spark, source).select(F.col("industry").alias("industry_id"), "cnt")
     per_label = per_id.join(industries, "industry_id").groupBy("industry_name").agg(F.sum("cnt").alias("cnt"))
     return per_label.orderBy(*largest_first("cnt", "industry_name"))
 

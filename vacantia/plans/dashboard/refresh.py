@@ -9,10 +9,12 @@ from vacantia.operators.frames import stack, total
 from vacantia.operators.ranking import largest_first, number_rows, page
 from vacantia.plans.dashboard import kpis
 from vacantia.plans.links import with_id
-from vacantia.plans.loading.loads import full_refresh
+from vacantia.plans.loading.loads import full_refresh, row_counts
+from vacantia.plans.loading.updates import apply_files
+from vacantia.schemas import FEEDS
 from vacantia.session import discard, materialize, run_together
 from vacantia.sources.database import Database
-from vacantia.sources.delivery import SourceFolder
+from vacantia.sources.feeds import Offer
 from vacantia.sources.results import ResultStore
 from vacantia.sources.tables import Source, read_tables
 
@@ -76,12 +78,37 @@ def _numbered_kpi(spark: SparkSession, source: Source, name: str, pairs: DataFra
     return number_rows(kpis.kpi_by_work_type(spark, source), largest_first("cnt", "work_type"))
 
 
-def files_to_dashboard(spark: SparkSession, folder: SourceFolder, database: Database | str) -> DataFrame:
+def renew_dashboard(spark: SparkSession, database: Database) -> DataFrame:
+    """`dashboard_refresh` after the tables have changed: earlier results are out of date, however young they are."""
+    return dashboard_refresh(spark, database, ResultStore(database, max_age_seconds=0))
+
+
+def with_summary(dashboard: DataFrame, summary: DataFrame, *labels: str) -> DataFrame:
+    """Put a job's own few counts before the stacked KPIs as kpi 0, each a `value` with its `position` and `labels`."""
+    return stack([summary.select(F.lit(0).alias("kpi"), "position", *labels, "value"), dashboard]).select(
+        "kpi", "position", *labels, *dashboard.columns[2:]
+    )
+
+
+def files_to_dashboard(spark: SparkSession, folder: Offer, database: Database | str) -> DataFrame:
     """The whole run: rebuild the database from the delivered files in `folder`, then store and return its KPIs."""
-    database = database if isinstance(database, Database) else Database(spark, database)
+    database = Database.of(spark, database)
     full_refresh(spark, folder, database)
-    # Results from before the reload are out of date, however young they are.
-    return dashboard_refresh(spark, database, ResultStore(database, max_age_seconds=0))
+    return renew_dashboard(spark, database)
+
+
+def apply_delivery(spark: SparkSession, folder: Offer, database: Database | str) -> DataFrame:
+    """The daily run: apply the files in `folder` that are new to the database, then store and return its KPIs.
+
+    `apply_files` has the rules. The KPIs are renewed even if no file was new, since an earlier run may have stopped
+    before it got to them. Eight further rows with kpi 0 give each `table_name` its number of rows as `value`.
+    """
+    database, tables = Database.of(spark, database), sorted(FEEDS)
+    apply_files(spark, folder, database)
+    sizes = row_counts(database, tables).withColumns(
+        {"position": F.array_position(F.lit(tables), F.col("table_name")), "value": F.col("row_count")}
+    )
+    return with_summary(renew_dashboard(spark, database), sizes, "table_name")
 
 
 def empty_result_check(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """The dashboard's results in DuckDB SQL, with the plain joins that the Spark jobs avoid."""
 
+from collections.abc import Mapping
+
 from vacantia.plans.sql import PAIRS, name_key
 
 TOP_TITLES = f"""
@@ -120,3 +122,35 @@ EMPTY_KPIS = " UNION ALL ".join(
     f"SELECT {kpi} AS kpi, count(*) = 0 AS is_empty FROM ({statement})"
     for kpi, (statement, _, _) in enumerate(_KPIS, start=1)
 )
+
+LABELLED_TITLE_RANKINGS = f"""
+WITH labelled AS (SELECT industry_name, title, max_salary FROM {PAIRS} JOIN industries USING (industry_id)),
+measured AS (
+    SELECT 'titles' AS ranking, industry_name, title, CAST(count(*) AS DOUBLE) AS value FROM labelled GROUP BY ALL
+    UNION ALL
+    SELECT 'salaries', industry_name, title, avg(max_salary) FROM labelled WHERE max_salary IS NOT NULL GROUP BY ALL
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY ranking ORDER BY value DESC, title NULLS LAST, industry_name) AS place
+    FROM measured
+)
+SELECT ranking, industry_name, row_number() OVER (PARTITION BY ranking, industry_name ORDER BY place) AS rank,
+       title, value, CASE WHEN place <= 10 THEN place END AS overall_rank
+FROM placed
+QUALIFY rank <= 10
+"""
+
+
+def kpis_with_summary(tables: Mapping[str, str], summary: str, *labels: str) -> str:
+    """The stacked KPIs, and a `summary` of `labels` and values as kpi 0, over `tables` given by statements."""
+    derived = ", ".join(f"new_{table} AS MATERIALIZED ({statement})" for table, statement in tables.items())
+    listed = ", ".join(labels)
+    return f"""
+    WITH {derived}
+    SELECT kpi, position, {listed}, title, industry, employee_count, work_type, CAST(value AS DOUBLE) AS value
+    FROM (
+        SELECT 0 AS kpi, row_number() OVER (ORDER BY {listed}) AS position, * FROM ({summary})
+        UNION ALL BY NAME
+        FROM (WITH {", ".join(f"{table} AS (FROM new_{table})" for table in tables)} {STACKED_KPIS})
+    )
+    """

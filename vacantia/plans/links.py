@@ -1,17 +1,28 @@
 """How the tables relate. Nothing in them is unique, so links are reduced to counts or distinct keys before a join."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import name_key
-from vacantia.operators.frames import count_by
-from vacantia.operators.joins import lookup, multiplying_join, salted_join, splittable_join
+from vacantia.operators.frames import count_by, stack
+from vacantia.operators.joins import joins_evenly, lookup, multiplying_join, salted_join, splittable_join
+from vacantia.sources.tables import Source, read_for_join
+
+SUMS = ("cnt", "salaries", "salary_sum")
 
 
 def with_id(rows: DataFrame, key: str = "job_id") -> DataFrame:
     return rows.where(F.col(key).isNotNull())
 
 
+def most_viewed_first() -> list[Column]:
+    """The order of a job's sightings, the latest first: views only grow."""
+    return [
+        *(F.desc_nulls_last(column) for column in ("views", "closed_time", "max_salary")),
+        *(F.asc_nulls_last(column) for column in ("title", "company_name")),
+    ]
+
+
 def job_values(children: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct (job_id, `name`) pairs without nulls in a child table of the postings."""
     return children.select("job_id", F.col(column).alias(name)).dropna().distinct()
@@ -24,7 +35,11 @@ def industry_links(job_industries: DataFrame) -> DataFrame:
 
 def posting_sums(postings: DataFrame, *by: Column | str) -> DataFrame:
     """Per job_id and `by`: its rows as `cnt`, and the number of `salaries` among them with their `salary_sum`."""
-    return with_id(postings).groupBy("job_id", *by).agg(
+    return _sums(with_id(postings), "job_id", *by)
+
+
+def _sums(rows: DataFrame, *by: Column | str) -> DataFrame:
+    return rows.groupBy(*by).agg(
         F.count("*").alias("cnt"), F.count("max_salary").alias("salaries"), F.sum("max_salary").alias("salary_sum")
     )
 
@@ -35,18 +50,33 @@ def paired_sums(sums: DataFrame, links: DataFrame, *by: str) -> DataFrame:
         paired = multiplying_join(sums, links, "job_id", by[0], "industry")
     else:
         paired = splittable_join(sums, links, "job_id")
-    weighted = (F.sum(F.col(name) * F.col("links")).alias(name) for name in ("cnt", "salaries", "salary_sum"))
+    weighted = (F.sum(F.col(name) * F.col("links")).alias(name) for name in SUMS)
     return paired.groupBy(*by, "industry").agg(*weighted)
 
 
-def industry_pairs(postings: DataFrame, job_industries: DataFrame, *by: str) -> DataFrame:
+def industry_pairs(postings: DataFrame, job_industries: DataFrame, *by: str, colocated: bool = False) -> DataFrame:
     """Totals over all pairs of a posting row and a link row with the same job_id, per `by` and industry.
 
-    Repeats on both sides multiply, as in a plain join, but the pairs themselves are never produced.
+    Repeats on both sides multiply. Where they would overload a plain join, both sides are counted first and the
+    counts multiplied, so that the pairs themselves are never produced. `colocated` tables have no such repeats.
     """
+    if colocated or joins_evenly(postings, job_industries, "job_id"):
+        return _sums(postings.join(job_industries, "job_id"), *by, F.col("industry_id").alias("industry"))
     return paired_sums(posting_sums(postings, *by), industry_links(job_industries), *by)
 
 
+def stored_industry_pairs(spark: SparkSession, source: Source, *by: str, salaried_only: bool = False) -> DataFrame:
+    """`industry_pairs` of the source's tables. If these are bucketed, only the buckets of hot ids are shuffled."""
+    wanted = F.col("max_salary").isNotNull() if salaried_only else F.lit(True)
+    totals = [
+        industry_pairs(postings.where(wanted), links, *by, colocated=colocated)
+        for (postings, links), colocated in read_for_join(spark, source, "job_id", "job_postings", "job_industries")
+    ]
+    if len(totals) == 1:
+        return totals[0]
+    return stack(totals).groupBy(*by, "industry").agg(*(F.sum(name).alias(name) for name in SUMS))
+
+
 def mean_salary() -> Column:
     """`avg_salary` from the totals of `industry_pairs`; null without salaries."""
     return F.try_divide("salary_sum", "salaries").alias("avg_salary")

@@ -1,139 +1,180 @@
 """Loading a source folder into a database. Every load can be rerun, or restarted after a stop at any point.
 
-Beside the tables that they fill, the loads keep two kinds of records for whoever looks after the feeds:
-`<feed>_load_history` has a verdict for each CSV file of each load, and `<feed>_rejects` the malformed JSON documents.
+Beside the tables that they fill, the loads keep records for whoever looks after the feeds: a verdict on each file (see
+`ledger`), and the malformed JSON documents in `<feed>_rejects`.
 """
 
 import logging
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.operators.frames import count_by, empty, stack
-from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, SCHEMAS, TYPED_TABLES, columns_of
+from vacantia.operators.frames import count_by, stack
+from vacantia.plans.loading.ledger import judge_files, new_batch, record_verdicts
+from vacantia.schemas import CSV_FEEDS, INDUSTRY_LABELS, JSON_FEEDS, TYPED_TABLES, columns_of
 from vacantia.session import discard, materialize, run_together
 from vacantia.sources import csv_feeds, json_feeds
+from vacantia.sources.buckets import Buckets
+from vacantia.sources.changes import table_rows
 from vacantia.sources.database import Database
-from vacantia.sources.delivery import FeedFiles, SourceFolder
+from vacantia.sources.delivery import Delivery, FeedFiles, SourceFolder
+from vacantia.sources.feeds import Feed, Offer, open_feed
+from vacantia.sources.json_files import JsonFiles
 from vacantia.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
-REFUSALS_NAMED_IN_LOG = 20
-
-# A backlog is appended in steps of this many files, each committed on its own.
-FILES_PER_APPEND = 10_000
+# Three of the five KPIs join these tables, so a refresh stores them in the same buckets.
+JOINED_BY_JOB = ("job_postings", "job_industries")
 
 
 def landing_table(feed: str) -> str:
     return f"{feed}_json"
 
 
+def chunks_table(feed: str) -> str:
+    return f"{feed}_json_chunks"
+
+
 def rejects_table(feed: str) -> str:
     return f"{feed}_rejects"
 
 
-def history_table(feed: str) -> str:
-    return f"{feed}_load_history"
+def parse_once(files: Feed, only: Sequence[str] | None = None) -> DataFrame:
+    """Parse a feed's files and stage them, so that the verdicts and the rows come from the same single parse."""
+    if files.feed in CSV_FEEDS:
+        origin = ("file_name", "delivered_at", "record_no", "is_header", "bad")
+        parsed = csv_feeds.bind_records(files.csv_records(only), files.feed).select(*origin, *columns_of(files.feed))
+    else:
+        parsed = files.parsed_documents(only)
+    staged = materialize(parsed)
+    files.release()
+    return staged
 
 
-def new_batch() -> str:
-    return f"load_{uuid.uuid4().hex}"
+def load_csv_feed(
+    spark: SparkSession, folder: Offer, database: Database, feed: str, buckets: Buckets | None = None
+) -> DataFrame:
+    """Replace a table by the rows of its feed's undamaged CSV files, and return it as stored."""
+    bound, batch = parse_once(open_feed(spark, folder, feed)), new_batch()
+    accepted = csv_feeds.accepted_records(bound, judge_files(database, bound, feed, batch))
+    stored = database.replace(feed, table_rows(accepted, feed), batch=batch, buckets=buckets)
+    discard(bound)
+    return stored
 
 
-def judge_files(database: Database, bound: DataFrame, feed: str, batch: str) -> DataFrame:
-    """Add a verdict on each file to the feed's load history, warn about the refused ones and return the verdicts."""
-    verdicts = csv_feeds.file_verdicts(bound).withColumns({"batch": F.lit(batch), "judged_at": F.current_timestamp()})
-    stored = database.append(history_table(feed), verdicts, batch=batch)
-    refused = stored.where(F.col("status") == "refused").orderBy("file_name")
-    for file in refused.take(REFUSALS_NAMED_IN_LOG):
-        log.warning(
-            "Refused %s: %d bad record(s), the first is no. %d; %s.%s lists all refused files",
-            file.file_name,
-            file.bad_records,
-            file.first_bad_record,
-            database.name,
-            history_table(feed),
-        )
-    return stored
+def side_tables(database: Database, parsed: DataFrame, feed: str) -> dict[str, DataFrame]:
+    """What a JSON feed keeps besides its typed table, by table. Chunks get a table only once there are any."""
+    rejects, chunks = parsed.agg(F.count_if(F.col("outcome") == "rejected"), F.count_if("chunked")).first()
+    if rejects:
+        log.warning("Set %d malformed document(s) aside in %s.%s", rejects, database.name, rejects_table(feed))
+    tables = {landing_table(feed): json_feeds.landing_rows(parsed), rejects_table(feed): json_feeds.rejected(parsed)}
+    if chunks or database.has(chunks_table(feed)):
+        tables[chunks_table(feed)] = json_feeds.chunk_rows(parsed)
+    return tables
 
 
-def parse_once(records: DataFrame, feed: str) -> DataFrame:
-    """Bind CSV records and stage them, so that the verdicts and the rows come from the same single parse."""
-    origin = ("file_name", "delivered_at", "record_no", "is_header", "bad")
-    return materialize(csv_feeds.bind_records(records, feed).select(*origin, *columns_of(feed)))
+def read_landed(database: Database, feed: str) -> DataFrame:
+    """The feed's stored documents, with those that are too large for its landing table in chunks."""
+    landing = database.read(landing_table(feed))
+    whole = landing.where(F.col("data").isNotNull()).withColumn("first_element", F.lit(0).cast("long"))
+    return stack([whole, database.read(chunks_table(feed))]) if database.has(chunks_table(feed)) else whole
 
 
-def load_csv_feed(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
-    """Replace a table by the rows of its feed's undamaged CSV files, and return it as stored."""
-    bound = parse_once(FeedFiles(spark, folder, feed).csv_records(), feed)
-    batch = new_batch()
-    verdicts = judge_files(database, bound, feed, batch)
-    stored = database.replace(feed, csv_feeds.accepted_rows(bound, verdicts, feed), batch=batch)
-    discard(bound)
+def land_json_documents(
+    spark: SparkSession, folder: Offer, database: Database, feeds: Sequence[str] = JSON_FEEDS
+) -> DataFrame:
+    """Land the JSON feeds and list each kept document: its `kind`, and for an array its number of `elements`."""
+
+    def land(feed: str) -> DataFrame:
+        parsed = parse_once(open_feed(spark, folder, feed))
+        stored = _land(database, parsed, feed)
+        discard(parsed)
+        return json_feeds.outline(stored.withColumn("feed", F.lit(feed)))
+
+    return stack(run_together(spark, land, feeds))
+
+
+def load_json_feed(
+    spark: SparkSession, folder: Offer, database: Database, feed: str, buckets: Buckets | None = None
+) -> DataFrame:
+    """Land a JSON feed, replace its typed table from the stored landing table, and return it as stored."""
+    parsed = parse_once(open_feed(spark, folder, feed))
+    stored = _land_and_flatten(database, parsed, feed, buckets)
+    discard(parsed)
     return stored
 
 
-def append_new_files(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
-    """Append the feed's CSV files that the table doesn't hold yet, and return the whole table.
+def load_json_any_layout(spark: SparkSession, folder: SourceFolder, database: Database | str) -> DataFrame:
+    """Replace the four JSON tables from files whose names don't tell whether they hold one document or one per line.
 
-    Files already loaded aren't opened, and a refused file gets a new chance in case it was repaired. A verdict is
-    written before its rows, and counts only once the table has the batch that it names. So one rename commits both,
-    and no stop can lose or double a file. Merges keep that record, and the files that they took count as loaded.
+    A file whose text is one well-formed document has the `layout` 'whole'. Any other has 'lines', and all of these
+    that are well-formed load. Returns per feed and file how many documents were `landed` and `rejected`, the rows
+    `flattened` from them, and the `first_rejected_line`.
     """
-    files = FeedFiles(spark, folder, feed)
-    offered = files.listing().select("file_name")
-    if database.has(history_table(feed)):
-        committed = spark.createDataFrame([(batch,) for batch in database.absorbed_batches(feed)], "batch string")
-        loaded = database.read(history_table(feed)).where(F.col("status") == "loaded").join(committed, "batch")
-        offered = offered.join(loaded, "file_name", "left_anti")
-    if not database.has(feed):
-        database.replace(feed, empty(spark, SCHEMAS[feed]))
-
-    for new_files in _in_steps(offered):
-        bound = parse_once(files.csv_records(only=new_files), feed)
-        batch = new_batch()
-        verdicts = judge_files(database, bound, feed, batch)
-        if not verdicts.where(F.col("status") == "loaded").isEmpty():
-            database.append(feed, csv_feeds.accepted_rows(bound, verdicts, feed), batch=batch)
-        discard(bound)
-    return database.read(feed)
-
-
-def _in_steps(files: DataFrame) -> Iterator[list[str]]:
-    """All file names in order, never more than FILES_PER_APPEND at a time."""
-    remaining = files
-    while names := [row.file_name for row in remaining.orderBy("file_name").take(FILES_PER_APPEND)]:
-        yield names
-        if len(names) < FILES_PER_APPEND:
-            return
-        remaining = files.where(F.col("file_name") > names[-1])
-
-
-def land_json_feed(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
-    """Replace a feed's landing table by its well-formed documents, set the malformed aside, and return the former."""
-    parsed = materialize(json_feeds.parse_documents(FeedFiles(spark, folder, feed).json_documents()))
-    writes = {landing_table(feed): json_feeds.landed(parsed), rejects_table(feed): json_feeds.rejected(parsed)}
-    landing, rejects = run_together(spark, lambda table: database.replace(table, writes[table]), writes)
-    discard(parsed)
-    if count := rejects.count():
-        log.warning("Set %d malformed document(s) aside in %s.%s", count, database.name, rejects_table(feed))
-    return landing
+    database, delivery = Database.of(spark, database), replace(Delivery.of(folder), any_layout=True)
+    first_rejected = F.min(F.when(F.col("outcome") == "rejected", F.col("line_no"))).alias("first_rejected_line")
 
+    def load(feed: str) -> DataFrame:
+        parsed = parse_once(JsonFiles(spark, delivery, feed))
+        _land_and_flatten(database, parsed, feed)
+        outcomes = materialize(json_feeds.outcomes_per_file(parsed, F.first("layout").alias("layout"), first_rejected))
+        discard(parsed)
+        return outcomes.select("feed", "file_name", "layout", "landed", "rejected", "flattened", "first_rejected_line")
 
-def land_json_documents(
-    spark: SparkSession, folder: SourceFolder, database: Database, feeds: Sequence[str] = JSON_FEEDS
-) -> DataFrame:
-    """Land the JSON feeds and list each kept document: its `kind`, and for an array its number of `elements`."""
-    landings = run_together(spark, lambda feed: land_json_feed(spark, folder, database, feed), feeds)
-    return stack(json_feeds.outline(landing.withColumn("feed", F.lit(feed))) for feed, landing in zip(feeds, landings))
+    return stack(run_together(spark, load, JSON_FEEDS))
 
 
-def load_json_feed(spark: SparkSession, folder: SourceFolder, database: Database, feed: str) -> DataFrame:
-    """Land a JSON feed, replace its typed table from the stored landing table, and return it as stored."""
-    return database.replace(feed, json_feeds.shred(land_json_feed(spark, folder, database, feed), feed))
+def load_large_json_arrays(spark: SparkSession, folder: SourceFolder, database: Database | str) -> DataFrame:
+    """Replace the four JSON tables from files that each hold one array of any size, which many tasks read together.
+
+    Nothing is landed. A file that isn't one well-formed array adds no row; it is refused, and `<feed>_rejects` has its
+    beginning and its fault. Returns each element's feed, file and `position` from 1, and its table's first two
+    columns as `id` and `value`.
+    """
+    database = Database.of(spark, database)
+
+    def load(feed: str) -> DataFrame:
+        files, batch = JsonFiles(spark, folder, feed), new_batch()
+        if arrays := files.parsed_arrays():
+            files.release()
+            _report_arrays(database, arrays.files, feed, batch)
+        chunks = arrays.chunks if arrays else json_feeds.landed(files.parsed_documents())
+        records = json_feeds.extract(json_feeds.flatten(chunks), feed)
+        database.replace(feed, table_rows(records, feed), batch=batch)
+        shown = records.select(F.lit(feed), "file_name", F.col("element_no") + 1, *columns_of(feed)[:2])
+        return shown.toDF("feed", "file_name", "position", "id", "value")
+
+    return stack(run_together(spark, load, JSON_FEEDS))
+
+
+def _land(database: Database, parsed: DataFrame, feed: str) -> DataFrame:
+    writes = side_tables(database, parsed, feed)
+    run_together(database.spark, lambda table: database.replace(table, writes[table]), writes)
+    return read_landed(database, feed)
+
+
+def _land_and_flatten(database: Database, parsed: DataFrame, feed: str, buckets: Buckets | None = None) -> DataFrame:
+    records, batch = json_feeds.extract(json_feeds.flatten(_land(database, parsed, feed)), feed), new_batch()
+    judge_files(database, parsed, feed, batch)
+    return database.replace(feed, table_rows(records, feed), batch=batch, buckets=buckets)
+
+
+def _report_arrays(database: Database, files: DataFrame, feed: str, batch: str) -> None:
+    is_faulty = F.col("fault").isNotNull()
+    rejects = files.where(is_faulty).select("file_name", F.lit(1).cast("long"), F.lit(feed), "opening", "fault")
+    database.replace(rejects_table(feed), rejects.toDF("file_name", "line_no", "feed", "document", "reason"))
+    verdicts = files.select(
+        "file_name",
+        F.lit(1).cast("long").alias("records"),
+        is_faulty.cast("long").alias("bad_records"),
+        F.when(is_faulty, 1).cast("long").alias("first_bad_record"),
+        "delivered_at",
+        F.when(is_faulty, "refused").otherwise("loaded").alias("status"),
+    )
+    record_verdicts(database, verdicts, feed, batch)
 
 
 def write_industries(spark: SparkSession, database: Database) -> DataFrame:
@@ -152,12 +193,14 @@ def load_industries(spark: SparkSession, source: Source, database: Database | No
     return industries.join(count_by(listed, "industry_id", name="links"), "industry_id", "left").fillna(0, ["links"])
 
 
-def load_table(spark: SparkSession, folder: SourceFolder, database: Database, table: str) -> DataFrame:
+def load_table(
+    spark: SparkSession, folder: Offer, database: Database, table: str, buckets: Buckets | None = None
+) -> DataFrame:
     """Replace any of the typed tables in the way that suits it."""
     if table in CSV_FEEDS:
-        return load_csv_feed(spark, folder, database, table)
+        return load_csv_feed(spark, folder, database, table, buckets)
     if table in JSON_FEEDS:
-        return load_json_feed(spark, folder, database, table)
+        return load_json_feed(spark, folder, database, table, buckets)
     if table == "industries":
         return write_industries(spark, database)
     raise ValueError(f"{table!r} is none of {TYPED_TABLES}")
@@ -171,24 +214,27 @@ def archive_delivery(spark: SparkSession, folder: SourceFolder, database: Databa
     records = (FeedFiles(spark, folder, feed).csv_records().withColumn("feed", F.lit(feed)) for feed in CSV_FEEDS)
     archives = {
         "csv_records": stack(records).select(*columns_of("csv_records")),
-        "json_documents": stack(FeedFiles(spark, folder, feed).json_documents() for feed in JSON_FEEDS),
+        "json_documents": stack(JsonFiles(spark, folder, feed).json_documents() for feed in JSON_FEEDS),
     }
     run_together(spark, lambda table: database.replace(table, archives[table]), archives)
-    return _row_counts(database, archives)
+    return row_counts(database, archives)
 
 
-def full_refresh(spark: SparkSession, folder: SourceFolder, database: Database | str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: Offer, database: Database | str, bucketed: bool = True) -> DataFrame:
     """Rebuild all thirteen tables from the files in `folder`, and return each one's `row_count` as stored.
 
     The database, given by name or opened already, is created if it is absent. The feeds load side by side, and
-    each table keeps its old rows until the new ones are complete.
+    each table keeps its old rows until the new ones are complete. If `bucketed`, postings and their industry links
+    are shuffled by job_id once now, so that no later join of the two has to.
     """
-    database = database if isinstance(database, Database) else Database(spark, database)
-    run_together(spark, lambda table: load_table(spark, folder, database, table), TYPED_TABLES)
-    return _row_counts(database, (*TYPED_TABLES, *map(landing_table, JSON_FEEDS)))
+    database = Database.of(spark, database)
+    buckets = Buckets.for_size("job_id", open_feed(spark, folder, "job_postings").size()) if bucketed else None
+    layouts = dict.fromkeys(JOINED_BY_JOB, buckets)
+    run_together(spark, lambda table: load_table(spark, folder, database, table, layouts.get(table)), TYPED_TABLES)
+    return row_counts(database, (*TYPED_TABLES, *map(landing_table, JSON_FEEDS)))
 
 
-def _row_counts(database: Database, tables: Iterable[str]) -> DataFrame:
+def row_counts(database: Database, tables: Iterable[str]) -> DataFrame:
     return stack(
         database.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")) for table in tables
     )

@@ -1,99 +1,52 @@
-"""Merging a delivery into a stored table, so that new and changed rows need no full reload."""
-
-from collections.abc import Sequence
+"""Merging all of a feed's files into a stored table, and showing what became of each row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vacantia.operators.frames import empty
 from vacantia.operators.joins import lookup
-from vacantia.operators.ranking import first_per_group
-from vacantia.plans.links import with_id
-from vacantia.plans.loading.loads import judge_files, new_batch, parse_once, rejects_table
-from vacantia.schemas import SCHEMAS
-from vacantia.session import discard, materialize
-from vacantia.sources import csv_feeds, json_feeds
+from vacantia.plans.loading.ledger import new_batch
+from vacantia.plans.loading.updates import admitted_records, merge_changes
+from vacantia.schemas import MERGE_KEYS, SCHEMAS
+from vacantia.sources.changes import table_rows
 from vacantia.sources.database import Database
-from vacantia.sources.delivery import FeedFiles, SourceFolder, archived_csv_records, archived_json_documents
+from vacantia.sources.feeds import ArchivedFeed, Feed, Offer, open_feed
 from vacantia.sources.tables import Source, read_table
 
-MERGEABLE = ("job_postings", "companies")
-
+MERGEABLE = tuple(MERGE_KEYS)
 
-def merge(
-    database: Database, table: str, target: DataFrame, changes: DataFrame, key: str, age: Sequence[str], batch: str
-) -> DataFrame:
-    """Store `target` with each key's rows replaced by its newest change, and return it with each row's `action`.
 
-    The change with the greatest `age` columns wins, and changes without a key are ignored. The action is 'kept',
-    'replaced' or 'inserted'. The old table stays in place until the new one is complete, and merging the same
-    changes again changes nothing.
+def merge_files(spark: SparkSession, folder: Offer, database: Database, table: str) -> DataFrame:
+    """Merge the files in `folder` into the database's `job_postings` or `companies`, and return the whole table.
 
-    If the database has the table, `target` must be its rows. Only their keys are read to find what is replaced, and
-    changes that are all new are appended without touching a stored file.
+    Per id the newest change wins, also against earlier merges: by time of delivery, then file name, then place in the
+    file. Each row's `action` is 'kept', 'replaced' or 'inserted'. Refused files and malformed documents change nothing.
     """
-    newest_first = [F.desc(column) for column in ("delivered_at", "file_name", *age)]
-    winners = materialize(first_per_group(with_id(changes, key), [key], newest_first).select(*target.columns))
-    replaced = materialize(lookup(target.select(key), winners.select(key), key, "left_semi").distinct())
-    if database.has(table) and replaced.isEmpty():
-        database.append(table, winners, batch=batch)
-    else:
-        merged = lookup(target, replaced, key, "left_anti").unionByName(winners)
-        database.replace(table, merged, batch=batch, derived=True)
-
-    stored, known = database.read(table), replaced.withColumn("action", F.lit("replaced"))
-    actions = winners.select(key).join(known, key, "left").fillna("inserted", ["action"])
-    return lookup(stored, actions, key, "left").select(
-        *target.columns, F.coalesce("action", F.lit("kept")).alias("action")
-    )
-
-
-def merge_postings(database: Database, target: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge posting CSV records by job_id. Refused files change nothing, and go into the load history."""
-    bound, batch = parse_once(records, "job_postings"), new_batch()
-    changes = csv_feeds.accepted_records(bound, judge_files(database, bound, "job_postings", batch))
-    merged = merge(database, "job_postings", target, changes, "job_id", ["record_no"], batch)
-    discard(bound)
-    return merged
-
-
-def merge_companies(database: Database, target: DataFrame, documents: DataFrame) -> DataFrame:
-    """Merge company JSON documents by company_id. Malformed documents change nothing, and are set aside."""
-    parsed, batch = materialize(json_feeds.parse_documents(documents)), new_batch()
-    rejects, quarantine = json_feeds.rejected(parsed), rejects_table("companies")
-    if database.has(quarantine):
-        rejects = rejects.subtract(database.read(quarantine))
-    database.append(quarantine, rejects, batch=batch)
-    changes = json_feeds.extract(json_feeds.flatten(json_feeds.landed(parsed)), "companies")
-    merged = merge(database, "companies", target, changes, "company_id", ["line_no", "element_no"], batch)
-    discard(parsed)
-    return merged
-
-
-def merge_files(spark: SparkSession, folder: SourceFolder, database: Database, table: str) -> DataFrame:
-    """Merge the files in `folder` into the database's `job_postings` or `companies`."""
     if table not in MERGEABLE:
         raise ValueError(f"Only {MERGEABLE} have an id to merge by, not {table!r}")
-    target = database.read(table) if database.has(table) else empty(spark, SCHEMAS[table])
-    files = FeedFiles(spark, folder, table)
-    if table == "job_postings":
-        return merge_postings(database, target, files.csv_records())
-    return merge_companies(database, target, files.json_documents())
+    if not database.has(table):
+        database.replace(table, empty(spark, SCHEMAS[table]))
+    return _merge(database, open_feed(spark, folder, table))
 
 
 def upsert_job_postings(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
     """Merge the source's delivered postings into the database's table, which starts as a copy of the source's."""
-    database = database or Database.scratch(spark)
-    records = archived_csv_records(spark, source, "job_postings")
-    return merge_postings(database, _target(spark, source, database, "job_postings"), records)
+    return _upsert(spark, source, database or Database.scratch(spark), "job_postings")
 
 
 def upsert_companies(spark: SparkSession, source: Source, database: Database | None = None) -> DataFrame:
     """Merge the source's delivered companies into the database's table, which starts as a copy of the source's."""
-    database = database or Database.scratch(spark)
-    documents = archived_json_documents(spark, source, "companies")
-    return merge_companies(database, _target(spark, source, database, "companies"), documents)
+    return _upsert(spark, source, database or Database.scratch(spark), "companies")
+
+
+def _upsert(spark: SparkSession, source: Source, database: Database, table: str) -> DataFrame:
+    if not database.has(table):
+        database.replace(table, read_table(spark, source, table))
+    return _merge(database, ArchivedFeed.of(spark, source, table))
 
 
-def _target(spark: SparkSession, source: Source, database: Database, table: str) -> DataFrame:
-    return read_table(spark, database if database.has(table) else source, table)
+def _merge(database: Database, files: Feed) -> DataFrame:
+    table, batch = files.feed, new_batch()
+    with admitted_records(database, files, batch) as records:
+        actions = merge_changes(database, table, table_rows(records, table), batch)
+    key = MERGE_KEYS[table]
+    return lookup(database.read(table), actions.select(key, "action"), key, "left").fillna("kept", ["action"])

@@ -66,7 +66,8 @@ def with_delivered_skills(spark: SparkSession, source: Source, database: Databas
 
 def landed_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Each well-formed document as it would be landed, written out as compact JSON with sorted keys."""
-    return _landing(spark, source).select("file_name", "line_no", "feed", F.to_json("data").alias("data"))
+    compact = json_feeds.compact_documents(archived_json_documents(spark, source))
+    return compact.select("file_name", "line_no", "feed", "data")
 
 
 def document_outcomes(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StructField
 
-from vacantia.plans.sql import DECIMAL_NUMBER, name_key, number
+from vacantia.plans.sql import DECIMAL_NUMBER, MOST_VIEWED_FIRST, name_key, number
 from vacantia.schemas import FEEDS_BOUND_BY_NAME, INDUSTRY_LABELS, JSON_FEEDS, SCHEMAS, columns_of
 
 _FIELDS = """list_transform(
@@ -159,3 +159,26 @@ MERGED_COMPANIES = _merged(
     shredded("companies", "delivered_at", "file_name", "line_no", "element_no"),
     "line_no DESC, element_no DESC",
 )
+
+_TRACKED = "company_name, title, max_salary, closed_time"
+
+POSTING_VERSIONS = f"""
+WITH sightings AS (
+    SELECT job_id, {_TRACKED}, make_timestamp(epoch_us(delivered_at)) AS delivered_at, file_name, record_no
+    FROM ({accepted_records("job_postings")})
+    UNION ALL
+    SELECT job_id, {_TRACKED}, NULL, NULL, NULL
+    FROM job_postings
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {MOST_VIEWED_FIRST}) = 1
+),
+compared AS (
+    SELECT *, row_number() OVER seen AS place, ({_TRACKED}) IS DISTINCT FROM lag(({_TRACKED})) OVER seen AS opens
+    FROM sightings
+    WHERE job_id IS NOT NULL
+    WINDOW seen AS (PARTITION BY job_id ORDER BY delivered_at NULLS FIRST, file_name, record_no)
+)
+SELECT job_id, version, {_TRACKED}, first(delivered_at ORDER BY place) AS valid_from,
+       lead(valid_from) OVER (PARTITION BY job_id ORDER BY version) AS valid_to, count(*) AS sightings
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY job_id ORDER BY place) AS version FROM compared)
+GROUP BY job_id, version, {_TRACKED}
+"""

@@ -35,3 +35,8 @@ QUALIFY row_number() OVER (
     PARTITION BY company_id ORDER BY time_recorded DESC, employee_count DESC, follower_count DESC NULLS LAST
 ) = 1
 """
+
+MOST_VIEWED_FIRST = """
+views DESC NULLS LAST, closed_time DESC NULLS LAST, max_salary DESC NULLS LAST,
+title NULLS LAST, company_name NULLS LAST
+"""

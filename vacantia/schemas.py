@@ -72,7 +72,11 @@ SCHEMAS = {
 # A feed is named after the table that its files fill.
 CSV_FEEDS = ("job_postings", "benefits", "employee_counts", "job_skills")
 JSON_FEEDS = ("companies", "company_industries", "company_specialities", "job_industries")
-TYPED_TABLES = (*CSV_FEEDS, *JSON_FEEDS, "industries")
+FEEDS = (*CSV_FEEDS, *JSON_FEEDS)
+TYPED_TABLES = (*FEEDS, "industries")
+
+# The tables in which a delivered row replaces those of its id. All others only grow.
+MERGE_KEYS = {"job_postings": "job_id", "companies": "company_id"}
 
 # Feeds whose header says which column is which. The others come in their table's column order.
 FEEDS_BOUND_BY_NAME = ("job_postings",)

@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import VariantType
 
 from vacantia.sources import filesystem
 
@@ -29,6 +30,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet is read in batches of thousands of rows, but a batch never spans two row groups.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 32,
+}
+
 _materialized_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -50,13 +58,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, large_rows: bool = False) -> None:
+    """Write to a new folder. Rows with a variant count as large, since each may hold a whole document."""
+    large_rows |= any(isinstance(field.dataType, VariantType) for field in rows.schema)
+    rows.write.options(**(SMALL_ROW_GROUPS if large_rows else {})).parquet(folder)
+
+
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives Spark the real size to plan with.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder, large_rows)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _materialized_folders[stored] = folder
     return stored

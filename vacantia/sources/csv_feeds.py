@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -11,7 +11,7 @@ from vacantia.functions.csv import field_text, fields_of, is_garbled, split_mark
 from vacantia.functions.numbers import convert
 from vacantia.operators.frames import with_costly_column
 from vacantia.operators.joins import lookup
-from vacantia.schemas import FEEDS_BOUND_BY_NAME, SCHEMAS, columns_of
+from vacantia.schemas import FEEDS_BOUND_BY_NAME, SCHEMAS
 
 
 def bind_records(records: DataFrame, feed: str) -> DataFrame:
@@ -44,7 +44,7 @@ def bind_records(records: DataFrame, feed: str) -> DataFrame:
     return texts.withColumns({**typed, "field_count": F.size(fields), "bad": bad}).drop("marked", "fields")
 
 
-def file_verdicts(bound: DataFrame) -> DataFrame:
+def file_verdicts(bound: DataFrame, *further: Column) -> DataFrame:
     """Per file: its data `records`, `bad_records`, `first_bad_record` and `status`, 'loaded' or 'refused'.
 
     Under a bad header no field has a meaning, so the header is then the only bad record.
@@ -56,6 +56,7 @@ def file_verdicts(bound: DataFrame) -> DataFrame:
             F.count_if(~is_header).alias("records"),
             F.when(F.bool_or(is_header & bad), 1).otherwise(F.count_if(bad)).alias("bad_records"),
             F.min(F.when(bad, F.col("record_no"))).alias("first_bad_record"),
+            *further,
         )
         .withColumn("status", F.when(F.col("bad_records") > 0, "refused").otherwise("loaded"))
     )
@@ -65,8 +66,3 @@ def accepted_records(bound: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The data records of the files that aren't refused."""
     refused = verdicts.where(F.col("status") == "refused").select("file_name")
     return lookup(bound.where(~F.col("is_header")), refused, "file_name", "left_anti")
-
-
-def accepted_rows(bound: DataFrame, verdicts: DataFrame, feed: str) -> DataFrame:
-    """The rows that the feed's table gets."""
-    return accepted_records(bound, verdicts).select(*columns_of(feed))

@@ -5,13 +5,16 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import astuple
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vacantia.session import scratch_folder
-from vacantia.sources import filesystem
+from vacantia.session import scratch_folder, write_parquet
+from vacantia.sources import catalog, filesystem
+from vacantia.sources.buckets import Buckets, write_buckets
+from vacantia.sources.changes import STAMP, reconciling_query
 
 DESCRIPTION_FILE = "_table.json"
 
@@ -23,6 +26,8 @@ class Database:
     a table from itself. Here every write goes to a hidden folder and becomes visible by one rename. The folders
     are the truth: a session with an empty catalog finds the tables again by opening the same location.
 
+    Rows that supersede stored ones lie in `v<version>_changes/<batch>/`; the catalog then lists a view of both.
+
     A table may have one writer at a time. Like stream checkpoints, this relies on the file system's atomic rename.
     """
 
@@ -30,7 +35,7 @@ class Database:
         """Open the database, creating it at `location` (by default in the warehouse folder) if it is absent."""
         self.spark, self.name = spark, _checked(name)
         self._written: dict[str, list[str]] = defaultdict(list)
-        place = f" LOCATION {_literal(location)}" if location else ""
+        place = f" LOCATION {catalog.literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
         if location:
             self.location = filesystem.qualified(spark, location)
@@ -44,6 +49,11 @@ class Database:
         """A new, empty database in the shared checkpoint folder, for jobs whose caller names none."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "database"))
 
+    @classmethod
+    def of(cls, spark: SparkSession, database: "Database | str") -> "Database":
+        """The database that is given by name or opened already."""
+        return database if isinstance(database, Database) else cls(spark, database)
+
     def __str__(self) -> str:
         return self.location
 
@@ -58,18 +68,38 @@ class Database:
     def has(self, table: str) -> bool:
         return bool(self._versions(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned rows."""
+    def read(self, table: str, stamped: bool = False) -> DataFrame:
+        """The table as it is now, on request with the stamps that it has. Later writes don't change these rows."""
         version = self._current(table)
-        return self._scan(version, StructType.fromJson(self._description(version)["schema"]))
+        if changes := self._changes(version):
+            schema, key = self._schema(changes), self._description(changes)["key"]
+            parts = {"stored": self._scan(version, schema), "changes": self._scan(changes, schema)}
+            rows = self.spark.sql(reconciling_query("{stored}", "{changes}", schema.names, key), **parts)
+        else:
+            rows = self._scan(version, self._schema(version))
+        return rows if stamped else rows.drop(STAMP)
+
+    def buckets(self, table: str) -> Buckets | None:
+        """How the table is bucketed. Later batches aren't, so after one it isn't either until it is replaced."""
+        layout = self._description(self._current(table)).get("buckets")
+        if not layout or len(self.batches(table)) > 1:
+            return None
+        key, count, crowded = layout
+        return Buckets(key, count, tuple(crowded))
+
+    def read_buckets(self, table: str) -> DataFrame:
+        """The table through the catalog, where Spark knows its `buckets` and may give each to a single task."""
+        self._register(table)
+        return self.spark.table(self._entry(table))
 
     def properties(self, table: str) -> dict[str, Any]:
         """What was stored with the last `replace`; nothing if the table is absent."""
         return self._description(self._current(table))["properties"] if self.has(table) else {}
 
     def batches(self, table: str) -> list[str]:
-        """The names of the writes that make up the table: its last `replace` and every `append` since."""
-        return filesystem.children(self.spark, self._current(table)) if self.has(table) else []
+        """The names of the writes that make up the table: its last `replace`, and every `append` and `revise` since."""
+        folders = [self._current(table), f"{self._current(table)}_changes"] if self.has(table) else []
+        return [batch for folder in folders for batch in filesystem.children(self.spark, folder)]
 
     def file_count(self, table: str, batch: str) -> int:
         """How many files one of the `batches` has; none if it or the table is absent."""
@@ -90,47 +120,70 @@ class Database:
         batch: str = "all",
         properties: Mapping[str, Any] | None = None,
         derived: bool = False,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """Create or replace a table, which `rows` may read themselves, and return it as stored.
 
         `derived` says that the rows continue the old ones, so that the table goes on knowing what it has absorbed.
         """
         pending = self._pending(table)
-        rows.write.parquet(f"{pending}/{_checked(batch)}")
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "properties": dict(properties or {}),
-            "inherited": self.absorbed_batches(table) if derived else [],
-        }
-        filesystem.write_text(self.spark, f"{pending}/{DESCRIPTION_FILE}", json.dumps(description))
-
+        if buckets:
+            entry = self._entry(f"{table}__{uuid.uuid4().hex}")
+            buckets = write_buckets(rows, f"{pending}/{_checked(batch)}", buckets, entry)
+        else:
+            write_parquet(rows, f"{pending}/{_checked(batch)}")
         version = f"{self.location}/{table}/v{max(self._versions(table), default=0) + 1}"
-        filesystem.rename(self.spark, pending, version)
+        self._publish(
+            pending,
+            version,
+            schema=rows.schema.jsonValue(),
+            properties=dict(properties or {}),
+            inherited=self.absorbed_batches(table) if derived else [],
+            buckets=buckets and astuple(buckets),
+        )
         self._written[table].append(version)
         self._register(table)
-        return self._scan(version, rows.schema)
+        return self._scan(version, _shown(rows.schema))
 
     def append(self, table: str, rows: DataFrame, *, batch: str) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored.
 
-        A batch that the table already has is not written again, so a step can be repeated after a stop.
+        A batch that the table already has is not written again, so a step can be repeated after a stop. Changes from
+        `revise` would hide the new rows of their keys, so they are written into the table first.
         """
         if not self.has(table):
             self.replace(table, rows, batch=batch)
-            return self._scan(f"{self._current(table)}/{batch}", rows.schema)
+            return self._scan(f"{self._current(table)}/{batch}", _shown(rows.schema))
+        if self._changes(self._current(table)):
+            self.replace(table, self.read(table, stamped=True), properties=self.properties(table), derived=True)
 
         version = self._current(table)
-        stored = StructType.fromJson(self._description(version)["schema"])
-        if stored.simpleString() != rows.schema.simpleString():
-            raise ValueError(f"Table {table} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        target = f"{version}/{_checked(batch)}"
+        description, target = self._description(version), f"{version}/{_checked(batch)}"
+        stored = self._matching_schema(table, description, rows)
         if not filesystem.exists(self.spark, target):
-            pending = self._pending(table)
-            rows.write.parquet(pending)
-            filesystem.rename(self.spark, pending, target)
-        self.spark.catalog.refreshTable(f"`{self.name}`.`{table}`")
+            if batch in description.get("inherited", []):
+                return rows.drop(STAMP)
+            self._add_batch(table, rows, target)
+        if description.get("buckets"):
+            self._register(table)
+        self.spark.catalog.refreshTable(self._entry(table))
         return self._scan(target, stored)
 
+    def revise(self, table: str, rows: DataFrame, *, key: str, batch: str) -> None:
+        """Let `rows` stand in for all rows of their keys, without touching a stored file.
+
+        Their keys must not be null, and their stamps must be greater than those of these keys' earlier changes.
+        """
+        version = self._current(table)
+        self._matching_schema(table, self._description(version), rows)
+        if changes := self._changes(version):
+            self._add_batch(table, rows, f"{changes}/{_checked(batch)}")
+        else:
+            pending = self._pending(table)
+            write_parquet(rows, f"{pending}/{_checked(batch)}")
+            self._publish(pending, f"{version}_changes", schema=rows.schema.jsonValue(), key=key)
+        self._register(table)
+
     def drop_own_old_versions(self, table: str, keep: int = 3) -> None:
         """Free all but the newest versions that this object wrote. Those of other runs are never touched."""
         written = self._written[table]
@@ -140,6 +193,15 @@ class Database:
     def _pending(self, table: str) -> str:
         return f"{self.location}/{_checked(table)}/_pending-{uuid.uuid4().hex}"
 
+    def _publish(self, pending: str, target: str, **description: Any) -> None:
+        filesystem.write_text(self.spark, f"{pending}/{DESCRIPTION_FILE}", json.dumps(description))
+        filesystem.rename(self.spark, pending, target)
+
+    def _add_batch(self, table: str, rows: DataFrame, target: str) -> None:
+        pending = self._pending(table)
+        write_parquet(rows, pending)
+        filesystem.rename(self.spark, pending, target)
+
     def _versions(self, table: str) -> list[int]:
         names = filesystem.children(self.spark, f"{self.location}/{_checked(table)}")
         return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]
@@ -150,35 +212,49 @@ class Database:
             raise LookupError(f"Database {self.name} has no table {table}")
         return f"{self.location}/{table}/v{max(versions)}"
 
-    def _description(self, version: str) -> dict[str, Any]:
-        return json.loads(filesystem.read_text(self.spark, f"{version}/{DESCRIPTION_FILE}"))
+    def _changes(self, version: str) -> str | None:
+        return f"{version}_changes" if filesystem.exists(self.spark, f"{version}_changes") else None
+
+    def _description(self, folder: str) -> dict[str, Any]:
+        return json.loads(filesystem.read_text(self.spark, f"{folder}/{DESCRIPTION_FILE}"))
+
+    def _schema(self, folder: str) -> StructType:
+        return StructType.fromJson(self._description(folder)["schema"])
+
+    @staticmethod
+    def _matching_schema(table: str, description: dict[str, Any], rows: DataFrame) -> StructType:
+        stored, given = _shown(StructType.fromJson(description["schema"])), _shown(rows.schema)
+        if stored.simpleString() != given.simpleString():
+            raise ValueError(f"Table {table} holds {stored.simpleString()}, not {given.simpleString()}")
+        return stored
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
+    def _entry(self, table: str) -> str:
+        return f"`{self.name}`.`{table}`"
+
     def _register(self, table: str) -> None:
-        """Point the catalog at the current version. Entries are external tables, so changing them deletes nothing."""
-        version, name = self._current(table), f"`{self.name}`.`{table}`"
-        schema = StructType.fromJson(self._description(version)["schema"])
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} was not made by this library and is left as it is")
-            if self.spark.table(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(version)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(version)}"
-        )
+        """Point the catalog at the current version."""
+        version = self._current(table)
+        schema = _shown(self._schema(version))
+        parts = [self._entry(f"{table}__{part}") for part in ("stored", "changes")]
+        if changes := self._changes(version):
+            catalog.list_folder(self.spark, parts[0], version, schema)
+            catalog.list_folder(self.spark, parts[1], changes, self._schema(changes))
+            query = reconciling_query(*parts, schema.names, self._description(changes)["key"])
+            catalog.list_view(self.spark, self._entry(table), query)
+        else:
+            catalog.list_folder(self.spark, self._entry(table), version, schema, self.buckets(table))
+            for part in parts:
+                catalog.unlist(self.spark, part)
+
+
+def _shown(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != STAMP])
 
 
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} must consist of letters, digits and inner underscores")
     return name
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,29 +1,30 @@
 """Delivered files as rows: one per CSV record or JSON document, with the file and place that it came from.
 
 A feed's files lie in `<folder>/<feed>/` at any depth, or directly in the folder under names that start with the
-feed's, such as `benefits.csv` or `benefits_20250101.csv`. A file is known by its path from there. A folder that is
-named like a file, such as `big.csv`, is one file whose parts follow each other in name order and are cut at line ends.
+feed's, such as `benefits.csv` or `benefits_20250101.csv`. A file is known by its path from there.
 
 Spark's multi-line CSV reader gives a whole file to one task, whatever its size, and its readers number no records.
-Here a file of ordinary size is split inside one task, without any shuffle, and a bulky one is read in blocks by many.
+Here a file of ordinary size is split inside one task, without any shuffle, and a bulky one is read in segments by many.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.functions.csv import header_names, positions_in, quote_count, split_records
-from vacantia.operators.frames import empty, stack
-from vacantia.operators.joins import lookup
+from vacantia.functions.csv import header_names, positions_in, split_records
+from vacantia.operators.frames import empty
+from vacantia.operators.joins import input_bytes, lookup
 from vacantia.schemas import JSON_FEEDS, SCHEMAS, columns_of
 from vacantia.session import discard, materialize
 from vacantia.sources import filesystem
+from vacantia.sources.scanning import CSV_RECORDS, Syntax
+from vacantia.sources.segments import Segments
 from vacantia.sources.tables import Source, read_table
 
 WHOLE_READ_BYTES = 32 * 2**20
-WHOLE_DOCUMENT_SUFFIX = ".json"
 FOLDER_OF_PARTS = r"(?i:\.(?:csv|json|jsonl|ndjson))(?=/)"
 COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 BYTE_ORDER_MARK = "\ufeff"
@@ -32,13 +33,26 @@ LAYOUT = ("header", "positions", "repeats_column")
 
 @dataclass(frozen=True)
 class Delivery:
-    """A source folder, with the feeds whose `.json` files hold one document per line rather than one in all."""
+    """A source folder, and what its files' names don't tell."""
 
     folder: str
+
     line_delimited: Collection[str] = ()
+    """The feeds whose files are known to hold one JSON document per line, whatever they are called."""
+
+    any_layout: bool = False
+    """Whether every other JSON file is one document exactly if its text is, and else has one per line."""
+
+    split_files: bool = False
+    """Whether a folder that is named like a file, such as `big.csv`, is one file with one header. Its parts then
+    follow each other in name order and are cut at line ends. Otherwise each part is a file, as Spark writes them."""
+
+    @classmethod
+    def of(cls, source: "Delivery | str") -> "Delivery":
+        return source if isinstance(source, Delivery) else cls(source)
 
 
-# A plain path stands for a delivery without line-delimited `.json` files.
+# A plain path stands for a delivery with the default options.
 SourceFolder = Delivery | str
 
 
@@ -46,64 +60,76 @@ class FeedFiles:
     """The files of one feed in a source folder. A file's modification time counts as its time of delivery."""
 
     def __init__(self, spark: SparkSession, source: SourceFolder, feed: str):
-        delivery = source if isinstance(source, Delivery) else Delivery(source)
-        self.spark, self.feed, self._line_delimited = spark, feed, feed in delivery.line_delimited
-        folder = filesystem.qualified(spark, delivery.folder).rstrip("/")
+        self.spark, self.feed, self.delivery = spark, feed, Delivery.of(source)
+        folder = filesystem.qualified(spark, self.delivery.folder).rstrip("/")
         if not filesystem.exists(spark, folder):
             raise FileNotFoundError(f"There is no source folder {folder}")
         self._patterns = [p for p in (f"{folder}/{feed}", f"{folder}/{feed}[._-]*") if filesystem.matches(spark, p)]
         self._depth = len([segment for segment in folder.split(":", 1)[1].split("/") if segment])
+        self._releases: list[Callable[[], None]] = []
+
+    @property
+    def exist(self) -> bool:
+        return bool(self._patterns)
 
     def listing(self) -> DataFrame:
-        """Each `file_name` with its number of `parts` and whether one is `oversized`, without reading any content."""
-        if not self._patterns:
-            return self.spark.createDataFrame([], "file_name string, parts bigint, oversized boolean")
-        parts = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._patterns)
-        return parts.groupBy(self._file_name().alias("file_name")).agg(
-            F.count("*").alias("parts"), F.bool_or(_is_oversized()).alias("oversized")
-        )
+        """Each `file_name` with the time it was `delivered_at`, without reading any content."""
+        parts = self._parts() if self.exist else empty(self.spark, SCHEMAS["csv_records"])
+        return parts.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+
+    def size(self) -> int:
+        return input_bytes(self._listed) if self.exist else 0
 
     def csv_records(self, only: Collection[str] | None = None) -> DataFrame:
         """The records of all files, or `only` the named ones, in the form that `with_headers` gives."""
-        if not self._patterns:
+        if not self.exist:
             return with_headers(empty(self.spark, SCHEMAS["csv_records"]), self.feed)
-        chosen = F.lit(True) if only is None else self._file_name().isin(list(only))
-        bulky = self._bulky()
+        chosen, bulky = self._chosen(only), self._bulky(only)
         if bulky is None:
             return _split_whole_files(self._read(chosen, whole=True), self.feed)
         ordinary = _split_whole_files(self._read(chosen & ~bulky, whole=True), self.feed)
-        stitched = _join_quoted_lines(self._read(chosen & bulky, whole=False))
-        return ordinary.unionByName(with_headers(stitched, self.feed))
-
-    def json_documents(self) -> DataFrame:
-        """The rows of `json_documents`. A file has one per line, unless it is a `.json` file of an ordinary feed."""
-        if not self._patterns:
-            return empty(self.spark, SCHEMAS["json_documents"])
-        bulky = self._bulky()
-        if bulky is None:
-            documents = _whole_file_documents(self._read(F.lit(True), whole=True), self._is_one_document)
-        else:
-            in_blocks = bulky & ~self._is_one_document(self._file_name())
-            ordinary = _whole_file_documents(self._read(~in_blocks, whole=True), self._is_one_document)
-            documents = ordinary.unionByName(_number_lines(self._read(in_blocks, whole=False)))
-        return documents.withColumn("feed", F.lit(self.feed)).select(*columns_of("json_documents"))
+        return ordinary.unionByName(_split_chunks(self._segments(chosen & bulky, CSV_RECORDS).chunks(), self.feed))
+
+    def release(self) -> None:
+        """Free the scratch space behind the rows that were read so far, once these are stored elsewhere."""
+        while self._releases:
+            self._releases.pop()()
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._patterns)
+
+    def _parts(self) -> DataFrame:
+        return self._listed.select(
+            self._file_name().alias("file_name"),
+            F.col("_metadata.file_path").alias("path"),
+            F.xxhash64("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.when(~F.col("_metadata.file_name").rlike(COMPRESSED), F.col("_metadata.file_size")).alias("file_size"),
+            _is_oversized().alias("oversized"),
+        )
 
-    def _is_one_document(self, file_name: Column) -> Column:
-        named_so = F.regexp_replace(F.lower(file_name), COMPRESSED, "").endswith(WHOLE_DOCUMENT_SUFFIX)
-        return F.lit(False) if self._line_delimited else named_so
+    def _chosen(self, only: Collection[str] | None) -> Column:
+        return F.lit(True) if only is None else self._file_name().isin(list(only))
 
-    def _bulky(self) -> Column | None:
-        """A filter for the files that are read in blocks, or None if the feed has none.
+    def _has_any(self, chosen: Column) -> bool:
+        return not self._listed.where(chosen).isEmpty()
+
+    def _bulky(self, only: Collection[str] | None) -> Column | None:
+        """A filter for the files that are read by many tasks, or None if there is none among those to be read.
 
         Size and compression show in a file's own metadata, so only the folders of several parts have to be named.
         """
+        parts = self._parts() if only is None else self._parts().where(F.col("file_name").isin(list(only)))
+        files = parts.groupBy("file_name").agg(F.count("*").alias("parts"), F.bool_or("oversized").alias("oversized"))
         folders = F.collect_list(F.when(F.col("parts") > 1, F.col("file_name")))
-        in_parts, any_oversized = self.listing().agg(folders, F.bool_or("oversized")).first()
+        in_parts, any_oversized = files.agg(folders, F.bool_or("oversized")).first()
         return _is_oversized() | self._file_name().isin(in_parts) if in_parts or any_oversized else None
 
     def _file_name(self) -> Column:
         """The path below the source folder or the feed's folder. Filters on it skip files unopened."""
-        pattern = rf"\A[^:]*:(?:/+[^/]+){{{self._depth}}}/(?:{self.feed}/)?(.*?{FOLDER_OF_PARTS}|.*)"
+        name = f".*?{FOLDER_OF_PARTS}|.*" if self.delivery.split_files else ".*"
+        pattern = rf"\A[^:]*:(?:/+[^/]+){{{self._depth}}}/(?:{self.feed}/)?({name})"
         encoded = F.regexp_extract("_metadata.file_path", pattern, 1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
@@ -117,6 +143,22 @@ class FeedFiles:
             F.col("value").alias("text"),
         )
 
+    def _segments(self, chosen: Column, syntax: Syntax) -> Segments:
+        text = self.spark.read.text(self._patterns, lineSep=syntax.separator, recursiveFileLookup=True)
+        pieces = text.where(chosen).select(
+            F.xxhash64("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("value").cast("binary").alias("text"),
+        )
+        segments = Segments(pieces, self._parts(), syntax)
+        self._releases.append(segments.discard)
+        return segments
+
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        self._releases.append(partial(discard, stored))
+        return stored
+
 
 def file_headers(records: DataFrame) -> DataFrame:
     """Per file: the number of its first record as `header_no`, and the names in it as `header`."""
@@ -144,6 +186,10 @@ def archived_json_documents(spark: SparkSession, source: Source, *feeds: str) ->
     return read_table(spark, source, "json_documents").where(F.col("feed").isin(*(feeds or JSON_FEEDS)))
 
 
+def without_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def _is_oversized() -> Column:
     """Whether the file being scanned may be too large to be held whole. A compressed one doesn't tell."""
     return (F.col("_metadata.file_size") > WHOLE_READ_BYTES) | F.col("_metadata.file_name").rlike(COMPRESSED)
@@ -151,29 +197,37 @@ def _is_oversized() -> Column:
 
 def _split_whole_files(files: DataFrame, feed: str) -> DataFrame:
     """Cut each file's text into records. Its header lies in the same row, so nothing is shuffled."""
-    split = files.withColumn("records", split_records(_without_mark(F.col("text"))))
-    header = header_names(_without_return(F.get("records", 0)))
-    return (
-        _with_layout(split.withColumn("header", header), feed)
-        # The outer form keeps the optimizer from splitting each file twice more to filter out empty ones.
-        .select("file_name", "delivered_at", *LAYOUT, F.posexplode_outer("records"))
-        .where(F.col("pos").isNotNull())
-        .select(
-            "file_name",
-            "delivered_at",
-            (F.col("pos") + 1).cast("long").alias("record_no"),
-            _without_return(F.col("col")).alias("record"),
-            (F.col("pos") == 0).alias("is_header"),
-            *LAYOUT,
-        )
-    )
+    split = files.withColumns({"records": split_records(without_mark(F.col("text"))), "first_item": F.lit(1)})
+    return _one_row_per_record(_with_layout(_with_first_as_header(split), feed))
+
+
+def _split_chunks(chunks: DataFrame, feed: str) -> DataFrame:
+    """Cut the chunks of bulky files into records.
+
+    Of a last record whose quote never closes only the first line is kept, which gets its file refused.
+    """
+    text, first = F.col("text"), F.col("first_item")
+    kept = F.when(F.col("unclosed") & (first == F.col("last_item")), F.substring_index(text, "\n", 1))
+    split = chunks.where(first > 0).withColumn("records", split_records(kept.otherwise(F.concat(text, F.lit("\n")))))
+    headers = _with_layout(_with_first_as_header(split.where(first == 1)), feed).select("file_name", *LAYOUT)
+    return _one_row_per_record(lookup(split, headers, "file_name"))
+
 
+def _with_first_as_header(split: DataFrame) -> DataFrame:
+    return split.withColumn("header", header_names(_without_return(F.get("records", 0))))
 
-def _whole_file_documents(files: DataFrame, is_one_document: Callable[[Column], Column]) -> DataFrame:
-    text = F.regexp_replace(_without_mark(F.col("text")), r"\n\z", "")
-    documents = F.when(is_one_document(F.col("file_name")), F.array(text)).otherwise(F.split(text, "\n"))
-    return files.select("file_name", "delivered_at", F.posexplode(documents)).select(
-        "file_name", "delivered_at", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("document")
+
+def _one_row_per_record(split: DataFrame) -> DataFrame:
+    record_no = (F.col("first_item") + F.col("pos")).cast("long")
+    # The outer form keeps the optimizer from splitting each text twice more to filter out empty ones.
+    exploded = split.select("file_name", "delivered_at", "first_item", *LAYOUT, F.posexplode_outer("records"))
+    return exploded.where(F.col("pos").isNotNull()).select(
+        "file_name",
+        "delivered_at",
+        record_no.alias("record_no"),
+        _without_return(F.col("col")).alias("record"),
+        (record_no == 1).alias("is_header"),
+        *LAYOUT,
     )
 
 
@@ -189,82 +243,6 @@ def _with_layout(files: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def _without_return(record: Column) -> Column:
     """Drop the carriage return that ends a record in a file written on Windows."""
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-
-
-def _in_earlier_blocks(amount: Column) -> Column:
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-
-
-def _file_delivered_at() -> Column:
-    return F.max("delivered_at").over(Window.partitionBy("file_name")).alias("delivered_at")
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number a file's lines across its blocks, from the number of lines in each block."""
-    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.min("id").alias("first_id"), F.max("delivered_at").alias("delivered_at")
-    )
-    shifts = blocks.select(
-        "block", _file_delivered_at(), (_in_earlier_blocks(F.col("lines")) - F.col("first_id")).alias("shift")
-    )
-    return lookup(lines.drop("delivered_at"), shifts, "block").select(
-        "file_name",
-        "delivered_at",
-        (F.col("id") + F.col("shift") + 1).alias("line_no"),
-        F.col("text").alias("document"),
-    )
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put a file's lines together into records across its blocks.
-
-    A line starts a record if an even number of quotes comes before it in the file. Each block counts its lines for
-    both cases, starting inside and outside quotes; the blocks' totals then tell which case holds for each.
-
-    If the file's quotes are odd in number, its last record never closes and would swallow all that follows. Only its
-    first line is kept, which gets the file refused like any other misplaced quote.
-    """
-    so_far = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    lines = materialize(
-        lines.withColumns({"id": F.monotonically_increasing_id(), "quotes": quote_count(F.col("text"))})
-        .withColumn("odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
-        .withColumns(
-            {"odd_lines": F.count_if("odd").over(so_far), "even_lines": F.count_if(~F.col("odd")).over(so_far)}
-        )
-    )
-    starts = F.when(F.col("inside"), F.col("odd_lines")).otherwise(F.col("even_lines"))
-    whole_file = Window.partitionBy("file_name")
-    unclosed = F.when(F.sum("quotes").over(whole_file) % 2 == 1, F.sum(starts).over(whole_file))
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            *(F.max(name).alias(name) for name in ("odd_lines", "even_lines", "delivered_at")),
-        )
-        .withColumn("inside", _in_earlier_blocks(F.col("quotes")) % 2 == 1)
-        .withColumns({"records_before": _in_earlier_blocks(starts), "unclosed_record": unclosed})
-        .select("block", "inside", _file_delivered_at(), "records_before", "unclosed_record")
-    )
-    placed = lookup(lines.drop("delivered_at"), blocks, "block").withColumn(
-        "record_no", F.col("records_before") + starts
-    )
-
-    record = ["file_name", "delivered_at", "record_no"]
-    opens = F.col("odd") == F.col("inside")
-    complete = opens & (F.col("quotes") % 2 == 0)
-    pieces = placed.where(~complete & (opens | ~F.col("record_no").eqNullSafe(F.col("unclosed_record"))))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "id", "text")))["text"]
-    joined = pieces.groupBy(*record).agg(F.array_join(in_order, "\n").alias("text"))
-    records = stack([placed.where(complete).select(*record, "text"), joined])
-    stored = materialize(records.select(*record, _without_return(F.col("text")).alias("record")))
-    discard(lines)
-    return stored

@@ -9,6 +9,7 @@ from vacantia.functions.json import (
     elements,
     is_blank,
     is_container,
+    is_intact,
     member_text,
     parse_elements,
     parse_fenced,
@@ -18,54 +19,92 @@ from vacantia.functions.json import (
 from vacantia.operators.frames import conform, with_costly_column
 from vacantia.schemas import SCHEMAS, columns_of
 
-ORIGIN = ("file_name", "delivered_at", "line_no", "first_element")
+ORIGIN = ("file_name", "delivered_at", "line_no")
 
-# A variant holds 128 MB at most, and may be larger than its text. A longer array is landed in chunks of this much text.
+# A variant holds this many bytes at most. An array that doesn't fit in one is parsed in chunks of CHUNK_BYTES of text,
+# which always fit.
+DOCUMENT_BYTES = 128 * 2**20
 CHUNK_BYTES = 16 * 2**20
 # From this length on, a document that looks well-formed and still gives no variant is taken to be too large for one.
 TOO_LARGE_BYTES = 64 * 2**20
+TOO_LARGE = "%s, line %d: the document is too large to be held"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's variant `data` and its `outcome`: 'landed', 'blank' or 'rejected'.
 
-    A long array becomes several rows under the same file and line, each an array of whole elements that starts at
-    `first_element`. Any other document is one row with 0 there; if it is too large for a variant, the job fails by
-    its name. Only documents that aren't landed keep their text.
+    An array that no variant can hold is `chunked`: it becomes several rows under the same file and line, each an array
+    of whole elements that starts at `first_element`. Any other document is one row with 0 there; if it is too large,
+    the job fails by its name. Only documents that aren't landed keep their text.
     """
     document, data, listed = F.col("document"), F.col("data"), F.col("listed")
     size = F.octet_length(document)
-    in_chunks = (size > CHUNK_BYTES) & document.rlike(r"\A\s*+\[\s*+[^\]]")
-    parsed = with_costly_column(documents, "fenced", F.when(~in_chunks, parse_fenced(document)))
-    parsed = with_costly_column(parsed, "listed", F.when(in_chunks, parse_elements(document)))
-    parsed = parsed.withColumn("data", unfence(F.col("fenced"), document))
-
-    too_large = F.format_string("%s, line %d: the document is too large to be held", "file_name", "line_no")
+    is_too_large = ~_is_long_array(document) & (size > TOO_LARGE_BYTES) & is_container(document)
     outcome = (
         F.when(data.isNotNull(), "landed")
         .when(is_blank(document), "blank")
-        .when(~in_chunks & (size > TOO_LARGE_BYTES) & is_container(document), F.raise_error(too_large))
+        .when(is_too_large, F.raise_error(F.format_string(TOO_LARGE, "file_name", "line_no")))
         .otherwise("rejected")
     )
     step = F.ceil(F.array_size(listed) / F.ceil(size / CHUNK_BYTES)).cast("int")
 
     def chunk(first: Column) -> Column:
-        return _part(first, F.to_variant_object(F.slice(listed, first + 1, step)), F.lit("landed"), F.lit(None))
+        return _part(first, True, F.to_variant_object(F.slice(listed, first + 1, step)), F.lit("landed"), F.lit(None))
 
     chunks = F.transform(F.sequence(F.lit(0), F.array_size(listed) - 1, step), chunk)
-    whole = F.array(_part(F.lit(0), data, outcome, F.when(data.isNull(), document)))
+    whole = F.array(_part(F.lit(0), False, data, outcome, F.when(data.isNull(), document)))
     others = [name for name in documents.columns if name != "document"]
-    return parsed.select(*others, F.inline(F.when(listed.isNotNull(), chunks).otherwise(whole)))
+    return _with_values(documents).select(*others, F.inline(F.when(listed.isNotNull(), chunks).otherwise(whole)))
+
+
+def is_well_formed(document: Column) -> Column:
+    """Whether `parse_documents` would land the document."""
+    in_chunks = _is_long_array(document) & parse_elements(document).isNotNull()
+    return is_intact(_parse_whole(document), document) | in_chunks
+
+
+def compact_documents(documents: DataFrame) -> DataFrame:
+    """The well-formed documents, each written out whole as compact JSON with sorted keys, as `data`."""
+    written = _with_values(documents).withColumn("data", F.coalesce(F.to_json("data"), F.to_json("listed")))
+    return with_costly_column(written, "data", F.col("data")).dropna(subset=["data"]).drop("document", "listed")
+
+
+def _with_values(documents: DataFrame) -> DataFrame:
+    """Add a well-formed document as the variant `data`, or else the elements of a long array as `listed`."""
+    document = F.col("document")
+    parsed = with_costly_column(documents, "fenced", _parse_whole(document))
+    parsed = parsed.withColumn("data", unfence(F.col("fenced"), document))
+    listed = F.when(F.col("data").isNull() & _is_long_array(document), parse_elements(document))
+    return with_costly_column(parsed.drop("fenced"), "listed", listed)
+
 
+def _parse_whole(document: Column) -> Column:
+    return F.when((F.octet_length(document) <= DOCUMENT_BYTES) | ~_is_long_array(document), parse_fenced(document))
 
-def _part(first_element: Column, data: Column, outcome: Column, document: Column) -> Column:
-    columns = {"first_element": first_element, "data": data, "outcome": outcome, "document": document.cast("string")}
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+def _is_long_array(document: Column) -> Column:
+    return (F.octet_length(document) > CHUNK_BYTES) & document.rlike(r"\A\s*+\[\s*+[^\]]")
+
+
+def _part(first_element: Column, chunked: bool, data: Column, outcome: Column, document: Column) -> Column:
+    place = first_element.cast("long").alias("first_element"), F.lit(chunked).alias("chunked")
+    return F.struct(*place, data.alias("data"), outcome.alias("outcome"), document.cast("string").alias("document"))
 
 
 def landed(parsed: DataFrame, *carried: str) -> DataFrame:
-    """The rows of a landing table: each well-formed document or chunk as `data`, with its origin."""
-    return parsed.where(F.col("outcome") == "landed").select(*carried, *ORIGIN, "data")
+    """Each well-formed document or chunk as `data`, with its origin."""
+    return parsed.where(F.col("outcome") == "landed").select(*carried, *ORIGIN, "first_element", "chunked", "data")
+
+
+def landing_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of a landing table, one per well-formed document. `data` is null for an array that is kept in chunks."""
+    whole = F.when(~F.col("chunked"), F.col("data"))
+    return landed(parsed).where(F.col("first_element") == 0).select(*ORIGIN, whole.alias("data"))
+
+
+def chunk_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of the table beside a landing table that holds the arrays which are too large for a variant."""
+    return landed(parsed).where("chunked").drop("chunked")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -103,15 +142,28 @@ def extract(flattened: DataFrame, feed: str) -> DataFrame:
 
 
 def shred(landing: DataFrame, feed: str) -> DataFrame:
-    """The rows that the feed's table gets from its landing table."""
+    """The rows that the feed's table gets from its `landed` documents."""
     return extract(flatten(landing), feed).select(*columns_of(feed))
 
 
-def outcomes_per_file(parsed: DataFrame) -> DataFrame:
+def file_verdicts(parsed: DataFrame, *further: Column) -> DataFrame:
+    """Like the verdicts on CSV files, with documents as records. A file is only 'refused' if none of them lands."""
+    is_rejected = F.col("outcome") == "rejected"
+    refused = F.bool_or(is_rejected) & ~F.bool_or(F.col("outcome") == "landed")
+    return parsed.groupBy("file_name").agg(
+        F.count_if(F.col("first_element") == 0).alias("records"),
+        F.count_if(is_rejected).alias("bad_records"),
+        F.min(F.when(is_rejected, F.col("line_no"))).alias("first_bad_record"),
+        *further,
+        F.when(refused, "refused").otherwise("loaded").alias("status"),
+    )
+
+
+def outcomes_per_file(parsed: DataFrame, *further: Column) -> DataFrame:
     """Per feed and file: its `documents`, how many are blank, landed and rejected, and the rows `flattened`."""
     first = F.col("first_element") == 0
     counts = (F.count_if(first & (F.col("outcome") == name)).alias(name) for name in ("blank", "landed", "rejected"))
     rows = F.coalesce(F.array_size(elements(F.col("data"))), F.lit(0))
     return parsed.groupBy("feed", "file_name").agg(
-        F.count_if(first).alias("documents"), *counts, F.sum(rows).alias("flattened")
+        F.count_if(first).alias("documents"), *counts, F.sum(rows).alias("flattened"), *further
     )

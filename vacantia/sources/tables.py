@@ -1,9 +1,12 @@
 """Where the jobs get their input tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacantia.schemas import SCHEMAS
 from vacantia.sources import filesystem
+from vacantia.sources.buckets import in_buckets
 from vacantia.sources.database import Database
 
 # A database, or a folder that holds each table as `<table>.parquet` (a file or a folder of files).
@@ -20,6 +23,30 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
     return [read_table(spark, source, table) for table in tables]
 
 
+class Portion(NamedTuple):
+    """All rows that some tables have of certain keys."""
+
+    tables: list[DataFrame]
+
+    colocated: bool
+    """Whether the tables lie in the same buckets, none of them crowded, so that a plain join needs no shuffle."""
+
+
+def read_for_join(spark: SparkSession, source: Source, key: str, *tables: str) -> list[Portion]:
+    """The tables in portions that can be joined on `key` one by one: their ordinary buckets, and all the rest."""
+    layouts = [source.buckets(table) if isinstance(source, Database) else None for table in tables]
+    if not all(layout and (layout.key, layout.count) == (key, layouts[0].count) for layout in layouts):
+        return [Portion(read_tables(spark, source, *tables), colocated=False)]
+    bucketed = [source.read_buckets(table) for table in tables]
+    crowded = sorted({number for layout in layouts for number in layout.crowded})
+    if not crowded:
+        return [Portion(bucketed, colocated=True)]
+    return [
+        Portion([rows.where(~in_buckets(crowded)) for rows in bucketed], colocated=True),
+        Portion([rows.where(in_buckets(crowded)) for rows in read_tables(spark, source, *tables)], colocated=False),
+    ]
+
+
 def table_names(spark: SparkSession, source: Source) -> list[str]:
     if isinstance(source, Database):
         return source.tables()

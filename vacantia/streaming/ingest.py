@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.plans.loading.loads import landing_table
+from vacantia.plans.loading.loads import chunks_table, landing_table
 from vacantia.schemas import JSON_FEEDS
 from vacantia.session import run_together
 from vacantia.sources import json_feeds
@@ -35,11 +35,14 @@ def stream_json_ingest(
             elif part == PROGRESS_TABLE:
                 append_to(database, part, json_feeds.outcomes_per_file(parsed), batch, _per_file)
             else:
-                arrived = json_feeds.landed(parsed.where(F.col("feed") == part))
-                landing = append_to(database, landing_table(part), arrived, batch)
-                append_to(database, part, json_feeds.shred(landing, part), batch)
+                arrived = parsed.where(F.col("feed") == part)
+                if has_chunks:
+                    append_to(database, chunks_table(part), json_feeds.chunk_rows(arrived), batch)
+                append_to(database, landing_table(part), json_feeds.landing_rows(arrived), batch)
+                append_to(database, part, json_feeds.shred(json_feeds.landed(arrived), part), batch)
 
         try:
+            has_chunks = parsed.where("chunked").count() > 0
             run_together(spark, store, (*JSON_FEEDS, QUARANTINE_TABLE, PROGRESS_TABLE))
         finally:
             parsed.unpersist()
