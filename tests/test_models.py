@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, records, rows_of, write_tables
+from tests.support import assert_same_rows, records, rows_of, write_files, write_tables
 from vacantia.functions.pay import PERIODS_PER_YEAR
-from vacantia.models import predictions
+from vacantia.models import predictions, scoring
 from vacantia.models.segments import company_segments
 from vacantia.models.titles import title_families
 from vacantia.plans.market.pay import company_pay_premium
@@ -204,3 +204,55 @@ def test_pay_far_from_the_usual_is_learnt_where_it_is_the_rule(spark, tmp_path):
     found = predictions.predict_salary(spark, write_tables(tmp_path, job_postings=postings))
     predicted = dict(rows_of(found.select("job_id", "predicted_pay")))
     assert (predicted["0-5"], predicted["243-5"]) == (pytest.approx(30_000, rel=0.05), pytest.approx(2e6, rel=0.15))
+
+
+@pytest.mark.parametrize("job", JOBS[1:])
+def test_a_classifier_kept_as_tables_decides_alike(spark, data_dir, monkeypatch, job):
+    in_memory = rows_of(job(spark, str(data_dir / "sf0.001")))
+    monkeypatch.setattr(predictions, "CLASSES_IN_MEMORY", 1)
+    assert_same_rows(job(spark, str(data_dir / "sf0.001")), in_memory)
+
+
+def test_ten_thousand_classes_keep_all_their_features(spark, tmp_path, database):
+    def title(level: int) -> str:
+        return " ".join(part + "".join(chr(ord("a") + int(digit)) for digit in str(level)) for part in "xy")
+
+    postings = [
+        {"job_id": f"{level}-{copy}", "title": title(level), "formatted_experience_level": str(level)}
+        | {"description": title(level), "formatted_work_type": title(level)}
+        for level in range(10_000)
+        for copy in (0, 2)
+    ]
+    predictions.predict_experience_level(spark, write_tables(tmp_path, job_postings=postings), database)
+    assert database.read("experience_level_quality").select("held_out", "accuracy").first() == (10_000, 1.0)
+
+
+def test_saved_models_score_the_new_postings_of_a_delivery(spark, tmp_path, database):
+    kinds = {"Cook": (30_000.0, "Entry", "FOOD"), "Surgeon": (300_000.0, "Senior", "CARE")}
+    stored = [(f"{at}-5", title, *kinds[title]) for at, title in enumerate(["Cook", "Cook", "Surgeon"] * 20)]
+    tables = write_tables(
+        tmp_path,
+        job_postings=[
+            row | {"pay_period": "YEARLY", "currency": "USD"}
+            for row in records("job_id title max_salary formatted_experience_level industry_id", *stored)
+        ],
+        job_industries=records("job_id title max_salary level industry_id", *stored),
+    )
+    header = "job_id,title,max_salary,formatted_experience_level,pay_period,currency"
+    files = {
+        "job_postings/a.csv": f"{header}\n0-5,Known\nnew,Cook\nnew,Surgeon,300000,Senior,YEARLY,USD\nblank\n",
+        "job_postings/refused.csv": f"{header}\nlost,Cook,n/a\n",
+        "job_industries/a.jsonl": '[{"job_id": "new", "industry_id": "X"}, {"job_id": "new", "industry_id": "CARE"}]\n',
+    }
+    folder = write_files(tmp_path / "delivery", files)
+    with pytest.raises(LookupError, match="no trained"):
+        scoring.score_delivery(spark, folder, database, tables)
+
+    scoring.train_models(spark, tables, database)
+    models = [predictions.saved_model(database, name) for name in predictions.PREDICTED]
+    blank, new = sorted(rows_of(scoring.score_delivery(spark, folder, database, tables)))
+    assert new == ("new", "Surgeon", pytest.approx(300_000, rel=0.2), "Senior", "CARE") and None not in blank[2:]
+    assert models == [predictions.saved_model(database, name) for name in predictions.PREDICTED]
+    quality = {row.model: row[2:] for row in database.read(scoring.QUALITY_TABLE).collect()}
+    pay = (1, pytest.approx(0, abs=0.2), pytest.approx(math.log(10)))
+    assert quality == {"salary": pay, "experience_level": (1, 1.0, 0.0), "industry": (1, 1.0, 0.0)}

@@ -76,7 +76,7 @@ def test_the_dashboard_follows_the_files_at_once(spark, folder, database, tmp_pa
 @pytest.mark.parametrize("table, upsert", [("job_postings", upsert_job_postings), ("companies", upsert_companies)])
 def test_a_merge_can_be_stopped_and_repeated(spark, messy, database, monkeypatch, table, upsert):
     before = database.replace(table, spark.read.parquet(f"{messy}/{table}.parquet"))
-    fail_once(monkeypatch, Database, "replace", lambda _, name, *args, **kwargs: name == table)
+    fail_once(monkeypatch, Database, "revise", lambda _, name, *args, **kwargs: name == table)
     with pytest.raises(InterruptedError):
         upsert(spark, messy, database)
     assert_same_rows(database.read(table), rows_of(before))
@@ -113,3 +113,4 @@ def test_the_command_line_loads_checks_and_queries(spark, folder, tmp_path, caps
     run("--output", str(tmp_path / "answer"), "sql", "SELECT sum(max_salary) AS Total FROM job_postings;")
     assert [row.asDict() for row in spark.read.parquet(str(tmp_path / "answer")).collect()] == [{"total": 40.0}]
     assert "kpi_top_titles " in run("list")
+    assert "job_postings_refused.csv" in run("files") and "job_postings_load_history" in run("compact")

@@ -7,15 +7,15 @@ import pytest
 from tests.support import assert_same_rows, lower_size_limits, rows_of, run_duckdb, write_tables
 from vacantia.plans.dashboard import kpis, refresh
 from vacantia.plans.dashboard import sql as dashboard_sql
-from vacantia.plans.employers import headcount, identity, profiles
+from vacantia.plans.employers import directory, headcount, identity, profiles, resolution
 from vacantia.plans.employers import sql as employers_sql
 from vacantia.plans.explore import adhoc, samples, views
 from vacantia.plans.explore import sql as explore_sql
-from vacantia.plans.loading import loads, merges, previews
+from vacantia.plans.loading import history, loads, merges, previews
 from vacantia.plans.loading import sql as loading_sql
 from vacantia.plans.market import demand, pay, trends
 from vacantia.plans.market import sql as market_sql
-from vacantia.plans.quality import deliveries, tables
+from vacantia.plans.quality import cleaning, deliveries, drift, tables
 from vacantia.plans.quality import sql as quality_sql
 from vacantia.streaming import counts, ingest
 from vacantia.streaming import sql as streaming_sql
@@ -24,6 +24,7 @@ STATEMENTS = {
     loads.load_industries: loading_sql.INDUSTRY_LINKS,
     merges.upsert_job_postings: loading_sql.MERGED_JOB_POSTINGS,
     merges.upsert_companies: loading_sql.MERGED_COMPANIES,
+    history.posting_history: loading_sql.POSTING_VERSIONS,
     previews.preview_benefits: loading_sql.BENEFIT_RECORDS,
     previews.preview_job_postings: loading_sql.JOB_POSTING_RECORDS,
     previews.ragged_postings: loading_sql.RAGGED_POSTINGS,
@@ -46,6 +47,7 @@ STATEMENTS = {
     kpis.kpi_by_work_type: dashboard_sql.POSTINGS_BY_WORK_TYPE,
     kpis.kpi_top_titles_per_industry: dashboard_sql.TOP_TITLES_PER_INDUSTRY,
     kpis.kpi_top_salaries_per_industry: dashboard_sql.TOP_SALARIES_PER_INDUSTRY,
+    kpis.labelled_title_rankings: dashboard_sql.LABELLED_TITLE_RANKINGS,
     kpis.kpi_by_industry_name: dashboard_sql.POSTINGS_BY_INDUSTRY_NAME,
     kpis.kpi_salary_distribution: dashboard_sql.SALARY_DISTRIBUTION,
     kpis.kpi_top_companies: dashboard_sql.TOP_COMPANIES,
@@ -61,6 +63,10 @@ STATEMENTS = {
     tables.industry_label_gaps: quality_sql.INDUSTRY_LABEL_GAPS,
     tables.dedupe_job_postings: quality_sql.UNIQUE_POSTINGS,
     tables.salary_outliers: quality_sql.SALARY_OUTLIERS,
+    cleaning.clean_database: quality_sql.CLEAN_KPIS,
+    drift.delivery_drift: quality_sql.FILE_DRIFT,
+    resolution.resolve_employers: employers_sql.RESOLVED_EMPLOYERS,
+    directory.company_table: employers_sql.COMPANY_PAGES,
     identity.company_name_match_audit: employers_sql.NAME_MATCHES,
     identity.company_name_near_matches: employers_sql.NEAR_MATCHES,
     identity.company_identity_groups: employers_sql.IDENTITY_GROUPS,
@@ -82,6 +88,8 @@ STATEMENTS = {
     trends.monthly_industry_trend: market_sql.MONTHLY_INDUSTRY_TREND,
     trends.open_postings_per_day: market_sql.OPEN_POSTINGS,
     trends.repost_runs: market_sql.REPOST_RUNS,
+    trends.time_to_close: market_sql.SHARES_STILL_OPEN,
+    adhoc.stated_benefits: explore_sql.STATED_BENEFITS,
     adhoc.sql_query: explore_sql.SKILLS_BY_LOCATION,
     adhoc.companies_by_country: explore_sql.COMPANIES_BY_COUNTRY,
     samples.sample_jobs: explore_sql.SAMPLED_JOBS,

@@ -9,14 +9,14 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacantia.models import predictions, segments, titles
+from vacantia.models import predictions, scoring, segments, titles
 from vacantia.plans.dashboard import kpis, refresh
-from vacantia.plans.employers import headcount, identity, profiles
+from vacantia.plans.employers import directory, headcount, identity, profiles, resolution
 from vacantia.plans.explore import adhoc, estimates, samples, views
-from vacantia.plans.loading import loads, merges, previews
+from vacantia.plans.loading import compaction, history, ledger, loads, merges, previews, updates
 from vacantia.plans.market import demand, pay, trends
-from vacantia.plans.quality import deliveries, tables
-from vacantia.schemas import CSV_FEEDS, JSON_FEEDS, TYPED_TABLES
+from vacantia.plans.quality import cleaning, deliveries, drift, tables
+from vacantia.schemas import FEEDS, JSON_FEEDS, TYPED_TABLES
 from vacantia.session import build_session
 from vacantia.sources.database import Database
 from vacantia.sources.delivery import Delivery
@@ -43,7 +43,7 @@ def _jobs(second_parameter: str, *modules: ModuleType) -> dict[str, Job]:
 REPORTS = _jobs(
     "source",
     *(kpis, refresh, deliveries, tables, previews, identity, headcount, profiles, pay, demand, trends),
-    *(adhoc, samples, estimates, views, predictions, titles, segments),
+    *(adhoc, samples, estimates, views, predictions, titles, segments, directory, resolution, drift),
 )
 STREAMS = _jobs("folder", counts, ingest)
 
@@ -61,6 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="FEED",
         help="read this feed's .json files as one document per line; may be repeated",
     )
+    parser.add_argument("--any-layout", action="store_true", help="tell each JSON file's layout from its text alone")
+    parser.add_argument("--split-files", action="store_true", help="read a folder named like a file as one file")
     parser.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--master", help="the Spark master, such as 'local[*]'")
@@ -79,12 +81,22 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", "rebuild all tables from delivered files, then the dashboard", folder=True)
     command("refresh", "rebuild all tables from delivered files", folder=True)
     command("load", "replace one table from delivered files", choices=TYPED_TABLES, folder=True)
-    command("append", "append a CSV feed's files that aren't loaded yet", choices=CSV_FEEDS, folder=True)
+    command("load-json", "replace the JSON tables from files of any layout, and describe each file", folder=True)
+    command("load-arrays", "replace the JSON tables from files that each hold one array of any size", folder=True)
+    command("apply", "apply the files of all feeds that aren't loaded yet, then renew the dashboard", folder=True)
+    command("append", "append a feed's files that aren't loaded yet", choices=FEEDS, folder=True)
+    command("history", "add delivered postings to the history of their versions", folder=True)
+    command("files", "list the files that the tables hold or have refused")
+    command("compact", "consolidate what deliveries have added, and bucket the tables that join by job")
+    clean = command("clean", "write clean tables and their dashboard to another database")
+    clean.add_argument("target", help="the clean database")
+    clean.add_argument("--target-location", metavar="FOLDER", help="its folder")
     command("merge", "merge delivered files into a table by id", choices=merges.MERGEABLE, folder=True)
     command("archive", "store delivered files record by record, for the checks and dry runs", folder=True)
     command("dashboard", "serve the five KPIs, computing those that are older than ten minutes")
     command("list", "describe all reports")
     command("score", "apply a saved model to the postings", choices=tuple(predictions.PREDICTED))
+    command("score-delivery", "apply the three saved models to the delivered postings that are new", folder=True)
 
     report = command("report", "run a report; see 'list'", choices=sorted(REPORTS))
     report.add_argument("settings", nargs="*", type=_setting, metavar="PARAMETER=VALUE", help="such as k=20")
@@ -110,7 +122,8 @@ def _setting(text: str) -> tuple[str, object]:
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     database = Database(spark, arguments.database, arguments.location)
     source = arguments.tables or database
-    delivery = Delivery(arguments.folder, arguments.line_delimited) if "folder" in arguments else None
+    options = arguments.line_delimited, arguments.any_layout, arguments.split_files
+    delivery = Delivery(arguments.folder, *options) if "folder" in arguments else None
     match arguments.command:
         case "run":
             return refresh.files_to_dashboard(spark, delivery, database)
@@ -118,8 +131,25 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
             return loads.full_refresh(spark, delivery, database)
         case "load":
             return loads.load_table(spark, delivery, database, arguments.name)
+        case "load-json":
+            return loads.load_json_any_layout(spark, delivery, database)
+        case "load-arrays":
+            return loads.load_large_json_arrays(spark, delivery, database)
+        case "apply":
+            return refresh.apply_delivery(spark, delivery, database).orderBy("kpi", "position")
         case "append":
-            return loads.append_new_files(spark, delivery, database, arguments.name)
+            return updates.append_new_files(spark, delivery, database, arguments.name)
+        case "history":
+            return history.extend_history(spark, delivery, database)
+        case "files":
+            return ledger.applied_files(database).orderBy("feed", "file_name")
+        case "compact":
+            return compaction.compact_database(spark, database)
+        case "clean":
+            target = Database(spark, arguments.target, arguments.target_location)
+            return cleaning.clean_database(spark, source, target).orderBy("kpi", "position")
+        case "score-delivery":
+            return scoring.score_delivery(spark, delivery, database, source)
         case "merge":
             return merges.merge_files(spark, delivery, database, arguments.name)
         case "archive":

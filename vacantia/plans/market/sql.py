@@ -144,3 +144,25 @@ FROM numbered
 GROUP BY company, title, location, run
 HAVING postings > 1
 """
+
+SHARES_STILL_OPEN = f"""
+WITH jobs AS (
+    SELECT job_id, min({epoch_millis("listed_time")}) AS listing, min({epoch_millis("closed_time")}) AS closing,
+           max({epoch_millis("expiry")}) AS expiring
+    FROM job_postings
+    GROUP BY ALL
+),
+lives AS (
+    SELECT industry, (coalesce(closing, expiring) - listing) // 86400000 AS days, closing
+    FROM jobs JOIN ({_INDUSTRIES}) USING (job_id)
+    WHERE coalesce(closing, expiring) >= listing
+),
+steps AS (
+    SELECT industry, days,
+           (SELECT count(*) FROM lives WHERE industry = step.industry AND days >= step.days) AS at_risk,
+           count(closing) AS closed, count(*) - count(closing) AS expired
+    FROM lives step
+    GROUP BY industry, days
+)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY industry ORDER BY days) AS still_open FROM steps
+"""

@@ -9,7 +9,7 @@ from vacantia.functions.times import MILLIS_PER_DAY, epoch_millis, month_before,
 from vacantia.operators.frames import count_by
 from vacantia.operators.history import runs
 from vacantia.operators.joins import splittable_join
-from vacantia.plans.links import job_values
+from vacantia.plans.links import job_values, with_id
 from vacantia.sources.tables import Source, read_table, read_tables
 
 
@@ -85,3 +85,32 @@ def repost_runs(spark: SparkSession, source: Source, max_gap_days: int = 30) ->
         F.timestamp_millis("last").alias("last_listed"),
         F.col("items").alias("postings"),
     )
+
+
+def time_to_close(spark: SparkSession, source: Source) -> DataFrame:
+    """Per industry and number of whole days: the share of its jobs that are `still_open`, after Kaplan and Meier.
+
+    A job runs from its earliest listing to its earliest closing. One that was never seen to close counts as `expired`
+    at its latest expiry: it is `at_risk` until then, without being taken for `closed`. Repeated rows don't matter.
+    """
+    postings, links = read_tables(spark, source, "job_postings", "job_industries")
+    closing = F.min(epoch_millis("closed_time"))
+    lasted = F.coalesce(closing, F.max(epoch_millis("expiry"))) - F.min(epoch_millis("listed_time"))
+    jobs = (
+        with_id(postings)
+        .groupBy("job_id")
+        .agg(F.floor(lasted / MILLIS_PER_DAY).alias("days"), closing.isNotNull().alias("is_closed"))
+        .where(F.col("days") >= 0)
+    )
+    ends = (
+        splittable_join(job_values(links, "industry_id", "industry"), jobs, "job_id")
+        .groupBy("industry", "days")
+        .agg(F.count_if("is_closed").alias("closed"), F.count_if(~F.col("is_closed")).alias("expired"))
+    )
+    # Times have 13 digits, so an industry has 115,741 different numbers of days at most.
+    industry = Window.partitionBy("industry")
+    at_risk = F.sum(F.col("closed") + F.col("expired")).over(industry.orderBy(F.desc("days")))
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(industry.orderBy("days"))
+    return ends.withColumn("at_risk", at_risk).select(
+        "industry", "days", "at_risk", "closed", "expired", still_open.alias("still_open")
+    )

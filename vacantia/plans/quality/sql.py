@@ -1,7 +1,9 @@
 """The quality reports in DuckDB SQL."""
 
-from vacantia.plans.loading.sql import ELEMENTS, bound_records, json_type, split_records
+from vacantia.plans.dashboard.sql import kpis_with_summary
+from vacantia.plans.loading.sql import ELEMENTS, JOB_POSTING_RECORDS, bound_records, json_type, split_records
 from vacantia.plans.quality.tables import APPARENT_KEYS, FAMILIES
+from vacantia.plans.sql import MOST_VIEWED_FIRST
 from vacantia.schemas import CSV_FEEDS, JSON_FEEDS, SCHEMAS, TEXT, columns_of
 
 CSV_FILE_VERDICTS = " UNION ALL ".join(
@@ -78,15 +80,11 @@ FROM industries FULL JOIN (SELECT *, true AS linked FROM job_industries) USING (
 GROUP BY industry_id, industry_name
 """
 
-UNIQUE_POSTINGS = """
+UNIQUE_POSTINGS = f"""
 SELECT job_id, company_name, title, max_salary, views, closed_time, count(*) OVER (PARTITION BY job_id) AS sightings
 FROM job_postings
 WHERE job_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY job_id
-    ORDER BY views DESC NULLS LAST, closed_time DESC NULLS LAST, max_salary DESC NULLS LAST,
-             title NULLS LAST, company_name NULLS LAST
-) = 1
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {MOST_VIEWED_FIRST}) = 1
 """
 
 SALARY_OUTLIERS = """
@@ -98,3 +96,71 @@ FROM job_postings
 WHERE isfinite(max_salary)
 QUALIFY flag IS NOT NULL
 """
+
+
+def _with_outcomes(table: str) -> str:
+    key = APPARENT_KEYS[table]
+    orphaned = [
+        f"{name} NOT IN (SELECT {name} FROM {parent} WHERE {name} IS NOT NULL)"
+        for parent, (name, children) in FAMILIES.items()
+        if table in children
+    ]
+    leading = {
+        "job_postings": [MOST_VIEWED_FIRST],
+        "employee_counts": ["employee_count DESC NULLS LAST, follower_count DESC NULLS LAST"],
+    }
+    order = ", ".join([*leading.get(table, []), *(f'"{name}" NULLS LAST' for name in columns_of(table))])
+    return f"""
+    SELECT *, CASE WHEN {" OR ".join(f"{name} IS NULL" for name in key)} THEN 'incomplete'
+                   WHEN {" OR ".join(orphaned) or "false"} THEN 'orphan'
+                   WHEN row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {order}) > 1 THEN 'repeated'
+                   ELSE 'kept' END AS outcome
+    FROM {table}
+    """
+
+
+ROW_OUTCOMES = {table: _with_outcomes(table) for table in APPARENT_KEYS}
+
+CLEAN_KPIS = kpis_with_summary(
+    {table: f"SELECT * EXCLUDE (outcome) FROM ({rows}) WHERE outcome = 'kept'" for table, rows in ROW_OUTCOMES.items()},
+    " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, possible AS outcome, count(outcome) AS value
+        FROM unnest(['incomplete', 'orphan', 'repeated', 'kept']) outcomes(possible)
+        LEFT JOIN ({rows}) ON outcome = possible
+        GROUP BY possible
+        """
+        for table, rows in ROW_OUTCOMES.items()
+    ),
+    "table_name",
+    "outcome",
+)
+
+
+def _drift(name: str) -> str:
+    """Each file's share of every value on either side, or of all values up to it, against the stored share."""
+    shares = f"""
+    SELECT file_name, value,
+           (SELECT avg(CAST({name} = value AS INT)) FROM delivered WHERE file_name = files.file_name)
+           - (SELECT avg(CAST({name} = value AS INT)) FROM job_postings) AS gap
+    FROM (SELECT DISTINCT file_name FROM delivered) files,
+         (SELECT {name} AS value FROM delivered UNION SELECT {name} FROM job_postings)
+    """
+    if name in ("max_salary", "views"):
+        running = f"SELECT file_name, sum(gap) OVER (PARTITION BY file_name ORDER BY value) AS gap FROM ({shares})"
+        distances = f"SELECT file_name, max(abs(gap)) AS distance FROM ({running}) GROUP BY ALL"
+    elif name in ("pay_period", "currency", "formatted_work_type", "formatted_experience_level"):
+        distances = f"SELECT file_name, sum(abs(gap)) / 2 AS distance FROM ({shares}) GROUP BY ALL"
+    else:
+        distances = "SELECT '' AS file_name, CAST(NULL AS DOUBLE) AS distance"
+    return f"""
+    SELECT file_name, '{name}' AS column_name, count(*) AS file_rows, avg(CAST({name} IS NULL AS INT)) AS null_share,
+           (SELECT avg(CAST({name} IS NULL AS INT)) FROM job_postings) AS stored_null_share, distance
+    FROM delivered LEFT JOIN ({distances}) USING (file_name)
+    GROUP BY file_name, distance
+    """
+
+
+FILE_DRIFT = f"WITH delivered AS MATERIALIZED ({JOB_POSTING_RECORDS}) " + " UNION ALL ".join(
+    map(_drift, columns_of("job_postings"))
+)

@@ -9,7 +9,7 @@ from vacantia.operators.frames import count_by, stack, total
 from vacantia.operators.joins import lookup
 from vacantia.operators.quantiles import exact_quantiles
 from vacantia.operators.ranking import first_per_group
-from vacantia.plans.links import with_id
+from vacantia.plans.links import most_viewed_first, with_id
 from vacantia.schemas import SCHEMAS
 from vacantia.sources.database import Database
 from vacantia.sources.tables import Source, read_table, read_tables
@@ -138,12 +138,8 @@ def dedupe_job_postings(spark: SparkSession, source: Source, database: Database
     Views only grow, so the most viewed sighting is the latest. `sightings` counts the rows that it stands for.
     """
     postings = with_id(read_table(spark, source, "job_postings"))
-    preference = [
-        *(F.desc_nulls_last(column) for column in ("views", "closed_time", "max_salary")),
-        *(F.asc_nulls_last(column) for column in ("title", "company_name")),
-        # Settles the remaining ties by content, so that the stored row doesn't depend on the input's order.
-        F.xxhash64(*postings.columns),
-    ]
+    # The hash settles the remaining ties by content, so that the stored row doesn't depend on the input's order.
+    preference = [*most_viewed_first(), F.xxhash64(*postings.columns)]
     sightings = count_by(postings, "job_id", name="sightings")
     kept = first_per_group(postings, ["job_id"], preference).join(sightings, "job_id")
     stored = (database or Database.scratch(spark)).replace("unique_job_postings", kept)
