@@ -49,6 +49,20 @@ def test_a_hot_family_and_a_common_passage_over_many_tiles(spark, monkeypatch, a
     assert_matches_brute_force(spark, texts, panels=3)
 
 
+def test_pages_that_only_share_a_footer_are_not_multiplied_with_each_other(spark, monkeypatch):
+    compared, plain_linker = spark.sparkContext.accumulator(0), jaccard_join._linker
+
+    def counting_linker(*settings):
+        link = plain_linker(*settings)
+        return lambda left, right: compared.add(len(left) * len(right)) or link(left, right)
+
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 40)
+    monkeypatch.setattr(jaccard_join, "_linker", counting_linker)
+    footer = prose(0, 100)
+    assert_matches_brute_force(spark, [footer, *(f"{prose(seed, 16)} {footer}" for seed in range(1, 301))])
+    assert 300 <= compared.value < 1_000
+
+
 def test_other_settings_on_a_tiny_vocabulary(spark):
     texts = [prose(seed, 3 + seed % 20, vocabulary=5) for seed in range(150)]
     assert_matches_brute_force(spark, texts, Similarity(shingle_words=2, min_percent=60), panels=1)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from vacantia.llm.substring_dedup import DifferenceCover, remove_repeated_passages
@@ -75,3 +76,10 @@ def test_an_empty_table(spark):
 def test_a_set_that_is_no_cover_is_refused():
     with pytest.raises(ValueError, match="cover"):
         DifferenceCover(13, (0, 1, 2, 3))
+
+
+def test_thousands_of_repeats_of_a_row_cost_no_more_than_their_text(spark):
+    text = f"{prose(1, 970)} {prose(1, 30)}"
+    repeats = spark.range(0, 5_000, 1, 4).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    counted = remove_repeated_passages(repeats).groupBy("n_words", "n_removed").count()
+    assert counted.collect() == [(1_000, 30, 5_000)]

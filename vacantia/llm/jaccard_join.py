@@ -5,10 +5,12 @@ bounds that follow from the sets' sizes:
 
 1. Equal rows are collapsed into one.
 2. The columns are counted and ordered, the rarest first. Two sets can only reach the threshold if they share one of
-   their first `size - ceil(threshold * size) + 1` columns. Most rows have no shared column there and drop out, and a
-   passage that many documents have in common comes too late to tie them together.
+   their first `size - ceil(threshold * size) + 1` columns. Most rows have no shared column there and drop out.
 3. The rows that are tied by such columns form the diagonal blocks of the product. Each is multiplied in tiles, and a
    pair links if its overlap reaches what the two sizes demand.
+4. The smaller set of a link shares at least `2 * threshold / (1 + threshold)` of its columns. Rows that share fewer
+   with the whole corpus, such as pages with some words of their own above a long footer, aren't multiplied with each
+   other.
 """
 
 from collections.abc import Iterator
@@ -45,6 +47,7 @@ DENSE_PANEL_COLUMNS = 2_048
 SETS = f"doc_id long, row {ROW_TYPE}, n_shingles long, digest binary, set_key long"
 ENTRIES = "bucket int, column array<long>, set_key array<long>, common array<boolean>"
 RANKS = "bucket int, set_key array<long>, rank array<long>"
+PREFIXES = "set_key long, rank long, leads boolean"
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,10 @@ class Similarity:
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
         return sizes - (sizes * self.min_percent + 99) // 100 + 1
 
+    def may_lead(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether a set with so many `shared` columns can link with one that is at least as large."""
+        return (100 + self.min_percent) * shared >= 2 * self.min_percent * sizes
+
 
 def join_similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), panels: int = 2) -> DataFrame:
     """Link all documents whose sets of shingles are similar, and group those that are connected by links.
@@ -91,15 +98,16 @@ def join_similar_documents(docs: DataFrame, similarity: Similarity = Similarity(
 
     candidates = nodes.join(_diagonal_blocks(texts, nodes, similarity, panels), "set_key")
     with_text = splittable_join(texts.select(F.col("row").alias("node"), "text"), candidates, "node")
-    members = checkpoint(with_text.select("group", "node", "copies", "n_shingles", "text").dropDuplicates(["node"]))
+    described = with_text.select("group", "node", "copies", "n_shingles", "leads", "text")
+    members = checkpoint(described.dropDuplicates(["node"]))
     share = F.greatest(F.col("n_shingles") / TILE_ENTRIES, F.lit(1 / TILE_ROWS))
-    found = find_links(members, share, partial(_linker, similarity))
+    found = find_links(members, share, partial(_linker, similarity), F.col("leads"))
     discard(members)
     return classify(rows, nodes, found).select("doc_id", "n_shingles", "component_id", "n_links", "kept", "row")
 
 
 def _diagonal_blocks(texts: DataFrame, nodes: DataFrame, similarity: Similarity, panels: int) -> DataFrame:
-    """`set_key` and `group` of each set that may have a link. Linked sets are always in the same group."""
+    """`set_key`, `group` and `leads` of each set that may have a link. Linked sets are always in the same group."""
     buckets = bucket_count(texts.sparkSession, nodes.agg(F.sum("n_shingles") / panels).first()[0], BUCKET_ENTRIES)
     ranked = [
         checkpoint(
@@ -112,10 +120,11 @@ def _diagonal_blocks(texts: DataFrame, nodes: DataFrame, similarity: Similarity,
     ]
     sizes = nodes.select(F.pmod("set_key", F.lit(buckets)).cast("int").alias("bucket"), "set_key", "n_shingles")
     by_set = reduce(DataFrame.unionByName, ranked).groupBy("bucket").cogroup(sizes.groupBy("bucket"))
-    prefixes = checkpoint(by_set.applyInArrow(per_cogroup(_shared_prefixes, similarity), "set_key long, rank long"))
+    prefixes = checkpoint(by_set.applyInArrow(per_cogroup(_shared_prefixes, similarity), PREFIXES))
+    discard(*ranked)
     tied = connected_by_values(prefixes, "set_key", "rank")
-    discard(*ranked, prefixes)
-    return tied.union(tied.select("root", "root").distinct()).withColumnRenamed("root", "group")
+    grouped = tied.union(tied.select("root", "root").distinct()).withColumnRenamed("root", "group")
+    return grouped.join(prefixes.select("set_key", "leads").distinct(), "set_key")
 
 
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -182,7 +191,8 @@ def _shared_prefixes(similarity: Similarity, parcels: pa.Table, sets: pa.Table)
     offsets = arrays.run_offsets(keys)
     unshared = sizes - arrays.run_lengths(offsets)
     chosen = (unshared + arrays.places_of(offsets) < similarity.prefix_lengths(sizes)) & arrays.opens_run(keys, ranks)
-    return pa.table({"set_key": keys[chosen], "rank": ranks[chosen]})
+    leads = similarity.may_lead(sizes - unshared, sizes)
+    return pa.table({"set_key": keys[chosen], "rank": ranks[chosen], "leads": leads[chosen]})
 
 
 def _linker(similarity: Similarity, rows: pa.Table):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vacantia.llm import arrays
 from vacantia.llm.cluster import bucket_count, checkpoint, per_group
 from vacantia.llm.documents import ROW_TYPE, id_of
+from vacantia.operators.frames import total
 from vacantia.operators.graph import connected_by_edges
 from vacantia.operators.joins import salted_join, splittable_join
 
@@ -30,17 +31,27 @@ def collapse_copies(rows: DataFrame, *content: str) -> DataFrame:
     return checkpoint(grouped.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *shared))
 
 
-def find_links(members: DataFrame, share: Column, linker: Linker) -> DataFrame:
+def find_links(members: DataFrame, share: Column, linker: Linker, leads: Column | None = None) -> DataFrame:
     """Compare the nodes of each `group`. `share` says which part of a tile a member fills.
 
+    If every link is known to have a member that `leads`, the others get tiles of their own that don't meet each other.
     `members` is read more than once. Returns `node`, `links` and `root` for each block in which a node has links.
     """
-    loads = members.groupBy("group").agg(F.sum(share).alias("load"), F.count("*").alias("size"))
-    groups = checkpoint(loads.where(F.col("size") > 1).select("group", "load", F.ceil("load").alias("tiles")))
-    buckets = bucket_count(members.sparkSession, groups.agg(F.sum(F.col("load") * F.col("tiles"))).first()[0], 2)
-
-    tiled = salted_join(members, groups.drop("load"), "group").withColumns(
-        {"tile": F.pmod("node.key", "tiles"), "last_tile": F.col("tiles") - 1}
+    leads = F.lit(True) if leads is None else leads
+    loads = members.groupBy("group").agg(
+        total(F.when(leads, share)).alias("leading_load"),
+        total(F.when(~leads, share)).alias("other_load"),
+        F.count("*").alias("size"),
+    )
+    leading, others = F.ceil("leading_load"), F.ceil("other_load")
+    groups = checkpoint(loads.where((F.col("size") > 1) & (leading > 0)))
+    work = F.col("leading_load") * (leading + others) + F.col("other_load") * leading
+    buckets = bucket_count(members.sparkSession, groups.agg(F.sum(work)).first()[0], 2)
+
+    tile = F.when(leads, F.pmod("node.key", leading)).otherwise(leading + F.pmod("node.key", others))
+    last_tile = F.when(leads, leading + others).otherwise(leading) - 1
+    tiled = salted_join(members, groups, "group").select(
+        *members.columns, tile.alias("tile"), last_tile.alias("last_tile")
     )
     paired = tiled.select("*", F.explode(F.sequence(F.lit(0), "last_tile")).alias("other"))
     blocks = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})

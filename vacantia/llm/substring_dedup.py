@@ -73,7 +73,7 @@ def remove_repeated_passages(
     repeated = checkpoint(anchors.groupBy("bucket").applyInArrow(per_group(_repeated_anchors, buckets), PLACES))
     marks = repeated.groupBy("bucket").applyInArrow(_marks_by_document, "key long, places array<int>")
 
-    marked = splittable_join(texts, marks, "key").select("row", "text", "places")
+    marked = splittable_join(texts, marks, "key")
     windows = marked.mapInArrow(partial(_extend, window, cover, buckets), WINDOWS)
     late = checkpoint(windows.groupBy("bucket").applyInArrow(per_group(_late_windows, buckets), STARTS))
     discard(repeated)
@@ -89,10 +89,17 @@ def remove_repeated_passages(
     return rows.select("document", result.alias("cut")).select("document", "cut.*")
 
 
+def _distinct_slices(batches) -> Iterator[pa.RecordBatch]:
+    """Slices without repeated rows, so that a row is reported once per slice however often it occurs."""
+    for batch in slices(batches):
+        firsts = np.unique(batch["key"].to_numpy(), return_index=True)[1]
+        yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 def _anchors(window: int, cover: DifferenceCover, buckets: int, batches) -> Iterator[pa.RecordBatch]:
     """An anchor only nominates windows, so a short hash will do: a collision costs time and nothing else."""
     length = window - cover.period + 1
-    for batch in slices(batches):
+    for batch in _distinct_slices(batches):
         words = Words(batch["text"])
         long_enough = np.repeat(words.counts >= window, words.counts)
         chosen = np.flatnonzero(cover.holds(words.places) & words.has_room_for(length) & long_enough)
@@ -116,9 +123,15 @@ def _repeated_anchors(buckets: int, parcels: pa.Table) -> pa.Table:
     return pa.table(arrays.to_parcels(keys[chosen] % buckets, key=keys[chosen], place=places[chosen]))
 
 
+def _distinct_order(*columns: np.ndarray) -> np.ndarray:
+    """One of each kind of record, in order. The repeats of a row all report the same places."""
+    order = np.lexsort(columns[::-1])
+    return order[arrays.opens_run(*(column[order] for column in columns))]
+
+
 def _marks_by_document(parcels: pa.Table) -> pa.Table:
     keys, places = arrays.from_parcels(parcels, "key", "place")
-    order = np.argsort(keys)
+    order = _distinct_order(keys, places)
     offsets = arrays.run_offsets(keys[order])
     return pa.table({"key": keys[order[offsets[:-1]]], "places": arrays.as_lists(places[order], offsets)})
 
@@ -133,7 +146,7 @@ def _marked(words: Words, places: pa.Array) -> np.ndarray:
 
 def _extend(window: int, cover: DifferenceCover, buckets: int, batches) -> Iterator[pa.RecordBatch]:
     """Hash every window that has a repeated anchor within its first period."""
-    for batch in slices(batches):
+    for batch in _distinct_slices(batches):
         words = Words(batch["text"])
         marks = _marked(words, batch["places"])
         starts = np.flatnonzero(words.has_room_for(window))
@@ -173,7 +186,7 @@ def _late_windows(buckets: int, parcels: pa.Table) -> pa.Table:
 
 def _starts_by_document(parcels: pa.Table) -> pa.Table:
     ids, keys, places = arrays.from_parcels(parcels, "id", "key", "place")
-    order = np.lexsort((ids, keys))
+    order = _distinct_order(keys, ids, places)
     offsets = arrays.run_offsets(ids[order], keys[order])
     rows = pa.StructArray.from_arrays([ids[order[offsets[:-1]]], keys[order[offsets[:-1]]]], ["id", "key"])
     return pa.table({"row": rows, "places": arrays.as_lists(places[order], offsets)})
