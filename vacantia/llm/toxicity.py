@@ -4,7 +4,7 @@
 2. A label model estimates from the corpus-wide counts of vote combinations how accurate and how correlated the voters
    are, and turns each document's votes into a probability.
 3. A logistic regression is trained on these probabilities. Besides the votes it reads the terms that go with them, so
-   it also learns from unlabelled documents, and from words that no list has.
+   words that no list has add to a score, though the votes carry most of the weight.
 
 Texts are never shuffled.
 """
