@@ -80,8 +80,10 @@ def test_free_sql_takes_comments_schemas_and_inspections(spark, folder):
         return rows_of(run_sql(spark, folder, statement))
 
     assert run("/* it's all */ SELECT count(*) FROM job_postings; -- note") == [(5,)]
-    qualified = "SELECT max(RAW.companies.name), 'raw.companies --;' FROM jobs.raw.companies"
+    qualified = "SELECT max(RAW.companies.name), 'raw.companies --;' FROM raw.companies"
     assert run(qualified) == [("Zinc", "raw.companies --;")]
+    with pytest.raises(Exception, match="REQUIRES_SINGLE_PART_NAMESPACE"):
+        run("TABLE elsewhere.raw.companies")
     assert run("DESCRIBE raw.industries;") == [("industry_id", "string", None), ("industry_name", "string", None)]
     assert "Scan parquet" in run("explain formatted SELECT title FROM job_postings")[0][0]
     assert ("companies",) in run("SHOW TABLES")
