@@ -7,6 +7,8 @@ Beside the tables that they fill, the loads keep records for whoever looks after
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,8 +159,10 @@ def _land(database: Database, parsed: DataFrame, feed: str) -> DataFrame:
 
 
 def _land_and_flatten(database: Database, parsed: DataFrame, feed: str, buckets: Buckets | None = None) -> DataFrame:
-    records, batch = json_feeds.extract(json_feeds.flatten(_land(database, parsed, feed)), feed), new_batch()
-    judge_files(database, parsed, feed, batch)
+    batch = new_batch()
+    steps = partial(_land, database, parsed, feed), partial(judge_files, database, parsed, feed, batch)
+    landed, _ = run_together(database.spark, call, steps)
+    records = json_feeds.extract(json_feeds.flatten(landed), feed)
     return database.replace(feed, table_rows(records, feed), batch=batch, buckets=buckets)
 
 
