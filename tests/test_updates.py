@@ -39,7 +39,7 @@ LATE = {
 
 
 def titles(rows) -> list[tuple]:
-    return sorted(rows_of(rows.select("job_id", "title")))
+    return sorted(rows_of(rows.select("job_id", "title")), key=repr)
 
 
 def stored_files(database: Database) -> set[Path]:
