@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vacantia.llm import arrays
 from vacantia.llm.cluster import checkpoint, ship_package
 from vacantia.llm.documents import texts_of
-from vacantia.llm.tokenizer_pair import TokenizerPair, Tokens
+from vacantia.llm.tokenizer_pair import TokenizerPair, Tokens, loaded_pair
 from vacantia.llm.words import slices
 from vacantia.operators.frames import stack, total
 from vacantia.operators.joins import splittable_join
@@ -25,6 +25,8 @@ from vacantia.sources import filesystem
 
 # A pair with more than this share of all links is broadcast, so fewer pairs than its inverse are.
 FREQUENT_SHARE = 1 / 500_000
+# The arrays of a slice take some eighty times its text.
+SLICE_BYTES = 768 * 2**10
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, n: int>>"
 # What follows an id in `groups`: more of its side, the group's other side, the next group, or the end.
@@ -42,12 +44,14 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str) ->
     """
     spark = docs.sparkSession
     ship_package(spark)
-    pair = TokenizerPair(filesystem.read_text(spark, byte_level_path), filesystem.read_bytes(spark, pieces_path))
-    tokenizers = spark.sparkContext.broadcast(pair)
+    files = filesystem.read_text(spark, byte_level_path), filesystem.read_bytes(spark, pieces_path)
+    vocabularies = spark.sparkContext.broadcast(files)
 
     def align(batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_align(tokenizers.value, batch["text"])})
+        tokenizers = loaded_pair(*vocabularies.value)
+        for batch in slices(batches, SLICE_BYTES):
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_align(tokenizers, batch["text"])})
+        pa.default_memory_pool().release_unused()
 
     return texts_of(docs).drop("row").mapInArrow(align, ALIGNED)
 

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -44,6 +44,13 @@ def opens_chunk(data: np.ndarray) -> np.ndarray:
     return opens
 
 
+class ChunkMemo(TokenMemo):
+    """A smaller memo, since two tokenizers and the alignment share the worker's memory with it."""
+
+    REMEMBERED_BYTES = 12 * 2**20
+    ENCODED_AT_ONCE = 5_000
+
+
 class TokenizerPair:
     """Side A, a byte-level BPE given as JSON, and side B, a serialised SentencePiece BPE model.
 
@@ -119,8 +126,8 @@ class TokenizerPair:
         return pc.binary_length(self._token_bytes).to_numpy()
 
     @cached_property
-    def _memo(self) -> TokenMemo:
-        return TokenMemo(self._encode_chunks)
+    def _memo(self) -> ChunkMemo:
+        return ChunkMemo(self._encode_chunks)
 
     def _encode_a(self, lines: list[str]) -> list[list[int]]:
         encodings = self._side_a.encode_batch_fast([f" {line}" for line in lines], add_special_tokens=False)
@@ -156,3 +163,9 @@ class TokenizerPair:
         ids = ids[np.repeat(intact, counts)]
         firsts = np.searchsorted(arrays.offsets_of(self._widths[ids]), arrays.offsets_of(np.diff(offsets) * restored))
         return arrays.as_binary(ids.view(np.uint8), firsts * ids.itemsize)
+
+
+@lru_cache(maxsize=1)
+def loaded_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
+    """Python workers outlive a job. Each keeps one pair, instead of loading another for every job."""
+    return TokenizerPair(byte_level, pieces)
