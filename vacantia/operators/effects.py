@@ -1,14 +1,19 @@
 """Ridge regression on two sets of categories, each too large to hold in one process."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacantia.operators import joins
 from vacantia.operators.joins import splittable_join
 from vacantia.session import discard, materialize
 
 MAX_STEPS = 500
+# A residual below this share of the first one is rounding noise.
+RELATIVE_PRECISION = 1e-14
 
 
 def two_way_effects(
@@ -17,15 +22,23 @@ def two_way_effects(
     """Per `factor` value: its number of `rows` and its `effect` on the outcome once `control` is accounted for.
 
     The effects minimise the squares of (outcome - overall mean - factor effect - control effect) plus `penalty`
-    times the squares of all effects, and each is within `tolerance` of that minimum.
+    times the squares of all effects, and each is within `tolerance` of that minimum, or as near as doubles allow.
 
     The control effects are eliminated from the normal equations, which leaves one unknown per factor value. These
     are solved by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which needs one
-    pass per step. All vectors are tables; only three sums per step leave the cluster.
+    pass per step. All vectors are tables; only three sums per step leave the cluster. The matrix is shuffled once by
+    each key, and after that only vectors and partial sums move.
     """
     cells = _cells(rows, factor, control, outcome, penalty)
+    with _arranged(cells, "factor", "control") as by_factor, _arranged(cells, "control", "factor") as by_control:
+        solved = _solve(by_factor, by_control, penalty, tolerance)
+    discard(cells)
+    return solved.select(F.col("factor").alias(factor), "rows", "effect")
+
+
+def _solve(by_factor: DataFrame, by_control: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     state = stored = materialize(
-        cells.groupBy("factor").agg(
+        by_factor.groupBy("factor", "factor_salts").agg(
             F.sum("n").alias("rows"),
             (penalty + F.sum(F.col("n") * (1 - F.col("share")))).alias("diagonal"),
             F.sum("unexplained").alias("residual"),
@@ -33,18 +46,19 @@ def two_way_effects(
         )
     )
     residual, guess = F.col("residual"), F.col("residual") / F.col("diagonal")
-    step_size = previous_fit = None
+    step_size = previous_fit = first_error = None
     for _ in range(MAX_STEPS):
-        state = materialize(_with_product(state, cells, guess, penalty))
+        state = materialize(_with_product(state, by_factor, by_control, guess, penalty))
         discard(stored)
         stored = state
         error, fit, curvature = state.agg(
             F.sum(residual * residual), F.sum(residual * guess), F.sum(F.col("product") * guess)
         ).first()
+        error = math.sqrt(error or 0.0)
+        first_error = first_error or error
         # No eigenvalue is below the penalty, so this bounds the distance from the exact solution.
-        if math.sqrt(error or 0.0) <= tolerance * penalty:
-            discard(cells)
-            return state.select(F.col("factor").alias(factor), "rows", "effect")
+        if error <= max(tolerance * penalty, RELATIVE_PRECISION * first_error):
+            return state
 
         momentum = fit / previous_fit if previous_fit else 0.0
         step_size = fit / (curvature - momentum * fit / step_size if step_size else curvature)
@@ -63,7 +77,10 @@ def two_way_effects(
 
 
 def _cells(rows: DataFrame, factor: str, control: str, outcome: str, penalty: float) -> DataFrame:
-    """Per pair of values: its size `n`, its `share` of the control value, and what that leaves `unexplained`."""
+    """Per pair of values: its size `n`, its `share` of the control value, and what that leaves `unexplained`.
+
+    `factor_salts` and `control_salts` say how many tasks the cells of each value need.
+    """
     sums = materialize(
         rows.groupBy(F.col(factor).alias("factor"), F.col(control).alias("control")).agg(
             F.count("*").alias("n"), F.sum(outcome).alias("outcome")
@@ -71,28 +88,54 @@ def _cells(rows: DataFrame, factor: str, control: str, outcome: str, penalty: fl
     )
     mean = sums.agg(F.try_divide(F.sum("outcome"), F.sum("n"))).first()[0] or 0.0
     centred = F.col("outcome") - mean * F.col("n")
-    controls = sums.groupBy("control").agg((F.sum("n") + penalty).alias("weight"), F.sum(centred).alias("overall"))
+    salts = F.ceil(F.count("*") / joins.ROWS_PER_TASK)
+    factors = sums.groupBy("factor").agg(salts.alias("factor_salts"))
+    controls = sums.groupBy("control").agg(
+        (F.sum("n") + penalty).alias("weight"), F.sum(centred).alias("overall"), salts.alias("control_salts")
+    )
     share = F.col("n") / F.col("weight")
     cells = materialize(
-        splittable_join(sums, controls, "control").select(
-            "factor", "control", "n", share.alias("share"), (centred - share * F.col("overall")).alias("unexplained")
-        )
+        splittable_join(splittable_join(sums, controls, "control"), factors, "factor")
+        .withColumns({"share": share, "unexplained": centred - share * F.col("overall")})
+        .drop("outcome", "weight", "overall")
     )
     discard(sums)
     return cells
 
 
-def _with_product(state: DataFrame, cells: DataFrame, vector: Column, penalty: float) -> DataFrame:
+@contextmanager
+def _arranged(cells: DataFrame, key: str, other: str) -> Iterator[DataFrame]:
+    """The cells, cached in sorted partitions by `key` and `salt`. Lost partitions are rebuilt from the stored cells."""
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = cells.withColumn("salt", F.pmod(F.xxhash64(other), F.col(f"{key}_salts")))
+    arranged = salted.repartition(tasks, key, "salt").sortWithinPartitions(key, "salt").persist()
+    try:
+        # Spark plans with a cache's partitioning only once it is filled.
+        arranged.count()
+        yield arranged
+    finally:
+        arranged.unpersist()
+
+
+def _beside(arranged: DataFrame, vector: DataFrame, key: str, value: Column) -> DataFrame:
+    """Each cell with the `value` of its key, which is sent to every salt of that key."""
+    salt = F.explode(F.sequence(F.lit(0), F.col(f"{key}_salts") - 1)).alias("salt")
+    return arranged.join(vector.select(key, salt, value.alias("value")), [key, "salt"])
+
+
+def _with_product(
+    state: DataFrame, by_factor: DataFrame, by_control: DataFrame, vector: Column, penalty: float
+) -> DataFrame:
     """Add `product`: the matrix of the reduced normal equations times `vector`."""
     per_control = (
-        splittable_join(cells, state.select("factor", vector.alias("value")), "factor")
-        .groupBy("control")
+        _beside(by_factor, state, "factor", vector)
+        .groupBy("control", "control_salts")
         .agg(F.sum(F.col("share") * F.col("value")).alias("absorbed"))
     )
     per_factor = (
-        splittable_join(cells, per_control, "control")
+        _beside(by_control, per_control, "control", F.col("absorbed"))
         .groupBy("factor")
-        .agg(F.sum(F.col("n") * F.col("absorbed")).alias("absorbed"))
+        .agg(F.sum(F.col("n") * F.col("value")).alias("absorbed"))
     )
     product = (F.col("rows") + penalty) * vector - F.col("absorbed")
     return state.join(per_factor, "factor").withColumn("product", product).drop("absorbed")
