@@ -121,3 +121,26 @@ def test_a_batch_asks_the_parquet_reader_for_its_own_jobs(spark, database, monke
     found.explain("formatted")
     assert pushed in capsys.readouterr().out
     assert_same_rows(found, [("2",), ("4",)])
+
+
+def test_a_late_job_does_not_widen_the_scan_to_all_history(spark, database, capsys):
+    stored = database.replace("sums", spark.range(100_000, 200_000).selectExpr("string(id) AS job_id"))
+    batch = stored.where("job_id >= '198000' OR job_id = '100007'")
+    ranges = counts._job_ranges(batch)
+    assert len(ranges) <= counts.JOB_RANGES
+    assert sum(int(highest) - int(lowest) + 1 for lowest, highest in ranges) == 2_001
+
+    found = counts.of_jobs(stored, batch)
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(job_id,100007),LessThanOrEqual(job_id,100007))" in capsys.readouterr().out
+    assert_same_rows(found, rows_of(batch))
+
+
+@pytest.mark.parametrize("ranges", [1, 5, 64])
+def test_ranges_lose_no_job_whatever_its_id(spark, database, monkeypatch, ranges):
+    monkeypatch.setattr(counts, "NAMED_JOBS", 0)
+    monkeypatch.setattr(counts, "JOB_RANGES", ranges)
+    wanted = [(job,) for job in ("", "7", "70", "é", "🙂", "x" * 40 + "1", "x" * 40 + "3")]
+    others = [(None,), ("71",), ("x" * 40 + "2",)]
+    stored = database.replace("sums", spark.createDataFrame(wanted + others, "job_id string"))
+    assert_same_rows(counts.of_jobs(stored, spark.createDataFrame([*wanted, (None,)], "job_id string")), wanted)

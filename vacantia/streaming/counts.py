@@ -1,6 +1,9 @@
 """KPIs that follow the postings as they arrive. No row is ever too late, so none of them has a watermark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.times import epoch_millis, utc_day
@@ -15,8 +18,9 @@ from vacantia.streaming.runner import COMPACTED, Pace, append_to, fold_into, rea
 SUMS = ("cnt", "salaries", "salary_sum")
 HEADCOUNT_TABLE = "live_headcount"
 
-# Up to this many jobs of a batch are named to the Parquet reader one by one; more are given as a range.
+# Up to this many jobs of a batch are named to the Parquet reader one by one; more are given as ranges.
 NAMED_JOBS = 1_000
+JOB_RANGES, LONGEST_PREFIX = 64, 16
 
 
 def stream_work_type_counts(
@@ -141,12 +145,26 @@ def stream_industry_counts(
 
 def of_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The `stored` rows of the jobs in `new`. A filter on their ids reaches the Parquet reader."""
-    jobs = new.select("job_id").distinct()
+    jobs = new.select("job_id").dropna().distinct()
     named = [row.job_id for row in jobs.take(NAMED_JOBS + 1)]
     if len(named) <= NAMED_JOBS:
         return stored.where(F.col("job_id").isin(named))
-    lowest, highest = new.agg(F.min("job_id"), F.max("job_id")).first()
-    return lookup(stored.where(F.col("job_id").between(lowest, highest)), jobs, "job_id", "left_semi")
+    within = reduce(or_, (F.col("job_id").between(lowest, highest) for lowest, highest in _job_ranges(jobs)))
+    return lookup(stored.where(within), jobs, "job_id", "left_semi")
+
+
+def _job_ranges(jobs: DataFrame) -> list[Row]:
+    """At most JOB_RANGES pairs of a lowest and a highest id that together cover all `jobs`.
+
+    Ids are grouped by the longest prefix that leaves so few groups. A late job then has a range of its own, instead
+    of stretching that of the recent ones over all history.
+    """
+    cuts = jobs.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_PREFIX))))
+    ranges = cuts.groupBy("length", F.left("job_id", "length")).agg(
+        F.min("job_id").alias("lowest"), F.max("job_id").alias("highest")
+    )
+    length = count_by(ranges, "length").where(F.col("cnt") <= JOB_RANGES).agg(F.max("length")).first()[0]
+    return ranges.where(F.col("length") == length).select("lowest", "highest").collect()
 
 
 def _sums_by_job(stored: DataFrame) -> DataFrame:
