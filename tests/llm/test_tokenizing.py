@@ -1,5 +1,6 @@
 import base64
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,6 +69,13 @@ def test_the_heap_and_the_rounds_merge_alike(counters, monkeypatch, longest):
     assert merger.count(pa.array(batch)).tolist() == [len(library.encode(text)) for text in batch]
 
 
+def test_a_word_of_a_megabyte_is_cut_and_merged_in_step(counters, monkeypatch):
+    merger, library = counters
+    monkeypatch.delattr(token_counts.PairMerger, "_merge_by_heap")
+    word = base64.b64encode(random.Random(0).randbytes(750_000)).decode()
+    assert merger.count(pa.array([word])).tolist() == [len(library.encode(word))]
+
+
 def test_a_model_that_would_count_otherwise_is_refused():
     model = ModelProto.FromString(vocabulary(PIECE_MODEL))
     model.trainer_spec.byte_fallback = False

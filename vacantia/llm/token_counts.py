@@ -6,6 +6,7 @@ lowest-ranked pair, merges them all at once, and retires the sequences that have
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from vacantia.sources import filesystem
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 NO_MERGE = 2**30
-# A round merges one pair of a sequence, so a longer one would take quadratic time. A heap gives it the same merges.
+# A round merges one pair of a sequence, so a longer run that can't be cut would take quadratic time. A heap gives it
+# the same merges.
 LONGEST_IN_STEP = 256
 
 
@@ -59,6 +61,11 @@ class PairMerger:
         self.code_points = np.array([-1, *map(ord, characters)])
         self.is_piece = np.array([symbol in scores for symbol in numbers])
 
+        # Which characters follow each other in some piece. No merge reaches across any other two.
+        self.spanned = np.zeros((len(self.code_points), len(self.code_points) // 8 + 1), np.uint8)
+        for left, right in {(numbers[a], numbers[b]) for piece in scores for a, b in pairwise(piece)}:
+            self.spanned[left, right >> 3] |= 1 << (right & 7)
+
         ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         merges = sorted(
             (numbers[piece[:cut]] * len(numbers) + numbers[piece[cut:]], ranks[score], numbers[piece])
@@ -82,6 +89,7 @@ class PairMerger:
         return arrays.sums_of(counts, np.searchsorted(offsets, text_offsets))
 
     def _count_distinct(self, pre_tokens: pa.Array) -> np.ndarray:
+        """Pre-tokens are cut wherever no piece spans two characters, and the parts merge on their own."""
         data, offsets = arrays.ragged_bytes(pre_tokens)
         leads = np.flatnonzero(data & 0xC0 != 0x80)
         offsets = np.searchsorted(leads, offsets)
@@ -91,15 +99,20 @@ class PairMerger:
         # A character that is no piece falls back to one token per byte.
         weights = np.where(self.is_piece[symbols], 1, np.diff(leads, append=len(data)))
 
-        lengths = np.diff(offsets)
+        opens = np.ones(len(symbols) + 1, bool)
+        opens[1:-1] = self.spanned[symbols[:-1], symbols[1:] >> 3] >> (symbols[1:] & 7) & 1 == 0
+        opens[offsets] = True
+        cuts = np.flatnonzero(opens)
+
+        lengths = np.diff(cuts)
         short = lengths <= LONGEST_IN_STEP
         in_step = np.repeat(short, lengths)
         counts = np.zeros(len(lengths), np.int64)
         counts[short] = self._merge_in_step(symbols[in_step], weights[in_step], lengths[short])
         for at in np.flatnonzero(~short):
-            span = slice(offsets[at], offsets[at + 1])
+            span = slice(cuts[at], cuts[at + 1])
             counts[at] = self._merge_by_heap(symbols[span], weights[span])
-        return counts
+        return arrays.sums_of(counts, np.searchsorted(cuts, offsets))
 
     def _look_up(self, left, right) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each pair of symbols, and the symbol that it merges into."""
