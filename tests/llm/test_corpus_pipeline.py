@@ -58,3 +58,22 @@ def test_the_filter_keeps_clashing_columns(spark, folder):
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table(spark, folder, name):
     assert STAGES[name](spark, documents(spark, []), folder).isEmpty()
+
+
+def test_the_filter_judges_null_and_empty_texts_alike(spark, folder):
+    docs = documents(spark, [CLEAN[0], (50, None), (51, "")])
+    assert {row.doc_id for row in STAGES["quality_classifier"](spark, docs, folder).collect()} in ({0}, {0, 50, 51})
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "ngram_jaccard_join", "substring_dedup"])
+def test_a_very_long_text_stays_whole_and_its_copy_goes(spark, folder, name):
+    text = prose(0, 200_000)
+    assert [row.text for row in STAGES[name](spark, documents(spark, [(1, text), (2, text)]), folder).collect()] == [text]
+
+
+def test_packing_places_every_token_of_odd_rows(spark, folder):
+    rows = [(1, None), (2, ""), (None, "no id"), (3, prose(0, 200_000)), *[(4, "again")] * 2]
+    pieces = STAGES["packing"](spark, documents(spark, rows), folder).groupBy("doc_id", "doc_tokens").sum("length")
+    placed = {doc_id: (tokens, total / tokens) for doc_id, tokens, total in pieces.collect()}
+    assert {doc_id: times for doc_id, (_, times) in placed.items()} == {1: 1, 2: 1, None: 1, 3: 1, 4: 2}
+    assert placed[1][0] == placed[2][0] == 1 and placed[3][0] > 200_000

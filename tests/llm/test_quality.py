@@ -7,7 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from vacantia.llm import queries
 from vacantia.llm.documents import in_fold
 from vacantia.llm.quality import score_quality, train_quality_rules
-from vacantia.llm.rules import fit_rules
+from vacantia.llm.rules import _lasso_logistic, fit_rules
 from vacantia.llm.text_statistics import STATISTICS, text_statistics
 
 
@@ -35,6 +35,34 @@ def test_few_rules_recover_a_conjunction_and_compile_to_spark(spark):
     assert "Python" not in scores._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_lasso_agrees_with_plain_proximal_gradient_descent():
+    draw, penalty = np.random.default_rng(1), 0.02
+    matrix = np.column_stack([np.ones(600, bool), draw.random((600, 8)) < 0.4])
+    labels = (draw.random(600) < 1 / (1 + np.exp(-(matrix @ [-0.5, 2, -1.5, 1, 0, 0, 0, 0, 0])))).astype(float)
+    plain = np.zeros(9)
+    for _ in range(3_000):
+        plain += (labels - 1 / (1 + np.exp(-(matrix @ plain)))) @ matrix / 600
+        plain[1:] = np.sign(plain[1:]) * np.maximum(np.abs(plain[1:]) - penalty, 0)
+    assert 0 < np.count_nonzero(plain[1:]) < 8
+    assert _lasso_logistic(matrix, labels, penalty) == pytest.approx(plain, abs=2e-3)
+
+
+def test_compiled_rules_score_as_a_plain_evaluation_does(spark):
+    features = dict(zip("abc", np.random.default_rng(2).integers(0, 6, (3, 400)).astype(float)))
+    rules = fit_rules(features, (features["a"] + features["b"] > 2 * features["c"]).astype(float), 5e-3)
+    assert len(rules.weights) > 3
+
+    def plainly(row) -> float:
+        def holds(rule) -> bool:
+            return all((row[feature] > threshold) == above for feature, above, threshold in rule)
+
+        odds = np.exp(rules.intercept + sum(weight for rule, weight in rules.weights.items() if holds(rule)))
+        return odds / (1 + odds)
+
+    rows = spark.createDataFrame(pa.table(features)).withColumn("score", rules.probability(F.struct(*"abc"))).collect()
+    assert [row.score for row in rows] == pytest.approx([plainly(row) for row in rows])
+
+
 def test_held_out_accuracy_without_reading_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     docs, labels = queries.read(spark, folder), queries.read(spark, folder, "labels")

@@ -3,8 +3,11 @@
 import io
 import math
 import os
+import threading
 import zipfile
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,14 +18,16 @@ from vacantia.sources import filesystem
 
 PACKAGE = Path(__file__).resolve().parents[1]
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
 # When a join's side turns out empty, adaptive execution would finish early and leave the other side's stages running.
 # These would then miss their dropped shuffle files, which Spark takes for a lost executor.
-WHILE_CHECKPOINTING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
-}
+EARLY_FINISH = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
 _supplied_applications: set[str] = set()
+_changing_settings = threading.Lock()
+_running_checkpoints: Counter[SparkSession] = Counter()
+_callers_settings: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -47,18 +52,32 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """`materialize`, and drop the shuffle files behind the rows at once, so that phases don't add up on disk."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name, None) for name in WHILE_CHECKPOINTING}
-    try:
-        for name, value in WHILE_CHECKPOINTING.items():
-            settings.set(name, value)
+    with _dropping_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so the first to enter adds to them and the last to leave restores them."""
+    with _changing_settings:
+        if not _running_checkpoints[spark]:
+            before = {name: spark.conf.get(name, None) for name in (SHUFFLE_CLEANUP, EXCLUDED_RULES)}
+            spark.conf.set(EXCLUDED_RULES, ",".join(filter(None, [before[EXCLUDED_RULES], EARLY_FINISH])))
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+            _callers_settings[spark] = before
+        _running_checkpoints[spark] += 1
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                settings.unset(name)
-            else:
-                settings.set(name, value)
+        with _changing_settings:
+            _running_checkpoints[spark] -= 1
+            if not _running_checkpoints[spark]:
+                del _running_checkpoints[spark]
+                for name, value in _callers_settings.pop(spark).items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
 
 
 def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Table], pa.Table]:

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.operators.joins import splittable_join
+from vacantia.operators.joins import lookup
 from vacantia.operators.ranking import first_per_group
+from vacantia.session import materialize
 
 ROW_TYPE = "struct<id: long, key: long>"
 # Stands in for a null id, so that it sorts last.
 NO_ID = 2**63 - 1
 # What a row weighs besides its text, so that a mass of empty rows is split up too.
 ROW_BYTES = 64
+# The repeats of one row may share a task as long as they add no more than this to it.
+REPEAT_BYTES = 2**20
 
 
 def row_identity(id_column: str = "doc_id", *content: str) -> Column:
@@ -37,14 +40,38 @@ def corpus_bytes(docs: DataFrame, column: str = "text") -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + ROW_BYTES)).first()[0] or 0
 
 
+def spread_repeats(rows: DataFrame, column: str = "text") -> tuple[DataFrame, int]:
+    """`rows`, whose `key` is a hash of their content, with keys that can be sharded by; and the bytes of `column`.
+
+    Where a row is repeated so often that it would crowd its shard, each repeat gets a key of its own. Nothing but a
+    serial number tells repeats apart, so these rows are stored, and every reader and retried task sees the same keys.
+    """
+    size = F.octet_length(column) + ROW_BYTES
+    loads = rows.groupBy("key").agg(F.sum(size).alias("load"), (F.sum(size) - F.max(size)).alias("repeated"))
+    load, most_repeated = loads.agg(F.sum("load"), F.max("repeated")).first()
+    if (most_repeated or 0) <= REPEAT_BYTES:
+        return rows, load or 0
+    crowding = materialize(loads.where(F.col("repeated") > REPEAT_BYTES).select("key"))
+    own_key = F.xxhash64("key", F.monotonically_increasing_id())
+    repeats = materialize(lookup(rows, crowding, "key", "left_semi").withColumn("key", own_key), large_rows=True)
+    return lookup(rows, crowding, "key", "left_anti").unionByName(repeats), load
+
+
+def keyed_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """`key`, `doc_id` and a never-null `text` per row, where no key crowds a shard; and the size of the corpus."""
+    return spread_repeats(texts_of(docs).select(F.col("row.key").alias("key"), "doc_id", "text"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose `row` is marked `kept` in `verdicts`, with all their columns and each only once."""
-    wrapped = docs.select(row_identity(), F.struct("*").alias("document"))
-    kept = splittable_join(wrapped, verdicts.where("kept").select("row"), "row", "left_semi")
-    other_columns = F.to_json(F.col("document").dropFields("text"))
-    return first_per_group(kept, ["row"], [other_columns]).select("document.*")
+    """The documents whose `row` is marked `kept` in `verdicts`, with all their columns and each only once.
+
+    Texts are shuffled once: each task drops its repeats before that, and the join reuses the window's partitions.
+    """
+    wrapped = docs.select(row_identity(), F.struct("*").alias("document")).select("row.*", "document")
+    once = first_per_group(wrapped, ["key", "id"], [F.to_json(F.col("document").dropFields("text"))])
+    return once.join(verdicts.where("kept").select("row.*").distinct(), ["key", "id"]).select("document.*")

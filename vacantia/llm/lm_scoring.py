@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vacantia.llm import arrays
 from vacantia.llm.cluster import bucket_count, checkpoint, per_cogroup, per_group, ship_package
-from vacantia.llm.documents import corpus_bytes, texts_of
+from vacantia.llm.documents import keyed_texts, texts_of
 from vacantia.llm.lattice import Vocabulary
 from vacantia.llm.words import Words, slices
 from vacantia.sources import filesystem
@@ -79,16 +79,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `score` and `base_score`. The
     score is the log10 probability of the text, summed over all its segmentations. The base score is that of a model of
-    whole tokens with add-one smoothing, as a yardstick.
+    whole tokens with add-one smoothing, as a yardstick. A mass of repeats of one row is spread over the shards.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    size = corpus_bytes(docs)
+    texts, size = keyed_texts(docs)
     shards = bucket_count(spark, size, SHARD_TEXT_BYTES)
     buckets = max(shards, bucket_count(spark, model.distinct_words, BUCKET_WORDS))
 
-    shard = F.pmod("row.key", F.lit(shards)).cast("int").alias("shard")
-    sharded = texts_of(docs).select(shard, F.col("row.key").alias("key"), "doc_id", "text")
+    sharded = texts.select(F.pmod("key", F.lit(shards)).cast("int").alias("shard"), "*")
     questions = sharded.groupBy("shard").applyInArrow(per_group(_ask, buckets), QUESTIONS)
     known = model.word_counts.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int"))
     answer = per_cogroup(_answer, model.vocabulary, model.piece_weights)

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from vacantia.llm import arrays
 from vacantia.llm.cluster import shard_count, ship_package
-from vacantia.llm.documents import corpus_bytes, texts_of
+from vacantia.llm.documents import keyed_texts
 from vacantia.llm.words import TokenMemo, Words, text_spans
 from vacantia.sources import filesystem
 
@@ -48,7 +48,8 @@ def pack_documents(
     Every sequence is exactly full, except for one per shard. A step holds sequences of one tier and similar attention
     cost, `step_tokens` in all; a shard's last step of each tier may hold fewer.
 
-    A null or empty text is just its end token, and a repeated row is packed each time it occurs.
+    A null or empty text is just its end token, and a repeated row is packed each time it occurs. Only a mass of
+    repeats of one row is dealt out over the shards by its place in the input.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
@@ -64,8 +65,8 @@ def pack_documents(
         steps = balance_steps(fill_tiers([len(tokens) for tokens in ids], tiers), step_tokens)
         return _lay_out(steps, ids, shard["doc_id"], first_id=key[0].as_py() << 32)
 
-    shard = F.pmod("row.key", F.lit(shard_count(corpus_bytes(docs), SHARD_TEXT_BYTES))).alias("shard")
-    sharded = texts_of(docs).select(shard, F.col("row.key").alias("key"), "doc_id", "text")
+    texts, size = keyed_texts(docs)
+    sharded = texts.select(F.pmod("key", F.lit(shard_count(size, SHARD_TEXT_BYTES))).alias("shard"), "*")
     numbers = ", ".join(f"{name} long" for name in PIECE_NUMBERS)
     return sharded.groupBy("shard").applyInArrow(pack, f"doc_id long, {numbers}, ids binary")
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from vacantia.llm import arrays, warc_format
 from vacantia.llm.cluster import bucket_count, checkpoint, ship_package
-from vacantia.llm.documents import whole_text
+from vacantia.llm.documents import spread_repeats, whole_text
 from vacantia.operators.joins import salted_join
 from vacantia.session import discard
 from vacantia.sources import filesystem
@@ -61,7 +61,8 @@ def write_archives(
     the smallest. A null html is empty and a null url is `about:blank`. Other columns are ignored.
 
     A file holds about `archive_bytes` of html at most. It gets its name only when complete, and a repeated task
-    writes the same records to the same name, so lost executors leave neither gaps nor doubles.
+    writes the same records to the same name, so lost executors leave neither gaps nor doubles. A mass of repeats
+    of one row is spread over the files.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -71,8 +72,9 @@ def write_archives(
     filesystem.make_folder(spark, folder)
 
     payloads = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload"))
-    digested = payloads.withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload")})
-    named = digested.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "sha1"))))
+    keyed, _ = spread_repeats(payloads.withColumn("key", F.xxhash64("page_id", "url", "payload")), "payload")
+    digested = keyed.withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload")})
+    named = digested.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "sha1", "key")))).drop("key")
     listing = checkpoint(named.select("name", "page_id", "sha1", "size"))
     large = listing.where(F.col("size") >= revisit_bytes)
     owners = large.groupBy("sha1").agg(F.max(F.struct("page_id", "name")).alias("owner"), F.count("*").alias("rows"))
