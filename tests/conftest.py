@@ -6,6 +6,8 @@ import pytest
 from tests.messy import messy_tables
 from tests.support import lower_size_limits, write_tables
 from vacantia import Database, build_session
+from vacantia.session import materialize
+from vacantia.sources import delivery, segments
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,37 @@ def database(spark) -> Database:
 def as_if_large(monkeypatch):
     """Send a few rows down the paths that are meant for billions."""
     lower_size_limits(monkeypatch)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def read_in_blocks(spark, monkeypatch, as_if_large):
+    """A function that has delivered text read in blocks of a few bytes, and each Parquet file by a task of its own.
+
+    Blocks that small would cut every intermediate Parquet file into a hundred tasks, all but one of them empty.
+    """
+    setting, blocks = "spark.sql.files.maxPartitionBytes", []
+
+    def lower(size: int) -> None:
+        def store(rows, **options):
+            if all(path.endswith(".parquet") for path in rows.inputFiles()):
+                return materialize(rows, **options)
+            spark.conf.set(setting, size)
+            stored = materialize(rows, **options)
+            spark.conf.set(setting, "1m")
+            blocks.append(len(stored.inputFiles()))
+            return stored
+
+        spark.conf.set(setting, "1m")
+        for reader in (delivery, segments):
+            monkeypatch.setattr(reader, "materialize", store)
+
+    yield lower
+    spark.conf.unset(setting)
+    assert max(blocks) > 2

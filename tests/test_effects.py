@@ -10,13 +10,6 @@ from vacantia.operators import effects
 CELLS = [*((0, role) for role in range(20)), *((firm, 0) for firm in range(8)), (3, 5), (3, 5)]
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def shuffles_cells(plan, below_shuffle: bool = False) -> bool:
     """Whether a cached table reaches a shuffle before it was joined or aggregated."""
     name, children = plan.nodeName(), plan.children()

@@ -1,13 +1,14 @@
 """Applying deliveries to stored tables, changes beside a table, compaction and buckets. The files are made up."""
 
 import itertools
+import json
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, deliver, fail_once, rows_of
+from tests.support import assert_same_rows, deliver, fail_once, rows_of, write_tables
 from vacantia import Database
 from vacantia.operators import joins
 from vacantia.plans.dashboard import kpis
@@ -21,6 +22,7 @@ from vacantia.plans.loading.merges import merge_files
 from vacantia.plans.loading.updates import append_new_files, apply_files
 from vacantia.sources import filesystem
 from vacantia.sources.buckets import Buckets
+from vacantia.sources.tables import read_table
 
 # Each file with its day of delivery.
 EARLY = {
@@ -58,13 +60,6 @@ def joins_in(rows) -> list[str]:
     return [below(at) for at, line in enumerate(lines) if "SortMergeJoin" in line]
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_late_files_first_then_all_then_all_again(spark, database, tmp_path):
     apply_files(spark, deliver(tmp_path, LATE), database)
     result = apply_delivery(spark, deliver(tmp_path, EARLY), database).where("value > 0")
@@ -162,3 +157,28 @@ def test_a_hot_id_is_written_by_several_tasks_and_joined_apart(spark, database,
     in_buckets, apart = joins_in(pairs)
     assert "Exchange" not in in_buckets and "_salt" in apart
     assert pairs.agg(F.count("*"), F.sum("cnt")).first() == (200 * 200, 10_000 * 200 + 400)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10_000, 0], ids=["few new ids", "beyond a broadcast"])
+def test_buckets_outlast_deliveries(spark, database, tmp_path, monkeypatch, without_broadcasts, broadcast_bytes):
+    jobs = [*"1234", "4", None, *["hot"] * 3_000]
+    folder = write_tables(
+        tmp_path / "stored",
+        job_postings=[{"job_id": job, "title": "Cook"} for job in jobs],
+        job_industries=[{"job_id": job, "industry_id": "A"} for job in (*"12345", None, "hot")],
+    )
+    for table in ("job_postings", "job_industries"):
+        database.replace(table, read_table(spark, folder, table), buckets=Buckets("job_id", 8))
+    # Job 1 changes on both sides, 2 and the hot one get a link, 3 a title, and 5 finds the link that waited for it.
+    links = json.dumps([{"job_id": job, "industry_id": "B"} for job in ("1", "2", "hot", None)])
+    files = {"job_postings/a.csv": (2, "job_id,title\n1,Chef\n3,Chef\n5,Clerk\n"), "job_industries/a.jsonl": (2, links)}
+    apply_files(spark, deliver(tmp_path / "new", files), database, ["job_postings", "job_industries"])
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    listed = spark.catalog.listTables(database.name)
+    pairs = kpis.title_pairs(spark, database).select("title", "industry", "cnt")
+    assert ("Exchange hashpartitioning" not in joins_in(pairs)[0]) == bool(broadcast_bytes)
+    assert_same_rows(
+        pairs, [("Cook", "A", 3_003), ("Cook", "B", 3_001), ("Chef", "A", 2), ("Chef", "B", 1), ("Clerk", "A", 1)]
+    )
+    assert spark.catalog.listTables(database.name) == listed

@@ -124,12 +124,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if is_small(facts):
         return facts.join(dimension, keys, how)
     dimension = materialize(dimension)
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     return salted_join(facts, dimension, keys, how)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether rows that were written out are measured to lie within the limit for a broadcast."""
+    return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def _keys(on: str | Sequence[str], how: str) -> list[str]:
     if how not in LEFT_PRESERVING:
         raise ValueError(f"The join must be one of {LEFT_PRESERVING}, not {how!r}")

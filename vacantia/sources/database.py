@@ -6,7 +6,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import astuple
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +19,21 @@ from vacantia.sources.changes import STAMP, reconciling_query
 DESCRIPTION_FILE = "_table.json"
 
 
+class BucketedTable(NamedTuple):
+    """A table as the rows that were stored in buckets, and what has been written since."""
+
+    layout: Buckets
+
+    by_bucket: DataFrame
+    """The stored rows with their layout, so that Spark may give each bucket to a single task."""
+
+    by_file: DataFrame
+    """The same rows as plain files, which any number of tasks can share."""
+
+    later_keys: list[DataFrame]
+    """The keys of the rows that were appended or revised afterwards; no frame if there was no such write."""
+
+
 class Database:
     """Tables stored as `<location>/<table>/v<version>/<batch>/`, and listed in the Spark catalog for SQL users.
 
@@ -80,17 +95,34 @@ class Database:
         return rows if stamped else rows.drop(STAMP)
 
     def buckets(self, table: str) -> Buckets | None:
-        """How the table is bucketed. Later batches aren't, so after one it isn't either until it is replaced."""
+        """How the whole table is bucketed. After a later batch only a part of it is, which `read_buckets` gives."""
         layout = self._description(self._current(table)).get("buckets")
         if not layout or len(self.batches(table)) > 1:
             return None
         key, count, crowded = layout
         return Buckets(key, count, tuple(crowded))
 
-    def read_buckets(self, table: str) -> DataFrame:
-        """The table through the catalog, where Spark knows its `buckets` and may give each to a single task."""
-        self._register(table)
-        return self.spark.table(self._entry(table))
+    def read_buckets(self, table: str) -> BucketedTable | None:
+        """The table's parts if its last `replace` wrote buckets, however many batches have followed.
+
+        Spark learns of buckets only from its catalog, so their folder is listed there for a moment.
+        """
+        version = self._current(table)
+        description, schema = self._description(version), _shown(self._schema(version))
+        batches = filesystem.children(self.spark, version)
+        first = batches[0] if len(batches) == 1 else description.get("batch")
+        if not description.get("buckets") or not first:
+            return None
+        key, count, crowded = description["buckets"]
+        layout, entry = Buckets(key, count, tuple(crowded)), self._entry(f"{table}__{uuid.uuid4().hex}")
+        catalog.list_folder(self.spark, entry, f"{version}/{first}", schema, layout)
+        try:
+            by_bucket = self.spark.table(entry)
+        finally:
+            catalog.unlist(self.spark, entry)
+        later = [*(f"{version}/{batch}" for batch in batches if batch != first), *filter(None, [self._changes(version)])]
+        keys = [self._scan(later, StructType([schema[key]]))] if later else []
+        return BucketedTable(layout, by_bucket, self._scan(f"{version}/{first}", schema), keys)
 
     def properties(self, table: str) -> dict[str, Any]:
         """What was stored with the last `replace`; nothing if the table is absent."""
@@ -139,6 +171,7 @@ class Database:
             schema=rows.schema.jsonValue(),
             properties=dict(properties or {}),
             inherited=self.absorbed_batches(table) if derived else [],
+            batch=batch,
             buckets=buckets and astuple(buckets),
         )
         self._written[table].append(version)
@@ -228,8 +261,8 @@ class Database:
             raise ValueError(f"Table {table} holds {stored.simpleString()}, not {given.simpleString()}")
         return stored
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    def _scan(self, folders: str | list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
 
     def _entry(self, table: str) -> str:
         return f"`{self.name}`.`{table}`"

@@ -3,8 +3,12 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vacantia.operators.frames import stack
+from vacantia.operators.joins import fits_broadcast
 from vacantia.schemas import SCHEMAS
+from vacantia.session import discard, materialize
 from vacantia.sources import filesystem
 from vacantia.sources.buckets import in_buckets
 from vacantia.sources.database import Database
@@ -33,18 +37,35 @@ class Portion(NamedTuple):
 
 
 def read_for_join(spark: SparkSession, source: Source, key: str, *tables: str) -> list[Portion]:
-    """The tables in portions that can be joined on `key` one by one: their ordinary buckets, and all the rest."""
-    layouts = [source.buckets(table) if isinstance(source, Database) else None for table in tables]
-    if not all(layout and (layout.key, layout.count) == (key, layouts[0].count) for layout in layouts):
-        return [Portion(read_tables(spark, source, *tables), colocated=False)]
-    bucketed = [source.read_buckets(table) for table in tables]
-    crowded = sorted({number for layout in layouts for number in layout.crowded})
-    if not crowded:
-        return [Portion(bucketed, colocated=True)]
-    return [
-        Portion([rows.where(~in_buckets(crowded)) for rows in bucketed], colocated=True),
-        Portion([rows.where(in_buckets(crowded)) for rows in read_tables(spark, source, *tables)], colocated=False),
-    ]
+    """The tables in portions for an inner join on `key`: their ordinary buckets, their crowded ones, and what is new.
+
+    Deliveries aren't bucketed. The keys that they touch in any of the tables are taken out of all buckets by a
+    broadcast, which keeps the layout, and form a portion of their own. So only their rows are shuffled, until they
+    outgrow a broadcast; from then on the tables are one portion until they are compacted.
+    """
+    whole = read_tables(spark, source, *tables)
+    parts = [source.read_buckets(table) if isinstance(source, Database) else None for table in tables]
+    if not all(part and (part.layout.key, part.layout.count) == (key, parts[0].layout.count) for part in parts):
+        return [Portion(whole, colocated=False)]
+    portions = [Portion([part.by_bucket for part in parts], colocated=True)]
+    if crowded := sorted({number for part in parts for number in part.layout.crowded}):
+        portions = [
+            Portion([part.by_bucket.where(~in_buckets(crowded)) for part in parts], colocated=True),
+            Portion([part.by_file.where(in_buckets(crowded)) for part in parts], colocated=False),
+        ]
+    if not (later := [keys for part in parts for keys in part.later_keys]):
+        return portions
+
+    touched = materialize(stack(later).dropna().distinct())
+    if not fits_broadcast(touched):
+        discard(touched)
+        return [Portion(whole, colocated=False)]
+
+    def narrowed(frames: list[DataFrame], how: str) -> list[DataFrame]:
+        return [rows.join(F.broadcast(touched), key, how) for rows in frames]
+
+    untouched = [Portion(narrowed(frames, "left_anti"), colocated) for frames, colocated in portions]
+    return [*untouched, Portion(narrowed(whole, "left_semi"), colocated=False)]
 
 
 def table_names(spark: SparkSession, source: Source) -> list[str]:
