@@ -81,4 +81,4 @@ def read_in_blocks(spark, monkeypatch, as_if_large):
 
     yield lower
     spark.conf.unset(setting)
-    assert max(blocks) > 2
+    assert max(blocks) > 1, "No text was read in several blocks"

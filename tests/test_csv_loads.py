@@ -26,13 +26,10 @@ UNTIDY_POSTINGS = (
 
 
 @pytest.fixture(params=["whole", "in blocks"])
-def reading(request, spark):
+def reading(request):
     """Read each file in one task, or cut into blocks of a few lines."""
     if request.param == "in blocks":
-        request.getfixturevalue("as_if_large")
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "50")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        request.getfixturevalue("read_in_blocks")(50)
 
 
 def verdicts(database: Database, feed: str) -> set[tuple]:

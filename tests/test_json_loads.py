@@ -37,9 +37,7 @@ def strictly(document: str):
 @pytest.mark.parametrize("in_blocks", [False, True])
 def test_malformed_documents_are_set_aside_and_the_rest_loads(spark, database, tmp_path, request, in_blocks):
     if in_blocks:
-        request.getfixturevalue("as_if_large")
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
-        request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+        request.getfixturevalue("read_in_blocks")(40)
     whole = '﻿{\n  "company_id": "c4",\n  "company_size": "6.5"\n}\n'
     folder = write_files(tmp_path, {"companies_1.jsonl": COMPANY_LINES, "companies.json": whole})
 
