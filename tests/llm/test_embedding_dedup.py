@@ -5,6 +5,7 @@ import numpy as np
 from tests.llm.corpus import by_id, components
 from vacantia.llm import embedding_dedup
 from vacantia.llm.embedding_dedup import find_near_vectors
+from vacantia.llm.vector_cells import NO_CELL, Cells
 
 
 def table(spark, rows, element: str = "float"):
@@ -47,6 +48,54 @@ def test_a_hot_cluster_over_many_tiles_matches_brute_force(spark, monkeypatch, a
     assert by_id(result, "component_id", "n_links", key="vec_id") == expected
 
 
+def links_by_brute_force(vectors: np.ndarray) -> np.ndarray:
+    return np.array([np.count_nonzero(vectors @ vector >= 0.9) - 1 for vector in vectors])
+
+
+def links_found(result) -> np.ndarray:
+    return np.array([row.n_links for row in result.orderBy("vec_id").collect()])
+
+
+def test_full_cells_are_divided_again_in_waves_and_no_link_counts_twice(spark, monkeypatch):
+    depths, assign = [], embedding_dedup._assign
+    monkeypatch.setattr(embedding_dedup, "_assign", lambda *given: depths.append(given[-1]) or assign(*given))
+    monkeypatch.setattr(embedding_dedup, "MIN_WAVE_ROWS", 20_000)
+    monkeypatch.setattr(embedding_dedup, "SHARD_VALUES", 2_000)
+    draw = np.random.default_rng(2)
+    points = unit(draw.normal(size=(4_000, 16)))
+    vectors = np.vstack([points, turned(points, 0.99, draw)])
+    given = table(spark, enumerate(vectors.tolist()), "double")
+    found = links_found(find_near_vectors(given, probes=3, cell_rows=40, sample_values=40 * 16 * 16))
+    expected = links_by_brute_force(vectors)
+    assert depths.count(1) > 1
+    assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
+
+
+def test_a_crowd_with_many_centroids_keeps_its_links(spark):
+    draw = np.random.default_rng(3)
+    points = unit(draw.normal(size=(3_000, 64)))
+    crowd = turned(np.tile(points[0], (1_500, 1)), draw.uniform(0.93, 0.99, 1_500), draw)
+    vectors = np.vstack([points, crowd])
+    result = find_near_vectors(table(spark, enumerate(vectors.tolist()), "double"), cell_rows=100)
+    found, expected = links_found(result), links_by_brute_force(vectors)
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+    assert result.where("component_id = 0").count() == 1_501
+
+
+def test_a_vector_joins_a_further_cell_only_near_its_border():
+    cells = Cells(np.eye(3), np.arange(3), probes=3, min_cosine=0.9)
+    joined = cells.joined_by(unit(np.array([[1.0, 0.1, 0.0], [1.0, 0.9, 0.0], [1.0, 1.0, 1.0]])))
+    assert [row[row != NO_CELL].tolist() for row in joined] == [[0], [0, 1], [0, 1, 2]]
+
+
+def test_dividing_pays_in_a_narrow_cone_but_not_among_near_copies():
+    draw = np.random.default_rng(4)
+    axis = np.tile(unit(draw.normal(size=(1, 64))), (4_000, 1))
+    cone, copies = turned(axis, 0.8, draw), turned(axis, 0.99, draw)
+    assert Cells.fit(cone, 250, 6, 0.9).compared_share(cone) < 0.5
+    assert Cells.fit(copies, 250, 6, 0.9).compared_share(copies) == 1
+
+
 def test_unusable_vectors_link_with_nothing_and_lengths_stay_apart(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     usable = [[1e200, 1e200], [1e-200, 1e-200], [-1.0, -1.0], [1.0, 1.0, 0.0], [2.0, 2.0, 0.1]]

@@ -1,27 +1,53 @@
 """Near-duplicate vectors, compared within the cells of a spherical k-means.
 
-Every vector joins its few nearest cells, so that a pair on a border still meets. A pair counts only in the first cell
-that both share. Cells of any size are compared in tiles, and identical vectors only once.
+1. The vectors of one length are the first cell. Identical ones stand in it only once.
+2. A cell is divided by centroids that one task fits on a bounded sample of it. Each vector joins the nearest new cell,
+   and a few more if it lies near their borders. New cells that are still too full are divided in turn, so the number of
+   cells grows with the data, and neither centroids nor vectors reach Spark's driver.
+3. The other cells are compared in tiles. A pair counts only in the first cell that both its vectors joined.
+
+Since cells overlap, they hold several times the input. They are worked off in waves, whose shuffle files are dropped.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm import arrays
-from vacantia.llm.cluster import checkpoint, ship_package
+from vacantia.llm.cluster import checkpoint, per_cogroup, per_group, shard_count, ship_package
 from vacantia.llm.documents import row_identity
 from vacantia.llm.linking import classify, collapse_copies, find_links
+from vacantia.llm.vector_cells import NO_CELL, Cells, unit_rows
+from vacantia.operators.frames import stack
+from vacantia.operators.joins import lookup
 from vacantia.session import discard
 
-TILE_ROWS = 1_000
-PRODUCT_ENTRIES = 2_000_000
-SAMPLED_PER_CELL = 16
-KMEANS_ROUNDS = 8
+TILE_ROWS = 4_000
+SHARD_VALUES = 2_000_000
+MAX_CENTROIDS = 4_096
+SAMPLED_PER_CENTROID = 16
+# A cell is divided again only if that leaves at most this share of its comparisons.
+WORTHWHILE_SHARE = 0.5
+# A wave shuffles this many rows per distinct vector, or MIN_WAVE_ROWS if that is more.
+WAVE_FACTOR = 1.5
+MIN_WAVE_ROWS = 100_000
+
+CENTROID_SCHEMA = "group long, number int, label int, centroid array<float>"
+
+
+@dataclass(frozen=True)
+class _Settings:
+    min_cosine: float
+    probes: int
+    cell_rows: int
+    sample_values: int
+    wave_rows: float
 
 
 def find_near_vectors(
@@ -34,13 +60,14 @@ def find_near_vectors(
     """Link the rows of `vec_id` and `embedding` whose cosine, in double precision, is `min_cosine` or more.
 
     Returns per input row: `vec_id`, `n_links`, `component_id` (the smallest id that links lead to) and `kept`, which
-    marks a component's first vector. No link is false; one is missed only if none of the two vectors' `probes` nearest
-    cells coincide. The centroids are fitted on a sample of at most `sample_values` components, which also bounds the
-    broadcast. There are enough for cells of about `cell_rows` as far as the sample allows, and every row is assigned.
+    marks a component's first vector. No link is false; one is missed only if a division, which puts a vector in at most
+    `probes` cells, gives its two ends no cell in common. Each division aims at cells of `cell_rows`, is fitted on a
+    sample of about `sample_values` components at most, and assigns every row. A crowd of near copies stays in one cell
+    however large, since nearly all its pairs are links.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors link only
-    with those of their own length; each length but the most common is a single cell. A null id sorts last, and a
-    repeated row links with its repeats and shares their verdict.
+    with those of their own length. A null id sorts last, and a repeated row links with its repeats and shares their
+    verdict.
     """
     if probes < 1 or cell_rows < 1:
         raise ValueError("A vector needs a cell, and a cell needs a row")
@@ -49,84 +76,131 @@ def find_near_vectors(
     usable = (peak > 0) & (peak < math.inf) & (F.size(F.array_compact("embedding")) == F.size("embedding"))
     digest = F.when(usable, F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(seed) for seed in "ab")))
     rows = vectors.select("vec_id", row_identity("vec_id", "embedding"), digest.alias("digest"), "embedding")
-    nodes = collapse_copies(rows, "embedding")
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_cells(nodes, probes / cell_rows, sample_values))
+    distinct = collapse_copies(rows.withColumn("length", F.size("embedding")), "embedding", "length")
+    nodes = checkpoint(distinct.select("digest", "node", "copies"))
 
-    @F.arrow_udf("array<long>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        return _assign(embeddings, centroids.value, probes)
-
-    assigned = checkpoint(nodes.select("node", "copies", "embedding", nearest_cells("embedding").alias("cells")))
-    members = assigned.withColumn("group", F.explode("cells"))
-    found = find_links(members, F.lit(1 / TILE_ROWS), partial(_linker, min_cosine))
-    discard(assigned)
+    wave_rows = max(MIN_WAVE_ROWS, WAVE_FACTOR * nodes.count())
+    settings = _Settings(min_cosine, probes, cell_rows, sample_values, wave_rows)
+    first_cell = {"group": F.col("length").cast("long"), "earlier": F.array().cast("array<int>")}
+    found = stack(_search(distinct.drop("digest").withColumns(first_cell), distinct, settings, depth=0))
     return classify(rows.drop("embedding"), nodes, found).select("vec_id", "n_links", "component_id", "kept")
 
 
-def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
-    """Unit centroids for unit `points` in random order. A cell that runs empty keeps its place."""
-    centroids = points[:cells].copy()
-    for _ in range(KMEANS_ROUNDS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, norms, out=centroids, where=norms > 0)
-    return centroids
-
-
-def _fit_cells(nodes: DataFrame, cells_per_row: float, sample_values: int) -> np.ndarray:
-    lengths = nodes.groupBy(F.size("embedding").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    if usual is None:
-        return np.zeros((1, 0), np.float32)
-    sampled = min(usual["count"], max(1, sample_values // usual.length))
-    # The digest is uniform, so a bound on it thins the rows out before any are sorted.
-    drawn = F.pmod("digest.a", F.lit(usual["count"])) < 1.1 * sampled + 100
-    sample = nodes.where(drawn & (F.size("embedding") == usual.length)).orderBy("digest.b").limit(sampled)
-    points = _unit_rows(sample.select("embedding").toArrow()["embedding"].combine_chunks()).astype(np.float32)
-    cells = min(math.ceil(usual["count"] * cells_per_row), math.ceil(len(points) / SAMPLED_PER_CELL))
-    return spherical_kmeans(points, cells)
-
-
-def _unit_rows(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length, scaled first so that their squares neither overflow nor vanish."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    step = max(1, PRODUCT_ENTRIES // len(centroids))
-    products = (points[start : start + step] @ centroids.T for start in range(0, len(points), step))
-    return np.concatenate([np.argpartition(-product, count - 1, axis=1)[:, :count].copy() for product in products])
-
+def _search(members: DataFrame, stored: DataFrame, settings: _Settings, depth: int) -> Iterator[DataFrame]:
+    """What `find_links` finds in each cell, or in the cells that it is divided into.
 
-def _assign(embeddings: pa.Array, centroids: np.ndarray, probes: int) -> pa.Array:
-    """Each vector's cells. With no more cells than probes all would be the same, so one stands for them."""
-    lengths = embeddings.value_lengths().to_numpy().astype(np.int64)
-    fitting = (lengths == centroids.shape[1]) & (len(centroids) > probes)
-    counts = np.where(fitting, probes, 1)
-    cells = np.repeat(-lengths, counts)
-    if fitting.any():
-        points = _unit_rows(embeddings.filter(fitting)).astype(np.float32)
-        cells[np.repeat(fitting, counts)] = _nearest(points, centroids, probes).ravel()
-    return arrays.as_lists(cells, arrays.offsets_of(counts))
+    A member names its cell as `group`, and lists the `earlier` cells that it joined too. The `stored` rows behind
+    `members` are discarded as soon as the last wave has read them.
+    """
+    sizes = checkpoint(members.groupBy("group", "length").agg(F.count("*").alias("size")))
+    size = F.col("size")
+    # With evenly filled cells, a division leaves `probes * cell_rows / size` of the comparisons.
+    full = sizes.where(size > (settings.probes * settings.cell_rows / WORTHWHILE_SHARE if depth else 1))
+    if full.isEmpty():
+        yield from _compare(members, sizes, settings)
+        discard(stored, sizes)
+        return
+
+    centroids = _fit_centroids(members, full, settings, depth)
+    divided = checkpoint(sizes.join(centroids.where(F.col("number") == 0), "group", "left_semi"))
+    whole = sizes.where(size > 1).join(divided, "group", "left_anti")
+    if not whole.isEmpty():
+        yield from _compare(lookup(members, divided.select("group"), "group", "left_anti"), whole, settings)
+    waves = [] if divided.isEmpty() else _waves(divided, size, settings)
+    for wave in waves:
+        assigned = _assign(members.where(wave), divided.where(wave), centroids, settings, depth)
+        if wave is waves[-1]:
+            discard(stored)
+        yield from _search(_in_new_cells(assigned), assigned, settings, depth + 1)
+    discard(stored, sizes, centroids, divided)
+
+
+def _compare(members: DataFrame, sizes: DataFrame, settings: _Settings) -> Iterator[DataFrame]:
+    for wave in _waves(sizes, F.col("size") * F.ceil(F.col("size") / TILE_ROWS), settings):
+        yield find_links(members.where(wave), F.lit(1 / TILE_ROWS), partial(_linker, settings.min_cosine))
+
+
+def _waves(sizes: DataFrame, shuffled_rows: Column, settings: _Settings) -> list[Column]:
+    """Filters that deal the cells out to at least one wave."""
+    load, cells = sizes.agg(F.sum(F.least(shuffled_rows, F.lit(settings.wave_rows))), F.count("*")).first()
+    count = min(shard_count(load, settings.wave_rows), max(cells, 1))
+    return [F.pmod("group", F.lit(count)) == wave for wave in range(count)]
+
+
+def _fit_centroids(members: DataFrame, full: DataFrame, settings: _Settings, depth: int) -> DataFrame:
+    """The centroids of each `full` cell that is worth dividing, with the new cell that each stands for as `label`."""
+    allowed = F.greatest(F.floor(settings.sample_values / SAMPLED_PER_CENTROID / F.col("length")), F.lit(1))
+    wanted = F.least(F.ceil(F.col("size") * settings.probes / settings.cell_rows), allowed, F.lit(MAX_CENTROIDS))
+    drawn = lookup(members, full.select("group", "size", wanted.alias("wanted")), "group").withColumn(
+        "draw", F.xxhash64("node", "group")
+    )
+    sample = drawn.where(F.pmod("draw", "size") < F.col("wanted") * SAMPLED_PER_CENTROID)
+    by_cell = sample.select("group", "wanted", "draw", "embedding").groupBy("group")
+    return checkpoint(by_cell.applyInArrow(per_group(_fit_cell, settings, depth), CENTROID_SCHEMA))
+
+
+def _fit_cell(settings: _Settings, depth: int, sample: pa.Table) -> pa.Table:
+    points = unit_rows(sample.sort_by("draw")["embedding"].combine_chunks()).astype(np.float32)
+    cells = Cells.fit(points, sample["wanted"][0].as_py(), settings.probes, settings.min_cosine)
+    count, length = cells.centroids.shape
+    fitted = pa.table(
+        {
+            "group": pa.repeat(sample["group"][0], count),
+            "number": np.arange(count, dtype=np.int32),
+            "label": cells.labels.astype(np.int32),
+            "centroid": arrays.as_lists(cells.centroids.ravel(), arrays.offsets_of(np.full(count, length))),
+        }
+    )
+    return fitted.slice(0, 0) if depth and cells.compared_share(points) > WORTHWHILE_SHARE else fitted
+
+
+def _assign(members: DataFrame, divided: DataFrame, centroids: DataFrame, settings: _Settings, depth: int) -> DataFrame:
+    """The members of the `divided` cells with their new `cells`. Each shard of a cell meets a copy of its centroids."""
+    shards = divided.select("group", F.ceil(F.col("size") * F.col("length") / SHARD_VALUES).alias("shards"))
+    dealt = lookup(members, shards, "group").select(*members.columns, F.pmod("node.key", "shards").alias("shard"))
+    copied = centroids.join(shards, "group").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    schema = dealt.withColumn("cells", F.lit(None).cast("array<int>")).schema
+    together = dealt.groupBy("group", "shard").cogroup(copied.groupBy("group", "shard"))
+    return checkpoint(together.applyInArrow(per_cogroup(_assign_shard, settings, depth), schema).drop("shard"))
+
+
+def _assign_shard(settings: _Settings, depth: int, members: pa.Table, centroids: pa.Table) -> pa.Table:
+    if not len(members):
+        return members.append_column("cells", pa.array([], pa.list_(pa.int32())))
+    centroids = centroids.sort_by("number")
+    directions = unit_rows(centroids["centroid"].combine_chunks()).astype(np.float32)
+    cells = Cells(directions, centroids["label"].to_numpy(), settings.probes, settings.min_cosine)
+    joined = cells.joined_by(unit_rows(members["embedding"].combine_chunks()).astype(np.float32))
+    used = joined != NO_CELL
+    # Members of one cell have gone through the same divisions, so a depth and a label identify their earlier cells.
+    numbers = (depth * MAX_CENTROIDS + joined[used]).astype(np.int32)
+    return members.append_column("cells", arrays.as_lists(numbers, arrays.offsets_of(used.sum(axis=1))))
+
+
+def _in_new_cells(assigned: DataFrame) -> DataFrame:
+    placed = assigned.select("*", F.posexplode("cells").alias("place", "cell"))
+    earlier = F.concat("earlier", F.slice("cells", 1, F.col("place")))
+    return placed.withColumns({"group": F.xxhash64("group", "cell"), "earlier": earlier}).drop("cells", "place", "cell")
 
 
 def _linker(min_cosine: float, rows: pa.Table):
-    embeddings, cells, group = rows["embedding"].combine_chunks(), rows["cells"].combine_chunks(), rows["group"]
-
-    def cells_of(side: np.ndarray) -> np.ndarray:
-        return cells.take(side).flatten().to_numpy().reshape(len(side), -1)
+    embeddings, earlier = rows["embedding"].combine_chunks(), _padded(rows["earlier"].combine_chunks())
 
     def link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = _unit_rows(embeddings.take(left)) @ _unit_rows(embeddings.take(right)).T >= min_cosine
-        here, there = np.nonzero(linked)
-        theirs = cells_of(right)[there]
-        for ours in cells_of(left).T:
-            met_before = (ours[here] < group[left[0]].as_py()) & (ours[here, None] == theirs).any(axis=1)
+        linked = unit_rows(embeddings.take(left)) @ unit_rows(embeddings.take(right)).T >= min_cosine
+        here, there = np.divmod(np.flatnonzero(linked), len(right))
+        for ours in earlier[left].T:
+            listed = ours[here] != NO_CELL
+            here, there = here[listed], there[listed]
+            met_before = (ours[here, None] == earlier[right[there]]).any(axis=1)
             linked[here[met_before], there[met_before]] = False
         return linked
 
     return link
+
+
+def _padded(lists: pa.Array) -> np.ndarray:
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.full((len(lists), lengths.max(initial=0)), NO_CELL, np.int32)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix

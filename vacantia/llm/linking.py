@@ -6,7 +6,7 @@ Exact copies are collapsed beforehand into one `node` that knows its number of `
 """
 
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ from vacantia.operators.joins import salted_join, splittable_join
 # Given a bucket's rows, makes a function from two lists of row numbers to the boolean matrix of their links.
 Linker = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Tiles are multiplied in slices of this many rows, which bounds the links that are held at once.
+SLICE_ROWS = 1_200
+
 
 def collapse_copies(rows: DataFrame, *content: str) -> DataFrame:
     """One row per `digest` with its smallest `row` as `node`, its `copies`, and the `content` that they share."""
@@ -89,20 +92,27 @@ def _compare_blocks(linker: Linker, rows: pa.Table) -> pa.Table:
     for start, stop in pairwise(arrays.run_offsets(group[order], low[order], high[order])):
         block = order[start:stop]
         left, right = (np.flatnonzero(tile[block] == side[block]) for side in (low, high))
-        if not len(left) or not len(right):
-            continue
-        here, there = np.nonzero(link(block[left], block[right]))
-        here, there = left[here], right[there]
-        if low[block[0]] == high[block[0]]:
-            here, there = here[here < there], there[here < there]
-        np.add.at(links, block[here], copies[block[there]])
-        np.add.at(links, block[there], copies[block[here]])
-        roots[block] = block[local_roots(len(block), here, there)]
+        within_tile, reached = low[block[0]] == high[block[0]], np.arange(len(block))
+        for ours, theirs in product(_slices(left), _slices(right)):
+            if within_tile and ours[0] > theirs[0]:
+                continue
+            here, there = np.divmod(np.flatnonzero(link(block[ours], block[theirs])), len(theirs))
+            here, there = ours[here], theirs[there]
+            if within_tile:
+                here, there = here[here < there], there[here < there]
+            np.add.at(links, block[here], copies[block[there]])
+            np.add.at(links, block[there], copies[block[here]])
+            reached = local_roots(len(block), reached[here], reached[there])[reached]
+        roots[block] = block[reached]
 
     linked = np.flatnonzero(links)
     return pa.table({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
 
 
+def _slices(tile: np.ndarray) -> list[np.ndarray]:
+    return [tile[start : start + SLICE_ROWS] for start in range(0, len(tile), SLICE_ROWS)]
+
+
 def local_roots(size: int, here: np.ndarray, there: np.ndarray) -> np.ndarray:
     """The smallest node that each of `size` nodes reaches by the edges, found by hooking and pointer jumping."""
     roots = np.arange(size)
