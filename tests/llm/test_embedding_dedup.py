@@ -3,7 +3,7 @@ import math
 import numpy as np
 
 from tests.llm.corpus import by_id, components
-from vacantia.llm import embedding_dedup
+from vacantia.llm import embedding_dedup, linking
 from vacantia.llm.embedding_dedup import find_near_vectors
 from vacantia.llm.vector_cells import NO_CELL, Cells
 
@@ -38,6 +38,7 @@ def test_recall_at_the_threshold_and_no_false_link(spark):
 
 def test_a_hot_cluster_over_many_tiles_matches_brute_force(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 30)
+    monkeypatch.setattr(linking, "SLICE_ROWS", 7)
     draw = np.random.default_rng(1)
     points = unit(draw.normal(size=(200, 16)))
     cluster = turned(np.tile(points[0], (100, 1)), draw.uniform(0.93, 0.999, 100), draw)

@@ -60,7 +60,7 @@ def find_links(members: DataFrame, share: Column, linker: Linker, leads: Column
     blocks = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     dealt = blocks.withColumn("bucket", F.pmod(F.xxhash64("group", "low", "high"), F.lit(buckets)))
     schema = f"node {ROW_TYPE}, links long, root {ROW_TYPE}"
-    return checkpoint(dealt.groupBy("bucket").applyInArrow(per_group(_compare_blocks, linker), schema))
+    return checkpoint(dealt.groupBy("bucket").applyInArrow(per_group(_compare_blocks, linker, SLICE_ROWS), schema))
 
 
 def classify(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def classify(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _compare_blocks(linker: Linker, rows: pa.Table) -> pa.Table:
+def _compare_blocks(linker: Linker, slice_rows: int, rows: pa.Table) -> pa.Table:
     nodes = rows["node"].combine_chunks()
     group, low, high, tile, copies = (rows[name].to_numpy() for name in ("group", "low", "high", "tile", "copies"))
     order = np.lexsort((nodes.field("key").to_numpy(), nodes.field("id").to_numpy(), high, low, group))
@@ -93,7 +93,7 @@ def _compare_blocks(linker: Linker, rows: pa.Table) -> pa.Table:
         block = order[start:stop]
         left, right = (np.flatnonzero(tile[block] == side[block]) for side in (low, high))
         within_tile, reached = low[block[0]] == high[block[0]], np.arange(len(block))
-        for ours, theirs in product(_slices(left), _slices(right)):
+        for ours, theirs in product(_slices(left, slice_rows), _slices(right, slice_rows)):
             if within_tile and ours[0] > theirs[0]:
                 continue
             here, there = np.divmod(np.flatnonzero(link(block[ours], block[theirs])), len(theirs))
@@ -109,8 +109,8 @@ def _compare_blocks(linker: Linker, rows: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
 
 
-def _slices(tile: np.ndarray) -> list[np.ndarray]:
-    return [tile[start : start + SLICE_ROWS] for start in range(0, len(tile), SLICE_ROWS)]
+def _slices(tile: np.ndarray, size: int) -> list[np.ndarray]:
+    return [tile[start : start + size] for start in range(0, len(tile), size)]
 
 
 def local_roots(size: int, here: np.ndarray, there: np.ndarray) -> np.ndarray:
