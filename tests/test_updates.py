@@ -20,7 +20,7 @@ from vacantia.plans.loading.ledger import applied_files
 from vacantia.plans.loading.loads import full_refresh
 from vacantia.plans.loading.merges import merge_files
 from vacantia.plans.loading.updates import append_new_files, apply_files
-from vacantia.sources import filesystem
+from vacantia.sources import buckets, filesystem
 from vacantia.sources.buckets import Buckets
 from vacantia.sources.tables import read_table
 
@@ -159,6 +159,48 @@ def test_a_hot_id_is_written_by_several_tasks_and_joined_apart(spark, database,
     assert pairs.agg(F.count("*"), F.sum("cnt")).first() == (200 * 200, 10_000 * 200 + 400)
 
 
+def wordy_postings(spark, job):
+    """4,000 made-up postings with 8 MB of text, which takes next to no room in a Parquet file."""
+    return spark.range(0, 4_000, 1, 16).select(job.alias("job_id"), F.lit("word " * 400).alias("description"))
+
+
+def most_text_in_a_task(database: Database) -> int:
+    task = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1)
+    written = database.read("job_postings").groupBy(task).agg(F.sum(F.octet_length("description")))
+    return max(size for _, size in written.collect())
+
+
+def test_compaction_counts_buckets_by_the_unpacked_rows(spark, database, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 400_000)
+    postings = wordy_postings(spark, F.col("id").cast("string"))
+    database.replace("job_postings", postings)
+    database.replace("job_industries", postings.select("job_id", F.lit("A").alias("industry_id")))
+
+    report = compact_database(spark, database)
+    assert most_text_in_a_task(database) <= 400_000
+    assert rows_of(report) == [("job_postings", 1, True, 32), ("job_industries", 1, True, 32)]
+    assert len(database.read("job_postings").inputFiles()) == 32
+    assert_same_rows(database.read("job_postings"), rows_of(postings))
+    joined = spark.sql(f"FROM {database.name}.job_postings JOIN {database.name}.job_industries USING (job_id)")
+    [join] = joins_in(joined)
+    assert "Exchange" not in join and joined.count() == 4_000
+    assert compact_database(spark, database).where("rewritten").isEmpty()
+
+
+@pytest.mark.parametrize("ids", ["distinct", "one", "null"])
+def test_a_bucket_too_large_for_a_task_is_written_by_several(spark, database, monkeypatch, without_broadcasts, ids):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 520_000)
+    job = {"distinct": F.col("id"), "one": F.lit(7), "null": F.lit(None)}[ids].cast("string")
+    postings = wordy_postings(spark, job)
+    database.replace("job_postings", postings, buckets=Buckets("job_id", 4))
+
+    assert most_text_in_a_task(database) <= 1.25 * 520_000
+    assert len(database.buckets("job_postings").crowded) == (ids != "distinct")
+    # Grouping a listed table by its key trusts that every row lies in its own bucket.
+    per_job = spark.table(f"{database.name}.job_postings").groupBy("job_id", "description").count()
+    assert_same_rows(per_job, rows_of(postings.groupBy("job_id", "description").count()))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10_000, 0], ids=["few new ids", "beyond a broadcast"])
 def test_buckets_outlast_deliveries(spark, database, tmp_path, monkeypatch, without_broadcasts, broadcast_bytes):
     jobs = [*"1234", "4", None, *["hot"] * 3_000]

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import literal
-from vacantia.operators.joins import input_bytes
 from vacantia.plans.loading.history import HISTORY_TABLE, SIGHTINGS_TABLE
 from vacantia.plans.loading.ledger import history_table
 from vacantia.plans.loading.loads import landing_table, rejects_table
 from vacantia.schemas import FEEDS, JSON_FEEDS, columns_of
 from vacantia.session import run_together
-from vacantia.sources.buckets import Buckets
+from vacantia.sources.buckets import Buckets, unpacked_bytes
 from vacantia.sources.database import Database
 
 COMPACTED_BATCH = "compacted"
@@ -28,16 +27,18 @@ COMPACTED_TABLES = (
 def compact_database(spark: SparkSession, database: Database | str) -> DataFrame:
     """Rewrite each table that deliveries have added to as few files that hold no replaced row.
 
-    The postings and their child tables go into the same buckets by job_id, so that joining them needs no shuffle. A
-    table goes on knowing which files it holds and how new each id is. Each is replaced on its own, and one that is
-    compact already is left alone, so a rerun after a stop does only what is left.
+    The postings and their child tables go into the same buckets by job_id, so that joining them needs no shuffle. There
+    are enough buckets for one to fit in a task when it is unpacked. A table goes on knowing which files it holds and
+    how new each id is. Each is replaced on its own, and one that is compact already is left alone, so a rerun after a
+    stop does only what is left.
 
     Returns per `table_name` how many `batches` it had, whether it was `rewritten`, and its `buckets`, if any.
     """
     database = Database.of(spark, database)
     tables = [table for table in COMPACTED_TABLES if database.has(table)]
     joined = [table for table in tables if table in BUCKETED_BY_JOB]
-    largest = max((input_bytes(database.read(table)) for table in joined), default=0)
+    loose = [database.read(table, stamped=True) for table in joined if not database.buckets(table)]
+    largest = max(run_together(spark, unpacked_bytes, loose), default=0)
     layouts = [Buckets.for_size("job_id", largest), *map(database.buckets, joined)]
     count = max(layout.count for layout in layouts if layout)
 

@@ -2,18 +2,24 @@
 
 Spark gives a bucket to one task however large it is. So the buckets that hold a frequent key are noted as crowded:
 they are written by several tasks, and joins take them apart from the others.
+
+A task sorts its rows unpacked, and files can hide any multiple of their size. So it is the rows that are measured.
 """
 
 import math
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from vacantia.operators import joins
-from vacantia.operators.frames import count_by, literal
+from vacantia.operators.frames import literal, total
 
 BUCKET_BYTES = 256 * 2**20
+# What every value takes in memory, besides its text or members.
+VALUE_BYTES = 8
 MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 # A key with about this many rows crowds its bucket. Below it, two tables' rows of one key form a task's pairs at most.
 CROWDING_ROWS = 512
@@ -39,21 +45,55 @@ def in_buckets(numbers: list[int]) -> Column:
     return F.regexp_extract("_metadata.file_name", BUCKET_OF_FILE, 1).cast("int").isin(numbers)
 
 
+def unpacked_bytes(rows: DataFrame) -> int:
+    """About how much memory all `rows` would take, however well their files are compressed."""
+    return rows.agg(total(_row_bytes(rows))).first()[0]
+
+
 def write_buckets(rows: DataFrame, folder: str, buckets: Buckets, entry: str) -> Buckets:
-    """Write one sorted file per bucket, or several for a bucket with a hot key, and return which buckets are crowded.
+    """Write one sorted file per bucket, or several for one too large for a task, and return which buckets are crowded.
 
-    Spark writes buckets only through its catalog, so `entry` is listed there for a moment. It is an external table,
-    and dropping it leaves the files. The sample decides how work is spread, never a result.
+    A bucket's keys are dealt out over its writers, and a hot key's rows by their input partition, which a retried task
+    reproduces. Spark writes buckets only through its catalog, so `entry` is listed there for a moment. It is an
+    external table, and dropping it leaves the files.
     """
     key, count = buckets.key, buckets.count
     number = F.pmod(F.hash(key), F.lit(count))
-    sampled = count_by(rows.select(key).sample(SAMPLED_SHARE, seed=0), key)
-    frequent = sampled.where(F.col("cnt") >= CROWDING_ROWS * SAMPLED_SHARE)
-    writers = dict(frequent.groupBy(number).agg(F.ceil(F.sum("cnt") / SAMPLED_SHARE / joins.ROWS_PER_TASK)).collect())
-
-    salts = literal([writers.get(bucket, 1) for bucket in range(count)], "array<int>")
-    dealt = rows.withColumn("_task", F.pmod(number + F.pmod(F.spark_partition_id(), salts[number]), F.lit(count)))
-    writer = dealt.repartitionById(count, "_task").drop("_task").write.bucketBy(count, key).sortBy(key)
-    writer.saveAsTable(entry, format="parquet", path=folder)
+    writers, crowded = [1] * count, []
+    for bucket, size, hot_rows in _bucket_loads(rows, key, number).collect():
+        writers[bucket] = math.ceil(max(size / BUCKET_BYTES, hot_rows / joins.ROWS_PER_TASK))
+        if hot_rows:
+            crowded.append(bucket)
+
+    first, salts = (literal(values, "array<int>")[number] for values in ([0, *accumulate(writers)], writers))
+    salt = F.pmod(F.pmod(F.xxhash64(key), salts) + F.spark_partition_id(), salts)
+    dealt = rows.withColumn("_task", (first + salt).cast("int")).repartitionById(sum(writers), "_task").drop("_task")
+    dealt.write.bucketBy(count, key).sortBy(key).saveAsTable(entry, format="parquet", path=folder)
     rows.sparkSession.sql(f"DROP TABLE {entry}")
-    return replace(buckets, crowded=tuple(sorted(writers)))
+    return replace(buckets, crowded=tuple(sorted(crowded)))
+
+
+def _bucket_loads(rows: DataFrame, key: str, number: Column) -> DataFrame:
+    """Per `bucket`: the unpacked `size` of all its rows, and about how many `hot_rows` its frequent keys have.
+
+    The sample of keys decides how work is spread, never a result.
+    """
+    sampled = F.when(F.rand(seed=0) < SAMPLED_SHARE, F.xxhash64(key))
+    sized = rows.select(number.alias("bucket"), sampled.alias("sampled"), _row_bytes(rows).alias("size"))
+    keys = sized.groupBy("bucket", "sampled").agg(F.sum("size").alias("size"), F.count("sampled").alias("cnt"))
+    estimate = F.col("cnt") / SAMPLED_SHARE
+    hot_rows = total(F.when(estimate >= CROWDING_ROWS, estimate))
+    return keys.groupBy("bucket").agg(F.sum("size").alias("size"), hot_rows.alias("hot_rows"))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return sum(_value_bytes(F.col(f"`{field.name.replace('`', '``')}`"), field.dataType) for field in rows.schema)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(VALUE_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType | VariantType):
+        return fixed + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    return fixed
