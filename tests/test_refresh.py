@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.support import assert_same_rows, fail_once, rows_of, write_files
-from vacantia import Database, cli
+from vacantia import Database, build_session, cli
 from vacantia.plans.dashboard.refresh import files_to_dashboard
 from vacantia.plans.loading.loads import full_refresh
 from vacantia.plans.loading.merges import merge_files, upsert_companies, upsert_job_postings
@@ -98,6 +98,10 @@ def test_the_file_delivered_last_wins_a_merge(spark, database, tmp_path):
     assert rows_of(merged.select("job_id", "title", "action")) == [("1", "late", "inserted")]
 
 
+def test_an_active_session_keeps_its_time_zone(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "Pacific/Kiritimati"
+
+
 def test_the_command_line_loads_checks_and_queries(spark, folder, tmp_path, capsys, caplog):
     # The command line sets this level for the whole process; caplog puts the old one back afterwards.
     caplog.set_level(logging.INFO, logger="vacantia")

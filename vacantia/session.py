@@ -41,8 +41,12 @@ _materialized_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("vacantia").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """Start a session tuned for these jobs. Without `master`, the one given to spark-submit applies.
+
+    An active session is returned with its own settings, such as its time zone, except for those in `settings`.
+    """
+    defaults = {} if SparkSession.getActiveSession() else SESSION_DEFAULTS
+    builder = SparkSession.builder.appName("vacantia").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
