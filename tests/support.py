@@ -92,6 +92,22 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert sorted(actual, key=order) == [tuple(map(loosely, row)) for row in sorted(expected, key=order)]
 
 
+def record_plans(spark, monkeypatch) -> list[str]:
+    """A list that from now on gets the physical plan of every frame that is collected or written."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def recorded(rows: DataFrame):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return recorded
+
+    monkeypatch.setattr(frame, "collect", recording(frame.collect))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
 def lower_size_limits(monkeypatch) -> None:
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)

@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, deliver, fail_once, rows_of, write_tables
+from tests.support import assert_same_rows, deliver, fail_once, record_plans, rows_of, write_tables
 from vacantia import Database
 from vacantia.operators import joins
 from vacantia.plans.dashboard import kpis
 from vacantia.plans.dashboard.refresh import apply_delivery
 from vacantia.plans.explore.adhoc import run_sql
 from vacantia.plans.explore.samples import sample_postings
+from vacantia.plans.loading import compaction
 from vacantia.plans.loading.compaction import compact_database
 from vacantia.plans.loading.ledger import applied_files
 from vacantia.plans.loading.loads import full_refresh
@@ -22,6 +23,7 @@ from vacantia.plans.loading.merges import merge_files
 from vacantia.plans.loading.updates import append_new_files, apply_files
 from vacantia.sources import buckets, filesystem
 from vacantia.sources.buckets import Buckets
+from vacantia.sources.changes import STAMP
 from vacantia.sources.tables import read_table
 
 # Each file with its day of delivery.
@@ -187,6 +189,65 @@ def test_compaction_counts_buckets_by_the_unpacked_rows(spark, database, monkeyp
     assert compact_database(spark, database).where("rewritten").isEmpty()
 
 
+def described(spark, *postings: tuple):
+    return spark.createDataFrame(list(postings), "job_id string, description string")
+
+
+@pytest.mark.parametrize("changed", [[], [("1", "new"), ("1", "new"), ("3", None)]], ids=["no changes", "changes"])
+def test_compaction_measures_once_and_shuffles_no_text_for_it(
+    spark, database, monkeypatch, without_broadcasts, changed
+):
+    untouched = [("2", "twice"), ("2", "twice"), ("", ""), (None, "no id"), (None, None)]
+    database.replace("job_postings", described(spark, ("1", "old"), *untouched))
+    database.revise("job_postings", described(spark, *changed).withColumn(STAMP, F.lit(1)), key="job_id", batch="a")
+
+    plans = record_plans(spark, monkeypatch)
+    compact_database(spark, database)
+    measuring, writing = plans
+    assert measuring.count("FileScan") == writing.count("FileScan") == 3
+    assert measuring.index("octet_length") > measuring.index("Exchange hashpartitioning(job_id")
+    assert_same_rows(database.read("job_postings"), [*untouched, *(changed or [("1", "old")])])
+
+
+def test_only_the_newest_batch_of_an_id_is_read_or_weighed(spark, database):
+    database.replace("job_postings", described(spark, ("1", "old"), (None, "no id")))
+    for stamp, changed in enumerate([[("1", "newer"), ("2", "only")], [("1", "newest")] * 2]):
+        rows = described(spark, *changed).withColumn(STAMP, F.lit(stamp))
+        database.revise("job_postings", rows, key="job_id", batch=f"batch_{stamp}")
+
+    expected = [("1", "newest", 31), ("1", "newest", 31), ("2", "only", 29), (None, "no id", 29)]
+    assert_same_rows(database.read("job_postings", weighed=True).drop("_sampled"), expected)
+    assert_same_rows(database.read("job_postings"), [row[:2] for row in expected])
+
+
+@pytest.mark.parametrize("held, count", [(None, 32), (48, 48)], ids=["files hide too much", "no power of two"])
+def test_rows_are_measured_again_if_their_loads_do_not_fit_the_buckets(spark, database, monkeypatch, held, count):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 400_000)
+    if held:
+        database.replace("job_skills", described(spark, ("1", "IT")), buckets=Buckets("job_id", held))
+    else:
+        monkeypatch.setattr(compaction, "TIGHTEST_PACKING", 1)
+    postings = database.replace("job_postings", wordy_postings(spark, F.lit("hot")))
+
+    plans = record_plans(spark, monkeypatch)
+    compact_database(spark, database)
+    assert sum("octet_length" in plan for plan in plans) == 2
+    [(bucket,)] = rows_of(spark.range(1).select(F.pmod(F.hash(F.lit("hot")), F.lit(count))))
+    assert database.buckets("job_postings") == Buckets("job_id", count, (bucket,))
+    assert_same_rows(database.read("job_postings"), rows_of(postings))
+
+
+def test_finer_loads_add_up_to_those_of_the_buckets(spark, database, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 520_000)
+    postings = wordy_postings(spark, F.when(F.col("id") % 2 == 0, F.col("id").cast("string")))
+    finer = buckets.measure(buckets.with_weights(postings), Buckets("job_id", 64))
+    database.replace("measured_before", postings, buckets=Buckets("job_id", 4), loads=finer)
+    database.replace("measured_now", postings, buckets=Buckets("job_id", 4))
+
+    assert database.buckets("measured_before") == database.buckets("measured_now") != Buckets("job_id", 4)
+    assert database.file_count("measured_before", "all") == database.file_count("measured_now", "all") > 4
+
+
 @pytest.mark.parametrize("ids", ["distinct", "one", "null"])
 def test_a_bucket_too_large_for_a_task_is_written_by_several(spark, database, monkeypatch, without_broadcasts, ids):
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 520_000)

compact_database: measure each table once, on ids and sizes

Symptom: compact_database read and merged each table three times: for the bucket count, for the writers per bucket, and to write it.
Evidence: On 0.08 GB, each of the two measuring passes over the postings made 4 scans and shuffled 189 to 196 MB of whole rows just to add up their sizes; even a single batch of changes was joined with itself.
Fix: One pass over finer buckets gives both the count and each bucket's load. Rows are reduced to id and size before they meet their changes, and a single batch of changes is read without the self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2017 -> 1726 s, shuffle 5.82 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 5.77 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9153 -> 6734 s, shuffle 104.04 -> 55.45 GB, spill 0.13 -> 0.12 GB, read 47.31 -> 35.43 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 1124 -> 1124 MB; with hot keys, at 1 GB of input CPU 1811 -> 1808 s, shuffle 5.83 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.74 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.operators.frames import literal
+from vacantia.operators.joins import input_bytes
 from vacantia.plans.loading.history import HISTORY_TABLE, SIGHTINGS_TABLE
 from vacantia.plans.loading.ledger import history_table
 from vacantia.plans.loading.loads import landing_table, rejects_table
 from vacantia.schemas import FEEDS, JSON_FEEDS, columns_of
 from vacantia.session import run_together
-from vacantia.sources.buckets import Buckets, unpacked_bytes
+from vacantia.sources.buckets import Buckets, measure, unpacked_bytes
 from vacantia.sources.database import Database
 
 COMPACTED_BATCH = "compacted"
 
+# Tables are measured in as many buckets as they would need if their files unpacked to this many times their size. That
+# one pass gives both the real count and the load of each bucket. Files that hide even more cost a second pass.
+TIGHTEST_PACKING = 1_024
+
 BUCKETED_BY_JOB = tuple(feed for feed in FEEDS if "job_id" in columns_of(feed))
 COMPACTED_TABLES = (
     *FEEDS,
@@ -37,10 +42,15 @@ def compact_database(spark: SparkSession, database: Database | str) -> DataFrame
     database = Database.of(spark, database)
     tables = [table for table in COMPACTED_TABLES if database.has(table)]
     joined = [table for table in tables if table in BUCKETED_BY_JOB]
-    loose = [database.read(table, stamped=True) for table in joined if not database.buckets(table)]
-    largest = max(run_together(spark, unpacked_bytes, loose), default=0)
-    layouts = [Buckets.for_size("job_id", largest), *map(database.buckets, joined)]
-    count = max(layout.count for layout in layouts if layout)
+    layouts = {table: database.buckets(table) for table in joined}
+    loose = {table: database.read(table, stamped=True, weighed=True) for table in joined if not layouts[table]}
+
+    def count_for(size: int) -> int:
+        return max(layout.count for layout in (Buckets.for_size("job_id", size), *layouts.values()) if layout)
+
+    finest = Buckets("job_id", count_for(TIGHTEST_PACKING * max(map(input_bytes, loose.values()), default=0)))
+    loads = dict(zip(loose, run_together(spark, lambda rows: measure(rows, finest), loose.values())))
+    count = count_for(max(map(unpacked_bytes, loads.values()), default=0))
 
     def compact(table: str) -> dict:
         wanted = count if table in joined else None
@@ -55,6 +65,7 @@ def compact_database(spark: SparkSession, database: Database | str) -> DataFrame
                 properties=database.properties(table),
                 derived=True,
                 buckets=wanted and Buckets("job_id", wanted),
+                loads=loads.get(table, ()),
             )
         return {"table_name": table, "batches": batches, "rewritten": is_due, "buckets": wanted}
 

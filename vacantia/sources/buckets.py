@@ -7,8 +7,10 @@ A task sorts its rows unpacked, and files can hide any multiple of their size. S
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +42,53 @@ class Buckets:
         return cls(key, 2 ** math.ceil(math.log2(needed)))
 
 
+class Load(NamedTuple):
+    """The unpacked `size` of a bucket's rows, and about how many `hot_rows` its frequent keys have."""
+
+    size: int = 0
+    hot_rows: float = 0
+
+
 def in_buckets(numbers: list[int]) -> Column:
     """A filter on a bucketed table that skips the files of all other buckets unopened."""
     return F.regexp_extract("_metadata.file_name", BUCKET_OF_FILE, 1).cast("int").isin(numbers)
 
 
-def unpacked_bytes(rows: DataFrame) -> int:
-    """About how much memory all `rows` would take, however well their files are compressed."""
-    return rows.agg(total(_row_bytes(rows))).first()[0]
+def with_weights(rows: DataFrame) -> DataFrame:
+    """Add all that `measure` needs of a row besides its key: its unpacked `_size`, and whether it is `_sampled`."""
+    return rows.withColumns({"_size": _row_bytes(rows), "_sampled": F.rand(seed=0) < SAMPLED_SHARE})
+
+
+def measure(weighed: DataFrame, buckets: Buckets) -> list[Load]:
+    """The load that rows `with_weights` put on each bucket. These add up to the loads for any divisor of the count."""
+    loads = [Load()] * buckets.count
+    for bucket, size, hot_rows in _bucket_loads(weighed, buckets.key, _bucket_number(buckets)).collect():
+        loads[bucket] = Load(size, hot_rows)
+    return loads
 
 
-def write_buckets(rows: DataFrame, folder: str, buckets: Buckets, entry: str) -> Buckets:
+def unpacked_bytes(loads: Sequence[Load]) -> int:
+    """About how much memory all measured rows would take, however well their files are compressed."""
+    return sum(load.size for load in loads)
+
+
+def write_buckets(rows: DataFrame, folder: str, buckets: Buckets, entry: str, loads: Sequence[Load] = ()) -> Buckets:
     """Write one sorted file per bucket, or several for one too large for a task, and return which buckets are crowded.
 
     A bucket's keys are dealt out over its writers, and a hot key's rows by their input partition, which a retried task
     reproduces. Spark writes buckets only through its catalog, so `entry` is listed there for a moment. It is an
     external table, and dropping it leaves the files.
+
+    The rows are measured first, unless their `loads` are given for a multiple of the bucket count.
     """
-    key, count = buckets.key, buckets.count
-    number = F.pmod(F.hash(key), F.lit(count))
-    writers, crowded = [1] * count, []
-    for bucket, size, hot_rows in _bucket_loads(rows, key, number).collect():
-        writers[bucket] = math.ceil(max(size / BUCKET_BYTES, hot_rows / joins.ROWS_PER_TASK))
+    key, count, number = buckets.key, buckets.count, _bucket_number(buckets)
+    if not loads or len(loads) % count:
+        loads = measure(with_weights(rows), buckets)
+    writers, crowded = [], []
+    for bucket in range(count):
+        parts = loads[bucket::count]
+        hot_rows = sum(part.hot_rows for part in parts)
+        writers.append(math.ceil(max(unpacked_bytes(parts) / BUCKET_BYTES, hot_rows / joins.ROWS_PER_TASK, 1)))
         if hot_rows:
             crowded.append(bucket)
 
@@ -70,17 +97,21 @@ def write_buckets(rows: DataFrame, folder: str, buckets: Buckets, entry: str) ->
     dealt = rows.withColumn("_task", (first + salt).cast("int")).repartitionById(sum(writers), "_task").drop("_task")
     dealt.write.bucketBy(count, key).sortBy(key).saveAsTable(entry, format="parquet", path=folder)
     rows.sparkSession.sql(f"DROP TABLE {entry}")
-    return replace(buckets, crowded=tuple(sorted(crowded)))
+    return replace(buckets, crowded=tuple(crowded))
+
+
+def _bucket_number(buckets: Buckets) -> Column:
+    return F.pmod(F.hash(buckets.key), F.lit(buckets.count))
 
 
-def _bucket_loads(rows: DataFrame, key: str, number: Column) -> DataFrame:
+def _bucket_loads(weighed: DataFrame, key: str, number: Column) -> DataFrame:
     """Per `bucket`: the unpacked `size` of all its rows, and about how many `hot_rows` its frequent keys have.
 
     The sample of keys decides how work is spread, never a result.
     """
-    sampled = F.when(F.rand(seed=0) < SAMPLED_SHARE, F.xxhash64(key))
-    sized = rows.select(number.alias("bucket"), sampled.alias("sampled"), _row_bytes(rows).alias("size"))
-    keys = sized.groupBy("bucket", "sampled").agg(F.sum("size").alias("size"), F.count("sampled").alias("cnt"))
+    sampled = F.when(F.col("_sampled"), F.xxhash64(key))
+    sized = weighed.select(number.alias("bucket"), sampled.alias("sampled"), "_size")
+    keys = sized.groupBy("bucket", "sampled").agg(F.sum("_size").alias("size"), F.count("sampled").alias("cnt"))
     estimate = F.col("cnt") / SAMPLED_SHARE
     hot_rows = total(F.when(estimate >= CROWDING_ROWS, estimate))
     return keys.groupBy("bucket").agg(F.sum("size").alias("size"), hot_rows.alias("hot_rows"))

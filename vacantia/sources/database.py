@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple
 from typing import Any, NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from vacantia.session import scratch_folder, write_parquet
 from vacantia.sources import catalog, filesystem
-from vacantia.sources.buckets import Buckets, write_buckets
+from vacantia.sources.buckets import Buckets, Load, with_weights, write_buckets
 from vacantia.sources.changes import STAMP, reconciling_query
 
 DESCRIPTION_FILE = "_table.json"
@@ -83,15 +83,26 @@ class Database:
     def has(self, table: str) -> bool:
         return bool(self._versions(table))
 
-    def read(self, table: str, stamped: bool = False) -> DataFrame:
-        """The table as it is now, on request with the stamps that it has. Later writes don't change these rows."""
+    def read(self, table: str, stamped: bool = False, weighed: bool = False) -> DataFrame:
+        """The table as it is now, on request with the stamps that it has. Later writes don't change these rows.
+
+        Rows are `weighed` before they meet their changes, so that measuring a table shuffles sizes instead of texts.
+        """
+
+        def scan(folder: str, schema: StructType) -> DataFrame:
+            found = self._scan(folder, schema)
+            return with_weights(found) if weighed else found
+
         version = self._current(table)
         if changes := self._changes(version):
             schema, key = self._schema(changes), self._description(changes)["key"]
-            parts = {"stored": self._scan(version, schema), "changes": self._scan(changes, schema)}
-            rows = self.spark.sql(reconciling_query("{stored}", "{changes}", schema.names, key), **parts)
+            parts = {"stored": scan(version, schema), "changes": scan(changes, schema)}
+            # Counted after the scan has listed its files, so that it can't hold a batch that the count lacks.
+            one_batch = len(filesystem.children(self.spark, changes)) == 1
+            query = reconciling_query("{stored}", "{changes}", parts["stored"].columns, key, one_batch)
+            rows = self.spark.sql(query, **parts)
         else:
-            rows = self._scan(version, self._schema(version))
+            rows = scan(version, self._schema(version))
         return rows if stamped else rows.drop(STAMP)
 
     def buckets(self, table: str) -> Buckets | None:
@@ -153,15 +164,17 @@ class Database:
         properties: Mapping[str, Any] | None = None,
         derived: bool = False,
         buckets: Buckets | None = None,
+        loads: Sequence[Load] = (),
     ) -> DataFrame:
         """Create or replace a table, which `rows` may read themselves, and return it as stored.
 
         `derived` says that the rows continue the old ones, so that the table goes on knowing what it has absorbed.
+        `loads` spare rows that were measured already a second pass before they go into `buckets`.
         """
         pending = self._pending(table)
         if buckets:
             entry = self._entry(f"{table}__{uuid.uuid4().hex}")
-            buckets = write_buckets(rows, f"{pending}/{_checked(batch)}", buckets, entry)
+            buckets = write_buckets(rows, f"{pending}/{_checked(batch)}", buckets, entry, loads)
         else:
             write_parquet(rows, f"{pending}/{_checked(batch)}")
         version = f"{self.location}/{table}/v{max(self._versions(table), default=0) + 1}"
@@ -205,7 +218,7 @@ class Database:
     def revise(self, table: str, rows: DataFrame, *, key: str, batch: str) -> None:
         """Let `rows` stand in for all rows of their keys, without touching a stored file.
 
-        Their keys must not be null, and their stamps must be greater than those of these keys' earlier changes.
+        Their keys must not be null. A key's rows share one stamp, which must be greater than its earlier changes'.
         """
         version = self._current(table)
         self._matching_schema(table, self._description(version), rows)
