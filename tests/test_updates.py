@@ -3,12 +3,13 @@
 import itertools
 import json
 import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, deliver, fail_once, record_plans, rows_of, write_tables
+from tests.support import assert_same_rows, deliver, fail_once, record_plans, records, rows_of, write_tables
 from vacantia import Database
 from vacantia.operators import joins
 from vacantia.plans.dashboard import kpis
@@ -17,13 +18,14 @@ from vacantia.plans.explore.adhoc import run_sql
 from vacantia.plans.explore.samples import sample_postings
 from vacantia.plans.loading import compaction
 from vacantia.plans.loading.compaction import compact_database
-from vacantia.plans.loading.ledger import applied_files
+from vacantia.plans.loading.ledger import applied_files, history_table, new_files
 from vacantia.plans.loading.loads import full_refresh
 from vacantia.plans.loading.merges import merge_files
 from vacantia.plans.loading.updates import append_new_files, apply_files
 from vacantia.sources import buckets, filesystem
 from vacantia.sources.buckets import Buckets
 from vacantia.sources.changes import STAMP
+from vacantia.sources.feeds import Archive
 from vacantia.sources.tables import read_table
 
 # Each file with its day of delivery.
@@ -73,6 +75,7 @@ def test_late_files_first_then_all_then_all_again(spark, database, tmp_path):
             *((1, 1, "Chef", 2.0), (3, 1, None, 2.0), (4, 1, None, 2.0), (5, 1, None, 2.0)),
         ],
     )
+    assert not set(result.inputFiles()) & set(database.read("job_postings").inputFiles())
     assert titles(database.read("job_postings")) == [("1", "Chef"), ("2", "Head nurse")]
     statuses = {f"{row.feed}/{row.file_name}": row.status for row in applied_files(database).collect()}
     assert statuses == {name: "refused" if "refused" in name else "loaded" for name in EARLY | LATE}
@@ -82,6 +85,75 @@ def test_late_files_first_then_all_then_all_again(spark, database, tmp_path):
     assert stored_files(database) == before
 
 
+def january(day: int) -> datetime:
+    return datetime(2025, 1, day, tzinfo=UTC)
+
+
+@pytest.mark.parametrize("jobs", [[], ["1", "1", None]], ids=["no postings", "repeated and null ids"])
+def test_an_archive_is_listed_by_one_scan_of_each_table(spark, database, tmp_path, monkeypatch, jobs):
+    folder = write_tables(
+        tmp_path,
+        job_postings=[{"job_id": job} for job in jobs],
+        csv_records=records(
+            "feed file_name record_no delivered_at record",
+            *(("job_skills", "a.csv", no, january(no), text) for no, text in ((1, "a,b"), (2, "1,IT"), (2, "1,IT"))),
+            *(("benefits", "a.csv", no, None, text) for no, text in ((1, "a,b,c"), (2, ",,"))),
+            *(("benefits", "ragged.csv", no, january(no), text) for no, text in ((1, "a,b,c"), (2, "1"))),
+            (None, "stray.csv", 1, january(1), None),
+        ),
+        json_documents=records(
+            "feed file_name line_no delivered_at document", ("companies", "a", 1, january(1), '{"company_id": 7}')
+        ),
+    )
+    database.replace("job_postings", read_table(spark, folder, "job_postings"))
+    archive = Archive.of(spark, folder)
+    sizes = dict(rows_of(apply_delivery(spark, archive, database).where("kpi = 0").select("table_name", "value")))
+    assert len(sizes) == 8
+    assert sizes == dict.fromkeys(sizes, 0) | dict(job_postings=len(jobs), job_skills=2, benefits=1, companies=1)
+
+    # Plans cut long paths short, so a filter that keeps every row marks the scans of the archive.
+    plans, marked = record_plans(spark, monkeypatch), F.col("file_name") != "archived"
+    apply_files(spark, Archive(archive.csv_records.where(marked), archive.json_documents.where(marked)), database)
+    assert sum("= archived" in plan for plan in plans) == 2
+
+
+def test_new_files_are_told_by_one_scan_of_the_load_history(spark, database, monkeypatch):
+    # Per file: its verdict and that verdict's batch, and its time of delivery then and now.
+    files = {
+        "loaded": ("loaded", "kept", january(1), january(2)),
+        "loaded, undated": ("loaded", "kept", None, None),
+        "never committed": ("loaded", "lost", january(1), january(1)),
+        "refused": ("refused", "lost", january(1), january(1)),
+        "refused, repaired": ("refused", "kept", january(1), january(2)),
+        "refused, undated": ("refused", "kept", None, None),
+    }
+    verdicts = [(name, *file[:3]) for name, file in files.items()] * 2
+    columns = "file_name string, status string, batch string, delivered_at timestamp"
+    database.replace(history_table("benefits"), spark.createDataFrame(verdicts, columns))
+    database.replace("benefits", spark.range(0), batch="kept")
+    listed = [*((name, file[3]) for name, file in files.items()), ("unseen", january(1)), (None, january(1))]
+    offered = spark.createDataFrame(listed, "file_name string, delivered_at timestamp")
+
+    plans = record_plans(spark, monkeypatch)
+    [names] = new_files(database, "benefits", offered)
+    assert names == [None, "never committed", "refused, repaired", "refused, undated", "unseen"]
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("table, scans", [("job_postings", 3), ("posting_history", 4)])
+def test_one_scan_finds_the_newest_changes_unless_an_id_may_have_many(spark, database, monkeypatch, table, scans):
+    untouched = [("3", "twice"), ("3", "twice"), (None, None)]
+    database.replace(table, described(spark, ("1", "old"), *untouched))
+    for number, changed in enumerate([[("1", "newer"), ("2", None)], [], [("1", "newest")] * 2]):
+        stamp = F.struct(F.lit(None).cast("timestamp").alias("delivered_at"), F.lit(number).alias("record_no"))
+        database.revise(table, described(spark, *changed).withColumn(STAMP, stamp), key="job_id", batch=f"no_{number}")
+
+    plans = record_plans(spark, monkeypatch)
+    for rows in (database.read(table), spark.table(f"{database.name}.{table}")):
+        assert_same_rows(rows, [("1", "newest"), ("1", "newest"), ("2", None), *untouched])
+    assert [plan.count("FileScan") for plan in plans] == [scans, scans]
+
+
 @pytest.mark.parametrize("published", range(4))
 def test_a_stop_between_any_two_writes_is_finished_by_a_rerun(spark, database, tmp_path, monkeypatch, published):
     apply_files(spark, str(tmp_path), database, ["companies"])

@@ -105,10 +105,16 @@ def apply_delivery(spark: SparkSession, folder: Offer, database: Database | str)
     """
     database, tables = Database.of(spark, database), sorted(FEEDS)
     apply_files(spark, folder, database)
-    sizes = row_counts(database, tables).withColumns(
+    dashboard = renew_dashboard(spark, database)
+    # The dashboard has just counted every posting, so they aren't merged with their changes once more for that.
+    postings = database.read("kpi_by_work_type").agg(
+        F.lit("job_postings").alias("table_name"), total("cnt").alias("row_count")
+    )
+    others = row_counts(database, (table for table in tables if table != "job_postings"))
+    sizes = stack([postings, others]).withColumns(
         {"position": F.array_position(F.lit(tables), F.col("table_name")), "value": F.col("row_count")}
     )
-    return with_summary(renew_dashboard(spark, database), sizes, "table_name")
+    return with_summary(dashboard, sizes, "table_name")
 
 
 def empty_result_check(spark: SparkSession, source: Source) -> DataFrame:

@@ -63,8 +63,8 @@ def new_files(database: Database, table: str, offered: DataFrame) -> Iterator[li
     """
     if database.has(history_table(table)):
         settled = _standing_verdicts(database, table)
-        offered = offered.join(settled.where(F.col("status") == "loaded"), "file_name", "left_anti")
-        offered = offered.join(settled, ["file_name", "delivered_at"], "left_anti")
+        still_holds = (settled["status"] == "loaded") | (settled["delivered_at"] == offered["delivered_at"])
+        offered = offered.join(settled, (settled["file_name"] == offered["file_name"]) & still_holds, "left_anti")
     remaining = offered
     while names := [row.file_name for row in remaining.select("file_name").orderBy("file_name").take(FILES_PER_STEP)]:
         yield names

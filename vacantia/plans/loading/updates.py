@@ -12,12 +12,12 @@ from vacantia.operators.ranking import first_per_group
 from vacantia.plans.links import with_id
 from vacantia.plans.loading.ledger import judge_files, new_batch, new_files
 from vacantia.plans.loading.loads import parse_once, rejects_table, side_tables
-from vacantia.schemas import CSV_FEEDS, FEEDS, MERGE_KEYS, SCHEMAS
+from vacantia.schemas import CSV_FEEDS, FEEDS, JSON_FEEDS, MERGE_KEYS, SCHEMAS
 from vacantia.session import discard, materialize, run_together
 from vacantia.sources import csv_feeds, json_feeds
 from vacantia.sources.changes import STAMP, table_rows
 from vacantia.sources.database import Database
-from vacantia.sources.feeds import Feed, Offer, open_feed
+from vacantia.sources.feeds import Archive, ArchivedFeed, Feed, Offer, open_feed
 
 
 def apply_files(spark: SparkSession, folder: Offer, database: Database, feeds: Sequence[str] = FEEDS) -> None:
@@ -29,12 +29,21 @@ def apply_files(spark: SparkSession, folder: Offer, database: Database, feeds: S
     So neither the order in which files are offered matters, nor how they are split over runs. Each table commits its
     own files, and a rerun finishes whatever a stop left undone. No stored file is rewritten.
     """
-    run_together(spark, lambda feed: _update(database, open_feed(spark, folder, feed), feed in MERGE_KEYS), feeds)
+    indexes = _file_indexes(folder, feeds) if isinstance(folder, Archive) else {}
+
+    def update(feed: str) -> None:
+        files = open_feed(spark, folder, feed)
+        listed = ArchivedFeed(indexes[feed], feed) if feed in indexes else files
+        _update(database, files, listed.listing(), by_id=feed in MERGE_KEYS)
+
+    run_together(spark, update, feeds)
+    discard(*indexes.values())
 
 
 def append_new_files(spark: SparkSession, folder: Offer, database: Database, feed: str) -> DataFrame:
     """Append the feed's files that the table doesn't hold yet, each exactly once, and return the whole table."""
-    _update(database, open_feed(spark, folder, feed), by_id=False)
+    files = open_feed(spark, folder, feed)
+    _update(database, files, files.listing(), by_id=False)
     return database.read(feed)
 
 
@@ -85,11 +94,22 @@ def merge_changes(database: Database, table: str, changes: DataFrame, batch: str
     return actions
 
 
-def _update(database: Database, files: Feed, by_id: bool) -> None:
+def _file_indexes(archive: Archive, feeds: Sequence[str]) -> dict[str, DataFrame]:
+    """For the `feeds` that share a table of the archive, one row per file of it, so that one scan lists them all."""
+    indexes = {}
+    for rows, held in ((archive.csv_records, CSV_FEEDS), (archive.json_documents, JSON_FEEDS)):
+        sharing = [feed for feed in feeds if feed in held]
+        if len(sharing) > 1:
+            files = rows.where(F.col("feed").isin(sharing)).groupBy("feed", "file_name")
+            indexes |= dict.fromkeys(sharing, materialize(files.agg(F.max("delivered_at").alias("delivered_at"))))
+    return indexes
+
+
+def _update(database: Database, files: Feed, offered: DataFrame, by_id: bool) -> None:
     feed = files.feed
     if not database.has(feed):
         database.replace(feed, empty(database.spark, SCHEMAS[feed]))
-    for names in new_files(database, feed, files.listing()):
+    for names in new_files(database, feed, offered):
         batch = new_batch()
         with admitted_records(database, files, batch, names) as records:
             if by_id:

@@ -26,17 +26,26 @@ def table_rows(records: DataFrame, feed: str) -> DataFrame:
     return records.select(*columns_of(feed), *([delivery_stamp(feed)] if feed in MERGE_KEYS else []))
 
 
-def reconciling_query(stored: str, changes: str, columns: Sequence[str], key: str, one_batch: bool = False) -> str:
+def reconciling_query(
+    stored: str, changes: str, columns: Sequence[str], key: str, one_batch: bool = False, few_per_key: bool = False
+) -> str:
     """The current rows as SQL, so that the catalog's view and the library read by one definition.
 
     While the changes are small, Spark broadcasts their keys and the stored rows aren't shuffled. Changes that came
-    in `one_batch` can't supersede each other, so they aren't searched for the newest.
+    in `one_batch` can't supersede each other, so they aren't searched for the newest. If there are `few_per_key`, a
+    window finds the newest in one scan. Otherwise it takes two and a join, which Spark can split at a hot key.
     """
     listed = ", ".join(f"`{name}`" for name in columns)
-    newest = f"SELECT `{key}`, max({STAMP}) AS {STAMP} FROM {changes} GROUP BY `{key}`"
-    only_newest = "" if one_batch else f"LEFT SEMI JOIN ({newest}) USING (`{key}`, {STAMP})"
+    if one_batch:
+        newest = changes
+    elif few_per_key:
+        compared = f"SELECT *, max({STAMP}) OVER (PARTITION BY `{key}`) AS _newest FROM {changes}"
+        newest = f"({compared}) WHERE {STAMP} = _newest"
+    else:
+        stamps = f"SELECT `{key}`, max({STAMP}) AS {STAMP} FROM {changes} GROUP BY `{key}`"
+        newest = f"{changes} LEFT SEMI JOIN ({stamps}) USING (`{key}`, {STAMP})"
     return f"""
     SELECT {listed} FROM {stored} LEFT ANTI JOIN {changes} USING (`{key}`)
     UNION ALL
-    SELECT {listed} FROM {changes} {only_newest}
+    SELECT {listed} FROM {newest}
     """

@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vacantia.schemas import MERGE_KEYS
 from vacantia.session import scratch_folder, write_parquet
 from vacantia.sources import catalog, filesystem
 from vacantia.sources.buckets import Buckets, Load, with_weights, write_buckets
@@ -99,7 +100,8 @@ class Database:
             parts = {"stored": scan(version, schema), "changes": scan(changes, schema)}
             # Counted after the scan has listed its files, so that it can't hold a batch that the count lacks.
             one_batch = len(filesystem.children(self.spark, changes)) == 1
-            query = reconciling_query("{stored}", "{changes}", parts["stored"].columns, key, one_batch)
+            columns = parts["stored"].columns
+            query = reconciling_query("{stored}", "{changes}", columns, key, one_batch, few_per_key=table in MERGE_KEYS)
             rows = self.spark.sql(query, **parts)
         else:
             rows = scan(version, self._schema(version))
@@ -288,7 +290,8 @@ class Database:
         if changes := self._changes(version):
             catalog.list_folder(self.spark, parts[0], version, schema)
             catalog.list_folder(self.spark, parts[1], changes, self._schema(changes))
-            query = reconciling_query(*parts, schema.names, self._description(changes)["key"])
+            key = self._description(changes)["key"]
+            query = reconciling_query(*parts, schema.names, key, few_per_key=table in MERGE_KEYS)
             catalog.list_view(self.spark, self._entry(table), query)
         else:
             catalog.list_folder(self.spark, self._entry(table), version, schema, self.buckets(table))
