@@ -1,12 +1,13 @@
 """Streams reach the batch result whatever the batches, the order of arrival and the stops in between."""
 
 import random
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, fail_once, rows_of, run_duckdb, write_part
+from tests.support import assert_same_rows, fail_once, record_plans, records, rows_of, run_duckdb, write_part
 from vacantia import Database
 from vacantia.plans.dashboard.sql import POSTINGS_BY_WORK_TYPE
 from vacantia.plans.loading.sql import DOCUMENT_OUTCOMES, SHREDDED_COMPANIES
@@ -144,3 +145,44 @@ def test_ranges_lose_no_job_whatever_its_id(spark, database, monkeypatch, ranges
     others = [(None,), ("71",), ("x" * 40 + "2",)]
     stored = database.replace("sums", spark.createDataFrame(wanted + others, "job_id string"))
     assert_same_rows(counts.of_jobs(stored, spark.createDataFrame([*wanted, (None,)], "job_id string")), wanted)
+
+
+@pytest.mark.parametrize("most", [1, 7, 12, 64, 200])
+def test_ranges_are_those_of_the_longest_prefix_and_copy_no_id(spark, monkeypatch, most):
+    monkeypatch.setattr(counts, "JOB_RANGES", most)
+    ids = ["", "é", "é🙂", *(f"job-{number}" for number in range(1_000)), *["job-7"] * 300]
+    for length in reversed(range(counts.LONGEST_PREFIX + 1)):
+        groups = [list(group) for _, group in groupby(sorted(ids), lambda job: job[:length])]
+        if len(groups) <= most:
+            break
+
+    plans = record_plans(spark, monkeypatch)
+    ranges = counts._job_ranges(spark.createDataFrame([(job,) for job in ids], "job_id string"))
+    assert sorted(ranges) == [(group[0], group[-1]) for group in groups]
+    assert not any("explode" in plan or "hashpartitioning(job_id" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "batch, shuffles",
+    [([], 0), ([None], 0), (["1", "1", None], 0), ([*"123456"] * 5, 0), ([*["1"] * 30, "2"], 1)],
+    ids=["no rows", "no id", "few jobs", "many jobs", "a job behind many repeats"],
+)
+def test_ids_are_shuffled_to_be_named_only_behind_many_repeats(spark, database, monkeypatch, batch, shuffles):
+    monkeypatch.setattr(counts, "NAMED_JOBS", 2)
+    stored = database.replace("sums", spark.createDataFrame([(job,) for job in (*"11234567", None)], "job_id string"))
+
+    plans = record_plans(spark, monkeypatch)
+    found = counts.of_jobs(stored, spark.createDataFrame([(job,) for job in batch], "job_id string"))
+    assert sum("hashpartitioning(job_id" in plan for plan in plans) == shuffles
+    assert_same_rows(found, [(job,) for job in "11234567" if job in batch])
+
+
+def test_the_first_batch_looks_for_no_earlier_postings(spark, tmp_path, database, monkeypatch):
+    postings = records("job_id max_salary", ("1", 10.0), ("1", 10.0), ("1", None), ("2", None), (None, 99.0))
+    links = records("job_id industry_id", ("1", "A"), ("1", "A"), ("2", None), ("3", "B"), (None, "A"))
+    write_part(tmp_path / "job_postings.parquet" / "a.parquet", "job_postings", postings)
+    write_part(tmp_path / "job_industries.parquet" / "a.parquet", "job_industries", links)
+
+    plans = record_plans(spark, monkeypatch)
+    assert_same_rows(counts.stream_industry_counts(spark, str(tmp_path), database), [("A", 6, 10.0), (None, 1, None)])
+    assert sum(plan.count("Join") for plan in plans) == 1

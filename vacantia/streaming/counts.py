stream_industry_counts: find a batch's id ranges without shuffling its ids

Symptom: stream_industry_counts shuffled about three times its input, mostly just to decide which stored sums a batch has to read.
Evidence: On 0.06 GB, 114 of 179 MB went into that decision: the ids were made distinct six times and copied once for each of 17 prefix lengths, half of it to look for earlier postings that a first batch cannot have.
Fix: Choose the prefix length from small sketches and take the exact ranges from one small aggregate, tell a large batch by its first rows, and skip the search while there is no earlier batch. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 563 s, shuffle 2.44 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 386 -> 168 MB; at 6 GB of input CPU 5878 -> 2237 s, shuffle 12.32 -> 4.05 GB, spill 3.67 -> 0.00 GB, read 4.04 -> 2.36 GB, longest task 101 -> 52 s, peak JVM execution memory of a task 1275 -> 839 MB; with hot keys, at 1 GB of input CPU 1050 -> 561 s, shuffle 2.44 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 386 -> 168 MB.

@@ -1,9 +1,10 @@
 """KPIs that follow the postings as they arrive. No row is ever too late, so none of them has a watermark."""
 
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions.times import epoch_millis, utc_day
@@ -131,11 +132,10 @@ def stream_industry_counts(
             return append_to(database, name, sums, batch, _sums_by_job)
 
         new_jobs, new_links = run_together(spark, store, arrived)
-        earlier_jobs = database.read(job_table).where(F.col("batch") != batch)
-        pairs = [
-            paired_sums(new_jobs, of_jobs(database.read(link_table), new_jobs)),
-            paired_sums(of_jobs(earlier_jobs, new_links), new_links),
-        ]
+        pairs = [paired_sums(new_jobs, of_jobs(database.read(link_table), new_jobs))]
+        if database.batches(job_table) != [batch]:
+            earlier_jobs = database.read(job_table).where(F.col("batch") != batch)
+            pairs.append(paired_sums(of_jobs(earlier_jobs, new_links), new_links))
         fold_into(database, table, stack(pairs).withColumn("avg_salary", mean_salary()), batch, add_up)
 
     run_stream(stack([postings, links]), database, table, "append", pace, write)
@@ -145,26 +145,42 @@ def stream_industry_counts(
 
 def of_jobs(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The `stored` rows of the jobs in `new`. A filter on their ids reaches the Parquet reader."""
-    jobs = new.select("job_id").dropna().distinct()
-    named = [row.job_id for row in jobs.take(NAMED_JOBS + 1)]
+    jobs = new.select("job_id").dropna()
+    named = _first_jobs(jobs)
     if len(named) <= NAMED_JOBS:
         return stored.where(F.col("job_id").isin(named))
     within = reduce(or_, (F.col("job_id").between(lowest, highest) for lowest, highest in _job_ranges(jobs)))
-    return lookup(stored.where(within), jobs, "job_id", "left_semi")
+    return lookup(stored.where(within), jobs.distinct(), "job_id", "left_semi")
 
 
-def _job_ranges(jobs: DataFrame) -> list[Row]:
+def _first_jobs(jobs: DataFrame) -> list[str]:
+    """All distinct ids, or else more than NAMED_JOBS of them. The first rows tell, unless they are mostly repeats."""
+    wanted = 4 * (NAMED_JOBS + 1)
+    rows = jobs.take(wanted)
+    if len(rows) == wanted and len(set(rows)) <= NAMED_JOBS:
+        rows = jobs.distinct().take(NAMED_JOBS + 1)
+    return sorted({row.job_id for row in rows})
+
+
+def _job_ranges(jobs: DataFrame) -> list[tuple[str, str]]:
     """At most JOB_RANGES pairs of a lowest and a highest id that together cover all `jobs`.
 
     Ids are grouped by the longest prefix that leaves so few groups. A late job then has a range of its own, instead
     of stretching that of the recent ones over all history.
+
+    Sketches rule out the lengths with far too many groups, so that no id is shuffled. The ranges themselves are exact:
+    they are found for the longest length that is left, and merged by ever shorter prefixes until they are few enough.
     """
-    cuts = jobs.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_PREFIX))))
-    ranges = cuts.groupBy("length", F.left("job_id", "length")).agg(
-        F.min("job_id").alias("lowest"), F.max("job_id").alias("highest")
-    )
-    length = count_by(ranges, "length").where(F.col("cnt") <= JOB_RANGES).agg(F.max("length")).first()[0]
-    return ranges.where(F.col("length") == length).select("lowest", "highest").collect()
+    prefixes = [F.substring("job_id", 1, length) for length in range(LONGEST_PREFIX + 1)]
+    estimates = jobs.agg(*map(F.approx_count_distinct, prefixes)).first()
+    length = max(length for length, groups in enumerate(estimates) if groups <= 2 * JOB_RANGES)
+    ends = jobs.groupBy(prefixes[length]).agg(F.min("job_id"), F.max("job_id")).collect()
+    ranges = sorted((lowest, highest) for _, lowest, highest in ends)
+    while len(ranges) > JOB_RANGES:
+        length -= 1
+        runs = [list(run) for _, run in groupby(ranges, lambda pair: pair[0][:length])]
+        ranges = [(run[0][0], run[-1][1]) for run in runs]
+    return ranges
 
 
 def _sums_by_job(stored: DataFrame) -> DataFrame:
